@@ -70,3 +70,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
