@@ -1,47 +1,29 @@
-"""Mean and deviation from exact power sums.
+"""Deviations and scores from exact power sums.
 
-A count, a sum and a sum of squares simply add up, so they can be carried across blocks of a
-sort or batches of a stream. Holding them as whole cents makes the statistics independent of
+A count, a sum and a sum of squares simply add up, so they can be carried across the ranges of a
+sort or the batches of a stream. Holding them as decimals makes the statistics independent of
 where the data was cut, and makes the deviation of equal amounts exactly 0.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from spendloom.functions.money import ColumnLike, column, safe_divide
+from spendloom.functions.money import AMOUNT, ColumnLike, column, safe_divide
 
-WHOLE = DecimalType(38, 0)
 
+def deviation_of(txns: ColumnLike, spent: ColumnLike, squares: ColumnLike) -> Column:
+    """Sample standard deviation of amounts, given their count, sum and summed squares.
 
-def power_sums(amount: ColumnLike, copies: ColumnLike) -> dict[str, Column]:
-    """What ``copies`` rows of one amount add to ``txns``, ``cents`` and ``squares``."""
-    cents = (column(amount) * 100).cast(DecimalType(18, 0))
-    count = column(copies).cast("bigint")
-    return {
-        "txns": count,
-        "cents": (cents * count).cast(WHOLE),
-        "squares": (cents * cents * count).cast(WHOLE),
-    }
-
-
-def mean_of(txns: ColumnLike, cents: ColumnLike) -> Column:
-    """Mean in dollars."""
-    return safe_divide(cents, column(txns) * 100, None)
-
-
-def deviation_of(txns: ColumnLike, cents: ColumnLike, squares: ColumnLike) -> Column:
-    """Sample standard deviation in dollars; null for a single row.
-
-    The squares are centred on a whole cent next to the mean while still exact, so that large
-    amounts with a small spread lose no digits.
+    Where the spread is tiny beside the mean, the textbook formula would cancel most of its digits.
+    There the squares are first centred, exactly, on the cent nearest to the mean.
     """
-    count, first, second = column(txns), column(cents), column(squares)
-    centre = F.call_function("div", first, count)
-    excess = first % count
-    centred = (second - first * centre - excess * centre).cast("double")
-    spread = centred - F.pow(excess, 2) / count
-    return F.sqrt(F.try_divide(spread, count - 1)) / 100
+    count, first, second = column(txns), column(spent), column(squares)
+    quick = second.cast("double") - F.pow(first, 2) / count
+    centre = (first / count).cast(AMOUNT)
+    excess = first - centre * count
+    careful = (second - centre * (first + excess)).cast("double") - F.pow(excess, 2) / count
+    spread = F.when(quick > second.cast("double") / 1000, quick).otherwise(careful)
+    return F.sqrt(F.try_divide(spread, count - 1))
 
 
 def z_score(value: ColumnLike, mean: ColumnLike, deviation: ColumnLike) -> Column:

@@ -11,32 +11,29 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import WEEKDAYS, month_key
 from spendloom.operators import anomalies, dashboard, forecast, measures, periods, reports, trends
-from spendloom.operators.summaries import (
-    ACCOUNT,
-    ACCOUNT_CATEGORY,
-    CATEGORY_MONTH,
-    summarise_together,
-)
+from spendloom.operators.summaries import ACCOUNT, CATEGORY_MONTH, summarise
+from spendloom.plans.lineage import cached
 from spendloom.sources.outputs import write_table, write_tables
 
 
 def spending_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the seven report tables from a single scan of the ledger."""
-    months, weekdays, payees = summarise_together(
-        ledger,
-        [CATEGORY_MONTH, [*ACCOUNT_CATEGORY, "weekday_no"], [*ACCOUNT, "payment_method", "vendor"]],
-        ["txns", "spent", "first_budget", "first_position"],
-    )
-    tables = {
-        "trend": reports.monthly_trend(months),
-        "category": reports.category_totals(months),
-        "budget": reports.category_budget_vs_actual(months),
-        "heatmap": reports.weekday_heatmap_mean(weekdays),
-        "burn": trends.linear_trend_forecast(months),
-        "payment": reports.payment_method_summary(payees),
-        "vendor": reports.top_vendors(payees),
-    }
-    return write_tables(tables, output)
+    """Write the seven report tables.
+
+    Four of them come from one shared summary. The other three have no grain in common that is
+    much smaller than the ledger, so each adds up the few columns that it needs.
+    """
+    columns = [*CATEGORY_MONTH, "txns", "spent", "first_budget", "first_position"]
+    with cached(summarise(ledger, *CATEGORY_MONTH).select(columns)) as months:
+        tables = {
+            "trend": reports.monthly_trend(months),
+            "category": reports.category_totals(months),
+            "budget": reports.category_budget_vs_actual(months),
+            "burn": trends.linear_trend_forecast(months),
+            "heatmap": reports.weekday_heatmap_mean(ledger),
+            "payment": reports.payment_method_summary(ledger),
+            "vendor": reports.top_vendors(ledger),
+        }
+        return write_tables(tables, output)
 
 
 def chart_points(report: dict[str, DataFrame]) -> DataFrame:
@@ -44,8 +41,8 @@ def chart_points(report: dict[str, DataFrame]) -> DataFrame:
 
     def points(name: str, label: Column, **series: str) -> DataFrame:
         values = [F.col(source).cast("double").alias(title) for title, source in series.items()]
-        wide = report[name].select(*ACCOUNT, F.lit(name).alias("report"), label.alias("label"), *values)
-        return wide.unpivot([*ACCOUNT, "report", "label"], list(series), "series", "value")
+        place = [*ACCOUNT, F.lit(name).alias("report"), label.alias("label")]
+        return report[name].unpivot(place, values, "series", "value")
 
     month, category = month_key("month_start"), F.col("category")
     charts = [
@@ -80,11 +77,39 @@ def spending_forecast(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 def dashboard_data(ledger: DataFrame, plans: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write ``tiles``, all that any account's dashboard shows, from a single scan of the ledger."""
-    slices = dashboard.ACCOUNT_METHOD
-    grains = [[*slices, "month_start"], [*slices, "category", "weekday_no"], [*slices, "vendor"]]
-    tiles = dashboard.dashboard_tiles(*summarise_together(ledger, grains, ["spent"]), plans)
-    return write_tables({"tiles": tiles}, output)
+    """Write the four tiles and the budget line: all that any account's dashboard ever shows."""
+    columns = [*ACCOUNT, "payment_method", "category", "weekday_no"]
+    with cached(summarise(ledger, *columns).select(*columns, "spent")) as weekdays:
+        tables = {
+            "month": dashboard.monthly_by_payment(ledger),
+            "category": dashboard.category_by_payment(weekdays),
+            "heatmap": dashboard.heatmap_by_payment(weekdays),
+            "vendor": dashboard.top_vendors_by_payment(ledger),
+            "budget": dashboard.budget_line(weekdays, plans),
+        }
+        return write_tables(tables, output)
+
+
+def tile_points(tiles: dict[str, DataFrame]) -> DataFrame:
+    """The tables of ``dashboard_data`` as one row per point that a tile would draw."""
+    none = F.lit(None).cast("string")
+
+    def points(tile: str, label: Column, amounts: dict[str | None, str]) -> DataFrame:
+        entries = [
+            F.struct(F.lit(weekday).cast("string").alias("weekday"), F.col(name).alias("amount"))
+            for weekday, name in amounts.items()
+        ]
+        place = [*dashboard.SLICE, F.lit(tile).alias("tile"), label.alias("label")]
+        return tiles[tile].select(*place, F.inline(F.array(*entries)))
+
+    charts = [
+        points("month", month_key("month_start"), {None: "spent"}),
+        points("category", F.col("category"), {None: "spent"}),
+        points("heatmap", F.col("category"), dict(zip(WEEKDAYS, reports.WEEKDAY_COLUMNS))),
+        points("vendor", F.col("vendor"), {None: "spent"}),
+        points("budget", none, {None: "plan_total"}),
+    ]
+    return reduce(DataFrame.unionByName, charts)
 
 
 def measure_model(ledger: DataFrame, output: str) -> dict[str, DataFrame]:

@@ -9,11 +9,12 @@ from spendloom.operators.ledger import (
     unusable_rows,
     usable_rows,
 )
-from spendloom.plans.lineage import materialize
+from spendloom.plans.lineage import cached
+from spendloom.plans.lookup import attach
 from spendloom.sources.ledger_csv import read_export, write_export
 from spendloom.sources.outputs import write_tables
 from spendloom.sources.schemas import STATEMENT
-from spendloom.sources.statements import bad_lines, check_lines, good_lines, with_file_details
+from spendloom.sources.statements import bad_lines, check_lines, good_lines
 from spendloom.sources.storage import join_path
 
 EXPORT = "ledger_csv"
@@ -30,18 +31,17 @@ def clean_ledger(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
 
 def load_statements(lines: DataFrame, files: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the good lines of uploaded files to ``transactions`` and the bad to ``quarantine``."""
-    checked = materialize(check_lines(lines.select("file_id", "line_no", "line_text")))
-    good = good_lines(checked).select("file_id", "line_no", *STATEMENT.names)
-    transactions = with_file_details(good, files.select("file_id", "account_id"), lines).select(
-        "file_id",
-        "line_no",
-        "account_id",
-        *STATEMENT.names,
-        month_start("txn_date").alias("month_start"),
-        month_label("txn_date").alias("month_label"),
-    )
-    quarantine = bad_lines(checked).select("file_id", "line_no", "reason", "line_text")
-    return write_tables({"transactions": transactions, "quarantine": quarantine}, output)
+    place = ["file_id", "line_no", "account_id"]
+    owned = attach(lines, files.select("file_id", "account_id"), ["file_id"])
+    with cached(check_lines(owned.select(*place, "line_text"))) as checked:
+        transactions = good_lines(checked).select(
+            *place,
+            *STATEMENT.names,
+            month_start("txn_date").alias("month_start"),
+            month_label("txn_date").alias("month_label"),
+        )
+        quarantine = bad_lines(checked).select(*place, "reason", "line_text")
+        return write_tables({"transactions": transactions, "quarantine": quarantine}, output)
 
 
 def publish_ledger(ledger: DataFrame, output: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import total
-from spendloom.operators.summaries import CATEGORY_MONTH, as_summary
+from spendloom.operators.summaries import CATEGORY_MONTH, summarise
+from spendloom.plans.lineage import materialize
 from spendloom.sources.batches import UpsertTable
 from spendloom.sources.storage import join_path
 
 _STORED = """
     account_id bigint, category string, month_start date, txns bigint, spent decimal(28,2),
-    day_mask int, max_budget decimal(18,2), posted_at timestamp_ntz
+    day_mask int, max_budget decimal(18,2), last_posted_at timestamp_ntz
 """
 
 
@@ -26,19 +26,11 @@ class MonthlySummary:
 
     def add(self, batch_id: int, ledger: DataFrame) -> None:
         """Count a batch into the category-months it touches, unless it has been counted."""
-        rows = as_summary(ledger).select(*self.table.schema.names)
-        merged = (
-            rows.unionByName(self.table.read_matching(rows, before=batch_id))
-            .groupBy(*CATEGORY_MONTH)
-            .agg(
-                F.sum("txns").alias("txns"),
-                total("spent").alias("spent"),
-                F.bit_or("day_mask").alias("day_mask"),
-                F.max("max_budget").alias("max_budget"),
-                F.max("posted_at").alias("posted_at"),
-            )
-        )
-        self.table.write(batch_id, merged)
+        if self.table.is_done(batch_id):
+            return
+        added = materialize(summarise(ledger, *CATEGORY_MONTH).select(*self.table.schema.names))
+        stored = self.table.read_matching(added, before=batch_id)
+        self.table.write(batch_id, summarise(added.unionByName(stored), *CATEGORY_MONTH))
 
     def read(self) -> DataFrame:
         """The summary of all batches so far."""
@@ -48,5 +40,5 @@ class MonthlySummary:
             "spent",
             F.bit_count("day_mask").alias("spend_days"),
             F.col("max_budget").alias("budget"),
-            F.col("posted_at").alias("last_posted_at"),
+            "last_posted_at",
         )

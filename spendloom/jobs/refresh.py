@@ -70,7 +70,7 @@ def control_totals(spark: SparkSession, output: str) -> DataFrame:
         "report": (written("report", "trend"), "spent"),
         "anomalies": (written("anomalies", "daily_scores"), "amount"),
         "forecast": (written("forecast", "category_forecasts"), F.lit(None)),
-        "dashboard": (written("dashboard", "tiles").where(F.col("tile") == "month"), "amount"),
+        "dashboard": (written("dashboard", "month"), "spent"),
     }
     rows = reduce(
         DataFrame.union,

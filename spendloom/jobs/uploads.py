@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.money import or_zero, total
 from spendloom.operators.summaries import ACCOUNT
+from spendloom.plans.lookup import attach
 from spendloom.sources.batches import AppendTable, ReplaceTable
 from spendloom.sources.schemas import STATEMENT, STATEMENT_FILES, STATEMENT_LINES
-from spendloom.sources.statements import check_lines, good_lines, with_file_details
+from spendloom.sources.statements import check_lines, good_lines
 from spendloom.sources.storage import join_path
 
 _STORED = StructType(
@@ -40,7 +41,7 @@ class UploadedLedgers:
         arrived = self.uploads.read_batch(batch_id)
         current = _current_files(self.uploads.read(before=batch_id + 1))
         winners = current.join(arrived, "file_id", "left_semi").select(*ACCOUNT, "file_id")
-        owned = with_file_details(lines, winners, lines).where(F.isnotnull("account_id"))
+        owned = attach(lines, winners, ["file_id"]).where(F.isnotnull("account_id"))
         rows = good_lines(check_lines(owned)).unionByName(winners, allowMissingColumns=True)
         self.ledgers.write(batch_id, rows)
 

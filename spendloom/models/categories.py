@@ -27,38 +27,29 @@ def predict_categories(ledger: DataFrame, cutoff: date, smoothing: float = 20.0)
     result carries its own held-out accuracy. ``smoothing`` is the number of transactions at which
     an account's or a price band's own history counts as much as the overall mix.
     """
-    transactions = ledger.select(
-        "transaction_id",
-        "account_id",
-        "vendor",
-        _price_band().alias("price_band"),
-        "category",
-        (F.isnotnull("category") & (F.col("posted_at").cast("date") < cutoff)).alias("is_past"),
-    ).distinct()
+    is_past = F.isnotnull("category") & (F.col("posted_at").cast("date") < cutoff)
+    columns = ["transaction_id", "category", *_CLUES]
+    rows = ledger.withColumn("price_band", _price_band())
+    past, cases = (rows.where(side).select(columns).distinct() for side in (is_past, ~is_past))
     counts = materialize(
-        transactions.where("is_past")
-        .groupingSets([["category", clue] for clue in _CLUES], "category", *_CLUES)
-        .agg(F.count("*").alias("txns"))
-    )
-    overall = (
-        counts.where(F.isnotnull("price_band")).groupBy("category").agg(F.sum("txns").alias("all"))
+        past.groupingSets([["category", clue] for clue in _CLUES], "category", *_CLUES).agg(
+            F.count("*").alias("txns")
+        )
     )
-    mix = materialize(overall.agg(_per_category("all").alias("mix"), F.sum("all").alias("all")))
+    classes = counts.where(F.isnotnull("price_band")).groupBy("category").agg(_txns())
+    overall = materialize(classes.agg(F.struct(_per_category("txns").alias("mix"), _txns())))
+    overall_mix, overall_txns = overall.scalar()["mix"], overall.scalar()["txns"]
 
-    def evidence(clue: str, value: Column) -> DataFrame:
-        return (
+    lift = F.col("txns") * (overall_txns / F.try_element_at(overall_mix, "category"))
+    cases = materialize(cases)
+    for clue in _CLUES:
+        evidence = (
             counts.where(F.isnotnull(clue))
-            .withColumn("value", value)
+            .withColumn("value", F.col("txns") if clue == "vendor" else lift)
             .groupBy(clue)
-            .agg(_per_category("value").alias(f"by_{clue}"), F.sum("txns").alias(f"{clue}_txns"))
+            .agg(_per_category("value").alias(f"by_{clue}"))
         )
-
-    overall_mix = mix.select("mix").scalar()
-    lift = F.col("txns") / F.try_element_at(overall_mix, "category") * mix.select("all").scalar()
-    cases = transactions.where(~F.col("is_past"))
-    for clue in _CLUES:
-        table = evidence(clue, F.col("txns") if clue == "vendor" else lift)
-        cases = attach(cases, table, [clue], weight=f"{clue}_txns")
+        cases = attach(cases, evidence, [clue])
 
     def weigh(category: Column, txns: Column) -> Column:
         by_account = or_zero(F.try_element_at("by_account_id", category))
@@ -88,6 +79,10 @@ def _price_band() -> Column:
     return F.xxhash64(F.isnull("payment_method"), "payment_method", size)
 
 
+def _txns() -> Column:
+    return F.sum("txns").alias("txns")
+
+
 def _per_category(value: str) -> Column:
     """A map with one entry per class, in code-point order so that ties break alike each time."""
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", value))))

@@ -56,7 +56,7 @@ def score_transactions(
     A row is part of its own baseline, so a group needs nine rows before any can reach 2.5.
     """
     rows = exclude_fixed_costs(usable_rows(ledger), fixed).dropna(subset=list(by))
-    scored = attach(rows, amount_statistics(rows, by), by, weight="txns")
+    scored = attach(rows, amount_statistics(rows, by).drop("spent"), by, weight="txns")
     return scored.withColumn("z", z_score("amount", "mean", "deviation"))
 
 

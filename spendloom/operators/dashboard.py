@@ -6,68 +6,48 @@ Every slice keeps the account's whole axis, so charts hold still when the filter
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import WEEKDAYS, month_key
-from spendloom.functions.money import as_total, safe_divide, total
+from spendloom.functions.money import safe_divide
 from spendloom.operators.budgets import with_plan_total
 from spendloom.operators.reports import WEEKDAY_COLUMNS, by_spend, weekday_heatmap_sum
-from spendloom.operators.summaries import ACCOUNT, summarise
-from spendloom.plans.groups import pack_axis, rank_within, top_k
+from spendloom.operators.summaries import ACCOUNT, as_summary, summarise
+from spendloom.plans.groups import along_axis, cell_value, rank_within, top_k
 
-ACCOUNT_METHOD = ("account_id", "payment_method")
 SLICE = ("account_id", "is_all", "payment_method")
 
 
-def _in_slices(summary: DataFrame) -> DataFrame:
+def _in_slices(source: DataFrame) -> DataFrame:
     """Count each row once for its own method and once for all rows."""
-    both = summary.withColumn("is_all", F.explode(F.lit([True, False])))
+    both = as_summary(source).withColumn("is_all", F.explode(F.lit([True, False])))
     return both.withColumn("payment_method", F.when(~F.col("is_all"), F.col("payment_method")))
 
 
-def _slices(source: DataFrame) -> DataFrame:
-    return _in_slices(summarise(source, *ACCOUNT_METHOD)).select(*SLICE).distinct()
-
-
 def _zero_filled(cells: DataFrame, label: str, values: Sequence[str]) -> DataFrame:
-    """Spread per-method cells over every slice and every ``label`` of their account."""
-
-    def all_methods(name: str) -> Column:
-        amounts = F.col("cells")[name]
-        return F.aggregate(amounts, as_total(F.lit(0)), lambda a, b: as_total(a + b)).alias(name)
-
-    everything = F.struct(F.lit(None).alias("payment_method"), *map(all_methods, values))
-    entries = pack_axis(cells, ACCOUNT, label, "payment_method", values).select(
-        *ACCOUNT, label, F.posexplode(F.concat(F.array(everything), "cells")).alias("place", "cell")
-    )
-    return entries.select(
-        *ACCOUNT,
-        (F.col("place") == 0).alias("is_all"),
-        "cell.payment_method",
-        label,
-        *(f"cell.{name}" for name in values),
-    )
+    """Give every slice a row for each ``label`` of its account."""
+    rows = along_axis(cells, ACCOUNT, SLICE, label, values).withColumn(label, F.explode(label))
+    return rows.select(*SLICE, label, *(cell_value(label, name).alias(name) for name in values))
 
 
 def payment_method_options(source: DataFrame) -> DataFrame:
     """The filter's choices in display order: All, then the account's methods."""
     position = rank_within(ACCOUNT, F.desc("is_all"), F.asc_nulls_last("payment_method"))
     label = F.when(F.col("is_all"), "All").otherwise(F.col("payment_method"))
-    return _slices(source).select(
+    return summarise(_in_slices(source), *SLICE).select(
         *ACCOUNT, position.alias("position"), label.alias("label"), "is_all"
     )
 
 
 def monthly_by_payment(source: DataFrame) -> DataFrame:
     """Each slice's spend in every month in which the account has rows."""
-    cells = summarise(source, *ACCOUNT_METHOD, "month_start")
+    cells = summarise(_in_slices(source), *SLICE, "month_start")
     return _zero_filled(cells, "month_start", ["spent"])
 
 
 def category_by_payment(source: DataFrame) -> DataFrame:
     """Each slice's spend and share per category, in the order of the unfiltered totals."""
-    filled = _zero_filled(summarise(source, *ACCOUNT_METHOD, "category"), "category", ["spent"])
+    filled = _zero_filled(summarise(_in_slices(source), *SLICE, "category"), "category", ["spent"])
     unfiltered = F.max(F.when(F.col("is_all"), F.col("spent")))
     ordered = filled.withColumn("order", unfiltered.over(Window.partitionBy(*ACCOUNT, "category")))
     return ordered.select(
@@ -79,47 +59,18 @@ def category_by_payment(source: DataFrame) -> DataFrame:
 
 def heatmap_by_payment(source: DataFrame) -> DataFrame:
     """Each slice's spend by category and weekday."""
-    cells = weekday_heatmap_sum(source, [*ACCOUNT_METHOD, "category"])
+    cells = weekday_heatmap_sum(_in_slices(source), [*SLICE, "category"])
     return _zero_filled(cells, "category", WEEKDAY_COLUMNS)
 
 
 def top_vendors_by_payment(source: DataFrame, k: int = 10) -> DataFrame:
     """Each slice's own largest vendors."""
-    cells = _in_slices(summarise(source, *ACCOUNT_METHOD, "vendor"))
-    totals = cells.groupBy(*SLICE, "vendor").agg(total("spent").alias("spent"))
+    totals = summarise(_in_slices(source), *SLICE, "vendor")
     return top_k(totals, SLICE, by_spend("vendor"), k, "spend_rank").select(
         *SLICE, "spend_rank", "vendor", "spent"
     )
 
 
-def dashboard_tiles(
-    months: DataFrame, weekdays: DataFrame, vendors: DataFrame, plans: DataFrame
-) -> DataFrame:
-    """The four tiles and the budget line as one long table.
-
-    The sources are summaries per account and method: by month, by category and weekday, and by
-    vendor. The budget line is the whole plan in every slice, as a filter does not shrink it.
-    """
-    none = F.lit(None).cast("string")
-
-    def point(tile: str, label: Column, amount: Column, weekday: Column = none) -> Column:
-        return F.struct(
-            F.lit(tile).alias("tile"),
-            label.alias("label"),
-            weekday.alias("weekday"),
-            as_total(amount).alias("amount"),
-        )
-
-    def points(table: DataFrame, *entries: Column) -> DataFrame:
-        return table.select(*SLICE, F.inline(F.array(*entries)))
-
-    spent, category = F.col("spent"), F.col("category")
-    days = [F.col(name) for name in WEEKDAY_COLUMNS]
-    heat = [point("heatmap", category, day, F.lit(name)) for name, day in zip(WEEKDAYS, days)]
-    budget_line = with_plan_total(_slices(months), plans)
-    return (
-        points(monthly_by_payment(months), point("month", month_key("month_start"), spent))
-        .union(points(heatmap_by_payment(weekdays), point("category", category, sum(days)), *heat))
-        .union(points(top_vendors_by_payment(vendors), point("vendor", F.col("vendor"), spent)))
-        .union(points(budget_line, point("budget", none, F.col("plan_total"))))
-    )
+def budget_line(source: DataFrame, plans: DataFrame) -> DataFrame:
+    """The planned monthly total for each slice. It is the whole plan: no filter shrinks it."""
+    return with_plan_total(summarise(_in_slices(source), *SLICE).select(*SLICE), plans)

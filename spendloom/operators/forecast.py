@@ -25,7 +25,7 @@ from spendloom.operators.summaries import (
     CATEGORY_MONTH,
     summarise,
 )
-from spendloom.plans.groups import pack_axis
+from spendloom.plans.groups import along_axis, cell_value
 from spendloom.policy import BAND_DRAWS, BAND_LEVEL, BAND_SEED, FIXED_COSTS, FORECAST_MONTHS
 
 FLAT, HOLT, TOTAL = "flat", "holt", "total"
@@ -73,10 +73,10 @@ def forecast_method(fixed: Sequence[str] = FIXED_COSTS) -> Column:
 def category_series(source: DataFrame, fixed: Sequence[str] = FIXED_COSTS) -> DataFrame:
     """One row per series: the arrays ``months`` and ``spent``, and its forecast ``method``."""
     cells = summarise(source, *CATEGORY_MONTH)
-    series = pack_axis(cells, ACCOUNT, "category", "month_start", ["spent"]).select(
+    series = along_axis(cells, ACCOUNT, ACCOUNT_CATEGORY, "month_start", ["spent"]).select(
         *ACCOUNT_CATEGORY,
-        F.col("cells.month_start").alias("months"),
-        F.col("cells.spent").alias("spent"),
+        F.col("month_start").alias("months"),
+        F.transform("month_start", lambda month: cell_value(month, "spent")).alias("spent"),
     )
     return series.withColumn("method", forecast_method(fixed))
 

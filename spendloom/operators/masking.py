@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.moments import deviation_of, mean_of, power_sums, z_score
+from spendloom.functions.moments import deviation_of, z_score
+from spendloom.functions.money import safe_divide
 from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
 from spendloom.operators.summaries import ACCOUNT_CATEGORY
 from spendloom.plans.lineage import materialize
@@ -45,38 +46,46 @@ def masked_outliers(
     rows = exclude_fixed_costs(usable_rows(ledger), fixed).select(
         "transaction_id", *_GROUP, "amount"
     )
-    removed = _walk(_removed_amounts(rows, threshold), threshold, leg_length)
-    return (
-        attach(rows, removed, [*_GROUP, "amount"], weight="copies")
-        .where(F.isnotnull("round_no"))
-        .select(*rows.columns, "round_no", "cat_mean", "z")
-        .distinct()
-    )
+    removed = _walk(_legs(_candidates(rows, threshold), leg_length), threshold, leg_length)
+    return attach(rows, removed, [*_GROUP, "amount"]).where(F.isnotnull("round_no")).distinct()
 
 
-def _removed_amounts(rows: DataFrame, threshold: float) -> DataFrame:
-    """The distinct amounts that go, each with the baseline it tops and its ``depth`` from 0."""
-    amounts = rows.groupBy(*_GROUP, "amount").agg(F.count("*").alias("copies"))
-    sums = {"place": F.lit(1), **power_sums("amount", "copies")}
-    baselines = running_totals(amounts, _GROUP, ["amount"], sums).select(
-        *amounts.columns,
-        "place",
-        mean_of("txns", "cents").alias("mean"),
-        deviation_of("txns", "cents", "squares").alias("deviation"),
-    )
-    baselines = materialize(baselines)
-    stands_out = F.coalesce(z_score("amount", "mean", "deviation") > threshold, F.lit(False))
-    ends = baselines.groupBy(*_GROUP).agg(
-        F.max("place").alias("top"), F.max(F.when(~stands_out, F.col("place"))).alias("kept")
+def _candidates(rows: DataFrame, threshold: float) -> DataFrame:
+    """The distinct amounts that are outliers of the baseline they top.
+
+    ``depth`` is the number of larger distinct amounts in the group, candidates or not.
+    """
+    amounts = materialize(rows.groupBy(*_GROUP, "amount").agg(F.count("*").alias("copies")))
+    amount, copies = F.col("amount"), F.col("copies")
+    sums = {
+        "place": F.lit(1),
+        "txns": copies,
+        "spent": amount * copies,
+        "squares": amount * amount * copies,
+    }
+    outliers = (
+        running_totals(amounts, _GROUP, ["amount"], sums)
+        .withColumn("mean", safe_divide("spent", "txns"))
+        .withColumn("deviation", deviation_of("txns", "spent", "squares"))
+        .where(z_score("amount", "mean", "deviation") > threshold)
     )
+    sizes = amounts.groupBy(*_GROUP).agg(F.count("*").alias("places"))
+    sized = attach(materialize(outliers), sizes, _GROUP, weight="places")
+    return sized.withColumn("depth", F.col("places") - F.col("place"))
+
+
+def _legs(candidates: DataFrame, leg_length: int) -> DataFrame:
+    """Each leg's ``steps`` from the top down, as far as the first amount that is no candidate."""
+    steps = F.collect_list(F.struct("depth", "amount", "mean", "deviation"))
+    first_depth = F.col("leg") * leg_length
     return (
-        attach(baselines.where(stands_out), ends, _GROUP, weight="top")
-        .where(F.col("place") > F.col("kept"))
-        .withColumn("depth", F.col("top") - F.col("place"))
+        candidates.groupBy(*_GROUP, F.floor(F.col("depth") / leg_length).alias("leg"))
+        .agg(F.sort_array(steps).alias("steps"))
+        .withColumn("steps", F.filter("steps", lambda step, n: step["depth"] == first_depth + n))
     )
 
 
-def _walk(amounts: DataFrame, threshold: float, leg_length: int) -> DataFrame:
+def _walk(legs: DataFrame, threshold: float, leg_length: int) -> DataFrame:
     """Give each removed amount the number and the baseline of the repetition that removes it."""
 
     def removes(baseline: Column, step: Column) -> Column:
@@ -90,11 +99,9 @@ def _walk(amounts: DataFrame, threshold: float, leg_length: int) -> DataFrame:
 
     def verdict(step: Column) -> Column:
         baseline = F.filter("baselines", lambda candidate: removes(candidate, step))[0]
-        return F.struct(step["amount"], step["copies"], baseline)
+        return F.struct(step["amount"], baseline)
 
-    steps = F.sort_array(F.collect_list(F.struct("amount", "copies", "mean", "deviation")), False)
-    leg = F.floor(F.col("depth") / leg_length).alias("leg")
-    legs = materialize(amounts.groupBy(*_GROUP, leg).agg(steps.alias("steps")))
+    legs = materialize(legs)
     last_leg = legs.agg(F.max("leg")).first()[0] or 0
 
     walked: list[DataFrame] = []
@@ -102,7 +109,8 @@ def _walk(amounts: DataFrame, threshold: float, leg_length: int) -> DataFrame:
         ahead = legs.where(F.col("leg") == number)
         if walked:
             walked[-1] = materialize(walked[-1])
-            reached = walked[-1].select(*_GROUP, F.element_at("baselines", -1).alias("start"))
+            unbroken = walked[-1].where(F.size("steps") == leg_length)
+            reached = unbroken.select(*_GROUP, F.element_at("baselines", -1).alias("start"))
             ahead = ahead.join(reached, _GROUP)
         else:
             ahead = ahead.withColumn("start", F.expr("struct(0, NULL, NULL)").cast(_BASELINE))
@@ -110,12 +118,11 @@ def _walk(amounts: DataFrame, threshold: float, leg_length: int) -> DataFrame:
         walked.append(ahead.select(*_GROUP, "steps", baselines.alias("baselines")))
 
     verdicts = reduce(DataFrame.union, walked).select(
-        *_GROUP, F.inline(F.transform("steps", verdict)).alias("amount", "copies", "baseline")
+        *_GROUP, F.inline(F.transform("steps", verdict)).alias("amount", "baseline")
     )
     return verdicts.select(
         *_GROUP,
         "amount",
-        "copies",
         "baseline.round_no",
         F.col("baseline.mean").alias("cat_mean"),
         z_score("amount", "baseline.mean", "baseline.deviation").alias("z"),

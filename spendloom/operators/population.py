@@ -1,6 +1,6 @@
 """Analyses across all accounts, where every group is large."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.money import (
@@ -14,7 +14,14 @@ from spendloom.functions.money import (
 from spendloom.operators.measures import total_spending
 from spendloom.operators.periods import months_with_rows
 from spendloom.operators.reports import by_spend
-from spendloom.operators.summaries import ACCOUNT_CATEGORY, CATEGORY_MONTH, summarise
+from spendloom.operators.summaries import (
+    ACCOUNT,
+    ACCOUNT_CATEGORY,
+    CATEGORY_MONTH,
+    as_summary,
+    summarise,
+)
+from spendloom.plans.groups import gather, rank_within
 from spendloom.plans.lineage import materialize
 from spendloom.plans.lookup import attach
 from spendloom.plans.running import number_rows, running_totals
@@ -42,28 +49,33 @@ def category_peer_percentiles(source: DataFrame) -> DataFrame:
     )
     level = ["category", "burn_rate"]
     levels = rates.groupBy(*level).agg(F.count("*").alias("tied"))
-    peers = rates.groupBy("category").agg(F.count("*").alias("peers"))
-    standings = running_totals(levels, ["category"], ["burn_rate"], {"at_most": "tied"})
+    standings = materialize(running_totals(levels, ["category"], ["burn_rate"], {"at_most": "tied"}))
+    peers = standings.groupBy("category").agg(F.max("at_most").alias("peers"))
     medians = (
-        standings.join(peers, "category")
+        attach(standings, peers, ["category"], weight="peers")
         .where(F.col("at_most") * 2 >= F.col("peers"))
         .groupBy("category", "peers")
         .agg(F.min("burn_rate").alias("peer_median"))
     )
-    placed = attach(rates, standings, level, weight="tied").join(medians, "category")
+    compared = attach(rates, medians, ["category"], weight="peers")
     percentile = safe_divide("at_most", "peers").alias("percentile")
-    return placed.select(*ACCOUNT_CATEGORY, "burn_rate", "peers", percentile, "peer_median")
+    return attach(compared, standings, level, weight="tied").select(
+        *ACCOUNT_CATEGORY, "burn_rate", "peers", percentile, "peer_median"
+    )
 
 
 def measure_cube(source: DataFrame) -> DataFrame:
     """Spend and budget of all accounts for every combination of month, category and method.
 
     Each method sees the whole monthly budget of its category, so budgets are picked per account
-    with and without the method first, and only then added up over months and categories.
+    with and without the method first. An account is then counted only at its first row in each
+    cell, which turns the distinct counts into sums, so that the cube is rolled up from a table
+    that no longer has accounts in it.
     """
+    method = ["by_method", "payment_method"]
     with_method = [*CATEGORY_MONTH, "payment_method"]
     cells = (
-        summarise(source, *with_method)
+        as_summary(source)
         .groupingSets([with_method, [*CATEGORY_MONTH]], *with_method)
         .agg(
             (F.grouping("payment_method") == 0).alias("by_method"),
@@ -72,13 +84,33 @@ def measure_cube(source: DataFrame) -> DataFrame:
             or_zero(F.max("max_budget")).alias("budget"),
         )
     )
-    method = ["by_method", "payment_method"]
+
+    def is_first_in(*within: str) -> Column:
+        rest = [name for name in ("month_start", "category") if name not in within]
+        return rank_within([*ACCOUNT, *method, *within], *rest) == 1
+
+    firsts = {
+        "overall": is_first_in(),
+        "in_month": is_first_in("month_start"),
+        "in_category": is_first_in("category"),
+    }
+    sums = [F.sum("txns").alias("txns"), *(total(name).alias(name) for name in ("spent", "budget"))]
+    pooled = (
+        gather(cells, ACCOUNT)
+        .withColumns(firsts)
+        .groupBy(*method, "month_start", "category")
+        .agg(*sums, F.count("*").alias("in_both"), *(F.count_if(n).alias(n) for n in firsts))
+    )
+    by_month, by_category = F.grouping("month_start") == 0, F.grouping("category") == 0
+    accounts = (
+        F.when(by_month & by_category, F.sum("in_both"))
+        .when(by_month, F.sum("in_month"))
+        .when(by_category, F.sum("in_category"))
+        .otherwise(F.sum("overall"))
+    )
     subsets = [[], ["month_start"], ["category"], ["month_start", "category"]]
-    cube = cells.groupingSets([method + subset for subset in subsets], *method, *subsets[-1]).agg(
-        F.sum("txns").alias("txns"),
-        total("spent").alias("spent"),
-        F.count_distinct("account_id").alias("active_accounts"),
-        total("budget").alias("budget"),
+    cube = pooled.groupingSets([method + subset for subset in subsets], *method, *subsets[-1]).agg(
+        *sums, accounts.alias("active_accounts")
     )
     return cube.select(
         F.isnotnull("month_start").alias("by_month"),

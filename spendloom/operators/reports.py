@@ -15,7 +15,7 @@ from spendloom.operators.summaries import (
     CATEGORY_MONTH,
     summarise,
 )
-from spendloom.plans.groups import rank_within, top_k
+from spendloom.plans.groups import gather, rank_within, top_k
 
 WEEKDAY_COLUMNS = tuple(name.lower() for name in WEEKDAYS)
 
@@ -89,7 +89,7 @@ def _by_weekday(source: DataFrame, by: Sequence[str], value: Column) -> DataFram
         or_zero(F.max(F.when(F.col("weekday_no") == number, value))).alias(name)
         for number, name in enumerate(WEEKDAY_COLUMNS)
     ]
-    return summarise(source, *by, "weekday_no").groupBy(*by).agg(*cells)
+    return gather(summarise(source, *by, "weekday_no"), ACCOUNT).groupBy(*by).agg(*cells)
 
 
 def weekday_heatmap_mean(source: DataFrame, by: Sequence[str] = ACCOUNT_CATEGORY) -> DataFrame:

@@ -12,19 +12,18 @@ billions of rows leaves each task as a few hundred, and Spark computes only the
     Sort key of that earliest row.
 ``day_mask``
     The days with rows, one bit each. It is meaningful within one month.
+``last_posted_at``
+    When the latest row arrived.
 
 A parameter called ``source`` takes a ledger, or a summary that still has the keys it needs.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import day_bit, month_start
-from spendloom.functions.money import total
+from spendloom.functions.money import TOTAL
 from spendloom.operators.ledger import usable_rows
-from spendloom.plans.lineage import materialize
 
 ACCOUNT = ("account_id",)
 ACCOUNT_CATEGORY = ("account_id", "category")
@@ -34,6 +33,16 @@ CATEGORY_MONTH = ("account_id", "category", "month_start")
 # Date, then id, as one number: ordering by a struct would force a sort-based aggregation.
 _POSITION = "CAST(unix_date(txn_date) AS DECIMAL(10, 0)) * 1E20BD + transaction_id"
 
+_MERGES = {
+    "txns": "sum(txns)",
+    "spent": f"CAST(sum(spent) AS {TOTAL.simpleString()})",
+    "max_budget": "max(max_budget)",
+    "first_budget": "min_by(first_budget, first_position)",
+    "first_position": "min(first_position)",
+    "day_mask": "bit_or(day_mask)",
+    "last_posted_at": "max(last_posted_at)",
+}
+
 
 def as_summary(source: DataFrame) -> DataFrame:
     """View each usable ledger row as a summary of itself; a summary passes through."""
@@ -49,42 +58,13 @@ def as_summary(source: DataFrame) -> DataFrame:
             "first_budget": F.col("budget_allocated"),
             "first_position": F.expr(_POSITION),
             "day_mask": day_bit("txn_date"),
+            "last_posted_at": F.col("posted_at"),
         }
     )
 
 
-def _merges(summary: DataFrame) -> list[Column]:
-    merges = {
-        "txns": F.sum("txns"),
-        "spent": total("spent"),
-        "max_budget": F.max("max_budget"),
-        "first_budget": F.min_by("first_budget", "first_position"),
-        "first_position": F.min("first_position"),
-        "day_mask": F.bit_or("day_mask"),
-    }
-    return [merge.alias(name) for name, merge in merges.items() if name in summary.columns]
-
-
 def summarise(source: DataFrame, *keys: str) -> DataFrame:
     """Add up by ledger columns, ``month_start`` or ``weekday_no``. Null is a key like any other."""
     summary = as_summary(source)
-    return summary.groupBy(*dict.fromkeys(keys)).agg(*_merges(summary))
-
-
-def summarise_together(
-    source: DataFrame, grains: Sequence[Sequence[str]], columns: Sequence[str]
-) -> list[DataFrame]:
-    """Summaries of ``columns`` at several grains from a single scan, which runs now."""
-    keys = list(dict.fromkeys(key for grain in grains for key in grain))
-    summary = as_summary(source).select(*keys, *columns)
-    stacked = materialize(
-        summary.groupingSets([list(grain) for grain in grains], *keys).agg(
-            F.grouping_id().alias("grain"), *_merges(summary)
-        )
-    )
-
-    def rows_of(grain: Sequence[str]) -> DataFrame:
-        left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
-        return stacked.where(F.col("grain") == left_out).select(*grain, *columns)
-
-    return [rows_of(grain) for grain in grains]
+    merges = [F.expr(sql).alias(name) for name, sql in _MERGES.items() if name in summary.columns]
+    return summary.groupBy(*dict.fromkeys(keys)).agg(*merges)

@@ -33,25 +33,25 @@ def top_k(
     return rows.withColumn(name, rank_within(by, *order)).where(F.col(name) <= k)
 
 
-def pack_axis(
-    cells: DataFrame, by: Sequence[str], row: str, axis: str, values: Sequence[str]
+def along_axis(
+    cells: DataFrame, by: Sequence[str], row: Sequence[str], axis: str, values: Sequence[str]
 ) -> DataFrame:
-    """One row per group and ``row`` label, with the array ``cells`` along the group's whole axis.
+    """One row per ``row`` key, a refinement of the group ``by``, ready to be zero-filled.
 
-    The array has an entry, in ascending order, for every ``axis`` label that occurs anywhere in
-    the group, null included. Its ``values`` are 0 where the row has no such cell.
+    ``axis`` becomes the sorted array of the labels that occur anywhere in the group, and
+    ``cell_value`` looks up the row's ``values`` at any of them. Labels must not be null.
     """
-    entry = F.struct(F.struct(axis), F.struct(*values))
-    sparse = (
-        gather(cells, by)
-        .groupBy(*by, row)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
+    entries = F.collect_list(F.struct(axis, F.struct(*values)))
+    return (
+        cells.withColumn("_labels", F.collect_set(axis).over(Window.partitionBy(*by)))
+        .groupBy(*row)
+        .agg(
+            F.sort_array(F.first("_labels")).alias(axis),
+            F.map_from_entries(entries).alias("_cells"),
+        )
     )
-    labels = F.collect_list(F.map_keys("_cells")).over(Window.partitionBy(*by))
 
-    def cell(label: Column) -> Column:
-        found = F.try_element_at("_cells", label)
-        return F.struct(label[axis].alias(axis), *(or_zero(found[v]).alias(v) for v in values))
 
-    on_axis = sparse.withColumn("_axis", F.sort_array(F.array_distinct(F.flatten(labels))))
-    return on_axis.select(*by, row, F.transform("_axis", cell).alias("cells"))
+def cell_value(label: ColumnLike, name: str) -> Column:
+    """One value of a row from ``along_axis`` at a label; 0 if the row has no such cell."""
+    return or_zero(F.try_element_at("_cells", label)[name])

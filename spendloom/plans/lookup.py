@@ -4,31 +4,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-# The fewest rows that make a key heavy, and the most keys that are ever broadcast.
-HEAVY_KEY_ROWS = 5_000
-MAX_HEAVY_KEYS = 10_000
+from spendloom.functions.money import or_zero
+from spendloom.plans.lineage import materialize
+from spendloom.plans.skew import find_heavy_keys
 
+# Session setting for the size up to which a whole lookup is broadcast, and its default.
+BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.spendloom.broadcastBytes", 32 * 2**20
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """Left join ``lookup``, which has one row per key, to ``rows``.
 
-    The lookup's ``weight`` column says roughly how many rows each key has. The heaviest keys
-    get their values by broadcast, and their rows then stay as spread out as they came. All other
-    keys take an ordinary join, in which none holds more than 1/``MAX_HEAVY_KEYS`` of the rows
-    (or ``HEAVY_KEY_ROWS`` of them). The weights affect only the plan, never the result.
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Left join ``lookup``, which has at most one row per key, to ``rows``.
+
+    The lookup is computed and measured now. A small one is broadcast. Of a large one, only the
+    entries of the heavy keys are, so that their rows are never shuffled; the other keys take an
+    ordinary join. If a ``weight`` column of the lookup counts each key's rows, that saves a pass.
     """
-    values = [name for name in lookup.columns if name not in keys]
-    packed = lookup.where(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))).select(
-        *keys, F.struct(*values).alias("_light")
-    )
-    size = F.col("_light")[weight]
-    heavy = packed.where(size >= HEAVY_KEY_ROWS).orderBy(size.desc()).limit(MAX_HEAVY_KEYS)
-    tagged = rows.join(F.broadcast(heavy.withColumnRenamed("_light", "_heavy")), [*keys], "left")
-
-    salt = F.when(F.isnull("_heavy"), F.hash(*keys)).otherwise(F.spark_partition_id())
-    joined = tagged.withColumn("_salt", salt).join(
-        packed.withColumn("_salt", F.hash(*keys)), [*keys, "_salt"], "left"
-    )
-    found = F.coalesce("_heavy", "_light")
-    return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
+    keys = list(keys)
+    columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
+    lookup = materialize(lookup)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    if _size_in_bytes(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), keys, "left").select(columns)
+
+    is_heavy = find_heavy_keys(lookup if weight else rows, keys, weight)
+    if is_heavy is None:
+        return rows.join(lookup.hint("merge"), keys, "left").select(columns)
+    heavy = rows.where(is_heavy).join(F.broadcast(lookup.where(is_heavy)), keys, "left")
+    light = rows.where(~is_heavy).join(lookup.hint("merge"), keys, "left")
+    return heavy.unionByName(light).select(columns)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """Eight bytes per value, plus the length of any text or collection."""
+    lengths = [
+        or_zero(F.octet_length(F.col(field.name).cast("string")))
+        for field in table.schema
+        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+    ]
+    return table.agg(or_zero(F.sum(sum(lengths, F.lit(8 * len(table.columns)))))).first()[0]

@@ -1,17 +1,18 @@
 """Running totals and row numbers over groups of any size.
 
-A window sorts each group in a single task. Here the rows are cut into ranges of even size
-instead, whatever group they belong to; a window runs inside each range, and a group that
-continues from earlier ranges starts from the totals it reached there.
+A window sorts each group in a single task, which suits all but the heavy groups. Their rows are
+cut into ranges of even size instead: the window runs inside each range, and a group that continues
+from earlier ranges starts from the totals it reached there.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import ColumnLike, or_zero
+from spendloom.functions.money import ColumnLike
 from spendloom.plans.lineage import materialize
+from spendloom.plans.skew import find_heavy_keys
 
 _RANGE = "_range"
 
@@ -25,41 +26,69 @@ def running_totals(
 ) -> DataFrame:
     """Add the named sums and maxima over each group's rows up to and including the current one.
 
-    ``keys`` must not be null. Rows that tie on ``order`` stay in one range, so the order should
-    tell nearly all rows of a group apart. The ranges come from a sample, so they are computed
-    once, when this is called, and both passes read the same ones.
+    Rows that tie on ``order`` stay in one range, so it should tell nearly all rows of a group
+    apart. ``rows`` is read more than once, starting now; materialize it first if it is costly.
     """
-    maxima = maxima or {}
-    parts = {name: F.sum(value) for name, value in sums.items()}
-    parts |= {name: F.max(value) for name, value in maxima.items()}
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    totals |= {name: F.max(value) for name, value in (maxima or {}).items()}
+    if not keys:
+        return _across_ranges(rows, keys, order, totals, set(sums))
+    is_heavy = find_heavy_keys(rows, keys)
+    if is_heavy is None:
+        return _in_windows(rows, keys, order, totals)
+    heavy = _across_ranges(rows.where(is_heavy), keys, order, totals, set(sums))
+    return heavy.unionByName(_in_windows(rows.where(~is_heavy), keys, order, totals))
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str
+) -> DataFrame:
+    """Number each group's rows from 1 without gaps, as a bigint."""
+    return running_totals(rows, keys, order, {name: F.lit(1)})
+
+
+def _in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], totals: Mapping[str, Column]
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
+
+
+def _across_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    totals: Mapping[str, Column],
+    summed: set[str],
+) -> DataFrame:
+    # Range bounds come from a sample, so they are fixed once for both passes and for any retry.
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     )
 
-    per_range = ranged.groupBy(*keys, _RANGE).agg(*(parts[name].alias(name) for name in parts))
+    per_range = ranged.groupBy(*keys, _RANGE).agg(*(totals[name].alias(name) for name in totals))
     ranges = Window.partitionBy(*keys).orderBy(_RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *((F.sum if name in sums else F.max)(name).over(earlier).alias(name) for name in parts)
-    )
-    continues = F.row_number().over(ranges) > 1
+    reached = [(F.sum if n in summed else F.max)(n).over(earlier).alias(n) for n in totals]
     # Only the first group of a range can continue, so this holds at most one row per range.
-    carries = per_range.select(*keys, _RANGE, F.when(continues, carried).alias("_carry")).where(
-        F.isnotnull("_carry")
+    carries = (
+        per_range.withColumn("_carry", F.struct(*keys, _RANGE, *reached))
+        .withColumn("_continues", F.row_number().over(ranges) > 1)
+        .where("_continues")
+        .select("_carry")
     )
 
-    within = Window.partitionBy(*keys, _RANGE).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumns({name: part.over(so_far) for name, part in parts.items()})
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = _in_windows(ranged.repartitionById(tasks, _RANGE), [*keys, _RANGE], order, totals)
     carry = F.col("_carry")
-    results = {name: or_zero(name) + or_zero(carry[name]) for name in sums}
-    results |= {name: F.greatest(name, carry[name]) for name in maxima}
-    joined = local.join(F.broadcast(carries), [*keys, _RANGE], "left")
-    return joined.withColumns(results).select(*dict.fromkeys([*rows.columns, *parts]))
 
+    def continued(name: str) -> Column:
+        if name not in summed:
+            return F.greatest(name, carry[name])
+        both = (F.col(name) + carry[name]).cast(local.schema[name].dataType)
+        return F.coalesce(both, name, carry[name])
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str
-) -> DataFrame:
-    """Number each group's rows from 1 without gaps, as a bigint."""
-    return running_totals(rows, keys, order, {name: F.lit(1)})
+    same_place = [F.col(name).eqNullSafe(carry[name]) for name in (*keys, _RANGE)]
+    joined = local.join(F.broadcast(carries), same_place, "left")
+    return joined.withColumns({name: continued(name) for name in totals}).drop(_RANGE, "_carry")

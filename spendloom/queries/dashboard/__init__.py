@@ -37,4 +37,5 @@ def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return all four tiles and the budget line of every account and choice."""
     plans = read_table(spark, data_dir, "budget_plans")
     output = new_work_folder(spark, "dashboard")
-    return analytics.dashboard_data(read_ledger(spark, data_dir), plans, output)["tiles"]
+    tiles = analytics.dashboard_data(read_ledger(spark, data_dir), plans, output)
+    return analytics.tile_points(tiles)

@@ -7,7 +7,7 @@ that batch, and the parts it had already finished are not written twice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -96,8 +96,12 @@ class UpsertTable(AppendTable):
         return (self._current(rows, live[0]) if len(live) > 1 else rows).drop("batch")
 
     def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
-        """The stored rows that share a key with ``rows``."""
-        return self.read(before).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The current rows of the keys that occur in ``rows``, each of which has only a few."""
+        wanted = rows.select(*self.keys).distinct()
+        versions = self._scan(self._live(before)).join(wanted, self.keys, "left_semi")
+        newest = F.max("batch").over(Window.partitionBy(*self.keys))
+        current = versions.withColumn("newest", newest).where(F.col("batch") == F.col("newest"))
+        return current.select(*self.schema.names)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Replace the keys in ``rows``, unless the batch is already there."""

@@ -60,15 +60,9 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == BAD)
 
 
-def with_file_details(rows: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the columns of ``files`` to rows taken from ``lines``; null for an unknown file."""
-    lengths = lines.groupBy("file_id").agg(F.count("*").alias("file_lines"))
-    return attach(rows, files.join(lengths, "file_id"), ["file_id"], weight="file_lines")
-
-
 def rejected_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every bad line with its reason and its owner, who can then repair it."""
-    rejects = bad_lines(check_lines(lines)).select("file_id", "line_no", "reason", "line_text")
-    return with_file_details(rejects, files, lines).select(
+    owned = attach(lines, files.select("file_id", "account_id", "file_name"), ["file_id"])
+    return bad_lines(check_lines(owned)).select(
         "file_id", "line_no", "account_id", "file_name", "reason", "line_text"
     )

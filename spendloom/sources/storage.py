@@ -44,6 +44,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)]
 
 
+def hand_over(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a folder that has just been written its final name, which must be free."""
+    files, location = _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_locate(spark, staged)[1], location):
+        raise OSError(f"cannot move {staged} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Store a short text that records progress."""
     files, location = _locate(spark, path)

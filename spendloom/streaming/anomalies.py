@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import days_late
-from spendloom.functions.moments import deviation_of, mean_of, power_sums, z_score
-from spendloom.functions.money import total
+from spendloom.functions.moments import deviation_of, z_score
+from spendloom.functions.money import safe_divide, total
 from spendloom.operators.anomalies import score_days
 from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY
-from spendloom.plans.lineage import cached
+from spendloom.plans.lineage import cached, materialize
 from spendloom.plans.running import running_totals
 from spendloom.policy import (
     BASELINE_DAYS,
@@ -48,7 +48,7 @@ class TransactionAlerts(LedgerStream):
             self.path("histories"),
             """
             account_id bigint, category string,
-            txns bigint, cents decimal(38,0), squares decimal(38,0)
+            txns bigint, spent decimal(28,2), squares decimal(38,4)
             """,
             ACCOUNT_CATEGORY,
         )
@@ -66,19 +66,18 @@ class TransactionAlerts(LedgerStream):
         new = self.new_in_order(rows.select(*ACCOUNT_CATEGORY, *FEED_ORDER, "amount"), batch_id)
         # A stored row has no posting time, so it sorts first and opens its running totals.
         opening = self.histories.read_matching(new, before=batch_id)
+        steps = materialize(new.unionByName(opening, allowMissingColumns=True))
+        amount = F.col("amount")
         added = {
-            name: F.coalesce(name, own) for name, own in power_sums("amount", F.lit(1)).items()
+            "txns": F.coalesce("txns", F.lit(1)),
+            "spent": F.coalesce("spent", amount),
+            "squares": F.coalesce("squares", amount * amount),
         }
-        steps = running_totals(
-            new.unionByName(opening, allowMissingColumns=True),
-            ACCOUNT_CATEGORY,
-            FEED_ORDER,
-            sums={f"history_{name}": value for name, value in added.items()},
-        )
-        deviation = deviation_of("history_txns", "history_cents", "history_squares")
+        so_far = {f"history_{name}": value for name, value in added.items()}
         alerts = (
-            steps.withColumn("cat_mean", mean_of("history_txns", "history_cents"))
-            .withColumn("z", z_score("amount", "cat_mean", deviation))
+            running_totals(steps, ACCOUNT_CATEGORY, FEED_ORDER, so_far)
+            .withColumn("cat_mean", safe_divide("history_spent", "history_txns"))
+            .withColumn("z", z_score("amount", "cat_mean", deviation_of(*so_far)))
             .where(F.col("z") > self.threshold)
         )
         histories = steps.groupBy(*ACCOUNT_CATEGORY).agg(

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from spendloom.plans.lookup import BROADCAST_BYTES
+from spendloom.plans.skew import HEAVY_KEY_ROWS
 from spendloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_data_folder
@@ -53,6 +55,8 @@ def as_on_a_cluster(settings):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            BROADCAST_BYTES: "0",
+            HEAVY_KEY_ROWS: "12",
         }
     )
 
