@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import WEEKDAYS, month_key
 from spendloom.operators import anomalies, dashboard, forecast, measures, periods, reports, trends
 from spendloom.operators.summaries import ACCOUNT, CATEGORY_MONTH, summarise
+from spendloom.plans.groups import gather
 from spendloom.plans.lineage import cached
 from spendloom.sources.outputs import write_table, write_tables
 
@@ -23,7 +24,7 @@ def spending_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     much smaller than the ledger, so each adds up the few columns that it needs.
     """
     columns = [*CATEGORY_MONTH, "txns", "spent", "first_budget", "first_position"]
-    with cached(summarise(ledger, *CATEGORY_MONTH).select(columns)) as months:
+    with cached(gather(summarise(ledger, *CATEGORY_MONTH).select(columns), ACCOUNT)) as months:
         tables = {
             "trend": reports.monthly_trend(months),
             "category": reports.category_totals(months),
@@ -78,8 +79,8 @@ def spending_forecast(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
 
 def dashboard_data(ledger: DataFrame, plans: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the four tiles and the budget line: all that any account's dashboard ever shows."""
-    columns = [*ACCOUNT, "payment_method", "category", "weekday_no"]
-    with cached(summarise(ledger, *columns).select(*columns, "spent")) as weekdays:
+    keys = [*ACCOUNT, "payment_method", "category", "weekday_no"]
+    with cached(gather(summarise(ledger, *keys).select(*keys, "spent"), ACCOUNT)) as weekdays:
         tables = {
             "month": dashboard.monthly_by_payment(ledger),
             "category": dashboard.category_by_payment(weekdays),

@@ -49,6 +49,13 @@ def category_month_budgets(ledger: DataFrame) -> DataFrame:
     )
 
 
+def latest_budgets(ledger: DataFrame) -> DataFrame:
+    """The budget last stated for each category, as the plan of a ledger that comes without one."""
+    stated = as_summary(ledger).where(F.isnotnull("budget_allocated"))
+    latest = F.max_by("budget_allocated", "first_position")
+    return stated.groupBy(*ACCOUNT_CATEGORY).agg(latest.alias("monthly_budget"))
+
+
 def budget_status(source: DataFrame, tolerance: Decimal = ALERT_TOLERANCE) -> DataFrame:
     """Whether each category-month is over its budget (0 if unstated), and far enough to alert."""
     cells = summarise(source, *CATEGORY_MONTH)

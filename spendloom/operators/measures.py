@@ -31,6 +31,7 @@ from spendloom.operators.summaries import (
     ACCOUNT_MONTH,
     CATEGORY_MONTH,
     as_summary,
+    gather_accounts,
     summarise,
 )
 from spendloom.plans.groups import gather, top_k
@@ -39,7 +40,7 @@ from spendloom.plans.groups import gather, top_k
 def _budget_cells(source: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's category-months, whose ``budget`` is the largest one stated, or 0."""
     cells = summarise(source, *by, *CATEGORY_MONTH).withColumn("budget", or_zero("max_budget"))
-    return gather(cells, by) if "account_id" in by else cells
+    return gather_accounts(cells, by)
 
 
 def _budget_months(source: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -13,9 +13,10 @@ from spendloom.operators.summaries import (
     ACCOUNT_CATEGORY,
     ACCOUNT_MONTH,
     CATEGORY_MONTH,
+    gather_accounts,
     summarise,
 )
-from spendloom.plans.groups import gather, rank_within, top_k
+from spendloom.plans.groups import rank_within, top_k
 
 WEEKDAY_COLUMNS = tuple(name.lower() for name in WEEKDAYS)
 
@@ -89,7 +90,7 @@ def _by_weekday(source: DataFrame, by: Sequence[str], value: Column) -> DataFram
         or_zero(F.max(F.when(F.col("weekday_no") == number, value))).alias(name)
         for number, name in enumerate(WEEKDAY_COLUMNS)
     ]
-    return gather(summarise(source, *by, "weekday_no"), ACCOUNT).groupBy(*by).agg(*cells)
+    return gather_accounts(summarise(source, *by, "weekday_no"), by).groupBy(*by).agg(*cells)
 
 
 def weekday_heatmap_mean(source: DataFrame, by: Sequence[str] = ACCOUNT_CATEGORY) -> DataFrame:

@@ -18,12 +18,15 @@ billions of rows leaves each task as a few hundred, and Spark computes only the
 A parameter called ``source`` takes a ledger, or a summary that still has the keys it needs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import day_bit, month_start
 from spendloom.functions.money import TOTAL
 from spendloom.operators.ledger import usable_rows
+from spendloom.plans.groups import gather
 
 ACCOUNT = ("account_id",)
 ACCOUNT_CATEGORY = ("account_id", "category")
@@ -68,3 +71,14 @@ def summarise(source: DataFrame, *keys: str) -> DataFrame:
     summary = as_summary(source)
     merges = [F.expr(sql).alias(name) for name, sql in _MERGES.items() if name in summary.columns]
     return summary.groupBy(*dict.fromkeys(keys)).agg(*merges)
+
+
+def gather_accounts(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle a summary once for all later steps at the grain ``by``, where that is safe.
+
+    Groups that span accounts are left to be added up before they move. An account's vendors,
+    of which there may be any number, stay apart.
+    """
+    if "account_id" not in by:
+        return summary
+    return gather(summary, [key for key in by if key in ("account_id", "vendor")])

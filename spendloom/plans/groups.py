@@ -14,7 +14,7 @@ from spendloom.functions.money import ColumnLike, or_zero
 
 def gather(summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring each group's summary rows together once, for all the steps that follow."""
-    return summary.repartition(*by) if by else summary
+    return summary.repartition(*by)
 
 
 def rank_within(by: Sequence[str], *order: ColumnLike) -> Column:

@@ -16,8 +16,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` among the writes of one block. Parts lost with an executor are recomputed."""
+    """Share ``rows`` among the writes of one block. Parts lost with an executor are recomputed.
+
+    The cache is filled first: only then does Spark know, and reuse, how it is partitioned.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
