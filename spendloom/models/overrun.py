@@ -1,15 +1,15 @@
 """The chance that a coming month exceeds the account's cap.
 
 Adding up category bands pretends that all categories always go wrong together, and drawing them
-apart pretends that they never do. Here a draw is one past month, with the errors that all the
-account's categories had in it. There are few such months, so each is played through exactly once,
-which gives what endless resampling would tend to, with no random numbers.
+apart pretends that they never do. Here a draw, or scenario, is one past month: the errors that all
+the account's modelled categories had in it, and the bills that it really paid. There are few such
+months, so each is played through exactly once, which gives what endless resampling would tend to.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import floor_at, repeatable_sum
+from spendloom.functions.money import floor_at, repeatable_sum, safe_divide
 from spendloom.operators.budgets import with_monthly_cap
 from spendloom.operators.forecast import FLAT, fit_series, project
 from spendloom.operators.summaries import ACCOUNT
@@ -22,22 +22,33 @@ def cap_overrun_probability(
     horizon: int = FORECAST_MONTHS,
     level: float = BAND_LEVEL,
 ) -> DataFrame:
-    """Per account and step: the total's point and band, and the share of scenarios over the cap.
+    """Per account and step: the total forecast, its scenarios, and the chance of an overrun.
 
-    ``scenarios`` tells how much history backs the estimate. Flat series add their point to every
-    scenario, so an account with nothing else has a probability of 0 or 1.
+    ``lo`` and ``hi`` enclose the middle ``level`` of the scenarios. Real months fall outside them
+    more often than that, since no scenario shows a change of habits. The probability adds half a
+    scenario on either side of the cap, so that a short history never claims certainty.
     """
     month = [*ACCOUNT, "step", "month_start"]
-    shocked = F.transform("residuals", lambda residual: floor_at(F.col("raw_point") + residual))
-    repeated = F.array_repeat("point", F.greatest(F.size("months") - 1, F.lit(1)))
-    outcomes = F.when(F.col("method") == FLAT, repeated).otherwise(shocked)
+    months = F.size("months")
+    scenarios = F.greatest(months - 1, F.lit(1))
+    paid = F.slice("spent", -scenarios, scenarios).cast("array<double>")
+    is_flat, past = F.col("method") == FLAT, F.col("past")
     totals = (
         project(fit_series(series), horizon)
-        .select(*month, "point", F.posexplode(outcomes).alias("scenario", "outcome"))
-        .groupBy(*month, "scenario")
-        .agg(repeatable_sum("point").alias("point"), repeatable_sum("outcome").alias("outcome"))
+        .select(
+            *month,
+            "method",
+            "point",
+            _widening(months, F.col("step")).alias("widening"),
+            F.posexplode(F.when(is_flat, paid).otherwise(F.col("residuals"))).alias("draw", "past"),
+        )
+        .withColumn("outcome", F.when(is_flat, past).otherwise(F.expr("point + widening * past")))
+        .groupBy(*month, "draw")
+        .agg(
+            repeatable_sum(F.when(F.col("draw") == 0, F.col("point"))).alias("point"),
+            floor_at(repeatable_sum("outcome")).alias("outcome"),
+        )
     )
-    overruns = F.count_if(F.col("outcome") > F.col("monthly_cap"))
     return (
         with_monthly_cap(totals, accounts)
         .groupBy(*month, "monthly_cap")
@@ -46,6 +57,16 @@ def cap_overrun_probability(
             F.percentile("outcome", (1 - level) / 2).alias("lo"),
             F.percentile("outcome", (1 + level) / 2).alias("hi"),
             F.count("*").cast("int").alias("scenarios"),
-            (overruns / F.count("*")).alias("overrun_probability"),
+            F.count_if(F.col("outcome") > F.col("monthly_cap")).cast("int").alias("overruns"),
         )
+        .withColumn("overrun_probability", (F.col("overruns") + 0.5) / (F.col("scenarios") + 1))
     )
+
+
+def _widening(months: Column, step: Column) -> Column:
+    """How much larger a line's errors are ``step`` months ahead than where it was fitted.
+
+    This is the prediction variance of a least-squares line over the variance of its residuals.
+    """
+    reach = safe_divide(12 * F.pow(step + (months - 1) / 2, 2), F.pow(months, 2) - 1)
+    return F.sqrt(safe_divide(months + 1 + reach, F.greatest(months - 2, F.lit(0))))

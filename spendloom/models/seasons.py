@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from spendloom.functions.money import floor_at, or_zero, repeatable_sum, safe_divide
 from spendloom.operators.forecast import FLAT, HOLT, Bootstrap, fit_series, project
 from spendloom.operators.summaries import ACCOUNT_CATEGORY
-from spendloom.plans.groups import gather
 from spendloom.plans.lineage import materialize
 from spendloom.plans.lookup import attach
 from spendloom.policy import FORECAST_MONTHS
 
 SEASONAL = "seasonal"
+
+# Months with rows that an account needs to get a forecast, and to inform its categories' seasons.
 MIN_HISTORY_MONTHS = 24
+MIN_PEER_MONTHS = 12
+
+# Standard errors that an effect must exceed before any of it is believed.
+_SIGNIFICANCE = 2
 
 
 def seasonal_forecast(
@@ -28,8 +33,9 @@ def seasonal_forecast(
 
     Flat series stay flat. Accounts with fewer than 24 months with rows are left out.
     """
-    series = materialize(series.where(F.size("months") >= MIN_HISTORY_MONTHS))
-    seasons = _blend(_own_seasons(series.where(F.col("method") == HOLT)))
+    peers = materialize(series.where(F.size("months") >= MIN_PEER_MONTHS))
+    series = peers.where(F.size("months") >= MIN_HISTORY_MONTHS)
+    seasons = _blend(_own_seasons(_modelled_months(series)), _shared_seasons(_modelled_months(peers)))
 
     def season(month: Column) -> Column:
         return or_zero(F.try_element_at("seasons", F.month(month)))
@@ -59,19 +65,46 @@ def _over_year(aggregate: Column) -> Column:
     return aggregate.over(year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def _own_seasons(series: DataFrame) -> DataFrame:
+def _modelled_months(series: DataFrame) -> DataFrame:
+    """Each month of the modelled series, with the series' ``average`` and its typical ``scale``."""
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / F.size(values)
+
+    modelled = series.where(F.col("method") == HOLT)
+    return (
+        modelled.withColumn("spent", F.col("spent").cast("array<double>"))
+        .withColumns({"average": mean(F.col("spent")), "scale": mean(F.transform("spent", F.abs))})
+        .select(
+            *ACCOUNT_CATEGORY,
+            "average",
+            "scale",
+            F.inline(F.arrays_zip("months", "spent")).alias("month", "spent"),
+        )
+        .withColumn("month_no", F.month("month"))
+    )
+
+
+def _shared_seasons(months: DataFrame) -> DataFrame:
+    """Each category's ``shared`` effect per calendar month, in units of a series' scale."""
+    effect, count = (F.col("spent") - F.col("average")) / F.col("scale"), F.count("*")
+    mean = repeatable_sum(effect) / count
+    variance = floor_at(repeatable_sum(effect * effect) / count - mean * mean)
+    believed = F.when(count > 1, mean * _trust(variance / (count - 1), mean * mean))
+    return months.groupBy("category", "month_no").agg(
+        or_zero(believed).alias("shared"), count.alias("peers")
+    )
+
+
+def _own_seasons(months: DataFrame) -> DataFrame:
     """Least-squares fit of one slope and an ``own`` effect per calendar month to each series.
 
-    ``noise`` is the variance that this leaves, and ``scale`` the size of a typical month.
+    ``noise`` is the variance that this leaves.
     """
-    months = gather(series, ACCOUNT_CATEGORY).select(
-        *ACCOUNT_CATEGORY, F.inline(F.arrays_zip("months", "spent")).alias("month", "spent")
-    )
-    spent, time = F.col("spent").cast("double"), F.year("month") * 12 + F.month("month")
-    cells = months.groupBy(*ACCOUNT_CATEGORY, F.month("month").alias("month_no")).agg(
+    spent, time = F.col("spent"), F.year("month") * 12 + F.col("month_no")
+    cells = months.groupBy(*ACCOUNT_CATEGORY, "scale", "month_no").agg(
         F.count("*").alias("years"),
         F.avg(spent).alias("mean"),
-        F.avg(F.abs(spent)).alias("size"),
         F.avg(time).alias("time"),
         F.regr_sxx(spent, time).alias("sxx"),
         F.regr_sxy(spent, time).alias("sxy"),
@@ -84,27 +117,17 @@ def _own_seasons(series: DataFrame) -> DataFrame:
         {
             "detrended": F.col("mean") - slope * (F.col("time") - _over_year(F.avg("time"))),
             "noise": floor_at(safe_divide(syy - slope * sxy, spare_months)),
-            "scale": _over_year(F.avg("size")),
         }
     ).withColumn("own", F.col("detrended") - _over_year(F.avg("detrended")))
 
 
 def _trust(noise: Column, observed: Column) -> Column:
-    """The part of an observed squared effect that noise does not account for."""
-    return floor_at(1 - safe_divide(noise, observed, 1.0))
+    """The part of an observed squared effect that noise can hardly account for."""
+    return floor_at(1 - safe_divide(_SIGNIFICANCE**2 * noise, observed, 1.0))
 
 
-def _blend(own: DataFrame) -> DataFrame:
+def _blend(own: DataFrame, shared: DataFrame) -> DataFrame:
     """Per series, the map ``seasons`` from month number to dollars, and its ``leverage``."""
-    own = materialize(own.select(*ACCOUNT_CATEGORY, "month_no", "years", "own", "noise", "scale"))
-    relative, peers = safe_divide("own", "scale"), F.count("*")
-    mean = repeatable_sum(relative) / peers
-    variance = repeatable_sum(relative * relative) / peers - mean * mean
-    trusted = F.when(peers > 1, mean * _trust(floor_at(variance) / (peers - 1), mean * mean))
-    shared = own.groupBy("category", "month_no").agg(
-        or_zero(trusted).alias("shared"), peers.alias("peers")
-    )
-
     prior = F.col("shared") * F.col("scale")
     departure = F.col("own") - prior
     observed = _over_year(F.avg(F.col("years") * departure * departure))

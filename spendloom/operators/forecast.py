@@ -198,8 +198,8 @@ def category_forecast(
 def total_forecast(forecast: DataFrame) -> DataFrame:
     """Category forecasts added up per account and month.
 
-    Adding the edges assumes that all categories go wrong together, so this band is wider than
-    its nominal level. ``cap_overrun_probability`` gives a band for the total itself.
+    Adding the edges assumes that all categories go wrong together, so the result is a rough guide
+    rather than a band of known coverage. ``cap_overrun_probability`` resamples the total itself.
     """
     return forecast.groupBy(*ACCOUNT, "step", "month_start").agg(
         F.lit(TOTAL).alias("method"),

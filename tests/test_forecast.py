@@ -212,22 +212,31 @@ def test_history_and_forecast_against_the_cap(spark, data_dir, forecast_rows, se
             assert row.over_cap == (row.spent > row.monthly_cap)
 
 
+def widening(months, step):
+    design, ahead = np.vander(np.arange(months), 2), np.array([months - 1 + step, 1])
+    leverage = ahead @ np.linalg.inv(design.T @ design) @ ahead
+    return math.sqrt((1 + leverage) * months / (months - 2))
+
+
 def test_overrun_probability_replays_whole_months(spark, data_dir, forecast_rows, series):
-    scenarios = defaultdict(float)
+    scenarios, points = defaultdict(float), {}
     for row in forecast_rows:
-        if row.method != "total":
-            values = series[row.account_id, row.category][1]
-            outcomes = np.full(max(len(values) - 1, 1), row.point)
-            if row.method == "holt":
-                errors, level, trend = best_run(values, row.alpha, row.beta)
-                outcomes = np.maximum(0, level + row.step * trend + errors[1:])
-            scenarios[row.account_id, row.step] += outcomes
+        if row.method == "total":
+            points[row.account_id, row.step] = row.point
+            continue
+        values = series[row.account_id, row.category][1]
+        outcomes = np.array(values[1:] or values, float)
+        if row.method == "holt":
+            errors = best_run(values, row.alpha, row.beta)[0]
+            outcomes = row.point + widening(len(values), row.step) * errors[1:]
+        scenarios[row.account_id, row.step] += outcomes
     rows = forecasts.cap_overrun_probability(spark, data_dir).collect()
     assert len(rows) == len(scenarios)
     for row in rows:
-        totals = scenarios[row.account_id, row.step]
-        assert row.scenarios == len(totals)
-        assert row.overrun_probability == approx((totals > float(row.monthly_cap)).mean())
+        totals = np.maximum(0, scenarios[row.account_id, row.step])
+        assert row.point == points[row.account_id, row.step]
+        assert (row.scenarios, row.overruns) == (len(totals), sum(totals > float(row.monthly_cap)))
+        assert row.overrun_probability == approx((row.overruns + 0.5) / (row.scenarios + 1))
         assert [row.lo, row.hi] == approx(np.quantile(totals, [0.1, 0.9]), abs=1e-6, rel=1e-9)
 
 
