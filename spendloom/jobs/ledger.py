@@ -1,5 +1,7 @@
 """Jobs that store, load and publish the ledger itself."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import month_label, month_start
@@ -12,21 +14,23 @@ from spendloom.operators.ledger import (
 from spendloom.plans.lineage import cached
 from spendloom.plans.lookup import attach
 from spendloom.sources.ledger_csv import read_export, write_export
-from spendloom.sources.outputs import write_tables
+from spendloom.sources.outputs import run_together, write_table, write_tables
 from spendloom.sources.schemas import STATEMENT
 from spendloom.sources.statements import bad_lines, check_lines, good_lines
-from spendloom.sources.storage import join_path
-
-EXPORT = "ledger_csv"
 
 
 def clean_ledger(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write each transaction once: to ``ledger`` if it is usable, otherwise to ``quarantine``."""
+    """Write each transaction once: to ``ledger``, by month, or if unusable to ``quarantine``."""
     usable = distinct_transactions(usable_rows(ledger)).select(
         *ledger.columns, month_start("txn_date").alias("month_start"), "copies"
     )
     unusable = unusable_rows(distinct_transactions(ledger))
-    return write_tables({"ledger": usable, "quarantine": unusable}, output)
+    clean, quarantine = run_together(
+        ledger.sparkSession,
+        partial(write_table, usable, output, "ledger", partition_by=["month_start"]),
+        partial(write_table, unusable, output, "quarantine"),
+    )
+    return {"ledger": clean, "quarantine": quarantine}
 
 
 def load_statements(lines: DataFrame, files: DataFrame, output: str) -> dict[str, DataFrame]:
@@ -46,6 +50,5 @@ def load_statements(lines: DataFrame, files: DataFrame, output: str) -> dict[str
 
 def publish_ledger(ledger: DataFrame, output: str) -> DataFrame:
     """Number the transactions, write them as CSV to ``ledger_csv``, and read that back."""
-    path = join_path(output, EXPORT)
-    write_export(number_transactions(ledger), path)
-    return read_export(ledger.sparkSession, path)
+    write_export(number_transactions(ledger), output)
+    return read_export(ledger.sparkSession, output)

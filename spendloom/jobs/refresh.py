@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.money import as_total, or_zero, total
 from spendloom.jobs import analytics
-from spendloom.jobs.ledger import EXPORT, publish_ledger
+from spendloom.jobs.ledger import publish_ledger
 from spendloom.operators.ledger import from_numbered
 from spendloom.sources.ledger_csv import read_export
 from spendloom.sources.outputs import run_together, write_table
@@ -95,7 +95,7 @@ def control_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, output: str) -> DataFrame:
-    return read_export(spark, join_path(output, "publish", EXPORT))
+    return read_export(spark, join_path(output, "publish"))
 
 
 def _input_version(spark: SparkSession, data_dir: str) -> str:

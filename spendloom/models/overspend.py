@@ -18,9 +18,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import is_alert, or_zero, safe_divide, total, total_where
+from spendloom.functions.money import is_alert, safe_divide, total, total_where
 from spendloom.operators.summaries import ACCOUNT_CATEGORY, CATEGORY_MONTH, as_summary
 from spendloom.plans.lineage import materialize
+from spendloom.plans.lookup import attach
 from spendloom.policy import ALERT_TOLERANCE
 
 _TRAITS = ("half_gone", "category", "pressure")
@@ -76,25 +77,23 @@ def overspend_risk(cases: DataFrame, cutoff: date, smoothing: float = 30.0) -> D
     """
     cases = materialize(cases)
     is_past = F.col("month_start") < cutoff.replace(day=1)
-    tallies = materialize(
-        cases.where(is_past)
-        .groupBy(*_TRAITS)
-        .agg(F.count("*").alias("seen"), F.count_if("overran").alias("overruns"))
+    kinds = cases.groupBy(*_TRAITS).agg(
+        F.count("*").alias("cases"),
+        F.count_if(is_past).alias("seen"),
+        F.count_if(is_past & F.col("overran")).alias("overruns"),
     )
 
-    def refine(rows: DataFrame, name: str, traits: Sequence[str], coarser: Column) -> DataFrame:
-        alike = tallies.groupBy(*traits).agg(
-            F.sum("seen").alias("seen"), F.sum("overruns").alias("overruns")
-        )
-        rate = (or_zero("overruns") + smoothing * coarser) / (or_zero("seen") + smoothing)
-        return rows.join(alike, [*traits], "left").withColumn(name, rate).drop("seen", "overruns")
-
-    def odds(rate: str) -> Column:
-        return F.col(rate) / F.greatest(1 - F.col(rate), F.lit(1e-12))
-
-    rows = refine(cases.where(~is_past), "base", ["half_gone"], F.lit(0.5))
-    rows = refine(rows, "by_category", ["half_gone", "category"], F.col("base"))
-    rows = refine(rows, "by_pressure", ["half_gone", "pressure"], F.col("base"))
-    both = odds("by_category") * odds("by_pressure") / odds("base")
-    rows = refine(rows, "risk", _TRAITS, both / (1 + both))
-    return rows.select(*CATEGORY_MONTH, "budget", "early_spent", "overran", "risk")
+    def rate(traits: Sequence[str], coarser: Column) -> Column:
+        alike = Window.partitionBy(*traits)
+        overruns, seen = F.sum("overruns").over(alike), F.sum("seen").over(alike)
+        return (overruns + smoothing * coarser) / (seen + smoothing)
+
+    def odds(chance: Column) -> Column:
+        return chance / F.greatest(1 - chance, F.lit(1e-12))
+
+    base = rate(["half_gone"], F.lit(0.5))
+    by_category, by_pressure = (rate(["half_gone", trait], base) for trait in _TRAITS[1:])
+    both = odds(by_category) * odds(by_pressure) / odds(base)
+    risks = kinds.select(*_TRAITS, "cases", rate(_TRAITS, both / (1 + both)).alias("risk"))
+    rated = attach(cases.where(~is_past), risks, _TRAITS, weight="cases")
+    return rated.select(*CATEGORY_MONTH, "budget", "early_spent", "overran", "risk")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
-from spendloom.functions.labels import vendor_and_day
+from spendloom.functions.labels import currency, fixed_width, vendor_and_day, whole_dollars
 from spendloom.functions.moments import z_score
 from spendloom.functions.money import as_total, or_zero, safe_divide, total, total_where
 from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
@@ -110,6 +110,19 @@ def top_anomalies(flagged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def review_lines(flagged: DataFrame) -> DataFrame:
+    """Each flagged transaction as one aligned line of text, ready for a message to its owner."""
+    line = F.concat_ws(
+        " | ",
+        F.col("txn_date").cast("string"),
+        fixed_width("category", 14),
+        fixed_width("vendor", 22),
+        F.concat(currency("amount"), F.lit(", usually "), whole_dollars(F.round("cat_mean", 6))),
+    )
+    one_line = F.translate(line, "\r\n\t", "   ").alias("line")
+    return flagged.select("transaction_id", "account_id", "z", one_line)
+
+
 def score_days(
     days: DataFrame, baseline_days: int = BASELINE_DAYS, min_days: int = MIN_BASELINE_DAYS
 ) -> DataFrame:

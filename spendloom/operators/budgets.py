@@ -32,6 +32,7 @@ from spendloom.operators.summaries import (
     as_summary,
     summarise,
 )
+from spendloom.plans.groups import along_axis, cell_value
 from spendloom.plans.lookup import attach
 from spendloom.policy import ALERT_TOLERANCE, DEFAULT_MONTHLY_CAP, FIXED_COSTS
 
@@ -166,6 +167,30 @@ def plan_vs_actual(source: DataFrame, plans: DataFrame) -> DataFrame:
     ).withColumn("variance", difference("actual", "planned"))
 
 
+def budget_suggestions(source: DataFrame, plans: DataFrame, percent: int = 80) -> DataFrame:
+    """The least budget that ``percent`` of the account's months would have kept to, per category.
+
+    Beside it are the planned budget, if any, and the number of months that did keep to that.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    cells = summarise(source, *CATEGORY_MONTH)
+    ascending = F.sort_array(F.transform("month_start", lambda month: cell_value(month, "spent")))
+    series = along_axis(cells, ACCOUNT, ACCOUNT_CATEGORY, "month_start", ["spent"]).select(
+        *ACCOUNT_CATEGORY, F.size("month_start").alias("months"), ascending.alias("spent")
+    )
+    enough = F.element_at("spent", F.ceil(F.col("months") * percent / 100).cast("int"))
+    planned = F.col("monthly_budget")
+    kept = F.size(F.filter("spent", lambda spent: spent <= planned))
+    return series.join(plans, [*ACCOUNT_CATEGORY], "left").select(
+        *ACCOUNT_CATEGORY,
+        "months",
+        F.greatest(enough, F.lit(0)).alias("suggested_budget"),
+        planned,
+        F.when(planned.isNotNull(), kept).alias("months_within_plan"),
+    )
+
+
 def fixed_variable_split(
     source: DataFrame, accounts: DataFrame, fixed: Sequence[str] = FIXED_COSTS
 ) -> DataFrame:

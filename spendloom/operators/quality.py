@@ -1,15 +1,17 @@
 """What a ledger holds, and what in it would distort the reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import days_late
-from spendloom.functions.money import or_zero, safe_divide, total, total_where
+from spendloom.functions.money import as_total, or_zero, safe_divide, total, total_where
 from spendloom.operators.anomalies import amount_statistics
 from spendloom.operators.ledger import is_usable, usable_rows
 from spendloom.operators.reports import by_spend
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY, ACCOUNT_MONTH, as_summary
 from spendloom.plans.groups import rank_within
+from spendloom.plans.lineage import materialize
+from spendloom.plans.lookup import attach
 from spendloom.policy import LATE_AFTER_DAYS
 
 
@@ -61,6 +63,51 @@ def month_restatements(ledger: DataFrame) -> DataFrame:
     return months.where(F.col("late_txns") > 0)
 
 
+def double_charges(ledger: DataFrame) -> DataFrame:
+    """Purchases that were charged more than once on one day, under different ids.
+
+    Some prices never vary, and two fares in a day are no mistake. ``days_at_price`` counts the days
+    on which the account paid this vendor this very amount, so 1 marks the likeliest errors.
+    """
+    price = [*ACCOUNT, "vendor", "amount"]
+    days = (
+        usable_rows(ledger)
+        .where(F.isnotnull("vendor") & (F.col("amount") > 0))
+        .groupBy(*price, "txn_date")
+        .agg(
+            F.count_distinct("transaction_id").alias("charges"),
+            F.min("transaction_id").alias("first_transaction_id"),
+        )
+    )
+    return (
+        days.withColumn("overpaid", as_total(F.col("amount") * (F.col("charges") - 1)))
+        .withColumn("days_at_price", F.count("*").over(Window.partitionBy(*price)))
+        .where(F.col("charges") > 1)
+    )
+
+
+def spelling_variants(ledger: DataFrame) -> DataFrame:
+    """Labels that differ from a commoner one only in case, spacing or Unicode form.
+
+    Spacing means outer and no-break spaces. Reports compare text exactly, so each variant takes
+    its rows out of the usual label's totals.
+    """
+    fields = ["category", "vendor", "payment_method"]
+    plain_spaces = F.translate("spelling", "\N{NO-BREAK SPACE}", " ")
+    spellings = materialize(
+        usable_rows(ledger)
+        .unpivot(["amount"], fields, "field", "spelling")
+        .where(F.isnotnull("spelling"))
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("txns"), total("amount").alias("spent"))
+        .withColumn("word", F.collate(F.trim(plain_spaces), "UNICODE_CI"))
+    )
+    commonest = F.min_by("spelling", F.struct(-F.col("txns"), "spelling"))
+    usual = spellings.groupBy("field", "word").agg(commonest.alias("usual_spelling"))
+    matched = attach(spellings, usual, ["field", "word"])
+    return matched.where(F.col("spelling") != F.col("usual_spelling")).drop("word")
+
+
 def dataset_summary(ledger: DataFrame) -> DataFrame:
     """Size, span, spend and exact distinct counts of each ledger, and of all (null account).
 

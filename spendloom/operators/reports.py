@@ -1,6 +1,6 @@
 """Per-account report tables by month, category, weekday, payment method and vendor."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from spendloom.operators.summaries import (
     ACCOUNT_CATEGORY,
     ACCOUNT_MONTH,
     CATEGORY_MONTH,
+    as_summary,
     gather_accounts,
     summarise,
 )
@@ -103,6 +104,27 @@ def weekday_heatmap_sum(source: DataFrame, by: Sequence[str] = ACCOUNT_CATEGORY)
     return _by_weekday(source, by, F.col("spent"))
 
 
+def month_category_matrix(source: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Monthly spend with a column for each chosen category, and ``other`` for all the rest.
+
+    ``columns`` maps column names to categories. Naming them keeps the table's shape from
+    changing whenever a new spelling turns up in the data.
+    """
+    name = F.coalesce(
+        *(F.when(F.col("category") == category, title) for title, category in columns.items()),
+        F.lit("other"),
+    )
+    titles = [*columns, "other"]
+    wide = (
+        as_summary(source)
+        .withColumn("title", name)
+        .groupBy(*ACCOUNT_MONTH)
+        .pivot("title", titles)
+        .agg(total("spent"))
+    )
+    return wide.withColumns({title: or_zero(title) for title in titles})
+
+
 def expensive_weekdays(source: DataFrame) -> DataFrame:
     """Each account's weekdays ranked by spend, with the category that drives each."""
     weekday = [*ACCOUNT, "weekday_no"]

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.money import AMOUNT, as_total
 from spendloom.operators.summaries import as_summary
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -34,14 +35,14 @@ def approx_vendor_reach(ledger: DataFrame, log_registers: int = 13) -> DataFrame
 
 def approx_amount_quantiles(ledger: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Small, typical and large amounts per category and month, within 1/``accuracy`` in rank."""
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
-    groups = (
-        as_summary(ledger)
-        .groupBy("category", "month_start")
-        .agg(F.count("*").alias("txns"), estimates.alias("estimates"))
-    )
-    picks = [F.col("estimates")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return groups.select("category", "month_start", "txns", *picks)
+    estimates = F.percentile_approx(as_total("amount"), list(QUANTILES.values()), accuracy)
+    # The sketch holds doubles, which can round an amount of over 15 digits out of its range.
+    picks = [
+        F.least(F.greatest(estimates[n], F.min("amount")), F.max("amount")).cast(AMOUNT).alias(name)
+        for n, name in enumerate(QUANTILES)
+    ]
+    groups = as_summary(ledger).groupBy("category", "month_start")
+    return groups.agg(F.count("*").alias("txns"), *picks)
 
 
 def approx_frequent_vendors(ledger: DataFrame, share: float = 0.01) -> DataFrame:

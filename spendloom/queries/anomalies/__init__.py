@@ -28,6 +28,11 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.top_anomalies(transaction_anomalies(spark, data_dir))
 
 
+def anomaly_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged transaction as an aligned line of text for a message to its owner."""
+    return anomalies.review_lines(transaction_anomalies(spark, data_dir))
+
+
 def masked_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers found by repeating the transaction detector without its earlier finds."""
     return masking.masked_outliers(read_ledger(spark, data_dir))

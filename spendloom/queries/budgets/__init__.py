@@ -11,6 +11,11 @@ def category_month_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.category_month_budgets(read_ledger(spark, data_dir))
 
 
+def latest_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's budget plan as its latest transactions state it."""
+    return budgets.latest_budgets(read_ledger(spark, data_dir))
+
+
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category-month as over or within budget, alerting when more than 10% over."""
     return budgets.budget_status(read_ledger(spark, data_dir))
@@ -39,6 +44,12 @@ def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.plan_vs_actual(read_ledger(spark, data_dir), plans)
 
 
+def budget_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget per category that four months in five would have kept to, beside the plan."""
+    plans = read_table(spark, data_dir, "budget_plans")
+    return budgets.budget_suggestions(read_ledger(spark, data_dir), plans)
+
+
 def fixed_variable_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's fixed and variable costs, and what the fixed ones leave of the cap."""
     accounts = read_table(spark, data_dir, "accounts")

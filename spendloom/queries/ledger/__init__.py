@@ -29,6 +29,16 @@ def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.month_restatements(read_ledger(spark, data_dir))
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal purchases charged more than once on a day, which their owner may want refunded."""
+    return quality.double_charges(read_ledger(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt categories, vendors and methods, with the spelling to correct them to."""
+    return quality.spelling_variants(read_ledger(spark, data_dir))
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, span, spend and exact distinct counts of each ledger and of all together."""
     return quality.dataset_summary(read_ledger(spark, data_dir))

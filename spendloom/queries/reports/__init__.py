@@ -1,5 +1,7 @@
 """Report tables by month, category, weekday, payment method and vendor."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.jobs import analytics
@@ -7,6 +9,16 @@ from spendloom.operators import reports
 from spendloom.sources.storage import new_work_folder
 from spendloom.sources.tables import read_ledger
 
+MAIN_CATEGORIES = {
+    "rent": "Rent",
+    "utilities": "Utilities",
+    "subscriptions": "Subscriptions",
+    "food_shopping": "Food Shopping",
+    "eating_out": "Eating Out",
+    "transit": "Transit",
+    "leisure": "Leisure",
+}
+
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly spend beside its monthly budget."""
@@ -33,6 +45,13 @@ def weekday_heatmap_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_heatmap_sum(read_ledger(spark, data_dir))
 
 
+def month_category_matrix(
+    spark: SparkSession, data_dir: str, columns: Mapping[str, str] = MAIN_CATEGORIES
+) -> DataFrame:
+    """Each account's monthly spend as a spreadsheet would hold it, one column per main category."""
+    return reports.month_category_matrix(read_ledger(spark, data_dir), columns)
+
+
 def expensive_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's weekdays ranked by spend, with the category that drives each."""
     return reports.expensive_weekdays(read_ledger(spark, data_dir))

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints that a long-running stream no longer refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -12,7 +20,7 @@ def build_session(
 
     No result depends on a session setting, so any other session serves equally well.
     """
-    builder = SparkSession.builder.appName("spendloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("spendloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spendloom.plans.lookup import attach
-from spendloom.sources.storage import join_path, list_names, write_marker
+from spendloom.sources.storage import count_entries, join_path, list_names, write_marker
 
 _ADDS, _WHOLE = "adds", "whole"
 
@@ -24,6 +24,7 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known: dict[int, str] = {}
 
     def is_done(self, batch_id: int) -> bool:
         """Whether the batch has been written completely."""
@@ -42,8 +43,12 @@ class AppendTable:
         self._commit(batch_id, rows, _ADDS)
 
     def _done(self) -> dict[int, str]:
-        names = list_names(self.spark, join_path(self.path, "_done"))
-        return {int(number): kind for number, kind in (name.split(".") for name in names)}
+        """Finished batches and their kinds. Markers are only ever added, so a count shows news."""
+        folder = join_path(self.path, "_done")
+        if count_entries(self.spark, folder) != len(self._known):
+            markers = (name.split(".") for name in list_names(self.spark, folder))
+            self._known = {int(number): kind for number, kind in markers}
+        return self._known
 
     def _live(self, before: int | None) -> list[int]:
         """The batches to read: those from the latest one that holds the whole table."""
@@ -54,8 +59,8 @@ class AppendTable:
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not batch_ids:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         folders = [join_path(self.path, f"batch={n}") for n in batch_ids]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
@@ -65,9 +70,10 @@ class AppendTable:
             return
         if batch_id < max(done, default=0):
             raise ValueError(f"batch {batch_id} is out of order: numbers must rise from 0")
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.mode("overwrite").parquet(join_path(self.path, f"batch={batch_id}"))
+        folder = join_path(self.path, f"batch={batch_id}")
+        rows.to(self.schema).write.mode("overwrite").parquet(folder)
         write_marker(self.spark, join_path(self.path, "_done", f"{batch_id}.{kind}"))
+        self._known = {**done, batch_id: kind}
 
 
 class UpsertTable(AppendTable):

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from spendloom.sources.outputs import claim_folder
 from spendloom.sources.schemas import STATEMENT
+from spendloom.sources.storage import join_path
 
 HEADER = (
     "transaction_id",
@@ -27,23 +29,25 @@ DIALECT = {
 # A value may hold line breaks, so a file cannot be split between readers and is kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+_EXPORT = "ledger_csv"
 _FILE_SCHEMA = StructType(
     [StructField(name, field.dataType) for name, field in zip(HEADER, STATEMENT)]
 )
 _EXPORT_SCHEMA = StructType([*_FILE_SCHEMA, StructField("account_id", LongType())])
 
 
-def write_export(numbered: DataFrame, path: str) -> None:
-    """Write numbered transactions of any number of accounts in place of the earlier export."""
+def write_export(numbered: DataFrame, output: str) -> None:
+    """Write numbered transactions to ``output/ledger_csv``, in place of the earlier export."""
     rows = numbered.select(*STATEMENT.names, "account_id").toDF(*_EXPORT_SCHEMA.names)
     options = {**DIALECT, "header": True, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
+    path = claim_folder(numbered.sparkSession, output, _EXPORT)
     rows.write.mode("overwrite").options(**options).csv(path)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, output: str) -> DataFrame:
     """Read what ``write_export`` wrote. Empty text comes back as null."""
-    rows = _read(spark, path, _EXPORT_SCHEMA).toDF(*STATEMENT.names, "account_id")
-    return rows.select("account_id", *STATEMENT.names)
+    rows = _read(spark, join_path(output, _EXPORT), _EXPORT_SCHEMA)
+    return rows.toDF(*STATEMENT.names, "account_id").select("account_id", *STATEMENT.names)
 
 
 def read_statement(spark: SparkSession, path: str, account_id: int = 0) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writing a job's result tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.storage import join_path
+from spendloom.sources.storage import exists, join_path, read_marker, write_marker
 
 Result = TypeVar("Result")
 
@@ -23,11 +23,27 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [action.result() for action in running]
 
 
-def write_table(table: DataFrame, output: str, name: str) -> DataFrame:
+def claim_folder(spark: SparkSession, output: str, name: str) -> str:
+    """The path of the table ``name``, once it is certain that nothing else is stored there.
+
+    Writing a table replaces its earlier version. The names in use are listed in ``_tables``, so
+    that a folder of the same name which some other program wrote is refused, not replaced.
+    """
+    path, claim = join_path(output, name), join_path(output, "_tables", name)
+    if read_marker(spark, claim) is None:
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not a table that this library wrote")
+        write_marker(spark, claim)
+    return path
+
+
+def write_table(
+    table: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``output/name`` as Parquet in place of its earlier version, and read it back."""
-    path = join_path(output, name)
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    path = claim_folder(table.sparkSession, output, name)
+    table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(table.columns)
 
 
 def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:

@@ -25,7 +25,7 @@ from spendloom.policy import (
 from spendloom.sources.batches import AppendTable, UpsertTable
 from spendloom.sources.outputs import run_together
 from spendloom.sources.schemas import LEDGER
-from spendloom.streaming.base import FEED_ORDER, LedgerStream
+from spendloom.streaming.base import FEED_ORDER, LedgerStream, Position
 
 
 class TransactionAlerts(LedgerStream):
@@ -122,16 +122,19 @@ class DailyAnomalies(LedgerStream):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.alerts.is_done(self._END_OF_FEED):
             raise RuntimeError("this feed has been finished and all its days are closed")
-        reached = self.record_position(batch, batch_id)
-        first_open = reached.posted_at.date() - timedelta(self.wait_days) if reached else date.min
-
+        first_open = self._first_open_day(self.record_position(batch, batch_id))
         rows = exclude_fixed_costs(usable_rows(batch), self.fixed)
         too_late = days_late() > self.wait_days
         on_time = rows.where(~too_late).select(*ACCOUNT, *FEED_ORDER, "txn_date", "amount")
+        # Accounts without new rows matter only when the clock has moved on to another day.
+        if first_open == self._first_open_day(self.position_after(batch_id - 1)):
+            stored = self.recent.read_matching(on_time, before=batch_id)
+        else:
+            stored = self.recent.read(before=batch_id)
         days = (
             self.new_in_order(on_time, batch_id)
             .select(*ACCOUNT, "txn_date", "amount", F.lit(True).alias("grew"))
-            .unionByName(self.recent.read(before=batch_id), allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy(*ACCOUNT, "txn_date")
             .agg(
                 total("amount").alias("amount"),
@@ -158,6 +161,9 @@ class DailyAnomalies(LedgerStream):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _first_open_day(self, reached: Position | None) -> date:
+        return reached.posted_at.date() - timedelta(self.wait_days) if reached else date.min
+
     def _unusual(self, days: DataFrame) -> DataFrame:
         return score_days(days).where(F.col("closing") & (F.col("z") > self.threshold))
 

@@ -32,11 +32,7 @@ class LedgerIngest(LedgerStream):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        kept, refused = (
-            table.read(before=batch_id).select(*FEED_ORDER)
-            for table in (self.ledger, self.quarantine)
-        )
-        new = self.new_in_any_order(batch, batch_id, kept.union(refused))
+        new = self.new_in_any_order(batch, batch_id, self.ledger, self.quarantine)
         usable = usable_rows(new).withColumn("days_late", days_late())
         run_together(
             self.spark,

@@ -54,12 +54,22 @@ def test_a_rerun_replaces_the_jobs_tables_and_nothing_else(spark, awkward_dir, t
     job(ledger, str(used))
     expected = job(ledger, str(fresh))
     assert sorted(expected) == JOBS[job].split()
-    assert {path.name for path in used.iterdir()} == {*expected, "notes.txt"}
+    assert {path.name for path in used.iterdir()} == {*expected, "notes.txt", "_tables"}
     for name, table in expected.items():
         stored = spark.read.parquet(str(used / name))
         assert rows_of(stored, *table.columns) == rows_of(table)
 
 
+@pytest.mark.parametrize("job, name", [(clean_ledger, "ledger"), (publish_ledger, "ledger_csv")])
+def test_a_folder_that_another_program_wrote_is_never_replaced(spark, tmp_path, job, name):
+    foreign = tmp_path / name / "theirs.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("not the job's")
+    with pytest.raises(FileExistsError):
+        job(frame(spark, monthly([5])), str(tmp_path))
+    assert foreign.exists()
+
+
 def test_every_transaction_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     tables = clean_ledger(read_ledger(spark, awkward_dir), str(tmp_path))
     stored = [row for table in tables.values() for row in table.collect()]

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from spendloom.operators.sketches import QUANTILES
+from spendloom.operators.sketches import QUANTILES, approx_amount_quantiles
 from spendloom.queries import population
-from tests.support import month, stored_rows, txn, usable, write_data_folder
+from tests.support import frame, month, only_row, stored_rows, txn, usable, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,11 @@ def test_amount_quantiles(spark, data_dir):
             assert first <= last and first - slack <= quantile * row.txns <= last + slack
 
 
+def test_the_largest_possible_amount_is_its_own_quantile(spark):
+    row = txn("2025-01-01", "9999999999999999.99")
+    assert only_row(approx_amount_quantiles(frame(spark, [row])))[3:] == (row["amount"],) * 4
+
+
 def test_frequent_vendors(spark, data_dir):
     visits = defaultdict(Counter)
     for row in usable(stored_rows(data_dir)):

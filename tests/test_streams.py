@@ -142,7 +142,8 @@ def test_a_day_waits_a_week_for_late_rows(feed):
 
     just_in_time = txn("2025-01-21", 5, posted_at=datetime(2025, 1, 28, 23, 59))
     too_late = txn("2025-01-21", 1000, posted_at=datetime(2025, 1, 29))
-    job = push([just_in_time, too_late, too_late])
+    assert push([just_in_time]).result().collect() == []
+    job = push([too_late, too_late])
     assert rows_of(job.result(), "txn_date", "amount") == [(date(2025, 1, 21), 95)]
     assert rows_of(job.too_late.read(), "transaction_id") == [(too_late["transaction_id"],)]
     assert job.recent.read().where("account_id = 1").count() == 14
