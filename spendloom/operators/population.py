@@ -48,20 +48,19 @@ def category_peer_percentiles(source: DataFrame) -> DataFrame:
         .agg(rate.alias("burn_rate"))
     )
     level = ["category", "burn_rate"]
-    levels = rates.groupBy(*level).agg(F.count("*").alias("tied"))
-    standings = materialize(running_totals(levels, ["category"], ["burn_rate"], {"at_most": "tied"}))
-    peers = standings.groupBy("category").agg(F.max("at_most").alias("peers"))
-    medians = (
-        attach(standings, peers, ["category"], weight="peers")
-        .where(F.col("at_most") * 2 >= F.col("peers"))
-        .groupBy("category", "peers")
-        .agg(F.min("burn_rate").alias("peer_median"))
+    counts = rates.groupingSets([level, ["category"]], *level).agg(F.count("*").alias("tied"))
+    # A category's total has no rate, so it sorts first and is carried along as the largest count.
+    accounts = F.when(F.isnotnull("burn_rate"), F.col("tied"))
+    standings = materialize(
+        running_totals(counts, ["category"], ["burn_rate"], {"at_most": accounts}, {"peers": "tied"})
     )
-    compared = attach(rates, medians, ["category"], weight="peers")
-    percentile = safe_divide("at_most", "peers").alias("percentile")
-    return attach(compared, standings, level, weight="tied").select(
-        *ACCOUNT_CATEGORY, "burn_rate", "peers", percentile, "peer_median"
+    reaches_half = F.expr("2 * at_most >= peers AND 2 * (at_most - tied) < peers")
+    medians = standings.where(reaches_half).select(
+        "category", "peers", F.col("burn_rate").alias("peer_median")
     )
+    percentiles = standings.select(*level, safe_divide("at_most", "peers").alias("percentile"))
+    compared = attach(attach(rates, percentiles, level), medians, ["category"], weight="peers")
+    return compared.select(*ACCOUNT_CATEGORY, "burn_rate", "peers", "percentile", "peer_median")
 
 
 def measure_cube(source: DataFrame) -> DataFrame:

@@ -61,9 +61,12 @@ class TransactionAlerts(LedgerStream):
             """,
         )
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        rows = exclude_fixed_costs(usable_rows(arrivals), self.fixed)
+        return rows.select(*ACCOUNT_CATEGORY, *FEED_ORDER, "amount")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = exclude_fixed_costs(usable_rows(batch), self.fixed)
-        new = self.new_in_order(rows.select(*ACCOUNT_CATEGORY, *FEED_ORDER, "amount"), batch_id)
+        new = self.new_in_order(batch, batch_id)
         # A stored row has no posting time, so it sorts first and opens its running totals.
         opening = self.histories.read_matching(new, before=batch_id)
         steps = materialize(new.unionByName(opening, allowMissingColumns=True))
@@ -119,13 +122,15 @@ class DailyAnomalies(LedgerStream):
         self.alerts = AppendTable(spark, self.path("alerts"), f"{day}, roll_mean double, z double")
         self.too_late = AppendTable(spark, self.path("too_late"), LEDGER)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return exclude_fixed_costs(usable_rows(arrivals), self.fixed)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.alerts.is_done(self._END_OF_FEED):
             raise RuntimeError("this feed has been finished and all its days are closed")
         first_open = self._first_open_day(self.record_position(batch, batch_id))
-        rows = exclude_fixed_costs(usable_rows(batch), self.fixed)
         too_late = days_late() > self.wait_days
-        on_time = rows.where(~too_late).select(*ACCOUNT, *FEED_ORDER, "txn_date", "amount")
+        on_time = batch.where(~too_late).select(*ACCOUNT, *FEED_ORDER, "txn_date", "amount")
         # Accounts without new rows matter only when the clock has moved on to another day.
         if first_open == self._first_open_day(self.position_after(batch_id - 1)):
             stored = self.recent.read_matching(on_time, before=batch_id)
@@ -144,7 +149,7 @@ class DailyAnomalies(LedgerStream):
             .withColumn("closed", F.col("txn_date") < F.lit(first_open.isoformat()).cast("date"))
             .withColumn("closing", F.col("closed") & ~F.col("was_closed"))
         )
-        set_aside = self.new_in_order(rows.where(too_late), batch_id)
+        set_aside = self.new_in_order(batch.where(too_late), batch_id)
         with cached(days) as days:
             run_together(
                 self.spark,

@@ -14,7 +14,7 @@ from spendloom.sources import statements
 from spendloom.sources.batches import AppendTable, UpsertTable
 from spendloom.sources.outputs import run_together
 from spendloom.sources.schemas import LEDGER, STATEMENT, STATEMENT_LINES
-from spendloom.streaming.base import FEED_ORDER, LedgerStream, StreamJob
+from spendloom.streaming.base import LedgerStream, StreamJob
 
 
 def _extend(schema: StructType, columns: str) -> StructType:
@@ -73,16 +73,19 @@ class StatementLoad(StreamJob):
             ["file_id"],
         )
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return statements.check_lines(arrivals)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         status = F.col("status")
-        with cached(statements.check_lines(batch)) as checked:
+        with cached(batch) as checked:
             tallies = checked.select(
                 "file_id",
                 *((status == kind).cast("int").alias(name) for name, kind in self._COUNTS.items()),
                 F.when(status == statements.GOOD, F.col("amount")).alias("spent"),
             )
             files = (
-                tallies.unionByName(self.status.read_matching(batch, before=batch_id))
+                tallies.unionByName(self.status.read_matching(checked, before=batch_id))
                 .groupBy("file_id")
                 .agg(
                     *(F.sum(name).alias(name) for name in self._COUNTS),

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
         },

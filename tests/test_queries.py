@@ -18,21 +18,25 @@ def compare(spark, name, data_dir):
     return expected
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample(spark, sample_dir, name):
-    assert compare(spark, name, sample_dir)
+@pytest.mark.parametrize("name", WITH_SQL, scope="class")
+class TestMatchesSql:
+    def test_on_the_sample(self, spark, sample_dir, name):
+        assert compare(spark, name, sample_dir)
 
+    def test_on_awkward_rows(self, spark, awkward_dir, as_on_a_cluster, name):
+        assert compare(spark, name, awkward_dir)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
-    assert compare(spark, name, awkward_dir)
+    def test_on_empty_tables(self, spark, empty_dir, name):
+        compare(spark, name, empty_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+@pytest.mark.parametrize("name", WITHOUT_SQL, scope="class")
+class TestWithoutSql:
+    def test_is_empty_on_empty_tables(self, spark, empty_dir, name):
+        assert QUERIES[name](spark, empty_dir).collect() == []
 
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_is_empty_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    def test_is_the_same_under_the_plans_for_large_data(self, spark, awkward_dir, request, name):
+        expected = rows_of(QUERIES[name](spark, awkward_dir))
+        request.getfixturevalue("as_on_a_cluster")
+        assert expected
+        assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), expected)
