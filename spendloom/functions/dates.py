@@ -1,5 +1,7 @@
 """Calendar expressions. A month is always held as the date of its first day."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def days_late(posted_at: ColumnLike = "posted_at", txn_date: ColumnLike = "txn_d
     return F.datediff(column(posted_at).cast("date"), txn_date)
 
 
+def timestamp_literal(value: datetime | None) -> Column:
+    """A zone-less timestamp, whatever the time zones of Python and of the session."""
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+
+
 def calendar_columns(day: ColumnLike) -> dict[str, Column]:
     """The attributes by which reports group and label a day."""
     return {

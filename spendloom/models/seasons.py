@@ -35,7 +35,8 @@ def seasonal_forecast(
     """
     peers = materialize(series.where(F.size("months") >= MIN_PEER_MONTHS))
     series = peers.where(F.size("months") >= MIN_HISTORY_MONTHS)
-    seasons = _blend(_own_seasons(_modelled_months(series)), _shared_seasons(_modelled_months(peers)))
+    shared = _shared_seasons(_modelled_months(peers))
+    seasons = _blend(_own_seasons(_modelled_months(series)), shared)
 
     def season(month: Column) -> Column:
         return or_zero(F.try_element_at("seasons", F.month(month)))

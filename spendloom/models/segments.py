@@ -30,7 +30,9 @@ def spending_profiles(ledger: DataFrame, fixed: Sequence[str] = FIXED_COSTS) ->
         total("spent").alias("spent"),
         F.map_from_entries(F.collect_list(F.struct("category", cents))).alias("parts"),
     )
-    shares = F.transform("categories", lambda c: or_zero(F.try_element_at("parts", c)) / F.col("all"))
+    shares = F.transform(
+        "categories", lambda category: or_zero(F.try_element_at("parts", category)) / F.col("all")
+    )
     return accounts.withColumns({"categories": categories, "all": cents}).select(
         *ACCOUNT, "spent", shares.alias("profile")
     )
@@ -52,7 +54,7 @@ def account_segments(profiles: DataFrame, k: int = 5, seed: int = 7) -> DataFram
 
 
 def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    """Cluster the distinct profiles, weighted by their accounts, into as many segments as can be."""
+    """Cluster the distinct profiles, weighted by their accounts, leaving no segment empty."""
     distinct = profiles.groupBy("profile").agg(F.count("*").alias("accounts"))
     count = distinct.count()
     wanted = min(k, count)

@@ -82,6 +82,7 @@ def _legs(candidates: DataFrame, leg_length: int) -> DataFrame:
         candidates.groupBy(*_GROUP, F.floor(F.col("depth") / leg_length).alias("leg"))
         .agg(F.sort_array(steps).alias("steps"))
         .withColumn("steps", F.filter("steps", lambda step, n: step["depth"] == first_depth + n))
+        .where(F.size("steps") > 0)
     )
 
 

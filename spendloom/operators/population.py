@@ -51,9 +51,8 @@ def category_peer_percentiles(source: DataFrame) -> DataFrame:
     counts = rates.groupingSets([level, ["category"]], *level).agg(F.count("*").alias("tied"))
     # A category's total has no rate, so it sorts first and is carried along as the largest count.
     accounts = F.when(F.isnotnull("burn_rate"), F.col("tied"))
-    standings = materialize(
-        running_totals(counts, ["category"], ["burn_rate"], {"at_most": accounts}, {"peers": "tied"})
-    )
+    sums, maxima = {"at_most": accounts}, {"peers": "tied"}
+    standings = materialize(running_totals(counts, ["category"], ["burn_rate"], sums, maxima))
     reaches_half = F.expr("2 * at_most >= peers AND 2 * (at_most - tied) < peers")
     medians = standings.where(reaches_half).select(
         "category", "peers", F.col("burn_rate").alias("peer_median")

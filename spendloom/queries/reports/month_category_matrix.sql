@@ -11,7 +11,7 @@ SELECT account_id, month_start,
     sum(if(category = 'Eating Out', amount, 0)) AS eating_out,
     sum(if(category = 'Transit', amount, 0)) AS transit,
     sum(if(category = 'Leisure', amount, 0)) AS leisure,
-    sum(amount) - (rent + utilities + subscriptions + food_shopping + eating_out + transit + leisure)
+    sum(amount) - rent - utilities - subscriptions - food_shopping - eating_out - transit - leisure
         AS other
 FROM usable
 GROUP BY account_id, month_start

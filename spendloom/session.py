@@ -13,6 +13,8 @@ _DEFAULTS = {
     # Lets the stages of a job, and the batches of a stream, reuse their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets a cached summary, and the tables written from it, have no more parts than it needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -1,4 +1,8 @@
-"""The two anomaly detectors on a feed whose new transactions arrive in order of posting time."""
+"""The two anomaly detectors on the live feed.
+
+If new transactions arrive in order of posting time, the alerts are the same wherever the batches
+are cut. One that arrives out of order is dealt with when it comes.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -13,7 +17,7 @@ from spendloom.functions.money import safe_divide, total
 from spendloom.operators.anomalies import score_days
 from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY
-from spendloom.plans.lineage import cached, materialize
+from spendloom.plans.lineage import materialize
 from spendloom.plans.running import running_totals
 from spendloom.policy import (
     BASELINE_DAYS,
@@ -24,14 +28,13 @@ from spendloom.policy import (
 )
 from spendloom.sources.batches import AppendTable, UpsertTable
 from spendloom.sources.outputs import run_together
-from spendloom.sources.schemas import LEDGER
-from spendloom.streaming.base import FEED_ORDER, LedgerStream, Position
+from spendloom.streaming.base import ARRIVAL, FEED_ORDER, LedgerStream
 
 
 class TransactionAlerts(LedgerStream):
     """Scores each transaction on arrival against its category's history, itself included.
 
-    A history is three exact sums, so scores are the same wherever the batches are cut.
+    A history is three exact sums, so it stays small and gathers no rounding errors.
     """
 
     def __init__(
@@ -65,11 +68,10 @@ class TransactionAlerts(LedgerStream):
         rows = exclude_fixed_costs(usable_rows(arrivals), self.fixed)
         return rows.select(*ACCOUNT_CATEGORY, *FEED_ORDER, "amount")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.new_in_order(batch, batch_id)
+    def absorb(self, new: DataFrame, batch_id: int) -> None:
         # A stored row has no posting time, so it sorts first and opens its running totals.
-        opening = self.histories.read_matching(new, before=batch_id)
-        steps = materialize(new.unionByName(opening, allowMissingColumns=True))
+        opening = materialize(self.histories.read_matching(new, before=batch_id))
+        steps = new.unionByName(opening, allowMissingColumns=True)
         amount = F.col("amount")
         added = {
             "txns": F.coalesce("txns", F.lit(1)),
@@ -90,7 +92,6 @@ class TransactionAlerts(LedgerStream):
             self.spark,
             partial(self.alerts.write, batch_id, alerts),
             partial(self.histories.write, batch_id, histories),
-            partial(self.record_position, batch, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -120,25 +121,25 @@ class DailyAnomalies(LedgerStream):
         day = "account_id bigint, txn_date date, amount decimal(28,2)"
         self.recent = UpsertTable(spark, self.path("recent"), f"{day}, closed boolean", ACCOUNT)
         self.alerts = AppendTable(spark, self.path("alerts"), f"{day}, roll_mean double, z double")
-        self.too_late = AppendTable(spark, self.path("too_late"), LEDGER)
+        self.too_late = AppendTable(spark, self.path("too_late"), f"{day}, {ARRIVAL}")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return exclude_fixed_costs(usable_rows(arrivals), self.fixed)
+        rows = exclude_fixed_costs(usable_rows(arrivals), self.fixed)
+        return rows.select(*ACCOUNT, "txn_date", "amount", *FEED_ORDER)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, new: DataFrame, batch_id: int) -> None:
         if self.alerts.is_done(self._END_OF_FEED):
             raise RuntimeError("this feed has been finished and all its days are closed")
-        first_open = self._first_open_day(self.record_position(batch, batch_id))
-        too_late = days_late() > self.wait_days
-        on_time = batch.where(~too_late).select(*ACCOUNT, *FEED_ORDER, "txn_date", "amount")
+        open_before, open_now = self._first_open_day(batch_id - 1), self._first_open_day(batch_id)
+        too_late = (days_late() > self.wait_days) | (F.col("txn_date") < open_before.isoformat())
+        on_time = new.where(~too_late)
         # Accounts without new rows matter only when the clock has moved on to another day.
-        if first_open == self._first_open_day(self.position_after(batch_id - 1)):
+        if open_now == open_before:
             stored = self.recent.read_matching(on_time, before=batch_id)
         else:
             stored = self.recent.read(before=batch_id)
         days = (
-            self.new_in_order(on_time, batch_id)
-            .select(*ACCOUNT, "txn_date", "amount", F.lit(True).alias("grew"))
+            on_time.select(*ACCOUNT, "txn_date", "amount", F.lit(True).alias("grew"))
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*ACCOUNT, "txn_date")
             .agg(
@@ -146,40 +147,39 @@ class DailyAnomalies(LedgerStream):
                 (F.count_if("closed") > 0).alias("was_closed"),
                 (F.count_if("grew") > 0).alias("grew"),
             )
-            .withColumn("closed", F.col("txn_date") < F.lit(first_open.isoformat()).cast("date"))
+            .withColumn("closed", F.col("txn_date") < open_now.isoformat())
             .withColumn("closing", F.col("closed") & ~F.col("was_closed"))
         )
-        set_aside = self.new_in_order(batch.where(too_late), batch_id)
-        with cached(days) as days:
-            run_together(
-                self.spark,
-                partial(self.alerts.write, batch_id, self._unusual(days)),
-                partial(self.recent.write, batch_id, self._still_needed(days)),
-                partial(self.too_late.write, batch_id, set_aside),
-            )
+        marked = self._mark_needed(self._mark_unusual(days))
+        outcome = materialize(marked.where(F.col("unusual") | F.col("needed")))
+        run_together(
+            self.spark,
+            partial(self.alerts.write, batch_id, outcome.where("unusual")),
+            partial(self.recent.write, batch_id, outcome.where("needed")),
+            partial(self.too_late.write, batch_id, new.where(too_late)),
+        )
 
     def finish(self) -> None:
         """Close the days that are still open, because the feed has ended for good."""
         days = self.recent.read().withColumn("closing", ~F.col("closed"))
-        self.alerts.write(self._END_OF_FEED, self._unusual(days))
+        self.alerts.write(self._END_OF_FEED, self._mark_unusual(days).where("unusual"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _first_open_day(self, reached: Position | None) -> date:
-        return reached.posted_at.date() - timedelta(self.wait_days) if reached else date.min
+    def _first_open_day(self, batch_id: int) -> date:
+        clock = self.clock_after(batch_id)
+        return clock.date() - timedelta(self.wait_days) if clock else date.min
 
-    def _unusual(self, days: DataFrame) -> DataFrame:
-        return score_days(days).where(F.col("closing") & (F.col("z") > self.threshold))
+    def _mark_unusual(self, days: DataFrame) -> DataFrame:
+        unusual = F.col("closing") & (F.col("z") > self.threshold)
+        return score_days(days).withColumn("unusual", unusual)
 
     @staticmethod
-    def _still_needed(days: DataFrame) -> DataFrame:
-        """The days to keep, for the accounts in which anything has changed."""
-        latest_first = Window.partitionBy(*ACCOUNT).orderBy(F.desc("txn_date"))
-        account = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return days.withColumns(
-            {
-                "changed": F.bool_or(F.col("grew") | F.col("closing")).over(account),
-                "closed_since": F.count_if("closed").over(latest_first),
-            }
-        ).where(F.col("changed") & (F.col("closed_since") <= BASELINE_DAYS))
+    def _mark_needed(days: DataFrame) -> DataFrame:
+        """Mark the days to store: the recent ones of the accounts in which anything has changed."""
+        so_far = Window.partitionBy(*ACCOUNT).orderBy("txn_date")
+        account = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        changed = F.bool_or(F.col("grew") | F.col("closing")).over(account)
+        closed_later = F.count_if("closed").over(account) - F.count_if("closed").over(so_far)
+        return days.withColumn("needed", changed & (closed_later < BASELINE_DAYS))

@@ -32,13 +32,15 @@ class LedgerIngest(LedgerStream):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.new_in_any_order(batch, batch_id, self.ledger, self.quarantine)
+        # Between them the two tables hold every id, so no list of ids is kept besides.
+        self.absorb(self.first_deliveries(batch, batch_id, self.ledger, self.quarantine), batch_id)
+
+    def absorb(self, new: DataFrame, batch_id: int) -> None:
         usable = usable_rows(new).withColumn("days_late", days_late())
         run_together(
             self.spark,
             partial(self.ledger.write, batch_id, usable),
             partial(self.quarantine.write, batch_id, unusable_rows(new)),
-            partial(self.record_position, batch, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -46,7 +48,7 @@ class LedgerIngest(LedgerStream):
 
 
 class StatementLoad(StreamJob):
-    """Appends good lines to ``transactions`` and bad ones to ``quarantine``, and counts per file."""
+    """Appends good lines to ``transactions``, bad ones to ``quarantine``, and counts per file."""
 
     schema = STATEMENT_LINES
 

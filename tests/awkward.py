@@ -10,9 +10,9 @@ from spendloom.sources.schemas import PURCHASE_COLUMNS
 from tests.support import money, monthly, txn
 
 # The last two labels sort one way by code point and the other way by UTF-16 unit.
-ODD_TEXT = ["", " ", "rent", " Rent", "Café", "Café", "～", "\U0001f33f"]
+ODD_TEXT = ["", " ", "rent", " Rent", "Caf\xe9", "Cafe\u0301", "\uff5e", "\U0001f33f"]
 CATEGORIES = ["Eating Out", "Leisure", "Fees, Fines", "Rent", "Utilities", "Subscriptions"]
-METHODS = ["Bank Card"] * 6 + ["Cash", "All", "", None, "～", "\U0001f33f"]
+METHODS = ["Bank Card"] * 6 + ["Cash", "All", "", None, "\uff5e", "\U0001f33f"]
 VENDORS = [
     *(f"Shop {number}" for number in range(8)),
     *ODD_TEXT,
@@ -45,7 +45,7 @@ BROKEN_LINES = [
     "T,2025-01-05,,Shop,oops,Card,oops",
     *(
         f"T,2025-01-05,Food,Shop,{amount},Card,9"
-        for amount in ("", "NaN", "1e3", "+1", ".5", "5.", "1.234", " 1", "1" * 17, "٣")
+        for amount in ("", "NaN", "1e3", "+1", ".5", "5.", "1.234", " 1", "1" * 17, "\u0663")
     ),
     "T,2025-01-05,Food,Shop,1.5,Card,tbd",
     "T,2025-01-05,Food,Shop,1.5,Card,9\n",
@@ -158,7 +158,8 @@ def _as_line(row):
 
 def _uploads(chance, ledger):
     """Files 2 and 3 tie on time, 5 is a bare header, 7 has no lines and 8 is not registered."""
-    owners = {1: (1, 5), 2: (1, 9), 3: (1, 9), 4: (2, 1), 5: (2, 2), 6: (3, 8), 7: (4, 1), 9: (3, 2)}
+    owners = {1: (1, 5), 2: (1, 9), 3: (1, 9), 4: (2, 1), 5: (2, 2)}
+    owners |= {6: (3, 8), 7: (4, 1), 9: (3, 2)}
     files = [
         {
             "file_id": file_id,
@@ -171,7 +172,7 @@ def _uploads(chance, ledger):
     lines = []
     for file_id in (1, 2, 3, 4, 5, 6, 8, 9):
         body = [*map(_as_line, chance.sample(ledger, 40)), *BROKEN_LINES, *ODD_GOOD_LINES]
-        texts = ["﻿" + ",".join(HEADER), *([] if file_id == 5 else body)]
+        texts = ["\ufeff" + ",".join(HEADER), *([] if file_id == 5 else body)]
         for line_no, text in enumerate(texts, start=1):
             lines.append(
                 {"line_id": len(lines), "file_id": file_id, "line_no": line_no, "line_text": text}

@@ -12,7 +12,7 @@ from spendloom.operators import forecast
 from spendloom.policy import FIXED_COSTS
 from spendloom.queries import forecasts
 from spendloom.sources.tables import read_ledger
-from tests.support import frame, month, monthly, only_row, rows_of, stored_rows, usable
+from tests.support import frame, month, monthly, only_row, stored_rows, usable
 
 TENTHS = [step / 10 for step in range(11)]
 

@@ -79,9 +79,10 @@ def test_the_season_helps_on_held_out_months(spark, sample_dir):
     series = before_september(spark, sample_dir)
     actuals = total_spending(read_ledger(spark, sample_dir), CATEGORY_MONTH)
     error = F.avg(F.abs(F.col("point") - F.coalesce("spent", F.lit(0))))
+    long_enough = series.where("size(months) >= 24")
     seasonal, plain = (
         found.join(actuals, [*CATEGORY_MONTH], "left").agg(error).first()[0]
-        for found in (seasonal_forecast(series), category_forecast(series.where("size(months) > 23")))
+        for found in (seasonal_forecast(series), category_forecast(long_enough))
     )
     assert seasonal < plain
 

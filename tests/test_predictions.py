@@ -148,7 +148,8 @@ def test_accounts_lie_nearest_to_their_own_segment(spark, data_dir):
 def test_segments_do_not_depend_on_partitioning(spark, sample_dir, settings):
     first = rows_of(predictions.account_segments(spark, sample_dir), "account_id", "segment")
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
-    assert rows_of(predictions.account_segments(spark, sample_dir), "account_id", "segment") == first
+    second = rows_of(predictions.account_segments(spark, sample_dir), "account_id", "segment")
+    assert second == first
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])

@@ -178,7 +178,8 @@ def test_a_quotient_is_rounded_only_once(spark):
 def test_labels(spark):
     amounts = [(1234.5, 0), (-0.75, 0), (-0.3, 0), (1235.5, 0)]
     assert evaluate(spark, labels.currency("a"), *amounts[:2]) == ["$1,234.50", "-$0.75"]
-    assert evaluate(spark, labels.whole_dollars("a"), *amounts) == ["$1,234", "$-1", "$-0", "$1,236"]
+    dollars = evaluate(spark, labels.whole_dollars("a"), *amounts)
+    assert dollars == ["$1,234", "$-1", "$-0", "$1,236"]
     ratios = [(25, 2), (-1, 2000), (-1, 2001), (5, 0)]
     percentages = evaluate(spark, labels.percentage("a", "b"), *ratios)
     assert percentages == ["1250.0%", "-0.1%", "0.0%", "0.0%"]

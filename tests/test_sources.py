@@ -19,7 +19,7 @@ COLUMNS = "key bigint, value string"
 
 
 def test_any_table_can_be_presented_as_a_ledger(spark):
-    sales = spark.createDataFrame([(7, "2025-03-01", "Food", 2.5)], "id int, day string, kind string, amount double")
+    sales = spark.createDataFrame([(7, "2025-03-01", "Food", 2.5)], ["id", "day", "kind", "amount"])
     ledger = to_ledger(
         sales, transaction_id="id", account_id=F.lit(1), txn_date="day", category="kind"
     )
@@ -32,7 +32,8 @@ def test_any_table_can_be_presented_as_a_ledger(spark):
 def test_one_plan_for_all_accounts(spark):
     accounts = spark.createDataFrame([(1,), (1,), (2,)], "account_id bigint")
     plans = uniform_budget_plans(accounts, {"Rent": 850, "Food": money(12.5)})
-    assert rows_of(plans) == [(1, "Food", 12.5), (1, "Rent", 850), (2, "Food", 12.5), (2, "Rent", 850)]
+    budgets = [("Food", 12.5), ("Rent", 850)]
+    assert rows_of(plans) == [(account, *budget) for account in (1, 2) for budget in budgets]
 
 
 def statement(tmp_path, *lines):

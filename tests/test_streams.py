@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendloom.operators.ledger import REQUIRED_COLUMNS
 from spendloom.queries import equivalent_sql, streams
 from spendloom.sources import batches
 from spendloom.streaming import base
@@ -53,9 +54,14 @@ def lines_backwards(data_dir):
 
 STREAMS = [
     (LedgerIngest, streams.stream_ledger_ingest, in_any_order, ["ledger", "quarantine"]),
-    (MonthlyBudget, streams.stream_monthly_budget, in_any_order, ["months", "counted"]),
+    (MonthlyBudget, streams.stream_monthly_budget, in_any_order, ["months", "_seen"]),
     (BudgetAlerts, streams.stream_budget_alerts, in_posting_order, ["alerts", "standing"]),
-    (TransactionAlerts, streams.stream_transaction_alerts, in_posting_order, ["alerts", "histories"]),
+    (
+        TransactionAlerts,
+        streams.stream_transaction_alerts,
+        in_posting_order,
+        ["alerts", "histories"],
+    ),
     (DailyAnomalies, streams.stream_daily_anomalies, in_posting_order, ["alerts", "recent"]),
     (StatementLoad, streams.stream_statement_load, lines_backwards, ["status", "transactions"]),
 ]
@@ -63,10 +69,18 @@ STREAMS = [
 
 @pytest.mark.parametrize("kind, query, cut, tables", STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, kind, query, cut, tables):
-    """Every batch first dies just before one of its writes is marked as done."""
+    """Every batch first dies just before one of its writes is marked done; the last compacts."""
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
-    first = "quarantine" if kind is StatementLoad else "_positions"
+    first = "quarantine" if kind is StatementLoad else "_clock"
     write_marker = batches.write_marker
+
+    def restarted():
+        job = kind(spark, output)
+        for table in vars(job).values():
+            if isinstance(table, batches.UpsertTable):
+                table.compact_every = 2
+        return job
+
     for rows, doomed in zip(cut(awkward_dir), [first, *tables], strict=True):
 
         def failing(session, path, text="", doomed=doomed):
@@ -79,10 +93,10 @@ def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, kind, que
             patch.setattr(batches, "write_marker", failing)
             patch.setattr(base, "write_marker", failing)
             with pytest.raises(StreamingQueryException, match="power cut"):
-                kind(spark, output).drain(str(inbox))
-        kind(spark, output).drain(str(inbox))
+                restarted().drain(str(inbox))
+        restarted().drain(str(inbox))
 
-    job = kind(spark, output)
+    job = restarted()
     if kind is DailyAnomalies:
         job.finish()
         job.finish()
@@ -113,7 +127,7 @@ def test_each_unusable_transaction_is_quarantined_once(feed, awkward_dir):
     quarantine = job.quarantine.read().collect()
     assert sorted(row.transaction_id for row in quarantine) == sorted(refused)
     for row in quarantine:
-        assert row.missing_fields == [n for n in ("txn_date", "category", "amount") if row[n] is None]
+        assert row.missing_fields == [name for name in REQUIRED_COLUMNS if row[name] is None]
 
 
 def test_statement_tables_agree_with_the_status(feed, awkward_dir):
@@ -134,6 +148,22 @@ def test_a_budget_alert_comes_at_once_and_only_once(feed):
     assert rows_of(job.result(), "transaction_id", "spent", "budget") == alert
 
 
+def test_a_transaction_that_arrives_out_of_order_still_counts(feed):
+    push = feed(BudgetAlerts)
+    push([txn("2025-01-20", 100)])
+    overtaken = txn("2025-01-02", 20)
+    alerts = push([overtaken]).result()
+    assert rows_of(alerts, "transaction_id", "spent") == [(overtaken["transaction_id"], 120)]
+
+
+def test_a_transaction_for_a_closed_day_is_set_aside(feed):
+    push = feed(DailyAnomalies)
+    push([txn("2025-01-02", 10), txn("2025-01-20", 10)])
+    job = push([txn("2025-01-02", 999)])
+    assert rows_of(job.too_late.read(), "amount") == [(999,)]
+    assert rows_of(job.recent.read(), "amount") == [(10,), (10,)]
+
+
 def test_a_day_waits_a_week_for_late_rows(feed):
     push = feed(DailyAnomalies)
     usual = [txn(date(2025, 1, day), 10 + day % 3) for day in range(1, 21)]
