@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import ColumnLike, column, or_zero, rounded_quotient
+from spendloom.functions.columns import ColumnLike, column
+from spendloom.functions.money import or_zero, rounded_quotient
 
 
 def _marker(condition: Column, text: str) -> Column:

@@ -8,7 +8,8 @@ where the data was cut, and makes the deviation of equal amounts exactly 0.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import AMOUNT, ColumnLike, column, safe_divide
+from spendloom.functions.columns import ColumnLike, column
+from spendloom.functions.money import AMOUNT, safe_divide
 
 
 def deviation_of(txns: ColumnLike, spent: ColumnLike, squares: ColumnLike) -> Column:

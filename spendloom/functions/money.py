@@ -6,19 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from spendloom.functions.columns import ColumnLike, column
 from spendloom.policy import ALERT_TOLERANCE
 
-ColumnLike = Column | str
-
 AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)
 
 
-def column(value: ColumnLike) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def as_total(value: ColumnLike) -> Column:
     """Cast to the type that all summed money shares."""
     return column(value).cast(TOTAL)

@@ -30,7 +30,7 @@ def full_refresh(spark: SparkSession, data_dir: str, output: str) -> list[str]:
     version = _input_version(spark, data_dir)
 
     def marker(stage: str) -> str:
-        return join_path(output, "_finished", stage)
+        return join_path(output, stage, "_finished")
 
     def run(stage: str, build: Callable[[str], object]) -> None:
         write_marker(spark, marker(stage))

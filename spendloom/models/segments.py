@@ -15,7 +15,7 @@ from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY, summarise
 from spendloom.plans.lineage import materialize
 from spendloom.policy import FIXED_COSTS
 
-_PROFILES_PER_TASK = 50_000
+_PROFILES_PER_TASK, _MIN_TASKS = 200_000, 4
 _ATTEMPTS = 10
 
 
@@ -61,8 +61,9 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     if wanted < 2:
         return profiles.withColumn("segment", F.lit(0))
     # The starting centres are drawn per partition, so the layout must follow from the data alone.
+    tasks = max(math.ceil(count / _PROFILES_PER_TASK), _MIN_TASKS)
     training = (
-        distinct.repartition(math.ceil(count / _PROFILES_PER_TASK), "profile")
+        distinct.repartition(tasks, "profile")
         .sortWithinPartitions("profile")
         .select(array_to_vector("profile").alias("features"), "accounts")
     )

@@ -11,11 +11,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendloom.functions.columns import ColumnLike, column
 from spendloom.functions import labels
 from spendloom.functions.money import (
-    ColumnLike,
     as_total,
-    column,
     difference,
     or_zero,
     relative_change,

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from spendloom.functions.columns import ColumnLike
 from spendloom.functions.dates import calendar_columns
-from spendloom.functions.money import ColumnLike, as_total, or_zero, relative_change, total
+from spendloom.functions.money import as_total, or_zero, relative_change, total
 from spendloom.operators.ledger import usable_rows
 from spendloom.operators.summaries import ACCOUNT, summarise
 

@@ -69,7 +69,7 @@ def as_summary(source: DataFrame) -> DataFrame:
 def summarise(source: DataFrame, *keys: str) -> DataFrame:
     """Add up by ledger columns, ``month_start`` or ``weekday_no``. Null is a key like any other."""
     summary = as_summary(source)
-    merges = [F.expr(sql).alias(name) for name, sql in _MERGES.items() if name in summary.columns]
+    merges = [F.expr(f"{_MERGES[name]} AS {name}") for name in summary.columns if name in _MERGES]
     return summary.groupBy(*dict.fromkeys(keys)).agg(*merges)
 
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import ColumnLike, or_zero
+from spendloom.functions.columns import ColumnLike
+from spendloom.functions.money import or_zero
 
 
 def gather(summary: DataFrame, by: Sequence[str]) -> DataFrame:

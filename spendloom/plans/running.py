@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import ColumnLike
+from spendloom.functions.columns import ColumnLike
 from spendloom.plans.lineage import materialize
 from spendloom.plans.skew import find_heavy_keys
 

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import AMOUNT, ColumnLike, column
+from spendloom.functions.columns import ColumnLike, column
+from spendloom.functions.money import AMOUNT
 from spendloom.sources import schemas
 from spendloom.sources.storage import join_path
 

@@ -1,5 +1,7 @@
 """Every query against its SQL statement, on ordinary, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from spendloom.queries import all_queries, equivalent_sql
@@ -9,10 +11,20 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+# The columns and types that consumers of each query rely on.
+SCHEMA_LINES = Path(__file__).with_name("result_schemas.txt").read_text().splitlines()
+SCHEMAS = dict(line.split(": ") for line in SCHEMA_LINES)
+
+
+def run(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert ", ".join(" ".join(field) for field in result.dtypes) == SCHEMAS[name]
+    return result
+
 
 def compare(spark, name, data_dir):
     columns, expected = run_sql(equivalent_sql(QUERIES[name]), data_dir)
-    result = QUERIES[name](spark, data_dir)
+    result = run(spark, name, data_dir)
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
     return expected
@@ -33,10 +45,10 @@ class TestMatchesSql:
 @pytest.mark.parametrize("name", WITHOUT_SQL, scope="class")
 class TestWithoutSql:
     def test_is_empty_on_empty_tables(self, spark, empty_dir, name):
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert run(spark, name, empty_dir).collect() == []
 
     def test_is_the_same_under_the_plans_for_large_data(self, spark, awkward_dir, request, name):
-        expected = rows_of(QUERIES[name](spark, awkward_dir))
+        expected = rows_of(run(spark, name, awkward_dir))
         request.getfixturevalue("as_on_a_cluster")
         assert expected
-        assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), expected)
+        assert_same_rows(rows_of(run(spark, name, awkward_dir)), expected)
