@@ -36,6 +36,9 @@ CATEGORY_MONTH = ("account_id", "category", "month_start")
 # Date, then id, as one number: ordering by a struct would force a sort-based aggregation.
 _POSITION = "CAST(unix_date(txn_date) AS DECIMAL(10, 0)) * 1E20BD + transaction_id"
 
+# Keys that the calendar or a short list of labels bounds.
+_SHORT_KEYS = {"txn_date", "month_start", "weekday_no", "category", "payment_method", "is_all"}
+
 _MERGES = {
     "txns": "sum(txns)",
     "spent": f"CAST(sum(spent) AS {TOTAL.simpleString()})",
@@ -76,9 +79,9 @@ def summarise(source: DataFrame, *keys: str) -> DataFrame:
 def gather_accounts(summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle a summary once for all later steps at the grain ``by``, where that is safe.
 
-    Groups that span accounts are left to be added up before they move. An account's vendors,
-    of which there may be any number, stay apart.
+    Groups that span accounts are left to be added up before they move. Keys of which an account
+    may have any number, such as vendors, stay apart.
     """
     if "account_id" not in by:
         return summary
-    return gather(summary, [key for key in by if key in ("account_id", "vendor")])
+    return gather(summary, [key for key in by if key not in _SHORT_KEYS])
