@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +62,6 @@ def pack_documents(
     place = F.monotonically_increasing_id().alias("place")
     texts = documents.select(document_id(), document_text(), place)
     n_shards = 1 + total_bytes(texts, per_row=_SEGMENT_OVERHEAD) // shard_bytes
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     blank = np.full(sequence_length, vocabulary.end_of_text, vocabulary.dtype)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +72,7 @@ def pack_documents(
             yield sequences
 
     return (
-        texts.mapInArrow(partial(_segments, shared, sequence_length), _SEGMENTS)
+        texts.mapInArrow(partial(_segments, vocabulary, sequence_length), _SEGMENTS)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "salt", "offset"), F.lit(n_shards)))
         .drop("salt")
         .groupBy("shard")
@@ -143,9 +141,9 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[int]:
 
 
 def _segments(
-    vocabulary: Broadcast, sequence_length: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, sequence_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = ColumnEncoder(vocabulary.value)
+    encode = ColumnEncoder(vocabulary)
     for piece in pieces(batches, _PIECE_BYTES):
         ids, offsets = encode(piece["text"])
         counts = -(-np.diff(offsets) // sequence_length)
