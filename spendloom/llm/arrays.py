@@ -38,20 +38,18 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut rows into consecutive ranges that pass ``limit`` by less than their last row."""
-    return pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist())
-
-
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The length of each text in bytes."""
     return np.asarray(pc.binary_length(texts), np.int64)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each holds about so many bytes in its ``text`` column."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a column passes ``limit`` bytes by less than one value."""
     for batch in batches:
-        for first, last in slices(byte_lengths(batch["text"]), text_bytes):
+        starts = offsets_of(byte_lengths(batch[column]))[:-1]
+        for first, last in pairwise(run_offsets(starts // limit).tolist()):
             yield batch.slice(first, last - first)
 
 
@@ -81,17 +79,19 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray):
+def take_rows(
+    values: np.ndarray, offsets: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of some rows."""
     lengths = offsets[rows + 1] - offsets[rows]
     return values[ranges(offsets[rows], lengths)], offsets_of(lengths)
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray, min_overlap: int = 0):
-    """Join spans, sorted by start, that overlap by ``min_overlap`` or more; 0 joins neighbours."""
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join spans, sorted by start, that overlap or touch."""
     reach = np.maximum.accumulate(ends)
     cuts = np.ones(len(starts) + 1, bool)
-    cuts[1:-1] = reach[:-1] - starts[1:] < min_overlap
+    cuts[1:-1] = reach[:-1] < starts[1:]
     return starts[cuts[:-1]], reach[cuts[1:]]
 
 
