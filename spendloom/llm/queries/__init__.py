@@ -7,7 +7,17 @@ a result, ``<query>.sql`` in this folder does so for DuckDB, and the tests compa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm import line_dedup, mixing, packing, secret_scan, url_filter
+from spendloom.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 from spendloom.llm.corpus import read_corpus_table
 from spendloom.llm.tokenizer import Vocabulary
 from spendloom.sources.storage import new_work_folder
@@ -25,6 +35,12 @@ URL_RULES = (
 )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, at 90% Jaccard similarity of three-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.jaccard_groups(documents, shingle_words=3, similarity=0.9)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -32,6 +48,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds at least half of a benchmark item, and where."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(documents, benchmark)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as training sequences of 2,048 token ids, and return them as read back."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -64,7 +87,28 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when all repeats of 200 bytes or more are removed."""
+    return suffix_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES)).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out third."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = toxicity.train_toxicity(documents, labels.where(~toxicity.held_out()))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", predicted)
