@@ -25,7 +25,8 @@ from spendloom.llm.string_kernel import KernelSvm, fit_svm
 THRESHOLD = 0.7
 
 _PIECE_BYTES = 12 << 20
-_PASSES, _NEW_NEGATIVES, _COST = 4, 1000, 10.0
+_PASSES, _NEW_NEGATIVES, _COST = 4, 1000, 3.0
+_DISGUISE_WEIGHT = 0.3
 _CLEAN_MARGIN = -1.0
 _N_SUMMARIES = 3
 
@@ -127,21 +128,33 @@ def _fit_bags(sentences: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Kerne
     for _ in range(_PASSES):
         worst_first = np.lexsort((suspects, -margins[suspects], sentence))
         witnesses = suspects[worst_first[run_offsets(sentence)[:-1]]]
-        positives, votes = np.unique(witnesses, return_counts=True)
+        votes = np.bincount(witnesses, minlength=len(vocabulary))
+        # A wrongly labelled sentence has a worst word too, but that word is mostly harmless.
+        positives = np.flatnonzero(votes >= np.clip(n_clean + 1, 1, votes.max()))
         negatives = np.union1d(negatives, _largest(clean, margins[clean], _NEW_NEGATIVES))
 
-        landmarks = _largest(positives, votes, n_landmarks // 2)
+        landmarks = _largest(positives, votes[positives], n_landmarks // 2)
         hardest = _largest(negatives, margins[negatives], n_landmarks - len(landmarks))
+        examples, weights = _with_disguises(vocabulary.take(positives), np.sqrt(votes[positives]))
         machine = fit_svm(
-            vocabulary.take(np.append(positives, negatives)),
-            np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-            _COST * np.sqrt(np.append(votes, n_clean[negatives])),
+            pa.concat_arrays([examples, vocabulary.take(negatives)]),
+            np.repeat([1.0, -1.0], [len(examples), len(negatives)]),
+            _COST * np.append(weights, np.sqrt(n_clean[negatives])),
             vocabulary.take(np.union1d(landmarks, hardest)),
         )
         margins = machine.margins(vocabulary)
     return machine
 
 
+def _with_disguises(words: pa.Array, weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Add lighter copies of each word with a strange character inserted at each inner place."""
+    examples = dict(zip(words.to_pylist(), weights))
+    for word, weight in list(examples.items()):
+        for at in range(1, len(word)):
+            examples[f"{word[:at]}*{word[at:]}"] = _DISGUISE_WEIGHT * weight / len(word)
+    return pa.array(examples.keys(), words.type), np.array(list(examples.values()))
+
+
 def _largest(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return items[np.argsort(-values, kind="stable")[:count]]
 
