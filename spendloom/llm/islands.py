@@ -44,9 +44,9 @@ def shingle_sets(texts: DataFrame, rule: LinkRule) -> DataFrame:
         texts.select("owner", "text")
         .mapInArrow(partial(_deal_runs, rule, n_buckets), "bucket long, runs binary, owners binary")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "owner long, n_shared long")
+        .applyInArrow(_owners_of_shared_runs, "owner long")
         .groupBy("owner")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .agg(F.count("*").alias("n_shared"))
     )
     schema = f"key {KEY_TYPE}, doc_id long, n_shingles long, shingles binary"
     sets = attach(texts, shared, ["owner"]).mapInArrow(partial(_sieve, rule), schema)
@@ -69,8 +69,7 @@ def find_islands(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "root")
     ties = (
-        attach(runs, shared, ["run"], weight="holders")
-        .where("root IS NOT NULL")
+        runs.join(shared, "run")
         .groupBy("node", "sure", "holders", "root")
         .count()
         .withColumn("so_far", F.sum("count").over(commonest_first))
@@ -110,15 +109,14 @@ def _deal_runs(
         )
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _owners_of_shared_runs(bucket: pa.Table) -> pa.Table:
     runs, owners = (
         np.frombuffer(joined_bytes(bucket[name].combine_chunks())[0], np.int64)
         for name in ("runs", "owners")
     )
     order = np.argsort(runs)
     sizes = np.diff(run_offsets(runs[order]))
-    owners, counts = np.unique(owners[order[np.repeat(sizes > 1, sizes)]], return_counts=True)
-    return pa.table({"owner": owners, "n_shared": counts})
+    return pa.table({"owner": owners[order[np.repeat(sizes > 1, sizes)]]})
 
 
 def _sieve(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
