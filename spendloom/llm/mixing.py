@@ -18,7 +18,7 @@ from spendloom.plans.lineage import materialize
 from spendloom.plans.lookup import attach
 from spendloom.plans.running import number_rows
 
-_DRAW_BITS, _BUCKET_BITS = 60, 15
+_DRAW_BITS, _BUCKET_BITS = 60, 10
 
 
 def cycled_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
