@@ -53,3 +53,9 @@ def vendor_and_day(vendor: ColumnLike, day: ColumnLike, width: int = 16) -> Colu
 def fixed_width(text: ColumnLike, width: int) -> Column:
     """Text padded or shortened to exactly ``width`` characters, for aligned columns."""
     return F.rpad(F.coalesce(text, F.lit("")), width, " ")
+
+
+def padded(text: ColumnLike, width: int, align: str = "<") -> Column:
+    """Text aligned left (``<``) or right (``>``) in at least ``width`` characters, never cut."""
+    pad = {"<": F.rpad, ">": F.lpad}[align]
+    return pad(text, F.greatest(F.length(text), F.lit(width)), " ")

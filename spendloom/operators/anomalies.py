@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
-from spendloom.functions.labels import currency, fixed_width, vendor_and_day, whole_dollars
+from spendloom.functions.labels import currency, fixed_width, padded, vendor_and_day, whole_dollars
 from spendloom.functions.moments import z_score
 from spendloom.functions.money import as_total, or_zero, safe_divide, total, total_where
 from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
@@ -34,7 +34,7 @@ _TRANSACTION = ("transaction_id", "account_id", "txn_date", "category", "vendor"
 
 
 def amount_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``txns``, ``spent``, ``mean`` and sample ``deviation`` of each group's amounts.
+    """``txns``, ``spent``, ``largest``, ``mean`` and sample ``deviation`` of each group's amounts.
 
     Equal amounts are recognised exactly, so rounding noise cannot pass for a tiny deviation.
     """
@@ -43,30 +43,36 @@ def amount_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(
         txns.alias("txns"),
         spent.alias("spent"),
+        F.max("amount").alias("largest"),
         safe_divide(spent, txns).alias("mean"),
         F.when(constant, 0.0).otherwise(F.stddev_samp("amount")).alias("deviation"),
     )
 
 
 def score_transactions(
-    ledger: DataFrame, by: Sequence[str] = ACCOUNT_CATEGORY, fixed: Sequence[str] = FIXED_COSTS
+    ledger: DataFrame,
+    by: Sequence[str] = ACCOUNT_CATEGORY,
+    fixed: Sequence[str] = FIXED_COSTS,
+    above: float | None = None,
 ) -> DataFrame:
-    """Variable-cost rows with their group's statistics and their ``z``.
+    """Variable-cost rows with their group's statistics and their ``z``, or those ``above`` a z.
 
     A row is part of its own baseline, so a group needs nine rows before any can reach 2.5.
     """
     rows = exclude_fixed_costs(usable_rows(ledger), fixed).dropna(subset=list(by))
-    scored = attach(rows, amount_statistics(rows, by).drop("spent"), by, weight="txns")
-    return scored.withColumn("z", z_score("amount", "mean", "deviation"))
+    groups = amount_statistics(rows, by)
+    if above is not None:
+        # A group whose largest amount stays under the threshold need not be looked up at all.
+        groups = groups.where(z_score("largest", "mean", "deviation") > above)
+    scored = attach(rows, groups.drop("spent", "largest"), by, weight="txns")
+    scored = scored.withColumn("z", z_score("amount", "mean", "deviation"))
+    return scored if above is None else scored.where(F.isnotnull("txns") & (F.col("z") > above))
 
 
-def _flag_once(scored: DataFrame, threshold: float, **statistics: str) -> DataFrame:
-    """One row per transaction above the threshold, with the statistics under the given names."""
-    return (
-        scored.where(F.col("z") > threshold)
-        .groupBy(*_TRANSACTION)
-        .agg(*(F.max(source).alias(name) for name, source in {**statistics, "z": "z"}.items()))
-    )
+def _flag_once(flagged: DataFrame, **statistics: str) -> DataFrame:
+    """One row per transaction, with the statistics under the given names."""
+    named = {**statistics, "z": "z"}
+    return flagged.groupBy(*_TRANSACTION).agg(*(F.max(named[name]).alias(name) for name in named))
 
 
 def transaction_anomalies(
@@ -79,16 +85,16 @@ def transaction_anomalies(
 
     With ``by=["category"]`` all accounts share one baseline, which covers new accounts too.
     """
-    scored = score_transactions(ledger, by, fixed)
-    return _flag_once(scored, threshold, cat_mean="mean", cat_std="deviation")
+    flagged = score_transactions(ledger, by, fixed, above=threshold)
+    return _flag_once(flagged, cat_mean="mean", cat_std="deviation")
 
 
 def vendor_anomalies(
     ledger: DataFrame, threshold: float = TRANSACTION_THRESHOLD, fixed: Sequence[str] = FIXED_COSTS
 ) -> DataFrame:
     """Charges far above what the account normally pays the same, named vendor."""
-    scored = score_transactions(ledger, [*ACCOUNT, "vendor"], fixed)
-    return _flag_once(scored, threshold, visits="txns", vendor_mean="mean").drop("category")
+    flagged = score_transactions(ledger, [*ACCOUNT, "vendor"], fixed, above=threshold)
+    return _flag_once(flagged, visits="txns", vendor_mean="mean").drop("category")
 
 
 def _most_unusual_first(*tiebreak: str) -> list[Column]:
@@ -111,13 +117,17 @@ def top_anomalies(flagged: DataFrame, k: int = 10) -> DataFrame:
 
 
 def review_lines(flagged: DataFrame) -> DataFrame:
-    """Each flagged transaction as one aligned line of text, ready for a message to its owner."""
+    """Each flagged transaction as one aligned line of text, ready for a message to its owner.
+
+    Only the vendor is shortened to fit. A category or an amount that is too wide shifts the rest.
+    """
+    usual = padded(whole_dollars(F.round("cat_mean", 6)), 7, align=">")
     line = F.concat_ws(
         " | ",
         F.col("txn_date").cast("string"),
-        fixed_width("category", 14),
+        padded("category", 20),
         fixed_width("vendor", 22),
-        F.concat(currency("amount"), F.lit(", usually "), whole_dollars(F.round("cat_mean", 6))),
+        F.concat(padded(currency("amount"), 11, align=">"), F.lit(", usually "), usual),
     )
     one_line = F.translate(line, "\r\n\t", "   ").alias("line")
     return flagged.select("transaction_id", "account_id", "z", one_line)

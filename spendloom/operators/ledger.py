@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from spendloom.plans.running import number_rows
 from spendloom.policy import FIXED_COSTS
+from spendloom.sources.ledger_csv import LABEL_PREFIX, label_number
 from spendloom.sources.schemas import PURCHASE_COLUMNS
 from spendloom.sources.tables import to_ledger
 
 # A row that lacks one of these cannot be placed in any report.
 REQUIRED_COLUMNS = ("txn_date", "category", "amount")
 
-_LABEL_PREFIX = "TXN-"
-
 
 def is_usable() -> Column:
     """Whether a row has a date, a category and an amount."""
@@ -55,7 +54,11 @@ def exclude_fixed_costs(rows: DataFrame, fixed: Sequence[str] = FIXED_COSTS) ->
 
 
 def pool_accounts(ledger: DataFrame, account_id: int = 0) -> DataFrame:
-    """Treat all rows as a single ledger, so that any per-account analysis covers them all."""
+    """Treat all rows as a single ledger, so that analyses of spend cover them all.
+
+    Budgets do not pool in this way, since a ledger has only one per category and month. To add
+    them up over accounts, evaluate the measures with a ``by`` that leaves out ``account_id``.
+    """
     return ledger.withColumn("account_id", F.lit(account_id).cast("bigint"))
 
 
@@ -92,19 +95,16 @@ def slice_ledger(ledger: DataFrame, selection: Selection) -> DataFrame:
 def number_transactions(ledger: DataFrame) -> DataFrame:
     """Label each account's usable rows ``TXN-0001``, ``TXN-0002`` ... in date order.
 
-    Every copy gets its own number. Copies are interchangeable, so their order is left to the
-    input partition they came from, which also spreads a huge run of them over many tasks.
+    Every copy gets its own number.
     """
-    rows = usable_rows(ledger).select(
-        "account_id", "transaction_id", *PURCHASE_COLUMNS, F.spark_partition_id().alias("split")
-    )
-    numbered = number_rows(rows, ["account_id"], ["txn_date", "transaction_id", "split"], "number")
+    rows = usable_rows(ledger).select("account_id", "transaction_id", *PURCHASE_COLUMNS)
+    numbered = number_rows(rows, ["account_id"], ["txn_date", "transaction_id"], "number")
     digits = F.col("number").cast("string")
     padded = F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits)
-    label = F.concat(F.lit(_LABEL_PREFIX), padded)
+    label = F.concat(F.lit(LABEL_PREFIX), padded)
     return numbered.select("account_id", label.alias("txn_label"), *PURCHASE_COLUMNS)
 
 
 def from_numbered(numbered: DataFrame) -> DataFrame:
     """Turn labelled CSV rows back into a ledger, whose ids are unique within an account."""
-    return to_ledger(numbered, transaction_id=F.substr("txn_label", F.lit(len(_LABEL_PREFIX) + 1)))
+    return to_ledger(numbered, transaction_id=label_number("txn_label"))

@@ -26,8 +26,8 @@ def running_totals(
 ) -> DataFrame:
     """Add the named sums and maxima over each group's rows up to and including the current one.
 
-    Rows that tie on ``order`` stay in one range, so it should tell nearly all rows of a group
-    apart. ``rows`` is read more than once, starting now; materialize it first if it is costly.
+    Rows that tie on ``order`` come in any order. ``rows`` is read more than once, starting now;
+    materialize it first if it is costly.
     """
     totals = {name: F.sum(value) for name, value in sums.items()}
     totals |= {name: F.max(value) for name, value in (maxima or {}).items()}
@@ -63,8 +63,11 @@ def _across_ranges(
     summed: set[str],
 ) -> DataFrame:
     # Range bounds come from a sample, so they are fixed once for both passes and for any retry.
+    # The partition that a row comes from breaks ties, which spreads even a huge run of copies.
     ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+        rows.withColumn(_RANGE, F.spark_partition_id())
+        .repartitionByRange(*keys, *order, _RANGE)
+        .withColumn(_RANGE, F.spark_partition_id())
     )
 
     per_range = ranged.groupBy(*keys, _RANGE).agg(*(totals[name].alias(name) for name in totals))

@@ -17,12 +17,21 @@ def find_heavy_keys(
     """A condition that picks out the heavy keys, or ``None`` if there are none.
 
     The rows are counted now, unless there is one per key already and its ``weight`` is the count.
-    Only hashes of the ``MAX_HEAVY_KEYS`` heaviest keys are fetched, so a key left out holds at
-    most 1/``MAX_HEAVY_KEYS`` of the rows. Callers choose a plan by the condition, never a result.
+    Only the ``MAX_HEAVY_KEYS`` heaviest keys are fetched, so a key left out holds at most
+    1/``MAX_HEAVY_KEYS`` of the rows. They come as hashes, with their bigint columns in plain, which
+    lets the condition reach a Parquet scan. Callers choose a plan by it, never a result.
     """
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    key = F.expr(digest).alias("key")
-    sizes = rows.select(key, F.col(weight).alias("count")) if weight else rows.groupBy(key).count()
+    terms = [digest, *(f"`{name}`" for name, kind in rows.dtypes if name in keys and kind == "bigint")]
+    parts = [F.expr(term).alias(f"part_{number}") for number, term in enumerate(terms)]
+    sizes = rows.select(*parts, F.col(weight).alias("count")) if weight else rows.groupBy(parts).count()
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
     heavy = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-    return F.expr(f"{digest} IN ({', '.join(str(row.key) for row in heavy)})") if heavy else None
+    return F.expr(" AND ".join(map(_is_one_of, terms, zip(*heavy)))) if heavy else None
+
+
+def _is_one_of(term: str, values: Sequence[int | None]) -> str:
+    """SQL for a test that is never null, so that its negation picks exactly the other rows."""
+    listed = ", ".join(str(value) for value in set(values) if value is not None)
+    among = f"{term} IN ({listed})" if listed else "false"
+    return f"({term} IS NULL OR {among})" if None in values else f"{term} IS NOT NULL AND {among}"

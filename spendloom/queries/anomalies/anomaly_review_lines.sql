@@ -11,13 +11,20 @@ scored AS (
             THEN (amount - avg(amount) OVER peers) / stddev_samp(amount) OVER peers END AS z
     FROM usable
     WINDOW peers AS (PARTITION BY account_id, category)
+),
+worded AS (
+    SELECT *,
+        format('{}${:,}.{:02d}', if(amount < 0, '-', ''), floor(abs(amount))::BIGINT,
+            (abs(amount) % 1 * 100)::INTEGER) AS paid,
+        format('${}{:,}', if(round(mean, 6) < 0, '-', ''),
+            round_even(abs(round(mean, 6)), 0)::BIGINT) AS usual
+    FROM scored
+    WHERE z > 2.5
 )
 SELECT DISTINCT transaction_id, account_id, z,
     regexp_replace(format(
-        '{} | {} | {} | {}${:,}.{:02d}, usually ${}{:,}',
-        txn_date, rpad(category, 14, ' '), rpad(coalesce(vendor, ''), 22, ' '),
-        if(amount < 0, '-', ''), floor(abs(amount))::BIGINT, (abs(amount) % 1 * 100)::INTEGER,
-        if(round(mean, 6) < 0, '-', ''), round_even(abs(round(mean, 6)), 0)::BIGINT
+        '{} | {} | {} | {:>11}, usually {:>7}',
+        txn_date, category || repeat(' ', 20 - length(category)),
+        rpad(coalesce(vendor, ''), 22, ' '), paid, usual
     ), '[\r\n\t]', ' ', 'g') AS line
-FROM scored
-WHERE z > 2.5
+FROM worded

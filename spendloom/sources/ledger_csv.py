@@ -1,11 +1,11 @@
 """Ledgers as CSV files: a header, seven purchase fields and, in exports, the account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spendloom.sources.outputs import claim_folder
-from spendloom.sources.schemas import STATEMENT
+from spendloom.sources.schemas import BUDGET_PLANS, STATEMENT
 from spendloom.sources.storage import join_path
 
 HEADER = (
@@ -29,35 +29,81 @@ DIALECT = {
 # A value may hold line breaks, so a file cannot be split between readers and is kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+LABEL_PREFIX = "TXN-"
+
 _EXPORT = "ledger_csv"
+_READING = {**DIALECT, "header": True, "multiLine": True}
 _FILE_SCHEMA = StructType(
     [StructField(name, field.dataType) for name, field in zip(HEADER, STATEMENT)]
 )
 _EXPORT_SCHEMA = StructType([*_FILE_SCHEMA, StructField("account_id", LongType())])
 
 
-def write_export(numbered: DataFrame, output: str) -> None:
-    """Write numbered transactions to ``output/ledger_csv``, in place of the earlier export."""
+def write_export(numbered: DataFrame, output: str) -> str:
+    """Replace the export in ``output/ledger_csv`` by numbered transactions, and return its path."""
     rows = numbered.select(*STATEMENT.names, "account_id").toDF(*_EXPORT_SCHEMA.names)
     options = {**DIALECT, "header": True, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
     path = claim_folder(numbered.sparkSession, output, _EXPORT)
     rows.write.mode("overwrite").options(**options).csv(path)
+    return path
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:
     """Read what ``write_export`` wrote. Empty text comes back as null."""
-    rows = _read(spark, join_path(output, _EXPORT), _EXPORT_SCHEMA)
-    return rows.toDF(*STATEMENT.names, "account_id").select("account_id", *STATEMENT.names)
+    return _numbered(_read(spark, join_path(output, _EXPORT), _EXPORT_SCHEMA))
 
 
 def read_statement(spark: SparkSession, path: str, account_id: int = 0) -> DataFrame:
-    """Read one person's seven-column CSV as the transactions of ``account_id``."""
-    rows = _read(spark, path, _FILE_SCHEMA).toDF(*STATEMENT.names)
-    return rows.select(F.lit(account_id).cast("bigint").alias("account_id"), "*")
+    """Read a published export, or one person's seven-field CSV as the ledger of ``account_id``."""
+    return _numbered(_read(spark, path, _layout(spark, path)), account_id)
+
+
+def read_records(spark: SparkSession, path: str, account_id: int = 0) -> DataFrame:
+    """Either layout as text, for validation: ``account_id, position, fields, line_text``.
+
+    The position is an export's transaction number, and otherwise rises along the file. ``fields``
+    is null if a record has too few or too many, or if an export's lacks its number or account.
+    """
+    names = _layout(spark, path).names
+    as_text = StructType([StructField(name, StringType()) for name in [*names, "unparsed"]])
+    rows = _read(spark, path, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed")
+    account, position = F.lit(account_id), F.monotonically_increasing_id()
+    if "account_id" in names:
+        account, position = F.col("account_id"), label_number("transaction_id")
+    whole = F.isnull("unparsed") & F.isnotnull("account_id") & F.isnotnull("position")
+    fields = F.struct(*(F.col(old).alias(new) for old, new in zip(HEADER, STATEMENT.names)))
+    return (
+        rows.withColumn("line_text", F.coalesce("unparsed", F.to_csv(F.struct(*names), DIALECT)))
+        .withColumns({"account_id": account.try_cast("bigint"), "position": position.try_cast("bigint")})
+        .select("account_id", "position", F.when(whole, fields).alias("fields"), "line_text")
+    )
+
+
+def read_plan(spark: SparkSession, path: str) -> DataFrame:
+    """Read a budget plan: ``category,monthly_budget``, after an ``account_id`` if plans differ."""
+    per_account = "account_id" in _header(spark, path)
+    return _read(spark, path, BUDGET_PLANS if per_account else BUDGET_PLANS[1:])
+
+
+def label_number(label: str) -> Column:
+    """The digits of a label such as ``TXN-0012``."""
+    return F.substr(label, F.lit(len(LABEL_PREFIX) + 1))
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_READING).csv(path).columns
+
+
+def _layout(spark: SparkSession, path: str) -> StructType:
+    return _EXPORT_SCHEMA if "account_id" in _header(spark, path) else _FILE_SCHEMA
+
+
+def _numbered(rows: DataFrame, account_id: int = 0) -> DataFrame:
+    account = F.col("account_id") if "account_id" in rows.columns else F.lit(account_id)
+    return rows.select(account.cast("bigint"), *HEADER).toDF("account_id", *STATEMENT.names)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A wrong header or a malformed value stops the read instead of passing as null."""
+def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """A wrong header stops the read, and by default so does a malformed value."""
     strict = {"mode": "FAILFAST", "enforceSchema": False}
-    options = {**DIALECT, **strict, "header": True, "multiLine": True}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**_READING | strict | options).csv(path)

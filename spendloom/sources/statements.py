@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.plans.lineage import materialize
 from spendloom.plans.lookup import attach
 from spendloom.sources.ledger_csv import DIALECT
 from spendloom.sources.schemas import STATEMENT
@@ -22,15 +23,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed fields, its ``status`` and, if it is bad, the ``reason``.
 
     Headers and blank lines are skipped. The reason is the first check that fails, out of
-    ``shape``, ``date``, ``category``, ``amount`` and ``budget``.
+    ``shape``, ``date``, ``category``, ``amount`` and ``budget``. Only bad lines keep their text.
     """
     text = F.col("line_text")
     skipped = (F.col("line_no") == 1) | text.isNull() | (F.trim(text) == "")
     as_text = ", ".join(f"{name} string" for name in STATEMENT.names)
     fields = F.when(~skipped & text.rlike(_RECORD), F.from_csv(text, as_text, DIALECT))
     # Filters are not pushed through a generator, so those on the status do not parse again.
-    split = lines.withColumn("fields", F.explode(F.array(fields)))
-    typed = split.withColumns({name: _typed(name) for name in STATEMENT.names})
+    return check_fields(lines.withColumn("fields", F.explode(F.array(fields))), skipped)
+
+
+def check_fields(records: DataFrame, skipped: Column | bool = False) -> DataFrame:
+    """As ``check_lines``, for records that have been split into ``fields``, null if misshapen."""
+    skipped = F.lit(skipped)
+    typed = records.withColumns({name: _typed(name) for name in STATEMENT.names})
     reason = (
         F.when(skipped, None)
         .when(F.col("fields").isNull(), "shape")
@@ -40,7 +46,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("budget_allocated") & F.isnotnull("fields.budget_allocated"), "budget")
     )
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), GOOD).otherwise(BAD)
-    return typed.withColumn("reason", reason).withColumn("status", status).drop("fields")
+    bad_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    judged = typed.withColumn("reason", reason).drop("fields")
+    return judged.withColumns({"status": status, "line_text": bad_text})
 
 
 def _typed(name: str) -> Column:
@@ -62,7 +70,6 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every bad line with its reason and its owner, who can then repair it."""
-    owned = attach(lines, files.select("file_id", "account_id", "file_name"), ["file_id"])
-    return bad_lines(check_lines(owned)).select(
-        "file_id", "line_no", "account_id", "file_name", "reason", "line_text"
-    )
+    bad = materialize(bad_lines(check_lines(lines)).select("file_id", "line_no", "reason", "line_text"))
+    owned = attach(bad, files.select("file_id", "account_id", "file_name"), ["file_id"])
+    return owned.select("file_id", "line_no", "account_id", "file_name", "reason", "line_text")

@@ -1,14 +1,18 @@
 """The balanced plan shapes: the same results as the plain ones, without gathering a heavy key."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendloom.operators import anomalies
 from spendloom.operators.ledger import number_transactions
 from spendloom.plans import skew
 from spendloom.plans.lookup import BROADCAST_BYTES, attach
 from spendloom.plans.running import number_rows, running_totals
 from spendloom.queries import dashboard, measures, reports
+from spendloom.sources.tables import read_ledger
 from tests.support import frame, rows_of, txn
 
 ROWS = 24_000
@@ -83,6 +87,26 @@ def test_only_the_heaviest_keys_are_fetched(skewed, settings, monkeypatch):
     assert rows_of(heavy.select("key").distinct()) == [(0,), (None,)]
 
 
+def test_the_heavy_key_condition_reaches_the_scan(spark, sample_dir, settings, capsys):
+    settings({skew.HEAVY_KEY_ROWS: "3000"})
+    ledger = read_ledger(spark, sample_dir)
+    ledger.where(skew.find_heavy_keys(ledger, ["account_id"])).explain("formatted")
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(account_id,", capsys.readouterr().out)
+
+
+def test_only_groups_that_can_flag_are_looked_up(spark, monkeypatch):
+    looked_up = []
+
+    def watched(rows, lookup, *args, **options):
+        looked_up.extend(rows_of(lookup, "account_id"))
+        return attach(rows, lookup, *args, **options)
+
+    monkeypatch.setattr(anomalies, "attach", watched)
+    rows = [txn("2025-01-01", 10 + n % 2, account=a) for a in (1, 2) for n in range(12)]
+    assert anomalies.vendor_anomalies(frame(spark, [*rows, txn("2025-01-01", 99)])).count() == 1
+    assert looked_up == [(1,)]
+
+
 def test_a_report_reads_only_its_columns_and_adds_up_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(reports.category_totals(spark, sample_dir), capsys)
     assert "struct<account_id:bigint,txn_date:date,category:string,amount:decimal(18,2)>" in plan
