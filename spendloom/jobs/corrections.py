@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from spendloom.plans.groups import top_k
-from spendloom.sources.batches import UpsertTable
+from spendloom.sources.batches import BatchTable
 from spendloom.sources.schemas import CORRECTIONS, PURCHASE_COLUMNS
 from spendloom.sources.storage import join_path
 
-_TRANSACTION = ("transaction_id", "account_id", *PURCHASE_COLUMNS)
+TRANSACTION = ("transaction_id", "account_id", *PURCHASE_COLUMNS)
+
+_KEY = ["transaction_id"]
 _STORED = StructType([*CORRECTIONS, StructField("in_ledger", BooleanType())])
 
 
 class CorrectedLedger:
-    """Each transaction with the change that last set it.
+    """Each transaction with the change that last set it, in hash buckets of its id.
 
     A deletion is stored like any other change, so an older edit that arrives later cannot revive
     the transaction. That makes the result independent of how changes are ordered and batched.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = UpsertTable(spark, join_path(output, "ledger"), _STORED, ["transaction_id"])
+        self.table = BatchTable(spark, join_path(output, "ledger"), _STORED, bucket="transaction_id")
 
     def store(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, each transaction once, as batch 0."""
@@ -31,26 +33,35 @@ class CorrectedLedger:
             "is_delete": F.lit(False),
             "in_ledger": F.lit(True),
         }
-        self.table.write(0, ledger.select(*_TRANSACTION).distinct().withColumns(unchanged))
+        self.table.append(0, ledger.select(*TRANSACTION).distinct().withColumns(unchanged))
 
     def merge(self, batch_id: int, corrections: DataFrame) -> None:
-        """Apply a batch, numbered from 1. Only the transactions that it changes are written."""
+        """Apply a batch, numbered from 1. Only the buckets that it changes are written."""
         if batch_id < 1:
             raise ValueError("batch 0 is the uncorrected ledger")
+        if not self.table.is_done(batch_id):
+            self.apply(batch_id, self.winning_changes(batch_id, corrections))
+
+    def winning_changes(self, batch_id: int, corrections: DataFrame) -> DataFrame:
+        """The batch's changes that are newer than what is stored, with the ``former_account``."""
         newest_first = [F.desc("changed_at"), F.desc("change_id")]
-        changes = top_k(corrections, ["transaction_id"], newest_first, 1, "recency")
         version = F.struct("changed_at", "change_id")
-        stored = self.table.read_matching(corrections, before=batch_id).select(
+        stored = self.table.read_matching(corrections, _KEY, before=batch_id).select(
             "transaction_id",
             "in_ledger",
+            F.col("account_id").alias("former_account"),
             F.when(F.isnotnull("change_id"), version).alias("stored_version"),
         )
-        winners = (
-            changes.join(stored, "transaction_id", "left")
+        return (
+            top_k(corrections, _KEY, newest_first, 1, "recency")
+            .join(stored, _KEY, "left")
             .where(F.isnull("stored_version") | (version > F.col("stored_version")))
             .withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False)))
         )
-        self.table.write(batch_id, winners)
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Store a batch's ``winning_changes``."""
+        self.table.upsert(batch_id, changes, _KEY)
 
     def read(self) -> DataFrame:
         """The surviving transactions, with their ``origin`` and the change that set them."""
@@ -60,4 +71,4 @@ class CorrectedLedger:
             .otherwise("inserted")
         )
         alive = self.table.read().where(~F.col("is_delete"))
-        return alive.select(*_TRANSACTION, origin.alias("origin"), "change_id")
+        return alive.select(*TRANSACTION, origin.alias("origin"), "change_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.summaries import CATEGORY_MONTH, summarise
 from spendloom.plans.lineage import materialize
-from spendloom.sources.batches import UpsertTable
+from spendloom.sources.batches import BatchTable
 from spendloom.sources.storage import join_path
 
 _STORED = """
@@ -22,15 +22,17 @@ class MonthlySummary:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = UpsertTable(spark, join_path(output, "summary"), _STORED, CATEGORY_MONTH)
+        path = join_path(output, "summary")
+        self.table = BatchTable(spark, path, _STORED, month="month_start", bucket="account_id")
 
     def add(self, batch_id: int, ledger: DataFrame) -> None:
         """Count a batch into the category-months it touches, unless it has been counted."""
         if self.table.is_done(batch_id):
             return
         added = materialize(summarise(ledger, *CATEGORY_MONTH).select(*self.table.schema.names))
-        stored = self.table.read_matching(added, before=batch_id)
-        self.table.write(batch_id, summarise(added.unionByName(stored), *CATEGORY_MONTH))
+        stored = self.table.read_matching(added, CATEGORY_MONTH, before=batch_id)
+        merged = summarise(added.unionByName(stored), *CATEGORY_MONTH)
+        self.table.upsert(batch_id, merged, CATEGORY_MONTH, cleared=added)
 
     def read(self) -> DataFrame:
         """The summary of all batches so far."""

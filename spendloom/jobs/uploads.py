@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.money import or_zero, total
 from spendloom.operators.summaries import ACCOUNT
+from spendloom.plans.lineage import materialize
 from spendloom.plans.lookup import attach
-from spendloom.sources.batches import AppendTable, ReplaceTable
+from spendloom.sources.batches import BatchTable
 from spendloom.sources.schemas import STATEMENT, STATEMENT_FILES, STATEMENT_LINES
 from spendloom.sources.statements import check_lines, good_lines
 from spendloom.sources.storage import join_path
@@ -30,20 +31,24 @@ class UploadedLedgers:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.uploads = AppendTable(spark, join_path(output, "uploads"), STATEMENT_FILES)
-        self.ledgers = ReplaceTable(spark, join_path(output, "ledgers"), _STORED, ACCOUNT)
+        self.uploads, self.ledgers = (
+            BatchTable(spark, join_path(output, name), schema, bucket="account_id")
+            for name, schema in (("uploads", STATEMENT_FILES), ("ledgers", _STORED))
+        )
 
     def load(self, batch_id: int, files: DataFrame, lines: DataFrame) -> None:
         """Load a batch of files. Known files, and lines of files outside it, are ignored."""
-        unseen = files.join(self.uploads.read(before=batch_id), "file_id", "left_anti")
-        self.uploads.write(batch_id, unseen.distinct())
+        if self.ledgers.is_done(batch_id):
+            return
+        known = self.uploads.read_matching(files, ACCOUNT, before=batch_id)
+        unseen = materialize(files.join(known, "file_id", "left_anti").distinct())
+        self.uploads.append(batch_id, unseen)
 
-        arrived = self.uploads.read_batch(batch_id)
-        current = _current_files(self.uploads.read(before=batch_id + 1))
-        winners = current.join(arrived, "file_id", "left_semi").select(*ACCOUNT, "file_id")
+        current = current_files(known.unionByName(unseen.select(known.columns)))
+        winners = materialize(current.join(unseen, "file_id", "left_semi").select(*ACCOUNT, "file_id"))
         owned = attach(lines, winners, ["file_id"]).where(F.isnotnull("account_id"))
         rows = good_lines(check_lines(owned)).unionByName(winners, allowMissingColumns=True)
-        self.ledgers.write(batch_id, rows)
+        self.ledgers.upsert(batch_id, rows, ACCOUNT, cleared=winners)
 
     def transactions(self) -> DataFrame:
         """The stored transactions of all accounts."""
@@ -61,10 +66,11 @@ class UploadedLedgers:
                 F.max("txn_date").alias("last_date"),
             )
         )
-        return _current_files(self.uploads.read()).join(contents, [*ACCOUNT, "file_id"])
+        return current_files(self.uploads.read()).join(contents, [*ACCOUNT, "file_id"])
 
 
-def _current_files(uploads: DataFrame) -> DataFrame:
+def current_files(uploads: DataFrame) -> DataFrame:
+    """Each account's latest upload, the greatest id among ties, and how many it has replaced."""
     return uploads.groupBy(*ACCOUNT).agg(
         F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id"),
         (F.count("*") - 1).alias("replaced_files"),

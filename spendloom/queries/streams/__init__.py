@@ -8,47 +8,52 @@ from spendloom.streaming.anomalies import DailyAnomalies, TransactionAlerts
 from spendloom.streaming.base import LedgerStream
 from spendloom.streaming.budgets import BudgetAlerts, MonthlyBudget
 from spendloom.streaming.ingest import LedgerIngest, StatementLoad
-from spendloom.streaming.replay import replay, split_by_hash, split_by_posting_time
+from spendloom.streaming.replay import (
+    replay,
+    split_as_delivered,
+    split_by_hash,
+    split_by_posting_time,
+)
 
 DELIVERIES = 3
 
 
-def _replay_ledger(job: LedgerStream, data_dir: str) -> None:
+def _replay_in_posting_order(job: LedgerStream, data_dir: str) -> None:
     replay(job, split_by_posting_time(read_ledger(job.spark, data_dir), DELIVERIES))
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that results from appending each usable transaction of the feed exactly once."""
     job = LedgerIngest(spark, new_work_folder(spark, "ingest"))
-    _replay_ledger(job, data_dir)
+    replay(job, split_as_delivered(read_ledger(spark, data_dir), DELIVERIES))
     return job.result()
 
 
 def stream_monthly_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly spend, budget and alerting categories, kept current."""
     job = MonthlyBudget(spark, new_work_folder(spark, "monthly-budget"))
-    _replay_ledger(job, data_dir)
+    replay(job, split_as_delivered(read_ledger(spark, data_dir), DELIVERIES))
     return job.result()
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions at which a category first ran more than 10% over its monthly budget."""
     job = BudgetAlerts(spark, new_work_folder(spark, "budget-alerts"))
-    _replay_ledger(job, data_dir)
+    _replay_in_posting_order(job, data_dir)
     return job.result()
 
 
 def stream_transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were unusual for their category when they arrived."""
     job = TransactionAlerts(spark, new_work_folder(spark, "transaction-alerts"))
-    _replay_ledger(job, data_dir)
+    _replay_in_posting_order(job, data_dir)
     return job.result()
 
 
 def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spending days that were unusual when they closed, a week later or with the feed."""
     job = DailyAnomalies(spark, new_work_folder(spark, "daily-anomalies"))
-    _replay_ledger(job, data_dir)
+    _replay_in_posting_order(job, data_dir)
     job.finish()
     return job.result()
 

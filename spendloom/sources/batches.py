@@ -1,86 +1,37 @@
-"""Parquet tables that incremental jobs write one numbered batch at a time.
+"""Partitioned Parquet tables that incremental jobs write one numbered batch at a time.
 
-Each batch goes to its own ``batch=<n>`` folder and counts only once its marker is in ``_done``.
-A job that stops half way can therefore run the batch again: it reads the table as it was before
-that batch, and the parts it had already finished are not written twice.
+A batch reads and writes only the partitions that its rows fall in, as ``batch=<n>/part=<name>``.
+It counts once a marker lists the folders that then make up each partition. Even and odd batches
+take turns with two markers, so the table as it was before the last batch can still be read, and a
+job that stopped half way can simply run that batch again.
 """
 
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from spendloom.plans.lookup import attach
-from spendloom.sources.storage import count_entries, join_path, list_names, write_marker
+from spendloom.plans.lineage import materialize
+from spendloom.sources.storage import join_path, list_names, read_marker, write_marker
 
-_ADDS, _WHOLE = "adds", "whole"
+# Session setting for the number of hash buckets that a new table gets, and its default.
+TABLE_BUCKETS, DEFAULT_TABLE_BUCKETS = "spark.spendloom.tableBuckets", 4
 
+# Appending to a partition that has this many folders merges its small ones.
+MOST_FOLDERS = 32
 
-class AppendTable:
-    """A table whose rows are those of all its batches. It has one writer at a time."""
+# Per partition, oldest first: the batch that wrote a folder, and how many batches' rows it holds.
+Folders = dict[str, list[tuple[int, int]]]
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._known: dict[int, str] = {}
 
-    def is_done(self, batch_id: int) -> bool:
-        """Whether the batch has been written completely."""
-        return batch_id in self._done()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the given batch."""
-        return self._scan(self._live(before)).drop("batch")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one finished batch wrote."""
-        return self._scan([batch_id]).drop("batch")
-
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is already there."""
-        self._commit(batch_id, rows, _ADDS)
-
-    def _done(self) -> dict[int, str]:
-        """Finished batches and their kinds. Markers are only ever added, so a count shows news."""
-        folder = join_path(self.path, "_done")
-        if count_entries(self.spark, folder) != len(self._known):
-            markers = (name.split(".") for name in list_names(self.spark, folder))
-            self._known = {int(number): kind for number, kind in markers}
-        return self._known
-
-    def _live(self, before: int | None) -> list[int]:
-        """The batches to read: those from the latest one that holds the whole table."""
-        done = {n: kind for n, kind in self._done().items() if before is None or n < before}
-        start = max((n for n, kind in done.items() if kind == _WHOLE), default=0)
-        return sorted(n for n in done if n >= start)
-
-    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not batch_ids:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        folders = [join_path(self.path, f"batch={n}") for n in batch_ids]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _commit(self, batch_id: int, rows: DataFrame, kind: str) -> None:
-        done = self._done()
-        if batch_id in done:
-            return
-        if batch_id < max(done, default=0):
-            raise ValueError(f"batch {batch_id} is out of order: numbers must rise from 0")
-        folder = join_path(self.path, f"batch={batch_id}")
-        rows.to(self.schema).write.mode("overwrite").parquet(folder)
-        write_marker(self.spark, join_path(self.path, "_done", f"{batch_id}.{kind}"))
-        self._known = {**done, batch_id: kind}
+class BatchTable:
+    """A table with one writer at a time, whose batches are numbered from 0 without gaps.
 
-
-class UpsertTable(AppendTable):
-    """A table in which a batch replaces the earlier rows of the keys it holds.
-
-    A batch writes only the keys it touches, and reading leaves the replaced rows out. To keep
-    that cheap, every ``compact_every``-th batch writes the whole table. Keys are never null.
+    It is partitioned by the ``month`` of a date or time column, by a hash ``bucket`` of a key
+    column, or by both, so the calendar and the bucket setting bound the number of partitions.
     """
 
     def __init__(
@@ -88,51 +39,133 @@ class UpsertTable(AppendTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        compact_every: int = 16,
+        month: str | None = None,
+        bucket: str | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows of every key, now or before the given batch."""
-        live = self._live(before)
-        rows = self._scan(live)
-        return (self._current(rows, live[0]) if len(live) > 1 else rows).drop("batch")
-
-    def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
-        """The current rows of the keys that occur in ``rows``, each of which has only a few."""
-        wanted = rows.select(*self.keys).distinct()
-        versions = self._scan(self._live(before)).join(wanted, self.keys, "left_semi")
-        newest = F.max("batch").over(Window.partitionBy(*self.keys))
-        current = versions.withColumn("newest", newest).where(F.col("batch") == F.col("newest"))
-        return current.select(*self.schema.names)
-
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace the keys in ``rows``, unless the batch is already there."""
-        live = self._live(batch_id)
-        if len(live) < self.compact_every:
-            self._commit(batch_id, rows, _ADDS)
-        else:
-            newest = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-            versions = self._scan(live).unionByName(newest)
-            self._commit(batch_id, self._current(versions, live[0]), _WHOLE)
-
-    def _current(self, rows: DataFrame, oldest: int) -> DataFrame:
-        """Drop replaced rows. The oldest batch, usually most of the table, replaces nothing."""
-        later = rows.where(F.col("batch") > oldest)
-        newest = later.groupBy(*self.keys).agg(F.max("batch").alias("newest"))
-        is_current = F.col("newest").isNull() | (F.col("batch") == F.col("newest"))
-        return rows.join(newest, self.keys, "left").where(is_current).select(*rows.columns)
-
-
-class ReplaceTable(UpsertTable):
-    """An upsert table in which one key may hold any share of the rows."""
-
-    def _current(self, rows: DataFrame, oldest: int) -> DataFrame:
-        newest = rows.groupBy(*self.keys).agg(
-            F.max("batch").alias("newest"), F.count("*").alias("stored_rows")
-        )
-        tagged = attach(rows, newest, self.keys, weight="stored_rows")
-        return tagged.where(F.col("batch") == F.col("newest")).select(*rows.columns)
+        self.spark, self.path = spark, path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._month, self._bucket = month, bucket
+
+    def next_batch(self) -> int:
+        """The number of finished batches."""
+        return self._marker()["batches"]
+
+    def is_done(self, batch_id: int) -> bool:
+        """Whether the batch has been written completely."""
+        return batch_id < self.next_batch()
+
+    def read(self) -> DataFrame:
+        """The whole table as it is now."""
+        return self._scan(self._marker()["folders"])
+
+    def read_matching(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The rows that were stored before a batch under any of the keys of ``rows``.
+
+        The keys include the partitioning columns. Only their partitions are read, and in each only
+        the range of times that ``rows`` has there.
+        """
+        folders = self._marker(before)["folders"]
+        touched = self._touched(rows, folders)
+        stored = self._scan({part: folders[part] for part in touched})
+        nearby = stored.where(" OR ".join(sorted(set(touched.values()))) or "false")
+        matching = nearby.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return matching.select(*self.schema.names)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add rows, unless the batch is already there."""
+        if self.is_done(batch_id):
+            return
+        folders = self._marker(batch_id)["folders"]
+        full = {part: held for part, held in folders.items() if len(held) >= MOST_FOLDERS}
+        rows = materialize(rows) if full else rows
+        merged = {part: _small(full[part]) for part in self._touched(rows, full)}
+        self._commit(batch_id, rows, self._scan(merged), merged)
+
+    def upsert(
+        self, batch_id: int, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
+    ) -> None:
+        """Replace all that is stored under the keys of ``rows``, unless the batch is already there.
+
+        The keys are never null and include the partitioning columns. ``cleared`` may list them
+        together with further keys, which then lose their rows without getting new ones.
+        """
+        if self.is_done(batch_id):
+            return
+        folders = self._marker(batch_id)["folders"]
+        if cleared is None:
+            cleared = rows = materialize(rows) if folders else rows
+        rewritten = {part: folders[part] for part in self._touched(cleared, folders)}
+        others = self._scan(rewritten).join(cleared.select(*keys).distinct(), list(keys), "left_anti")
+        self._commit(batch_id, rows, others, rewritten)
+
+    def _marker(self, before: int | None = None) -> dict:
+        """The record of the table now, or as it was before the given batch."""
+        buckets = int(self.spark.conf.get(TABLE_BUCKETS, str(DEFAULT_TABLE_BUCKETS)))
+        markers = {0: {"batches": 0, "buckets": buckets, "folders": {}}}
+        for turn in (0, 1):
+            # A marker that a crash cut short is as good as none.
+            with suppress(json.JSONDecodeError):
+                marker = json.loads(read_marker(self.spark, self._marker_path(turn)) or "")
+                markers[marker["batches"]] = marker
+        if before is not None and before not in markers:
+            raise ValueError(f"batch {before} is out of order: the next is {max(markers)}")
+        return markers[max(markers) if before is None else before]
+
+    def _marker_path(self, batch_id: int) -> str:
+        return join_path(self.path, "_after_odd" if batch_id % 2 else "_after_even")
+
+    def _part(self) -> Column:
+        parts = [F.trunc(F.col(self._month).cast("date"), "month")] if self._month else []
+        if self._bucket:
+            key = F.col(self._bucket).cast(self.schema[self._bucket].dataType)
+            parts.append(F.pmod(F.xxhash64(key), F.lit(self._marker()["buckets"])))
+        return F.coalesce(F.nullif(F.concat_ws("_", *parts), F.lit("")), F.lit("none")).alias("part")
+
+    def _touched(self, rows: DataFrame, folders: Folders) -> dict[str, str]:
+        """Those of the partitions that rows fall in, with an SQL test for their times there."""
+        if not folders:
+            return {}
+        test = F.lit("true")
+        if self._month:
+            ends = (end(self._month).cast("string") for end in (F.min, F.max))
+            test = F.format_string(f"{self._month} BETWEEN '%s' AND '%s'", *ends)
+        found = rows.groupBy(self._part()).agg(test.alias("test")).toArrow().to_pylist()
+        return {row["part"]: row["test"] for row in found if row["part"] in folders}
+
+    def _scan(self, folders: Folders) -> DataFrame:
+        paths = [
+            join_path(self.path, f"batch={batch_id}", f"part={part}")
+            for part, held in folders.items()
+            for batch_id, _ in held
+        ]
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(nulls).limit(0)
+
+    def _commit(self, batch_id: int, rows: DataFrame, kept: DataFrame, replaced: Folders) -> None:
+        """Write the new rows together with those ``kept`` from the ``replaced`` folders."""
+        marker, folder = self._marker(batch_id), join_path(self.path, f"batch={batch_id}")
+        written = rows.to(self.schema).unionByName(kept).select("*", self._part())
+        order = ["part", *filter(None, [self._bucket, self._month])]
+        clustered = written.hint("rebalance", "part").sortWithinPartitions(order)
+        clustered.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder, partitionBy="part")
+
+        folders = {
+            part: staying
+            for part, held in marker["folders"].items()
+            if (staying := held[: len(held) - len(replaced.get(part, ()))])
+        }
+        for name in list_names(self.spark, folder):
+            if (part := name.removeprefix("part=")) != name:
+                n_batches = 1 + sum(count for _, count in replaced.get(part, ()))
+                folders.setdefault(part, []).append((batch_id, n_batches))
+        marker |= {"batches": batch_id + 1, "folders": folders}
+        write_marker(self.spark, self._marker_path(batch_id), json.dumps(marker))
+
+
+def _small(held: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """All but the leading folders that outweigh the rest, so that a row is seldom written again."""
+    while held and held[0][1] > sum(count for _, count in held[1:]):
+        held = held[1:]
+    return held

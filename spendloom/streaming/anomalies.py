@@ -5,10 +5,9 @@ are cut. One that arrives out of order is dealt with when it comes.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import days_late
@@ -18,6 +17,7 @@ from spendloom.operators.anomalies import score_days
 from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY
 from spendloom.plans.lineage import materialize
+from spendloom.plans.lookup import attach
 from spendloom.plans.running import running_totals
 from spendloom.policy import (
     BASELINE_DAYS,
@@ -26,8 +26,8 @@ from spendloom.policy import (
     LATE_AFTER_DAYS,
     TRANSACTION_THRESHOLD,
 )
-from spendloom.sources.batches import AppendTable, UpsertTable
 from spendloom.sources.outputs import run_together
+from spendloom.sources.storage import read_marker, write_marker
 from spendloom.streaming.base import ARRIVAL, FEED_ORDER, LedgerStream
 
 
@@ -46,22 +46,21 @@ class TransactionAlerts(LedgerStream):
     ):
         super().__init__(spark, output)
         self.threshold, self.fixed = threshold, fixed
-        self.histories = UpsertTable(
-            spark,
-            self.path("histories"),
+        self.histories = self.table(
+            "histories",
             """
             account_id bigint, category string,
             txns bigint, spent decimal(28,2), squares decimal(38,4)
             """,
-            ACCOUNT_CATEGORY,
+            bucket="account_id",
         )
-        self.alerts = AppendTable(
-            spark,
-            self.path("alerts"),
+        self.alerts = self.table(
+            "alerts",
             """
             transaction_id bigint, account_id bigint, category string, posted_at timestamp_ntz,
             amount decimal(18,2), history_txns bigint, cat_mean double, z double
             """,
+            month="posted_at",
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ class TransactionAlerts(LedgerStream):
 
     def absorb(self, new: DataFrame, batch_id: int) -> None:
         # A stored row has no posting time, so it sorts first and opens its running totals.
-        opening = materialize(self.histories.read_matching(new, before=batch_id))
+        opening = materialize(self.histories.read_matching(new, ACCOUNT_CATEGORY, before=batch_id))
         steps = new.unionByName(opening, allowMissingColumns=True)
         amount = F.col("amount")
         added = {
@@ -90,8 +89,8 @@ class TransactionAlerts(LedgerStream):
         )
         run_together(
             self.spark,
-            partial(self.alerts.write, batch_id, alerts),
-            partial(self.histories.write, batch_id, histories),
+            partial(self.alerts.append, batch_id, alerts),
+            partial(self.histories.upsert, batch_id, histories, ACCOUNT_CATEGORY, cleared=new),
         )
 
     def result(self) -> DataFrame:
@@ -101,12 +100,14 @@ class TransactionAlerts(LedgerStream):
 class DailyAnomalies(LedgerStream):
     """Closes each spending day once the wait for late rows is over, and alerts if it is unusual.
 
-    The clock is the feed's latest posting time. A watermark on the purchase date would not do:
-    one purchase dated in the future would make every later row look late. Per account, only the
+    Each account has its own clock, its latest posting day, so no other account's rows can close
+    its days. A posting day that lies more than ``MAX_LEAP_DAYS`` after all else that is known of
+    the account may be a mistake, and does not move the clock. A watermark on the purchase date
+    would not do: one purchase dated in the future would make every later row look late. Only the
     open days and the closed ones that are still part of a baseline are kept.
     """
 
-    _END_OF_FEED = 2**62
+    MAX_LEAP_DAYS = 90
 
     def __init__(
         self,
@@ -119,57 +120,71 @@ class DailyAnomalies(LedgerStream):
         super().__init__(spark, output)
         self.threshold, self.wait_days, self.fixed = threshold, wait_days, fixed
         day = "account_id bigint, txn_date date, amount decimal(28,2)"
-        self.recent = UpsertTable(spark, self.path("recent"), f"{day}, closed boolean", ACCOUNT)
-        self.alerts = AppendTable(spark, self.path("alerts"), f"{day}, roll_mean double, z double")
-        self.too_late = AppendTable(spark, self.path("too_late"), f"{day}, {ARRIVAL}")
+        self.recent = self.table("recent", f"{day}, closed boolean, clock date", bucket="account_id")
+        self.alerts = self.table("alerts", f"{day}, roll_mean double, z double", month="txn_date")
+        self.too_late = self.table("too_late", f"{day}, {ARRIVAL}", month="txn_date")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         rows = exclude_fixed_costs(usable_rows(arrivals), self.fixed)
         return rows.select(*ACCOUNT, "txn_date", "amount", *FEED_ORDER)
 
-    def absorb(self, new: DataFrame, batch_id: int) -> None:
-        if self.alerts.is_done(self._END_OF_FEED):
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if read_marker(self.spark, self.path("_ended")) is not None:
             raise RuntimeError("this feed has been finished and all its days are closed")
-        open_before, open_now = self._first_open_day(batch_id - 1), self._first_open_day(batch_id)
-        too_late = (days_late() > self.wait_days) | (F.col("txn_date") < open_before.isoformat())
-        on_time = new.where(~too_late)
-        # Accounts without new rows matter only when the clock has moved on to another day.
-        if open_now == open_before:
-            stored = self.recent.read_matching(on_time, before=batch_id)
-        else:
-            stored = self.recent.read(before=batch_id)
+        super().process(batch, batch_id)
+
+    def absorb(self, new: DataFrame, batch_id: int) -> None:
+        stored = materialize(self.recent.read_matching(new, ACCOUNT, before=batch_id))
+        clocks = stored.groupBy(*ACCOUNT).agg(F.max("clock").alias("clock"))
+        timed = attach(new, clocks, ACCOUNT)
+        too_late = (days_late() > self.wait_days) | self._is_closed()
         days = (
-            on_time.select(*ACCOUNT, "txn_date", "amount", F.lit(True).alias("grew"))
+            timed.where(~too_late)
+            .select(*ACCOUNT, "txn_date", "amount")
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*ACCOUNT, "txn_date")
-            .agg(
-                total("amount").alias("amount"),
-                (F.count_if("closed") > 0).alias("was_closed"),
-                (F.count_if("grew") > 0).alias("grew"),
-            )
-            .withColumn("closed", F.col("txn_date") < open_now.isoformat())
+            .agg(total("amount").alias("amount"), (F.count_if("closed") > 0).alias("was_closed"))
+            .join(self._advanced_clocks(new, stored), [*ACCOUNT])
+            .withColumn("closed", self._is_closed())
             .withColumn("closing", F.col("closed") & ~F.col("was_closed"))
         )
         marked = self._mark_needed(self._mark_unusual(days))
         outcome = materialize(marked.where(F.col("unusual") | F.col("needed")))
         run_together(
             self.spark,
-            partial(self.alerts.write, batch_id, outcome.where("unusual")),
-            partial(self.recent.write, batch_id, outcome.where("needed")),
-            partial(self.too_late.write, batch_id, new.where(too_late)),
+            partial(self.alerts.append, batch_id, outcome.where("unusual")),
+            partial(self.recent.upsert, batch_id, outcome.where("needed"), ACCOUNT, cleared=new),
+            partial(self.too_late.append, batch_id, timed.where(too_late)),
         )
 
     def finish(self) -> None:
         """Close the days that are still open, because the feed has ended for good."""
+        write_marker(self.spark, self.path("_ended"))
         days = self.recent.read().withColumn("closing", ~F.col("closed"))
-        self.alerts.write(self._END_OF_FEED, self._mark_unusual(days).where("unusual"))
+        self.alerts.append(self.recent.next_batch(), self._mark_unusual(days).where("unusual"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _first_open_day(self, batch_id: int) -> date:
-        clock = self.clock_after(batch_id)
-        return clock.date() - timedelta(self.wait_days) if clock else date.min
+    def _is_closed(self) -> Column:
+        return F.coalesce(F.datediff("clock", "txn_date") > self.wait_days, F.lit(False))
+
+    def _advanced_clocks(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each account's ``clock`` after the new rows; null while it has no credible posting."""
+        posted = F.col("posted_at").cast("date")
+        known_days = (
+            new.select(*ACCOUNT, posted.alias("day"), posted.alias("posted"))
+            .distinct()
+            .unionByName(stored.withColumn("day", F.col("txn_date")), allowMissingColumns=True)
+            .groupBy(*ACCOUNT, "day")
+            .agg(F.max("posted").alias("posted"), F.max("clock").alias("clock"))
+        )
+        leap = F.datediff("day", F.lag("day").over(Window.partitionBy(*ACCOUNT).orderBy("day")))
+        return (
+            known_days.withColumn("credible", F.when(leap <= self.MAX_LEAP_DAYS, F.col("posted")))
+            .groupBy(*ACCOUNT)
+            .agg(F.max(F.greatest("clock", "credible")).alias("clock"))
+        )
 
     def _mark_unusual(self, days: DataFrame) -> DataFrame:
         unusual = F.col("closing") & (F.col("z") > self.threshold)
@@ -177,9 +192,8 @@ class DailyAnomalies(LedgerStream):
 
     @staticmethod
     def _mark_needed(days: DataFrame) -> DataFrame:
-        """Mark the days to store: the recent ones of the accounts in which anything has changed."""
+        """Mark the days to store: the open ones, and those that a later baseline may need."""
         so_far = Window.partitionBy(*ACCOUNT).orderBy("txn_date")
         account = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        changed = F.bool_or(F.col("grew") | F.col("closing")).over(account)
         closed_later = F.count_if("closed").over(account) - F.count_if("closed").over(so_far)
-        return days.withColumn("needed", changed & (closed_later < BASELINE_DAYS))
+        return days.withColumn("needed", closed_later < BASELINE_DAYS)

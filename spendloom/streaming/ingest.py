@@ -9,9 +9,7 @@ from pyspark.sql.types import StructType
 from spendloom.functions.dates import days_late
 from spendloom.functions.money import or_zero, total
 from spendloom.operators.ledger import unusable_rows, usable_rows
-from spendloom.plans.lineage import cached
 from spendloom.sources import statements
-from spendloom.sources.batches import AppendTable, UpsertTable
 from spendloom.sources.outputs import run_together
 from spendloom.sources.schemas import LEDGER, STATEMENT, STATEMENT_LINES
 from spendloom.streaming.base import LedgerStream, StreamJob
@@ -26,10 +24,9 @@ class LedgerIngest(LedgerStream):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.ledger = AppendTable(spark, self.path("ledger"), _extend(LEDGER, "days_late int"))
-        self.quarantine = AppendTable(
-            spark, self.path("quarantine"), _extend(LEDGER, "missing_fields array<string>")
-        )
+        self.ledger = self.table("ledger", _extend(LEDGER, "days_late int"), month="posted_at")
+        refused = _extend(LEDGER, "missing_fields array<string>")
+        self.quarantine = self.table("quarantine", refused, month="posted_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Between them the two tables hold every id, so no list of ids is kept besides.
@@ -39,8 +36,8 @@ class LedgerIngest(LedgerStream):
         usable = usable_rows(new).withColumn("days_late", days_late())
         run_together(
             self.spark,
-            partial(self.ledger.write, batch_id, usable),
-            partial(self.quarantine.write, batch_id, unusable_rows(new)),
+            partial(self.ledger.append, batch_id, usable),
+            partial(self.quarantine.append, batch_id, unusable_rows(new)),
         )
 
     def result(self) -> DataFrame:
@@ -48,9 +45,14 @@ class LedgerIngest(LedgerStream):
 
 
 class StatementLoad(StreamJob):
-    """Appends good lines to ``transactions``, bad ones to ``quarantine``, and counts per file."""
+    """Appends good lines to ``transactions``, bad ones to ``quarantine``, and counts per file.
+
+    Equal lines each count, but a line that comes again under the same ``line_id`` does not.
+    """
 
     schema = STATEMENT_LINES
+    identity = ("file_id", "line_id")
+    identity_layout = {"bucket": "file_id"}
 
     _COUNTS = {
         "skipped_lines": statements.SKIPPED,
@@ -61,45 +63,36 @@ class StatementLoad(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         place = StructType([STATEMENT_LINES["file_id"], STATEMENT_LINES["line_no"]])
-        self.transactions = AppendTable(
-            spark, self.path("transactions"), StructType([*place, *STATEMENT])
-        )
-        self.quarantine = AppendTable(
-            spark, self.path("quarantine"), _extend(place, "reason string, line_text string")
-        )
+        self.transactions = self.table("transactions", StructType([*place, *STATEMENT]), bucket="file_id")
+        refused = _extend(place, "reason string, line_text string")
+        self.quarantine = self.table("quarantine", refused, bucket="file_id")
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.status = UpsertTable(
-            spark,
-            self.path("status"),
-            f"file_id bigint, {counts}, spent decimal(28,2)",
-            ["file_id"],
-        )
+        self.status = self.table("status", f"file_id bigint, {counts}, spent decimal(28,2)", bucket="file_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return statements.check_lines(arrivals)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, new: DataFrame, batch_id: int) -> None:
         status = F.col("status")
-        with cached(batch) as checked:
-            tallies = checked.select(
-                "file_id",
-                *((status == kind).cast("int").alias(name) for name, kind in self._COUNTS.items()),
-                F.when(status == statements.GOOD, F.col("amount")).alias("spent"),
-            )
-            files = (
-                tallies.unionByName(self.status.read_matching(checked, before=batch_id))
-                .groupBy("file_id")
-                .agg(
-                    *(F.sum(name).alias(name) for name in self._COUNTS),
-                    or_zero(total("spent")).alias("spent"),
-                )
-            )
-            run_together(
-                self.spark,
-                partial(self.transactions.write, batch_id, statements.good_lines(checked)),
-                partial(self.quarantine.write, batch_id, statements.bad_lines(checked)),
-                partial(self.status.write, batch_id, files),
+        tallies = new.select(
+            "file_id",
+            *((status == kind).cast("int").alias(name) for name, kind in self._COUNTS.items()),
+            F.when(status == statements.GOOD, F.col("amount")).alias("spent"),
+        )
+        files = (
+            tallies.unionByName(self.status.read_matching(new, ["file_id"], before=batch_id))
+            .groupBy("file_id")
+            .agg(
+                *(F.sum(name).alias(name) for name in self._COUNTS),
+                or_zero(total("spent")).alias("spent"),
             )
+        )
+        run_together(
+            self.spark,
+            partial(self.transactions.append, batch_id, statements.good_lines(new)),
+            partial(self.quarantine.append, batch_id, statements.bad_lines(new)),
+            partial(self.status.upsert, batch_id, files, ["file_id"]),
+        )
 
     def result(self) -> DataFrame:
         return self.status.read()

@@ -1,6 +1,7 @@
 """Readers, working folders and the tables that are written batch by batch."""
 
 from datetime import date
+from pathlib import PurePosixPath
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from spendloom.operators.ledger import from_numbered
-from spendloom.sources.batches import AppendTable, ReplaceTable, UpsertTable
+from spendloom.sources import batches
+from spendloom.sources.batches import TABLE_BUCKETS, BatchTable
 from spendloom.sources.ledger_csv import HEADER, read_statement
 from spendloom.sources.schemas import LEDGER
 from spendloom.sources.storage import hand_over, shared_folder
@@ -88,26 +90,63 @@ def test_handing_over_never_replaces_a_folder(spark, tmp_path):
         hand_over(spark, str(tmp_path / "staged"), str(tmp_path / "taken"))
 
 
+def folders_read(table):
+    return sorted({"/".join(PurePosixPath(path).parts[-3:-1]) for path in table.inputFiles()})
+
+
 def test_batches_append_once_and_in_order(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), COLUMNS)
+    table = BatchTable(spark, str(tmp_path), COLUMNS, bucket="key")
     assert table.read().collect() == []
-    for batch_id, value in [(0, "a"), (0, "again"), (5, "b")]:
-        table.write(batch_id, spark.createDataFrame([(1, value)], COLUMNS))
-    spark.createDataFrame([(1, "unfinished")], COLUMNS).write.parquet(str(tmp_path / "batch=6"))
-    assert rows_of(table.read()) == [(1, "a"), (1, "b")]
-    assert rows_of(table.read(before=5)) == [(1, "a")]
+    for batch_id, value in [(0, "a"), (0, "again"), (1, "b")]:
+        table.append(batch_id, spark.createDataFrame([(1, value)], COLUMNS))
+    assert rows_of(table.read_matching(table.read(), ["key"], before=1)) == [(1, "a")]
     with pytest.raises(ValueError, match="out of order"):
-        table.write(3, table.read())
+        table.append(3, table.read())
+
+    # Batch 2 dies with its rows written and its marker cut short.
+    spark.createDataFrame([(1, "unfinished")], COLUMNS).write.parquet(str(tmp_path / "batch=2"))
+    batches.write_marker(spark, str(tmp_path / "_after_even"), '{"batches": 3, "fol')
+    assert rows_of(table.read()) == [(1, "a"), (1, "b")]
+    table.append(2, spark.createDataFrame([(1, "c")], COLUMNS))
+    assert rows_of(table.read()) == [(1, "a"), (1, "b"), (1, "c")]
 
 
-@pytest.mark.parametrize("kind", [UpsertTable, ReplaceTable])
-def test_upserts_survive_compaction(spark, tmp_path, kind):
-    table, expected = kind(spark, str(tmp_path), COLUMNS, ["key"], compact_every=2), {}
+def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
+    table, expected = BatchTable(spark, str(tmp_path), COLUMNS, bucket="key"), {}
     for batch_id, keys in enumerate([(1, 2, 3), (2,), (3, 4), (), (1, 4)]):
         changes = {key: [(key, f"{batch_id}{part}") for part in "ab"] for key in keys}
-        table.write(batch_id, spark.createDataFrame(sum(changes.values(), []), COLUMNS))
+        table.upsert(batch_id, spark.createDataFrame(sum(changes.values(), []), COLUMNS), ["key"])
         expected |= changes
         assert rows_of(table.read()) == sorted(sum(expected.values(), []))
-    assert all("batch=4" in path for path in table.read().inputFiles())
-    wanted = spark.createDataFrame([(3, "?")], COLUMNS)
-    assert rows_of(table.read_matching(wanted, before=2)) == [(3, "0a"), (3, "0b")]
+    table.upsert(5, table.read().limit(0), ["key"], cleared=table.read().where("key > 1"))
+    assert rows_of(table.read()) == expected[1]
+
+
+def test_a_one_key_batch_reads_and_writes_only_its_partition(spark, tmp_path, settings):
+    table = BatchTable(spark, str(tmp_path), COLUMNS, bucket="key")
+    settings({TABLE_BUCKETS: "20"})
+    table.upsert(0, spark.range(1000).selectExpr("id AS key", "'old' AS value"), ["key"])
+    settings({TABLE_BUCKETS: "3"})
+
+    one = spark.createDataFrame([(7, "new")], "key int, value string")
+    for batch_id in (1, 2, 3):
+        matching = table.read_matching(one, ["key"], before=batch_id)
+        assert len(folders_read(matching)) == matching.count() == 1
+        table.upsert(batch_id, one, ["key"])
+        assert len(list(tmp_path.glob(f"batch={batch_id}/part=*"))) == 1
+        assert len(folders_read(table.read())) == 20
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 1), ("old", 999)]
+
+
+def test_the_folders_of_a_month_do_not_grow_with_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_FOLDERS", 3)
+    table = BatchTable(spark, str(tmp_path), "day date, n int", month="day")
+    rows = [(date(2025, month, n + 1), n) for n, month in enumerate([1] + [2] * 7)]
+    for batch_id, row in enumerate(rows):
+        table.append(batch_id, spark.createDataFrame([row], table.schema))
+    assert rows_of(table.read()) == rows
+    assert folders_read(table.read()) == [
+        "batch=0/part=2025-01-01",
+        "batch=4/part=2025-02-01",
+        "batch=7/part=2025-02-01",
+    ]

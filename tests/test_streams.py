@@ -11,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 from spendloom.operators.ledger import REQUIRED_COLUMNS
 from spendloom.queries import equivalent_sql, streams
 from spendloom.sources import batches
-from spendloom.streaming import base
 from spendloom.streaming.anomalies import DailyAnomalies, TransactionAlerts
 from spendloom.streaming.budgets import BudgetAlerts, MonthlyBudget
 from spendloom.streaming.ingest import LedgerIngest, StatementLoad
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    frame,
     money,
     rows_of,
     run_sql,
@@ -49,7 +49,7 @@ def in_posting_order(data_dir):
 
 def lines_backwards(data_dir):
     lines = stored_rows(data_dir, "statement_lines")[::-1]
-    return [lines[:100], lines[100:350], lines[350:]]
+    return [lines[:100] + lines[:5], lines[100:350], lines[350:] + lines[::30]]
 
 
 STREAMS = [
@@ -68,18 +68,17 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("kind, query, cut, tables", STREAMS, ids=[s[0].__name__ for s in STREAMS])
-def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, kind, query, cut, tables):
+def test_crashes_lose_and_repeat_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, kind, query, cut, tables
+):
     """Every batch first dies just before one of its writes is marked done; the last compacts."""
+    monkeypatch.setattr(batches, "MOST_FOLDERS", 2)
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
-    first = "quarantine" if kind is StatementLoad else "_clock"
+    first = "quarantine" if kind is LedgerIngest else "_seen"
     write_marker = batches.write_marker
 
     def restarted():
-        job = kind(spark, output)
-        for table in vars(job).values():
-            if isinstance(table, batches.UpsertTable):
-                table.compact_every = 2
-        return job
+        return kind(spark, output)
 
     for rows, doomed in zip(cut(awkward_dir), [first, *tables], strict=True):
 
@@ -91,7 +90,6 @@ def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, kind, que
         deliver(kind, inbox, rows)
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(batches, "write_marker", failing)
-            patch.setattr(base, "write_marker", failing)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 restarted().drain(str(inbox))
         restarted().drain(str(inbox))
@@ -183,6 +181,25 @@ def test_a_day_waits_a_week_for_late_rows(feed):
         push([txn("2025-02-01", 1)])
 
 
+@pytest.mark.parametrize("account", [1, 2])
+def test_one_posting_from_the_future_closes_no_days(feed, account):
+    push = feed(DailyAnomalies)
+    push([txn("2031-01-01", 10, account=account)])
+    usual = [txn(date(2025, 1, day), 10 + day % 3) for day in range(1, 21)]
+    job = push([*usual, txn("2025-01-21", 900), txn("2025-01-29", 10)])
+    assert job.too_late.read().count() == 0
+    assert rows_of(job.result(), "txn_date", "amount") == [(date(2025, 1, 21), 900)]
+
+
+def test_copies_are_looked_for_only_near_their_own_posting_times(spark, feed, capsys):
+    rows = [txn(date(2025, month, 1), 5) for month in range(1, 11)]
+    job = feed(LedgerIngest)(rows)
+    new = job.first_deliveries(frame(spark, [rows[0], rows[-1]]), 1, job.ledger)
+    assert len(new.inputFiles()) == 2 and new.count() == 0
+    new.explain("formatted")
+    assert "LessThanOrEqual(posted_at,2025-01-01T12:00)" in capsys.readouterr().out
+
+
 def test_files_can_be_taken_one_at_a_time(spark, tmp_path):
     job, row = MonthlyBudget(spark, str(tmp_path / "out")), txn("2025-03-01", 60)
     for rows in ([row], [], [row, txn("2025-03-02", 60)]):
