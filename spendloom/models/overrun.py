@@ -1,11 +1,18 @@
 """The chance that a coming month exceeds the account's cap.
 
 Adding up category bands pretends that all categories always go wrong together, and drawing them
-apart pretends that they never do. Here a draw, or scenario, is one past month: the errors that all
-the account's modelled categories had in it, and the bills that it really paid. There are few such
-months, so each is played through exactly once, which gives what endless resampling would tend to.
+apart pretends that they never do. Here a draw, or scenario, is one past month: the sum of the
+one-step errors that all the account's categories had in it. There are few such months, so each is
+played through exactly once, and errors of all accounts, scaled to this one's spend, fill in for the
+months that it has not had yet.
+
+A forecast takes a bill that was just skipped or paid twice for the new normal. So every error is
+added once to the forecast and once to the median of the last months, with equal weight.
 """
 
+from statistics import NormalDist
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +20,19 @@ from spendloom.functions.money import floor_at, repeatable_sum, safe_divide
 from spendloom.operators.budgets import with_monthly_cap
 from spendloom.operators.forecast import FLAT, fit_series, project
 from spendloom.operators.summaries import ACCOUNT
+from spendloom.plans.lineage import materialize
 from spendloom.policy import BAND_LEVEL, FORECAST_MONTHS
 
+# The borrowed errors are so many quantiles, which together weigh as much as so many own months.
+BORROWED_ERRORS, BORROWED_MONTHS = 48, 6
+
+RECENT_MONTHS = 3
+
+# The spread of relative errors that is assumed until the accounts show another.
+_ASSUMED_SPREAD = 0.3
+
+_MONTH = (*ACCOUNT, "step", "month_start")
+
 
 def cap_overrun_probability(
     series: DataFrame,
@@ -22,47 +40,79 @@ def cap_overrun_probability(
     horizon: int = FORECAST_MONTHS,
     level: float = BAND_LEVEL,
 ) -> DataFrame:
-    """Per account and step: the total forecast, its scenarios, and the chance of an overrun.
+    """Per account and step: the total forecast, its own ``scenarios``, and the chance of an overrun.
 
-    ``lo`` and ``hi`` enclose the middle ``level`` of the scenarios. Real months fall outside them
-    more often than that, since no scenario shows a change of habits. The probability adds half a
-    scenario on either side of the cap, so that a short history never claims certainty.
+    ``lo`` and ``hi`` enclose the middle ``level`` of all outcomes. The probability adds half an
+    outcome on either side of the cap, so that it never claims certainty.
     """
-    month = [*ACCOUNT, "step", "month_start"]
-    months = F.size("months")
-    scenarios = F.greatest(months - 1, F.lit(1))
-    paid = F.slice("spent", -scenarios, scenarios).cast("array<double>")
-    is_flat, past = F.col("method") == FLAT, F.col("past")
-    totals = (
-        project(fit_series(series), horizon)
-        .select(
-            *month,
-            "method",
-            "point",
-            _widening(months, F.col("step")).alias("widening"),
-            F.posexplode(F.when(is_flat, paid).otherwise(F.col("residuals"))).alias("draw", "past"),
-        )
-        .withColumn("outcome", F.when(is_flat, past).otherwise(F.expr("point + widening * past")))
-        .groupBy(*month, "draw")
+    months = materialize(_own_errors(series, horizon))
+    borrowed = F.lit(_error_quantiles(months))
+
+    def weighted(errors: Column, scale: Column, weight: int) -> Column:
+        return F.transform(errors, lambda e: F.struct((e * scale).alias("error"), F.lit(weight).alias("weight")))
+
+    draws = F.concat(
+        weighted(F.col("errors"), F.lit(1.0), BORROWED_ERRORS // BORROWED_MONTHS),
+        weighted(borrowed, F.col("scale"), 1),
+    )
+    over = F.when(F.col("outcome") > F.col("monthly_cap"), F.col("weight")).otherwise(0)
+    return (
+        with_monthly_cap(months, accounts)
+        .withColumn("scenarios", F.size("errors"))
+        .select("*", F.inline(draws))
+        .withColumn("centre", F.explode(F.array("point", "recent")))
+        .withColumn("outcome", floor_at(F.col("centre") + F.col("error")))
+        .groupBy(*_MONTH, "monthly_cap", "point")
         .agg(
-            repeatable_sum(F.when(F.col("draw") == 0, F.col("point"))).alias("point"),
-            floor_at(repeatable_sum("outcome")).alias("outcome"),
+            F.percentile("outcome", (1 - level) / 2, F.col("weight")).alias("lo"),
+            F.percentile("outcome", (1 + level) / 2, F.col("weight")).alias("hi"),
+            F.max("scenarios").alias("scenarios"),
+            ((F.sum(over) + 0.5) / (F.sum("weight") + 1)).alias("overrun_probability"),
         )
     )
+
+
+def _own_errors(series: DataFrame, horizon: int) -> DataFrame:
+    """Per account and step: ``point``, ``errors``, the ``recent`` median and the usual ``scale``."""
+    n_months, past = F.size("months"), F.col("past")
+    error = F.when(F.col("method") == FLAT, F.col("paid") - F.get("spent", past - 1)).otherwise(
+        F.get("residuals", past - 1) * _widening(n_months, F.col("step"))
+    )
     return (
-        with_monthly_cap(totals, accounts)
-        .groupBy(*month, "monthly_cap")
+        project(fit_series(series), horizon)
+        .select("*", F.posexplode("spent").alias("past", "paid"))
+        .groupBy(*_MONTH, "past", (past >= n_months - RECENT_MONTHS).alias("is_recent"))
+        .agg(*(repeatable_sum(name).alias(name) for name in ("point", "paid")), repeatable_sum(error).alias("error"))
+        .groupBy(*_MONTH)
         .agg(
             F.max("point").alias("point"),
-            F.percentile("outcome", (1 - level) / 2).alias("lo"),
-            F.percentile("outcome", (1 + level) / 2).alias("hi"),
-            F.count("*").cast("int").alias("scenarios"),
-            F.count_if(F.col("outcome") > F.col("monthly_cap")).cast("int").alias("overruns"),
+            F.collect_list("error").alias("errors"),
+            F.median(F.when(F.col("is_recent"), F.col("paid"))).alias("recent"),
+            (repeatable_sum(F.abs("paid")) / F.count("*")).alias("scale"),
         )
-        .withColumn("overrun_probability", (F.col("overruns") + 0.5) / (F.col("scenarios") + 1))
     )
 
 
+def _error_quantiles(months: DataFrame) -> list[float]:
+    """Evenly spaced quantiles of all errors relative to their account's scale.
+
+    They are read from a histogram in whole percent up to ten times the scale: 2,001 rows at most.
+    """
+    percent = F.round(100 * safe_divide("error", "scale"))
+    counted = (
+        months.select("scale", F.explode("errors").alias("error"))
+        .groupBy(F.least(F.greatest(percent, F.lit(-1000)), F.lit(1000)).alias("percent"))
+        .count()
+        .toArrow()
+    )
+    fractions = (np.arange(BORROWED_ERRORS) + 0.5) / BORROWED_ERRORS
+    assumed = [NormalDist(0, _ASSUMED_SPREAD).inv_cdf(fraction) for fraction in fractions]
+    errors = np.append(np.asarray(counted["percent"]) / 100, assumed)
+    order = np.argsort(errors)
+    reached = np.append(counted["count"], np.ones(len(assumed)))[order].cumsum()
+    return errors[order][np.searchsorted(reached, fractions * reached[-1])].tolist()
+
+
 def _widening(months: Column, step: Column) -> Column:
     """How much larger a line's errors are ``step`` months ahead than where it was fitted.
 

@@ -18,9 +18,11 @@ from spendloom.policy import FORECAST_MONTHS
 
 SEASONAL = "seasonal"
 
-# Months with rows that an account needs to get a forecast, and to inform its categories' seasons.
+# Calendar months, from its first with rows to its last, that an account must span.
 MIN_HISTORY_MONTHS = 24
-MIN_PEER_MONTHS = 12
+
+# Months that a series must have seen again in a later year before trend and season can be parted.
+_MIN_REPEATS = 6
 
 # Standard errors that an effect must exceed before any of it is believed.
 _SIGNIFICANCE = 2
@@ -31,17 +33,17 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Point and band per series and step, with the dollars of ``season`` that they include.
 
-    Flat series stay flat. Accounts with fewer than 24 months with rows are left out.
+    Every account that spans 24 calendar months is forecast, however many of them are empty. For a
+    calendar month that it has never had, it takes its category's season. Flat series stay flat.
     """
-    peers = materialize(series.where(F.size("months") >= MIN_PEER_MONTHS))
-    series = peers.where(F.size("months") >= MIN_HISTORY_MONTHS)
-    shared = _shared_seasons(_modelled_months(peers))
-    seasons = _blend(_own_seasons(_modelled_months(series)), shared)
+    span = F.months_between(F.element_at("months", -1), F.element_at("months", 1)) + 1
+    series = materialize(_with_scale(series.where(span >= MIN_HISTORY_MONTHS)))
+    own = materialize(_own_seasons(series))
 
     def season(month: Column) -> Column:
-        return or_zero(F.try_element_at("seasons", F.month(month)))
+        return or_zero(F.when(F.col("method") != FLAT, F.element_at("seasons", F.month(month))))
 
-    adjusted = series.join(seasons, [*ACCOUNT_CATEGORY], "left").withColumn(
+    adjusted = _blend(series, own).withColumn(
         "spent", F.zip_with("months", "spent", lambda month, spent: spent - season(month))
     )
     # A month's own noise is partly in its season; a month yet to come gets no such help.
@@ -66,60 +68,63 @@ def _over_year(aggregate: Column) -> Column:
     return aggregate.over(year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def _modelled_months(series: DataFrame) -> DataFrame:
-    """Each month of the modelled series, with the series' ``average`` and its typical ``scale``."""
+def _with_scale(series: DataFrame) -> DataFrame:
+    """Add ``scale``, the size of a series' typical month."""
+    size = F.aggregate("spent", F.lit(0.0), lambda so_far, spent: so_far + F.abs(spent))
+    return series.withColumn("scale", size / F.size("spent"))
 
-    def mean(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / F.size(values)
 
-    modelled = series.where(F.col("method") == HOLT)
-    return (
-        modelled.withColumn("spent", F.col("spent").cast("array<double>"))
-        .withColumns({"average": mean(F.col("spent")), "scale": mean(F.transform("spent", F.abs))})
-        .select(
-            *ACCOUNT_CATEGORY,
-            "average",
-            "scale",
-            F.inline(F.arrays_zip("months", "spent")).alias("month", "spent"),
+def _own_seasons(series: DataFrame) -> DataFrame:
+    """Least-squares fit of one slope and an ``own`` effect per calendar month to each series.
+
+    ``noise`` is the variance that this leaves. The slope comes from how each calendar month
+    changes between years, so growth is not mistaken for a season.
+    """
+    spent, time = F.col("spent").cast("double"), F.year("month") * 12 + F.month("month")
+    cells = (
+        series.where(F.col("method") == HOLT)
+        .select(*ACCOUNT_CATEGORY, "scale", F.inline(F.arrays_zip("months", "spent")).alias("month", "spent"))
+        .groupBy(*ACCOUNT_CATEGORY, "scale", F.month("month").alias("month_no"))
+        .agg(
+            F.count("*").alias("years"),
+            F.avg(spent).alias("mean"),
+            F.avg(time).alias("time"),
+            F.regr_sxx(spent, time).alias("sxx"),
+            F.regr_sxy(spent, time).alias("sxy"),
+            F.regr_syy(spent, time).alias("syy"),
         )
-        .withColumn("month_no", F.month("month"))
+    )
+    sxx, sxy, syy = (_over_year(F.sum(name)) for name in ("sxx", "sxy", "syy"))
+    slope, repeats = safe_divide(sxy, sxx), _over_year(F.sum(F.col("years") - 1))
+    fitted = {
+        "repeats": repeats,
+        "detrended": F.col("mean") - slope * (F.col("time") - _over_year(F.avg("time"))),
+        "noise": floor_at(safe_divide(syy - slope * sxy, repeats - 1)),
+    }
+    return (
+        cells.withColumns(fitted)
+        .where(F.col("repeats") >= _MIN_REPEATS)
+        .withColumn("own", F.col("detrended") - _over_year(F.avg("detrended")))
+        .select(*ACCOUNT_CATEGORY, "scale", "month_no", "years", "noise", "own")
     )
 
 
-def _shared_seasons(months: DataFrame) -> DataFrame:
-    """Each category's ``shared`` effect per calendar month, in units of a series' scale."""
-    effect, count = (F.col("spent") - F.col("average")) / F.col("scale"), F.count("*")
+def _shared_seasons(own: DataFrame) -> DataFrame:
+    """Per category, the map ``shared`` from month number to mean own effect in units of scale."""
+    effect, count = F.col("own") / F.col("scale"), F.count("*")
     mean = repeatable_sum(effect) / count
     variance = floor_at(repeatable_sum(effect * effect) / count - mean * mean)
     believed = F.when(count > 1, mean * _trust(variance / (count - 1), mean * mean))
-    return months.groupBy("category", "month_no").agg(
-        or_zero(believed).alias("shared"), count.alias("peers")
+    return (
+        own.groupBy("category", "month_no")
+        .agg(or_zero(believed).alias("effect"), count.alias("peers"))
+        .groupBy("category")
+        .agg(_by_month("effect").alias("shared"), F.sum("peers").alias("peers"))
     )
 
 
-def _own_seasons(months: DataFrame) -> DataFrame:
-    """Least-squares fit of one slope and an ``own`` effect per calendar month to each series.
-
-    ``noise`` is the variance that this leaves.
-    """
-    spent, time = F.col("spent"), F.year("month") * 12 + F.col("month_no")
-    cells = months.groupBy(*ACCOUNT_CATEGORY, "scale", "month_no").agg(
-        F.count("*").alias("years"),
-        F.avg(spent).alias("mean"),
-        F.avg(time).alias("time"),
-        F.regr_sxx(spent, time).alias("sxx"),
-        F.regr_sxy(spent, time).alias("sxy"),
-        F.regr_syy(spent, time).alias("syy"),
-    )
-    sxx, sxy, syy = (_over_year(F.sum(name)) for name in ("sxx", "sxy", "syy"))
-    slope = safe_divide(sxy, sxx)
-    spare_months = _over_year(F.sum(F.col("years") - 1)) - 1
-    return cells.withColumns(
-        {
-            "detrended": F.col("mean") - slope * (F.col("time") - _over_year(F.avg("time"))),
-            "noise": floor_at(safe_divide(syy - slope * sxy, spare_months)),
-        }
-    ).withColumn("own", F.col("detrended") - _over_year(F.avg("detrended")))
+def _by_month(value: Column | str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("month_no", value)))
 
 
 def _trust(noise: Column, observed: Column) -> Column:
@@ -127,16 +132,31 @@ def _trust(noise: Column, observed: Column) -> Column:
     return floor_at(1 - safe_divide(_SIGNIFICANCE**2 * noise, observed, 1.0))
 
 
-def _blend(own: DataFrame, shared: DataFrame) -> DataFrame:
-    """Per series, the map ``seasons`` from month number to dollars, and its ``leverage``."""
-    prior = F.col("shared") * F.col("scale")
-    departure = F.col("own") - prior
-    observed = _over_year(F.avg(F.col("years") * departure * departure))
-    weighted = attach(own, shared, ["category", "month_no"], weight="peers").withColumn(
-        "trust", _trust(F.col("noise"), observed)
+def _blend(series: DataFrame, own: DataFrame) -> DataFrame:
+    """Add ``seasons``, the dollars of the twelve calendar months, and their ``leverage``."""
+    shared = _shared_seasons(own)
+
+    def prior(month_no: Column) -> Column:
+        return or_zero(F.try_element_at("shared", month_no)) * F.col("scale")
+
+    departure = F.col("departure")
+    departures = (
+        attach(own, shared, ["category"], weight="peers")
+        .withColumn("departure", F.col("own") - prior(F.col("month_no")))
+        .withColumn("departure", departure - _over_year(F.avg(departure)))
+        .withColumn("trust", _trust(F.col("noise"), _over_year(F.avg(F.col("years") * departure**2))))
+        .groupBy(*ACCOUNT_CATEGORY)
+        .agg(
+            _by_month(F.col("trust") * departure).alias("departures"),
+            (F.max("trust") / F.avg("years")).alias("leverage"),
+        )
     )
-    entry = F.struct("month_no", prior + F.col("trust") * departure)
-    return weighted.groupBy(*ACCOUNT_CATEGORY).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("seasons"),
-        (F.max("trust") / F.avg("years")).alias("leverage"),
+    seasons = F.transform(
+        F.lit(list(range(1, 13))),
+        lambda month_no: prior(month_no) + or_zero(F.try_element_at("departures", month_no)),
+    )
+    return (
+        attach(series, shared, ["category"], weight="peers")
+        .join(departures, [*ACCOUNT_CATEGORY], "left")
+        .withColumns({"seasons": seasons, "leverage": or_zero("leverage")})
     )

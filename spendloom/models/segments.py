@@ -16,7 +16,7 @@ from spendloom.plans.lineage import materialize
 from spendloom.policy import FIXED_COSTS
 
 _PROFILES_PER_TASK, _MIN_TASKS = 200_000, 4
-_ATTEMPTS = 10
+_ATTEMPTS, _ITERATIONS = 10, 300
 
 
 def spending_profiles(ledger: DataFrame, fixed: Sequence[str] = FIXED_COSTS) -> DataFrame:
@@ -67,9 +67,11 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         .sortWithinPartitions("profile")
         .select(array_to_vector("profile").alias("features"), "accounts")
     )
-    kmeans = KMeans(k=wanted, weightCol="accounts", predictionCol="segment", maxIter=100)
+    kmeans = KMeans(k=wanted, weightCol="accounts", predictionCol="segment", maxIter=_ITERATIONS)
     for attempt in range(_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(training)
+        if model.summary.numIter >= _ITERATIONS:
+            raise RuntimeError(f"k-means did not converge in {_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             features = profiles.withColumn("features", array_to_vector("profile"))
             return model.transform(features).drop("features")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.money import floor_at, or_zero, repeatable_sum
 from spendloom.models.smoothing import fit_smoothing
 from spendloom.operators.budgets import with_monthly_cap
-from spendloom.operators.ledger import is_fixed_cost
+from spendloom.operators.ledger import is_fixed_cost, pool_accounts
 from spendloom.operators.periods import future_months
 from spendloom.operators.summaries import (
     ACCOUNT,
@@ -26,7 +26,15 @@ from spendloom.operators.summaries import (
     summarise,
 )
 from spendloom.plans.groups import along_axis, cell_value
-from spendloom.policy import BAND_DRAWS, BAND_LEVEL, BAND_SEED, FIXED_COSTS, FORECAST_MONTHS
+from spendloom.plans.lineage import materialize
+from spendloom.policy import (
+    BAND_DRAWS,
+    BAND_LEVEL,
+    BAND_SEED,
+    FIXED_COSTS,
+    FORECAST_MONTHS,
+    GRID_STEPS,
+)
 
 FLAT, HOLT, TOTAL = "flat", "holt", "total"
 
@@ -97,7 +105,7 @@ def month_category_series(source: DataFrame, fixed: Sequence[str] = FIXED_COSTS)
     )
 
 
-def fit_series(series: DataFrame, with_trend: bool = True, grid_steps: int = 10) -> DataFrame:
+def fit_series(series: DataFrame, with_trend: bool = True, grid_steps: int = GRID_STEPS) -> DataFrame:
     """Add each series' fitted model and its ``residuals``; all null for a flat series.
 
     The first month's error says more about the fitted start than about forecasting, so the
@@ -136,7 +144,7 @@ def _modelled(series: DataFrame) -> DataFrame:
     return series.where(F.col("method") == HOLT)
 
 
-def holt_fit(series: DataFrame, grid_steps: int = 10) -> DataFrame:
+def holt_fit(series: DataFrame, grid_steps: int = GRID_STEPS) -> DataFrame:
     """Weights, starting and final state and squared error of each modelled series."""
     return fit_series(_modelled(series), grid_steps=grid_steps).select(
         *ACCOUNT_CATEGORY,
@@ -151,9 +159,9 @@ def holt_fit(series: DataFrame, grid_steps: int = 10) -> DataFrame:
     )
 
 
-def ses_forecast(series: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
+def ses_forecast(series: DataFrame, horizon: int = FORECAST_MONTHS, grid_steps: int = GRID_STEPS) -> DataFrame:
     """Simple exponential smoothing: the cautious alternative that extends no trend."""
-    steps = project(fit_series(_modelled(series), with_trend=False), horizon)
+    steps = project(fit_series(_modelled(series), with_trend=False, grid_steps=grid_steps), horizon)
     return steps.select(*_STEP, "alpha", "level0", "sse", "point")
 
 
@@ -188,10 +196,16 @@ def bootstrap_intervals(
 
 
 def category_forecast(
-    series: DataFrame, horizon: int = FORECAST_MONTHS, bootstrap: Bootstrap = Bootstrap()
+    series: DataFrame,
+    horizon: int = FORECAST_MONTHS,
+    bootstrap: Bootstrap = Bootstrap(),
+    grid_steps: int = GRID_STEPS,
 ) -> DataFrame:
-    """Point and band of every series for the months after the account's last."""
-    steps = project(fit_series(series), horizon, bootstrap)
+    """Point and band of every series for the months after the account's last.
+
+    Weights are estimated in multiples of 1/``grid_steps``, at a cost that grows with its square.
+    """
+    steps = project(fit_series(series, grid_steps=grid_steps), horizon, bootstrap)
     return steps.select(*_STEP, "method", "alpha", "beta", "point", "lo", "hi")
 
 
@@ -207,6 +221,19 @@ def total_forecast(forecast: DataFrame) -> DataFrame:
     )
 
 
+def pooled_forecast(
+    ledger: DataFrame,
+    horizon: int = FORECAST_MONTHS,
+    bootstrap: Bootstrap = Bootstrap(),
+    grid_steps: int = 100,
+) -> DataFrame:
+    """All accounts as one ledger, per category and in total. So few series afford a fine grid."""
+    series = category_series(pool_accounts(ledger))
+    categories = materialize(category_forecast(series, horizon, bootstrap, grid_steps))
+    both = categories.unionByName(total_forecast(categories), allowMissingColumns=True)
+    return both.drop(*ACCOUNT)
+
+
 def forecast_composition(forecast: DataFrame) -> DataFrame:
     """Categories ranked by their forecast over the whole horizon, stacked for each month."""
     all_steps = (

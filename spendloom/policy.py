@@ -25,6 +25,9 @@ MIN_BASELINE_DAYS = 5
 # Months that the category forecasts look ahead.
 FORECAST_MONTHS = 3
 
+# Smoothing weights are estimated in multiples of one over this.
+GRID_STEPS = 10
+
 # Coverage of the forecast bands, and the size and seed of the resampling behind them.
 BAND_LEVEL = 0.8
 BAND_DRAWS = 2000

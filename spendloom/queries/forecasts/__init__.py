@@ -85,6 +85,11 @@ def cap_overrun_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return overrun.cap_overrun_probability(_series(spark, data_dir), accounts)
 
 
+def pooled_spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three months of all accounts as one ledger, with weights estimated in hundredths."""
+    return forecast.pooled_forecast(read_ledger(spark, data_dir))
+
+
 def spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return three months of forecasts with bands, per category and in total."""
     output = new_work_folder(spark, "forecast")

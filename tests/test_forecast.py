@@ -212,32 +212,16 @@ def test_history_and_forecast_against_the_cap(spark, data_dir, forecast_rows, se
             assert row.over_cap == (row.spent > row.monthly_cap)
 
 
-def widening(months, step):
-    design, ahead = np.vander(np.arange(months), 2), np.array([months - 1 + step, 1])
-    leverage = ahead @ np.linalg.inv(design.T @ design) @ ahead
-    return math.sqrt((1 + leverage) * months / (months - 2))
-
-
-def test_overrun_probability_replays_whole_months(spark, data_dir, forecast_rows, series):
-    scenarios, points = defaultdict(float), {}
-    for row in forecast_rows:
-        if row.method == "total":
-            points[row.account_id, row.step] = row.point
-            continue
-        values = series[row.account_id, row.category][1]
-        outcomes = np.array(values[1:] or values, float)
-        if row.method == "holt":
-            errors = best_run(values, row.alpha, row.beta)[0]
-            outcomes = row.point + widening(len(values), row.step) * errors[1:]
-        scenarios[row.account_id, row.step] += outcomes
-    rows = forecasts.cap_overrun_probability(spark, data_dir).collect()
-    assert len(rows) == len(scenarios)
-    for row in rows:
-        totals = np.maximum(0, scenarios[row.account_id, row.step])
-        assert row.point == points[row.account_id, row.step]
-        assert (row.scenarios, row.overruns) == (len(totals), sum(totals > float(row.monthly_cap)))
-        assert row.overrun_probability == approx((row.overruns + 0.5) / (row.scenarios + 1))
-        assert [row.lo, row.hi] == approx(np.quantile(totals, [0.1, 0.9]), abs=1e-6, rel=1e-9)
+def test_the_pooled_forecast_has_the_best_weights_in_hundredths(spark):
+    values = [5, 9, 20, 26, 41, 40, 44, 37, 31, 20, 18, 19, 21, 23]
+    rows = monthly([value - 4 for value in values]) + monthly([4] * len(values), account=2)
+    found = forecast.pooled_forecast(frame(spark, rows + monthly([70] * len(values), "Rent")))
+    rent, food, both = found.where("step = 2").orderBy("method").collect()
+    best = min((best_run(values, a / 100, b / 100) for a in range(101) for b in range(a + 1)), key=squared)
+    assert squared(best_run(values, food.alpha, food.beta)) == approx(squared(best))
+    assert (rent.point, food.point) == approx((70, best[1] + 2 * best[2]))
+    assert both[-3:] == approx([70 + figure for figure in food[-3:]])
+    assert (both.category, both.alpha, both.month_start) == (None, None, month(len(values) + 1))
 
 
 def test_a_forecast_depends_on_no_other_account_and_no_partitioning(spark, awkward_dir):

@@ -13,13 +13,16 @@ from spendloom.operators.measures import total_spending
 from spendloom.operators.summaries import ACCOUNT_MONTH, CATEGORY_MONTH
 from spendloom.queries import forecasts
 from spendloom.sources.schemas import ACCOUNTS
-from spendloom.sources.tables import read_ledger, read_table
+from spendloom.sources.tables import read_ledger, read_table, to_ledger
 from tests.support import frame, money, monthly, rows_of
 
 # Extra spend by calendar month; the three months after two whole years are January to March.
 SEASON = [80, 0, -30, 0, 0, 40, 40, 0, 60, 0, 0, 120]
 
 
+TWO_YEARS = "add_months(months[0], 23) <= element_at(months, -1)"
+
+
 def series_of(spark, rows):
     return category_series(frame(spark, rows))
 
@@ -44,6 +47,27 @@ def test_only_long_histories_are_forecast_and_bills_stay_flat(spark):
     assert rows_of(found, "account_id", "method", "season", "point") == [(2, "flat", 0, 523)] * 3
 
 
+def test_an_account_with_empty_months_borrows_the_season_that_it_lacks(spark):
+    rows = [row for n in range(2, 12) for row in monthly([100 + s for s in SEASON * 2], account=n)]
+    # From February to December two years on, and never a January.
+    away = [100 + SEASON[n % 12] if n % 12 and n // 12 != 1 else None for n in range(36)]
+    found = seasonal_forecast(series_of(spark, rows + monthly(away))).where("account_id = 1")
+    assert [row.point for row in found.orderBy("step").collect()] == approx([180, 100, 70], rel=0.05)
+
+
+def test_a_trend_is_not_taken_for_a_season(spark):
+    chance = random.Random(3)
+    amounts = [[round(200 + 5 * n + chance.gauss(0, 25), 2) for n in range(27)] for _ in range(200)]
+    rows = [row for n, values in enumerate(amounts) for row in monthly(values[:24], account=n)]
+    series = series_of(spark, rows)
+    seasonal, plain = seasonal_forecast(series).collect(), category_forecast(series).collect()
+    errors = [
+        fmean(abs(row.point - amounts[row.account_id][23 + row.step]) for row in found)
+        for found in (seasonal, plain)
+    ]
+    assert fmean(abs(row.season) for row in seasonal) < 2 and errors[0] < 1.05 * errors[1]
+
+
 def test_a_shared_season_is_found_in_noisy_accounts(spark):
     chance = random.Random(2)
     amounts = [
@@ -64,7 +88,7 @@ def test_a_shared_season_is_found_in_noisy_accounts(spark):
 
 def test_seasonal_forecasts_cover_the_series_of_long_accounts(spark, data_dir):
     series = category_series(read_ledger(spark, data_dir))
-    expected = category_forecast(series.where("size(months) >= 24"))
+    expected = category_forecast(series.where(TWO_YEARS))
     found = forecasts.seasonal_forecast(spark, data_dir)
     assert rows_of(found, *CATEGORY_MONTH) == rows_of(expected, *CATEGORY_MONTH) != []
     modelled = found.where("method = 'seasonal'").collect()
@@ -75,16 +99,34 @@ def before_september(spark, data_dir):
     return category_series(read_ledger(spark, data_dir).where("txn_date < '2025-09-01'"))
 
 
-def test_the_season_helps_on_held_out_months(spark, sample_dir):
-    series = before_september(spark, sample_dir)
-    actuals = total_spending(read_ledger(spark, sample_dir), CATEGORY_MONTH)
-    error = F.avg(F.abs(F.col("point") - F.coalesce("spent", F.lit(0))))
-    long_enough = series.where("size(months) >= 24")
-    seasonal, plain = (
-        found.join(actuals, [*CATEGORY_MONTH], "left").agg(error).first()[0]
-        for found in (seasonal_forecast(series), category_forecast(long_enough))
-    )
-    assert seasonal < plain
+def test_the_season_helps_ordinary_accounts_over_a_held_out_year(spark, sample_dir):
+    history = to_ledger(spark.read.parquet(f"{sample_dir}/ledger_history.parquet"))
+    largest = history.groupBy("account_id").count().orderBy(F.desc("count")).first().account_id
+    history = history.where(F.col("account_id") != largest)
+    actuals = {tuple(row[:3]): float(row.spent) for row in total_spending(history, CATEGORY_MONTH).collect()}
+    errors = {seasonal_forecast: 0, category_forecast: 0}
+    for cut in ("2024-12-01", "2025-03-01", "2025-06-01", "2025-09-01"):
+        series = category_series(history.where(F.col("txn_date") < cut)).where(TWO_YEARS)
+        for model in errors:
+            points = rows_of(model(series), *CATEGORY_MONTH, "point")
+            errors[model] += fmean(abs(point - actuals.get(tuple(key), 0)) for *key, point in points)
+    assert errors[seasonal_forecast] < errors[category_forecast]
+
+
+def chances_of(spark, rows, caps=()):
+    found = cap_overrun_probability(series_of(spark, rows), frame(spark, caps, ACCOUNTS), horizon=1)
+    return [chance for _, chance in rows_of(found, "account_id", "overrun_probability")]
+
+
+def test_the_chance_follows_the_current_rent(spark):
+    raised, lowered = [800] * 9 + [2500] * 3, [2500] * 9 + [800] * 3
+    chances = chances_of(spark, monthly(raised, "Rent") + monthly(lowered, "Rent", account=2))
+    assert chances[0] > 0.8 and chances[1] < 0.2
+
+
+def test_after_one_month_the_distance_to_the_cap_decides(spark):
+    far, near = chances_of(spark, monthly([10]) + monthly([2199], account=2))
+    assert far < 0.02 and near == approx(0.5, abs=0.1)
 
 
 def test_categories_that_offset_each_other_do_not_overrun(spark):
@@ -95,12 +137,12 @@ def test_categories_that_offset_each_other_do_not_overrun(spark):
         for category, direction in (("A", 1), ("B", sign))
         for row in monthly([100 + direction * swing for swing in swings], category, account=account)
     ]
-    caps = frame(spark, [{"account_id": n, "monthly_cap": money(230)} for n in (1, 2)], ACCOUNTS)
-    found = cap_overrun_probability(series_of(spark, rows), caps, horizon=1)
-    assert rows_of(found, "account_id", "scenarios", "overruns") == [(1, 11, 0), (2, 11, 5)]
+    caps = [{"account_id": n, "monthly_cap": money(230)} for n in (1, 2)]
+    offsetting, together = chances_of(spark, rows, caps)
+    assert offsetting < 0.15 and together > 2 * offsetting
 
 
-def test_the_probability_beats_a_yes_or_no_on_held_out_months(spark, sample_dir):
+def test_the_probability_beats_a_yes_or_no_and_any_constant_on_held_out_months(spark, sample_dir):
     accounts = read_table(spark, sample_dir, "accounts")
     actuals = total_spending(read_ledger(spark, sample_dir), ACCOUNT_MONTH)
     chances = cap_overrun_probability(before_september(spark, sample_dir), accounts)
@@ -111,4 +153,6 @@ def test_the_probability_beats_a_yes_or_no_on_held_out_months(spark, sample_dir)
 
     assert len(rows) > 200
     by_point = squared_error(lambda row: row.point > row.monthly_cap)
-    assert squared_error(lambda row: row.overrun_probability) < 0.9 * by_point
+    rate = fmean(row.spent > row.monthly_cap for row in rows)
+    by_rate = squared_error(lambda row: rate)
+    assert squared_error(lambda row: row.overrun_probability) < 0.9 * min(by_point, by_rate)
