@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.jobs import analytics
+from spendloom.jobs.csv_analysis import analyse_csv
 from spendloom.jobs.ledger import clean_ledger, load_statements, publish_ledger
 from spendloom.jobs.refresh import full_refresh
 from spendloom.operators.budgets import latest_budgets
 from spendloom.operators.ledger import from_numbered
+from spendloom.policy import GRID_STEPS
 from spendloom.queries import all_queries
 from spendloom.session import build_session
-from spendloom.sources.ledger_csv import read_statement
+from spendloom.sources.ledger_csv import read_plan, read_statement
 from spendloom.sources.outputs import write_table
 from spendloom.sources.tables import read_ledger, read_table
 from spendloom.streaming.anomalies import DailyAnomalies, TransactionAlerts
@@ -22,7 +24,6 @@ from spendloom.streaming.ingest import LedgerIngest, StatementLoad
 _LEDGER_JOBS = {
     "report": analytics.spending_report,
     "anomalies": analytics.anomaly_report,
-    "forecast": analytics.spending_forecast,
     "measures": analytics.measure_model,
     "clean": clean_ledger,
     "publish": publish_ledger,
@@ -38,6 +39,8 @@ _STREAMS = {
 }
 
 _DATA_HELP = "folder that holds the input tables as <name>.parquet"
+_CSV_HELP = "one person's ledger as a seven-column CSV file, or a published export"
+_PLAN_HELP = "CSV file with the columns category,monthly_budget, or account_id before these"
 _OUTPUT_HELP = "folder in which the result tables are written"
 
 
@@ -59,10 +62,20 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     on_ledger = [command(name, _ledger_job, job) for name, job in _LEDGER_JOBS.items()]
-    for sub in [*on_ledger, command("dashboard", _dashboard, analytics.dashboard_data)]:
+    forecast = command("forecast", _forecast, analytics.spending_forecast)
+    forecast.add_argument(
+        "--grid-steps", type=int, default=GRID_STEPS, help="100 estimates weights in hundredths"
+    )
+    dashboard = command("dashboard", _dashboard, analytics.dashboard_data)
+    dashboard.add_argument("--plan", help=_PLAN_HELP)
+    for sub in [*on_ledger, forecast, dashboard]:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help=_DATA_HELP)
-        source.add_argument("--csv", help="one person's ledger as a seven-column CSV file")
+        source.add_argument("--csv", help=_CSV_HELP)
+
+    analyse = command("analyse", _analyse, analyse_csv)
+    analyse.add_argument("--csv", required=True, help=_CSV_HELP)
+    analyse.add_argument("--plan", required=True, help=_PLAN_HELP)
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -87,12 +100,23 @@ def _ledger_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _LEDGER_JOBS[args.command](_ledger(spark, args), args.output)
 
 
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    analytics.spending_forecast(_ledger(spark, args), args.output, args.grid_steps)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     ledger = _ledger(spark, args)
-    plans = latest_budgets(ledger) if args.csv else read_table(spark, args.data, "budget_plans")
+    if args.plan:
+        plans = read_plan(spark, args.plan)
+    else:
+        plans = latest_budgets(ledger) if args.csv else read_table(spark, args.data, "budget_plans")
     analytics.dashboard_data(ledger, plans, args.output)
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    analyse_csv(args.csv, read_plan(spark, args.plan), args.output)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = read_table(spark, args.data, "statement_lines")
     load_statements(lines, read_table(spark, args.data, "statement_files"), args.output)

@@ -4,37 +4,79 @@ Each writes its tables to named folders in ``output``, in place of those of an e
 returns the written tables by name.
 """
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import WEEKDAYS, month_key
 from spendloom.operators import anomalies, dashboard, forecast, measures, periods, reports, trends
-from spendloom.operators.summaries import ACCOUNT, CATEGORY_MONTH, summarise
-from spendloom.plans.groups import gather
-from spendloom.plans.lineage import cached
-from spendloom.sources.outputs import write_table, write_tables
+from spendloom.operators.summaries import ACCOUNT, CATEGORY_MONTH, summaries_together
+from spendloom.policy import GRID_STEPS
+from spendloom.sources.outputs import run_together, write_table, write_tables
+from spendloom.sources.storage import join_path
+
+ANALYSES = ("report", "anomalies", "forecast", "dashboard")
+
+_REPORT_COLUMNS = ("txns", "spent", "first_budget", "first_position")
+_REPORT_GRAINS = {
+    "cells": CATEGORY_MONTH,
+    "weekdays": (*ACCOUNT, "category", "weekday_no"),
+    "methods": (*ACCOUNT, "payment_method"),
+    "vendors": (*ACCOUNT, "vendor"),
+}
+# Each is a refinement of the report's grain of the same name, and can stand in for it.
+_DASHBOARD_GRAINS = {
+    "weekdays": (*ACCOUNT, "payment_method", "category", "weekday_no"),
+    "methods": (*ACCOUNT, "payment_method", "month_start"),
+    "vendors": (*ACCOUNT, "payment_method", "vendor"),
+}
+
+
+def analyse_ledger(
+    ledger: DataFrame,
+    plans: DataFrame,
+    output: str,
+    analyses: Sequence[str] = ANALYSES,
+    finished: Callable[[str], None] = lambda analysis: None,
+) -> None:
+    """Write each analysis to a folder of its name, and call ``finished`` after its last table.
+
+    The report, the forecast and the dashboard share the summaries of one scan.
+    """
+    with summaries_together(ledger, _REPORT_GRAINS | _DASHBOARD_GRAINS, _REPORT_COLUMNS) as shared:
+        builds = {
+            "report": partial(_write_report, shared),
+            "anomalies": partial(anomaly_report, ledger),
+            "forecast": partial(spending_forecast, shared["cells"]),
+            "dashboard": partial(_write_dashboard, shared, plans),
+        }
 
+        def run(analysis: str) -> None:
+            builds[analysis](join_path(output, analysis))
+            finished(analysis)
 
-def spending_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the seven report tables.
+        run_together(ledger.sparkSession, *(partial(run, analysis) for analysis in analyses))
 
-    Four of them come from one shared summary. The other three have no grain in common that is
-    much smaller than the ledger, so each adds up the few columns that it needs.
-    """
-    columns = [*CATEGORY_MONTH, "txns", "spent", "first_budget", "first_position"]
-    with cached(gather(summarise(ledger, *CATEGORY_MONTH).select(columns), ACCOUNT)) as months:
-        tables = {
-            "trend": reports.monthly_trend(months),
-            "category": reports.category_totals(months),
-            "budget": reports.category_budget_vs_actual(months),
-            "burn": trends.linear_trend_forecast(months),
-            "heatmap": reports.weekday_heatmap_mean(ledger),
-            "payment": reports.payment_method_summary(ledger),
-            "vendor": reports.top_vendors(ledger),
-        }
-        return write_tables(tables, output)
+
+def spending_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write the seven report tables, from one scan of the ledger."""
+    with summaries_together(ledger, _REPORT_GRAINS, _REPORT_COLUMNS) as summaries:
+        return _write_report(summaries, output)
+
+
+def _write_report(summaries: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    tables = {
+        "trend": reports.monthly_trend(summaries["cells"]),
+        "category": reports.category_totals(summaries["cells"]),
+        "budget": reports.category_budget_vs_actual(summaries["cells"]),
+        "burn": trends.linear_trend_forecast(summaries["cells"]),
+        "heatmap": reports.weekday_heatmap_mean(summaries["weekdays"]),
+        "payment": reports.payment_method_summary(summaries["methods"]),
+        "vendor": reports.top_vendors(summaries["vendors"]),
+    }
+    return write_tables(tables, output)
 
 
 def chart_points(report: dict[str, DataFrame]) -> DataFrame:
@@ -69,9 +111,11 @@ def anomaly_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     return {**tables, "flagged_days": write_table(days, output, "flagged_days")}
 
 
-def spending_forecast(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
+def spending_forecast(
+    source: DataFrame, output: str, grid_steps: int = GRID_STEPS
+) -> dict[str, DataFrame]:
     """Write the forecasts per category, and their totals per account."""
-    forecasts = forecast.category_forecast(forecast.category_series(ledger))
+    forecasts = forecast.category_forecast(forecast.category_series(source), grid_steps=grid_steps)
     categories = write_table(forecasts, output, "category_forecasts")
     totals = write_table(forecast.total_forecast(categories), output, "total_forecasts")
     return {"category_forecasts": categories, "total_forecasts": totals}
@@ -79,16 +123,21 @@ def spending_forecast(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
 
 def dashboard_data(ledger: DataFrame, plans: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the four tiles and the budget line: all that any account's dashboard ever shows."""
-    keys = [*ACCOUNT, "payment_method", "category", "weekday_no"]
-    with cached(gather(summarise(ledger, *keys).select(*keys, "spent"), ACCOUNT)) as weekdays:
-        tables = {
-            "month": dashboard.monthly_by_payment(ledger),
-            "category": dashboard.category_by_payment(weekdays),
-            "heatmap": dashboard.heatmap_by_payment(weekdays),
-            "vendor": dashboard.top_vendors_by_payment(ledger),
-            "budget": dashboard.budget_line(weekdays, plans),
-        }
-        return write_tables(tables, output)
+    with summaries_together(ledger, _DASHBOARD_GRAINS, ["spent"]) as summaries:
+        return _write_dashboard(summaries, plans, output)
+
+
+def _write_dashboard(
+    summaries: dict[str, DataFrame], plans: DataFrame, output: str
+) -> dict[str, DataFrame]:
+    tables = {
+        "month": dashboard.monthly_by_payment(summaries["methods"]),
+        "category": dashboard.category_by_payment(summaries["weekdays"]),
+        "heatmap": dashboard.heatmap_by_payment(summaries["weekdays"]),
+        "vendor": dashboard.top_vendors_by_payment(summaries["vendors"]),
+        "budget": dashboard.budget_line(summaries["methods"], plans),
+    }
+    return write_tables(tables, output)
 
 
 def tile_points(tiles: dict[str, DataFrame]) -> DataFrame:

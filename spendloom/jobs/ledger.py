@@ -24,6 +24,8 @@ def clean_ledger(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     usable = distinct_transactions(usable_rows(ledger)).select(
         *ledger.columns, month_start("txn_date").alias("month_start"), "copies"
     )
+    # Without this, every task would write a file for every month. Large months are split again.
+    usable = usable.hint("rebalance", "month_start")
     unusable = unusable_rows(distinct_transactions(ledger))
     clean, quarantine = run_together(
         ledger.sparkSession,

@@ -1,12 +1,12 @@
 """The whole refresh: publish the ledger, then build everything else from what was published.
 
-A stage's marker names the input that it finished for. The marker is blanked before the stage
-writes anything and filled in after its last table, so a half-written output never passes as
-finished. A second run skips what is finished, unless the input has changed in the meantime.
+Each stage's folder has a ``_status`` file. It says "running" from before anything is written, and
+after the stage's last table it names the input that the stage finished for. So a half-written
+output never passes as finished, and a second run skips what is finished unless the input has
+changed in the meantime.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,58 +15,59 @@ from spendloom.functions.money import as_total, or_zero, total
 from spendloom.jobs import analytics
 from spendloom.jobs.ledger import publish_ledger
 from spendloom.operators.ledger import from_numbered
-from spendloom.sources.ledger_csv import read_export
-from spendloom.sources.outputs import run_together, write_table
-from spendloom.sources.storage import join_path, new_work_folder, read_marker, write_marker
+from spendloom.sources.outputs import write_table
+from spendloom.sources.schemas import LEDGER
+from spendloom.sources.storage import join_path, read_marker, write_marker
 from spendloom.sources.tables import read_ledger, read_table, table_path
 
-STAGES = ("publish", "report", "anomalies", "forecast", "dashboard")
+STAGES = ("publish", *analytics.ANALYSES)
 
 _TEXT_COLUMNS = ("category", "vendor", "payment_method")
+_RUNNING, _FINISHED = "running", "finished for input "
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output: str) -> list[str]:
     """Bring every stage's folder in ``output`` up to date. Returns the stages that had to run."""
-    version = _input_version(spark, data_dir)
+    finished = _FINISHED + _input_version(spark, data_dir)
 
-    def marker(stage: str) -> str:
-        return join_path(output, stage, "_finished")
+    def record(stage: str, status: str = finished) -> None:
+        write_marker(spark, _status_path(output, stage), status)
 
-    def run(stage: str, build: Callable[[str], object]) -> None:
-        write_marker(spark, marker(stage))
-        build(join_path(output, stage))
-        write_marker(spark, marker(stage), version)
-
-    due = [stage for stage in STAGES if read_marker(spark, marker(stage)) != version]
+    due = [stage for stage, status in _statuses(spark, output).items() if status != finished]
+    for stage in due:
+        record(stage, _RUNNING)
+    published = join_path(output, "publish")
     if "publish" in due:
         # CSV cannot tell empty text from null, so they are made alike before rows are counted.
         blanks = {name: F.nullif(F.col(name), F.lit("")) for name in _TEXT_COLUMNS}
-        run("publish", partial(publish_ledger, read_ledger(spark, data_dir).withColumns(blanks)))
+        export = publish_ledger(read_ledger(spark, data_dir).withColumns(blanks), published)
+        # The text is parsed once; all that follows scans only the columns it needs.
+        write_table(from_numbered(export), published, "ledger")
+        record("publish")
 
-    later = [stage for stage in due if stage != "publish"]
-    if later:
-        # The text is parsed once; the stages then scan only the columns they need.
-        published = from_numbered(_published(spark, output))
-        ledger = write_table(published, new_work_folder(spark, "refresh"), "ledger")
+    if later := [stage for stage in due if stage != "publish"]:
+        ledger = spark.read.schema(LEDGER).parquet(join_path(published, "ledger"))
         plans = read_table(spark, data_dir, "budget_plans")
-        builds = {
-            "report": partial(analytics.spending_report, ledger),
-            "anomalies": partial(analytics.anomaly_report, ledger),
-            "forecast": partial(analytics.spending_forecast, ledger),
-            "dashboard": partial(analytics.dashboard_data, ledger, plans),
-        }
-        run_together(spark, *(partial(run, stage, builds[stage]) for stage in later))
+        analytics.analyse_ledger(ledger, plans, output, later, finished=record)
     return due
 
 
+def require_finished(spark: SparkSession, output: str) -> None:
+    """Raise unless every stage has finished, and all for the same input."""
+    statuses = _statuses(spark, output)
+    if len(set(statuses.values())) > 1 or not statuses["publish"].startswith(_FINISHED):
+        raise RuntimeError(f"the refresh in {output} is not complete: {statuses}")
+
+
 def control_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Rows and spend per account in each stage's main table, to reconcile a refresh by."""
+    """Rows and spend per account in each stage's main table, to reconcile a complete refresh by."""
+    require_finished(spark, output)
 
     def written(stage: str, table: str) -> DataFrame:
         return spark.read.parquet(join_path(output, stage, table))
 
     measured = {
-        "publish": (_published(spark, output), "amount"),
+        "publish": (written("publish", "ledger"), "amount"),
         "report": (written("report", "trend"), "spent"),
         "anomalies": (written("anomalies", "daily_scores"), "amount"),
         "forecast": (written("forecast", "category_forecasts"), F.lit(None)),
@@ -94,8 +95,12 @@ def control_totals(spark: SparkSession, output: str) -> DataFrame:
     return accounts.select("account_id", F.inline("controls"))
 
 
-def _published(spark: SparkSession, output: str) -> DataFrame:
-    return read_export(spark, join_path(output, "publish"))
+def _status_path(output: str, stage: str) -> str:
+    return join_path(output, stage, "_status")
+
+
+def _statuses(spark: SparkSession, output: str) -> dict[str, str]:
+    return {stage: read_marker(spark, _status_path(output, stage)) or "" for stage in STAGES}
 
 
 def _input_version(spark: SparkSession, data_dir: str) -> str:

@@ -122,7 +122,12 @@ def with_monthly_cap(
 
 
 def with_plan_total(summary: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add ``plan_total``, the sum of all the account's planned budgets, used or not."""
+    """Add ``plan_total``, the sum of all the account's planned budgets, used or not.
+
+    A plan without an ``account_id`` holds for every account.
+    """
+    if "account_id" not in plans.columns:
+        return summary.withColumn("plan_total", plans.agg(or_zero(total("monthly_budget"))).scalar())
     totals = plans.groupBy("account_id").agg(total("monthly_budget").alias("plan_total"))
     planned = summary.join(totals, "account_id", "left")
     return planned.withColumn("plan_total", or_zero("plan_total"))

@@ -63,37 +63,42 @@ def month_restatements(ledger: DataFrame) -> DataFrame:
     return months.where(F.col("late_txns") > 0)
 
 
-def double_charges(ledger: DataFrame) -> DataFrame:
-    """Purchases that were charged more than once on one day, under different ids.
+def double_charges(ledger: DataFrame, routine_days: int = 3) -> DataFrame:
+    """Equal purchases that were charged more than once on one day, under different ids.
 
-    Some prices never vary, and two fares in a day are no mistake. ``days_at_price`` counts the days
-    on which the account paid this vendor this very amount, so 1 marks the likeliest errors.
+    Equal means the same category, vendor, payment method and amount. Some prices never vary, and
+    two fares in a day are no mistake: a purchase that the account makes on ``routine_days`` days
+    or more ``is_routine``, and nothing counts as ``overpaid`` for it.
     """
-    price = [*ACCOUNT, "vendor", "amount"]
+    price = [*ACCOUNT_CATEGORY, "vendor", "amount"]
     days = (
         usable_rows(ledger)
         .where(F.isnotnull("vendor") & (F.col("amount") > 0))
-        .groupBy(*price, "txn_date")
+        .groupBy(*price, "payment_method", "txn_date")
         .agg(
             F.count_distinct("transaction_id").alias("charges"),
             F.min("transaction_id").alias("first_transaction_id"),
         )
     )
+    # A fare is the same fare however it was paid.
+    days_at_price = F.size(F.collect_set("txn_date").over(Window.partitionBy(*price)))
+    extra_charges = F.when(F.col("is_routine"), 0).otherwise(F.col("charges") - 1)
     return (
-        days.withColumn("overpaid", as_total(F.col("amount") * (F.col("charges") - 1)))
-        .withColumn("days_at_price", F.count("*").over(Window.partitionBy(*price)))
+        days.withColumn("days_at_price", days_at_price.cast("bigint"))
         .where(F.col("charges") > 1)
+        .withColumn("is_routine", F.col("days_at_price") >= routine_days)
+        .withColumn("overpaid", as_total(F.col("amount") * extra_charges))
     )
 
 
 def spelling_variants(ledger: DataFrame) -> DataFrame:
     """Labels that differ from a commoner one only in case, spacing or Unicode form.
 
-    Spacing means outer and no-break spaces. Reports compare text exactly, so each variant takes
-    its rows out of the usual label's totals.
+    Any run of Unicode white space counts as one space, and as none at either end. Reports compare
+    text exactly, so each variant takes its rows out of the usual label's totals.
     """
     fields = ["category", "vendor", "payment_method"]
-    plain_spaces = F.translate("spelling", "\N{NO-BREAK SPACE}", " ")
+    plain_spaces = F.regexp_replace("spelling", r"\p{IsWhite_Space}+", " ")
     spellings = materialize(
         usable_rows(ledger)
         .unpivot(["amount"], fields, "field", "spelling")

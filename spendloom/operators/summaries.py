@@ -18,15 +18,17 @@ billions of rows leaves each task as a few hundred, and Spark computes only the
 A parameter called ``source`` takes a ledger, or a summary that still has the keys it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import day_bit, month_start
 from spendloom.functions.money import TOTAL
 from spendloom.operators.ledger import usable_rows
 from spendloom.plans.groups import gather
+from spendloom.plans.lineage import cached
 
 ACCOUNT = ("account_id",)
 ACCOUNT_CATEGORY = ("account_id", "category")
@@ -72,8 +74,29 @@ def as_summary(source: DataFrame) -> DataFrame:
 def summarise(source: DataFrame, *keys: str) -> DataFrame:
     """Add up by ledger columns, ``month_start`` or ``weekday_no``. Null is a key like any other."""
     summary = as_summary(source)
-    merges = [F.expr(f"{_MERGES[name]} AS {name}") for name in summary.columns if name in _MERGES]
-    return summary.groupBy(*dict.fromkeys(keys)).agg(*merges)
+    return summary.groupBy(*dict.fromkeys(keys)).agg(*_merges(summary.columns))
+
+
+@contextmanager
+def summaries_together(
+    source: DataFrame, grains: Mapping[str, Sequence[str]], columns: Sequence[str]
+) -> Iterator[dict[str, DataFrame]]:
+    """For one block, a cached summary with these columns at each named grain, from a single scan."""
+    keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
+    grouped = as_summary(source).groupingSets([list(grain) for grain in grains.values()], *keys)
+
+    def grouping_id(grain: Sequence[str]) -> int:
+        return sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in grain)
+
+    with cached(grouped.agg(*_merges(columns), F.grouping_id().alias("grain"))) as together:
+        yield {
+            name: together.where(F.col("grain") == grouping_id(grain)).select(*grain, *columns)
+            for name, grain in grains.items()
+        }
+
+
+def _merges(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"{_MERGES[name]} AS {name}") for name in columns if name in _MERGES]
 
 
 def gather_accounts(summary: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.jobs import analytics
+from spendloom.jobs.revisions import RevisedAlerts
 from spendloom.operators import anomalies, masking
+from spendloom.operators.ledger import pool_accounts
 from spendloom.sources.storage import new_work_folder
-from spendloom.sources.tables import read_ledger
+from spendloom.sources.tables import read_ledger, read_table
+from spendloom.streaming.replay import split_by_hash
 
 
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,11 @@ def daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.daily_scores(read_ledger(spark, data_dir))
 
 
+def pooled_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of all accounts as one ledger, scored against the previous 14."""
+    return anomalies.daily_scores(pool_accounts(read_ledger(spark, data_dir))).drop("account_id")
+
+
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days more than two deviations above their baseline, most unusual first in each account."""
     return anomalies.flagged_days(daily_scores(spark, data_dir))
@@ -68,3 +76,13 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_work_folder(spark, "anomalies")
     tables = analytics.anomaly_report(read_ledger(spark, data_dir), output)
     return anomalies.ranked_flags(tables["flagged_transactions"], tables["flagged_days"])
+
+
+def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget and anomaly alerts that two batches of corrections raise, withdraw or keep."""
+    alerts = RevisedAlerts(spark, new_work_folder(spark, "revisions"))
+    alerts.store(read_ledger(spark, data_dir))
+    corrections = read_table(spark, data_dir, "ledger_corrections")
+    for batch_id, batch in enumerate(split_by_hash(corrections, "change_id", 2), start=1):
+        alerts.merge(batch_id, batch)
+    return alerts.read()

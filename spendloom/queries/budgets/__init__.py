@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.operators import budgets
+from spendloom.operators import bills, budgets
 from spendloom.sources.tables import read_ledger, read_table
 
 
@@ -59,3 +59,8 @@ def fixed_variable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_fixed_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed costs paid to one vendor more than once in a month."""
     return budgets.repeated_fixed_charges(read_ledger(spark, data_dir))
+
+
+def recurring_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bills found by their rhythm, with the latest price change and the next due date."""
+    return bills.recurring_bills(read_ledger(spark, data_dir))

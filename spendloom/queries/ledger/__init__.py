@@ -1,13 +1,17 @@
 """Profiling, cleaning, loading, publishing and maintaining the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.jobs import refresh
 from spendloom.jobs.corrections import CorrectedLedger
+from spendloom.jobs.csv_analysis import Uploads, analyse_csv, monthly_overview
 from spendloom.jobs.ledger import clean_ledger, load_statements, publish_ledger
 from spendloom.jobs.monthly_summary import MonthlySummary
 from spendloom.jobs.uploads import UploadedLedgers
 from spendloom.operators import quality
+from spendloom.operators.ledger import number_transactions
+from spendloom.sources.ledger_csv import write_export
 from spendloom.sources.statements import rejected_lines
 from spendloom.sources.storage import new_work_folder
 from spendloom.sources.tables import read_ledger, read_table
@@ -74,8 +78,9 @@ def statement_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads in two batches, out of time order, and describe each stored ledger."""
     lines, files = _uploads(spark, data_dir)
     ledgers = UploadedLedgers(spark, new_work_folder(spark, "uploads"))
-    for batch_id, batch in enumerate(split_by_hash(files, "file_id", 2)):
-        ledgers.load(batch_id, batch, lines)
+    batches = zip(split_by_hash(files, "file_id", 2), split_by_hash(lines, "file_id", 2))
+    for batch_id, batch in enumerate(batches):
+        ledgers.load(batch_id, *batch)
     return ledgers.status()
 
 
@@ -102,3 +107,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_work_folder(spark, "refresh")
     refresh.full_refresh(spark, data_dir, output)
     return refresh.control_totals(spark, output)
+
+
+def csv_ledger_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the published export and the uploads against the plans; return both by month."""
+    plans = read_table(spark, data_dir, "budget_plans")
+
+    def analysed(name: str, source: str | Uploads) -> DataFrame:
+        output = new_work_folder(spark, f"{name}-analysis")
+        analyse_csv(source, plans, output)
+        return monthly_overview(spark, output).select(F.lit(name).alias("source"), "*")
+
+    numbered = number_transactions(read_ledger(spark, data_dir))
+    published = analysed("published", write_export(numbered, new_work_folder(spark, "publish")))
+    return published.union(analysed("uploaded", Uploads(*_uploads(spark, data_dir))))

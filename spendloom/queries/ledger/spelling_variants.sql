@@ -15,7 +15,8 @@ spellings AS (
     GROUP BY ALL
 )
 SELECT *, first_value(spelling) OVER (
-    PARTITION BY field, lower(nfc_normalize(trim(replace(spelling, chr(160), ' '), ' ')))
+    PARTITION BY field,
+        lower(nfc_normalize(trim(regexp_replace(spelling, '[\pZ\x09-\x0D\x85]+', ' ', 'g'), ' ')))
     ORDER BY txns DESC, spelling
 ) AS usual_spelling
 FROM spellings

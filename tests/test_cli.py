@@ -3,6 +3,7 @@
 import pytest
 
 from spendloom.cli import main
+from spendloom.jobs.csv_analysis import monthly_overview
 from spendloom.sources.ledger_csv import HEADER
 from tests.support import monthly, rows_of, write_data_folder
 
@@ -19,6 +20,34 @@ def test_a_personal_csv_file_gets_its_reports_and_dashboard(spark, tmp_path):
     assert rows_of(line, "plan_total") == [(95,)] * 3
 
 
+def test_a_published_export_can_be_analysed_against_a_given_plan(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "in", spend_ledger=monthly([7]) + monthly([9], account=2))
+    main(["publish", "--data", data_dir, "--output", str(tmp_path)])
+    plan = tmp_path / "plan.csv"
+    plan.write_text("account_id,category,monthly_budget\n1,Food,50\n1,Unused,25")
+    source = ["--csv", str(tmp_path / "ledger_csv")]
+    main(["report", *source, "--output", str(tmp_path / "report")])
+    main(["dashboard", *source, "--plan", str(plan), "--output", str(tmp_path / "tiles")])
+    trend = spark.read.parquet(str(tmp_path / "report" / "trend"))
+    assert rows_of(trend, "account_id", "spent") == [(1, 7), (2, 9)]
+    line = spark.read.parquet(str(tmp_path / "tiles" / "budget")).where("is_all")
+    assert rows_of(line, "account_id", "plan_total") == [(1, 75), (2, 0)]
+
+
+def test_bad_lines_do_not_stop_an_analysis(spark, tmp_path):
+    # The file is made up, and broken on purpose.
+    good = ["b,2025-07-01,Food,Shop,30,Cash,90", 'a,2025-07-01,Food,"A\nB",5,Card,95']
+    bad = {"amount": "c,2025-07-02,Food,Shop,lots,Cash,90", "shape": "d,2025-07-03,Food"}
+    source, plan, output = tmp_path / "mine.csv", tmp_path / "plan.csv", tmp_path / "out"
+    source.write_text("\n".join([",".join(HEADER), *good, *bad.values()]))
+    plan.write_text("category,monthly_budget\nFood,50\nUnused,25")
+    main(["analyse", "--csv", str(source), "--plan", str(plan), "--output", str(output)])
+    overview = monthly_overview(spark, str(output))
+    assert rows_of(overview, "spent", "budget", "plan_total") == [(35, 90, 75)]
+    quarantine = spark.read.parquet(str(output / "quarantine"))
+    assert dict(rows_of(quarantine, "reason", "line_text")) == bad
+
+
 def test_queries_and_streams_run_on_a_data_folder(spark, tmp_path, capsys):
     data_dir = write_data_folder(tmp_path / "in", spend_ledger=monthly([100, 300, 200]))
     main(["query", "range_forecast", "--data", data_dir])

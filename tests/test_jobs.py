@@ -9,6 +9,7 @@ from spendloom.jobs import analytics, refresh
 from spendloom.jobs.corrections import CorrectedLedger
 from spendloom.jobs.ledger import clean_ledger, load_statements, publish_ledger
 from spendloom.jobs.monthly_summary import MonthlySummary
+from spendloom.jobs.revisions import RevisedAlerts
 from spendloom.jobs.uploads import UploadedLedgers
 from spendloom.queries import equivalent_sql
 from spendloom.queries import ledger as queries
@@ -116,6 +117,8 @@ def test_a_refresh_resumes_where_it_stopped(spark, awkward_dir, tmp_path, monkey
         patch.setattr(analytics, "write_table", failing)
         refresh.full_refresh(spark, awkward_dir, str(tmp_path))
     assert (tmp_path / "forecast" / "category_forecasts").exists()
+    with pytest.raises(RuntimeError, match="not complete"):
+        refresh.control_totals(spark, str(tmp_path))
     finished = {stage: files_in(tmp_path / stage) for stage in ("publish", "report")}
 
     assert refresh.full_refresh(spark, awkward_dir, str(tmp_path)) == ["forecast"]
@@ -125,6 +128,40 @@ def test_a_refresh_resumes_where_it_stopped(spark, awkward_dir, tmp_path, monkey
     assert_as_stated(controls, queries.full_refresh, awkward_dir)
 
 
+@pytest.mark.parametrize("status", ["", "running", "finished for input 2"])
+@pytest.mark.parametrize("stopped", refresh.STAGES)
+def test_no_stage_passes_as_finished_unless_all_are(spark, tmp_path, stopped, status):
+    for stage in refresh.STAGES:
+        (tmp_path / stage).mkdir()
+        (tmp_path / stage / "_status").write_text(status if stage == stopped else "finished for input 1")
+    with pytest.raises(RuntimeError, match="not complete"):
+        refresh.control_totals(spark, str(tmp_path))
+
+
+def three_analyses(ledger, output):
+    plan = ledger.sparkSession.createDataFrame([("Food", 80)], "category string, monthly_budget int")
+    analytics.analyse_ledger(ledger, plan, output, ["report", "forecast", "dashboard"])
+
+
+@pytest.mark.parametrize("job", [analytics.spending_report, three_analyses])
+def test_the_ledger_is_read_once(spark, tmp_path, job):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(frame(spark, monthly([5, 9, 20])).mapInArrow(counted, schemas.LEDGER), str(tmp_path))
+    assert rows_read.value == 3
+
+
+def test_the_clean_ledger_has_one_file_per_small_month(spark, tmp_path, as_on_a_cluster):
+    rows = [row for account in range(40) for row in monthly([1, 2, 3], account=account)]
+    clean_ledger(frame(spark, rows), str(tmp_path))
+    assert len(list(tmp_path.glob("ledger/*/*.parquet"))) == 3
+
+
 def test_a_refresh_starts_over_when_the_input_changes(spark, tmp_path):
     output = str(tmp_path / "out")
     for amounts in ([1], [2, 3]):
@@ -146,10 +183,10 @@ def after_a_crash(monkeypatch):
     def run(table, step, *args):
         write_marker = batches.write_marker
 
-        def failing(session, path):
+        def failing(session, path, text):
             if path.startswith(f"{table.path}/"):
                 raise OSError("power cut")
-            write_marker(session, path)
+            write_marker(session, path, text)
 
         with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
             patch.setattr(batches, "write_marker", failing)
@@ -167,15 +204,33 @@ def test_corrections_merge_alike_newest_first(spark, awkward_dir, tmp_path, afte
     for batch_id, days in enumerate(["3", "1, 2", "1, 3"], start=1):
         batch = changes.where(f"day(changed_at) IN ({days})")
         after_a_crash(corrected.table, corrected.merge, batch_id, batch)
-    assert corrected.table.read_batch(3).count() == 0
+    assert not list(tmp_path.glob("ledger/batch=3/part=*"))
     assert_as_stated(corrected.read(), queries.corrections_merge, awkward_dir)
 
 
+def test_an_edit_revises_the_alerts_of_rows_that_it_never_touched(spark, tmp_path, after_a_crash):
+    usual = [txn("2025-01-02", 10, budget=500) for _ in range(12)]
+    hidden, huge = txn("2025-01-02", 60, budget=500), txn("2025-01-02", 900, budget=500)
+    alerts = RevisedAlerts(spark, str(tmp_path))
+    alerts.store(frame(spark, [*usual, hidden, huge, txn("2025-01-02", 200, account=2)]))
+
+    moved = {**huge, "account_id": 3, "change_id": 1, "changed_at": datetime(2025, 2, 1)}
+    batch = frame(spark, [{**moved, "is_delete": False}], schemas.CORRECTIONS)
+    after_a_crash(alerts.alerts, alerts.merge, 1, batch)
+    assert rows_of(alerts.read(), "account_id", "kind", "status", "amount_before", "amount_after") == [
+        (1, "budget", "withdrawn", 1080, None),
+        (1, "transaction", "raised", None, 60),
+        (1, "transaction", "withdrawn", 900, None),
+        (2, "budget", "kept", 200, 200),
+        (3, "budget", "raised", None, 900),
+    ]
+
+
 def test_the_summary_counts_no_batch_twice(spark, awkward_dir, tmp_path, after_a_crash):
     summary, rows = MonthlySummary(spark, str(tmp_path)), stored_rows(awkward_dir)
     for batch_id, batch in enumerate([rows[1000:], rows[3:1000], rows[:3]]):
         after_a_crash(summary.table, summary.add, batch_id, frame(spark, batch))
-    assert summary.table.read_batch(2).count() <= 3
+    assert len(list(tmp_path.glob("summary/batch=2/part=*"))) <= 3
     assert_as_stated(summary.read(), queries.monthly_summary_upsert, awkward_dir)
 
 
