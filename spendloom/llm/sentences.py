@@ -8,15 +8,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import TEXT_END, binary_array, joined_bytes, list_array, offsets_of, ranges
+from spendloom.llm.arrays import (
+    TEXT_END,
+    binary_array,
+    joined_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+)
 from spendloom.llm.corpus import document_text, settle
 from spendloom.llm.hashing import word_spans
 
 # Longer words and sentences are read in pieces, so that one of them is of bounded size.
 WORD_BYTES, SENTENCE_WORDS = 32, 40
 
-# A toxic document is taken to owe its label to this share of its words, or to two of them.
-WITNESS_SHARE = 0.01
+# A toxic document is taken to owe its label to this share of its words, or to two of them, and
+# to any others that have this share of the evidence against its worst.
+WITNESS_SHARE, _NEARLY_AS_TELLING = 0.01, 0.7
 
 _BREAKS = string.whitespace.encode() + bytes([TEXT_END])
 _TO_SPACES = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
@@ -55,7 +63,7 @@ def read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def split_sentences(labelled: DataFrame) -> DataFrame:
-    """``document, words, toxic`` for the sentences of texts that have a ``toxic`` label of 0 or 1."""
+    """``document, words, toxic`` for the sentences of texts whose ``toxic`` is 0 or 1."""
     words = F.arrow_udf(lambda texts: list_array(*read_words(texts)), "array<string>")
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(SENTENCE_WORDS))
     return (
@@ -90,13 +98,15 @@ def label_sentences(labelled: DataFrame) -> DataFrame:
     )
     in_document = Window.partitionBy("document")
     rank = F.row_number().over(in_document.orderBy(F.desc("evidence"), "sentence", "place"))
+    among_worst = rank <= F.greatest(F.lit(2), F.count("*").over(in_document) * WITNESS_SHARE)
+    near_worst = F.col("evidence") >= _NEARLY_AS_TELLING * F.max("evidence").over(in_document)
     witnesses = (
         words.where("toxic")
         .select("document", F.xxhash64("words").alias("sentence"), "place", _cues())
         .join(evidence, "cue", "left")
         .groupBy("document", "sentence", "place")
         .agg(F.max("evidence").alias("evidence"))
-        .withColumn("tells", rank <= F.greatest(F.lit(2), F.count("*").over(in_document) * WITNESS_SHARE))
+        .withColumn("tells", among_worst | near_worst)
         .where("tells")
     )
     toxic = sentences.where("toxic").withColumn("sentence", F.xxhash64("words"))
