@@ -1,6 +1,6 @@
 """Compiling several regular expressions into one minimal deterministic automaton over bytes.
 
-Patterns may use ASCII literals, classes, ``.``, the escapes ``\\d \\s \\w \\t \\n \\r \\xHH``, groups,
+Patterns may use ASCII literals, classes, ``.``, escapes like ``\\d \\s \\w \\n \\xHH``, groups,
 ``|``, ``* + ? {m,n}`` and a leading ``(?i)``. Every byte of a character beyond ASCII matches ``.``
 and negated classes. Anchors, back references, look-around and lazy repeats are refused.
 """

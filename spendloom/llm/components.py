@@ -9,7 +9,7 @@ from spendloom.llm.corpus import settle
 
 
 def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
-    """``node, root`` for every node of the ``node, root`` pairs; the root is the smallest reachable.
+    """Each ``node`` that occurs in the ``node, root`` pairs, with the smallest reachable ``root``.
 
     Each pass deals the links to bounded groups, turns every group into stars around its smallest
     nodes, and then lets each node skip to its root's root. These are the small-star and large-star
@@ -19,13 +19,14 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     n_links = links.count()
     while True:
         group = F.pmod(F.xxhash64("node"), F.lit(1 + n_links // links_per_task))
-        stars = settle(links.groupBy(group.alias("group")).applyInArrow(_stars, "node long, root long"))
-        per_node = stars.groupBy("node").agg(F.min("root").alias("next"), F.max("root").alias("last"))
+        groups = links.groupBy(group.alias("group"))
+        stars = settle(groups.applyInArrow(_stars, "node long, root long"))
+        if n_links < links_per_task:
+            return stars
+        roots = stars.groupBy("node").agg(F.min("root").alias("next"), F.max("root").alias("last"))
         # Every root is also listed as a node, so this join loses nothing.
-        hooked = stars.join(per_node.withColumnRenamed("node", "root"), "root")
-        if n_links < links_per_task or (
-            per_node.where("next < last").isEmpty() and hooked.where("next < root").isEmpty()
-        ):
+        hooked = stars.join(roots.withColumnRenamed("node", "root"), "root")
+        if roots.where("next < last").isEmpty() and hooked.where("next < root").isEmpty():
             return stars.distinct()
         links = settle(hooked.select("node", F.col("next").alias("root")).distinct())
         n_links = links.count()

@@ -22,6 +22,7 @@ from spendloom.plans.lookup import attach
 
 MIN_MATCH, MIN_COVERAGE = 4, 0.5
 
+_ITEMS = "item_id long, tokens array<long>, seeds array<long>"
 _PIECE_BYTES = 1 << 20
 
 # The filter tests three slices of a seed's hash, in at most 2**27 bits, which are 16 MiB.
@@ -43,7 +44,8 @@ def find_contamination(
     items with the same text count once, under their smallest id. A text with fewer than
     ``min_match`` words, on either side, holds no tile and so matches nothing.
     """
-    best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "item"))
+    best_first = F.struct(-F.col("coverage"), "item_id", "tiles")
+    best = F.min_by(F.struct("item_id", "coverage", "tiles"), best_first)
     findings = (
         _covered_items(documents, benchmark, min_match, min_coverage)
         .groupBy("key")
@@ -79,7 +81,7 @@ def _covered_items(
     items = settle(
         benchmark.groupBy(document_text())
         .agg(F.min("item_id").cast("long").alias("item_id"))
-        .mapInArrow(partial(_tokenize, min_match), "item_id long, tokens array<long>, seeds array<long>")
+        .mapInArrow(partial(_tokenize, min_match), _ITEMS)
         .withColumn("item", F.monotonically_increasing_id())
         .withColumn("needed", F.ceil(F.size("tokens") * min_coverage - 1e-9))
     )
@@ -97,10 +99,11 @@ def _covered_items(
         .count()
         .where(F.col("count") * min_match >= F.col("lacking"))
     )
+    # Marked as non-deterministic, so that the filter on its result does not run it a second time.
     tiled = F.arrow_udf(
         lambda tokens, shared: _tile_pairs(tokens, shared, min_match),
         "array<struct<item_start: long, doc_start: long, length: long>>",
-    )
+    ).asNondeterministic()
     covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, n: total + n)
     return (
         pairs.join(items, "item")
@@ -111,7 +114,7 @@ def _covered_items(
         .groupBy("key", "item")
         .agg(F.collect_list(F.struct("start", "places")).alias("shared"))
         .join(items, "item")
-        .withColumn("tiles", tiled.asNondeterministic()("tokens", "shared"))
+        .withColumn("tiles", tiled("tokens", "shared"))
         .where(covered >= F.col("needed"))
         .select("key", "item", "item_id", (covered / F.size("tokens")).alias("coverage"), "tiles")
     )
@@ -181,8 +184,8 @@ def _probe(
             passing = np.flatnonzero((octets[bit >> 3] >> (bit & 7)) & 1)
             seeds, at = seeds[passing], at[passing]
         row = np.searchsorted(offsets, at, "right") - 1
-        hits = pa.record_batch({"key": piece["key"].take(row), "seed": seeds, "place": at - offsets[row]})
-        yield hits.filter(at + min_match <= offsets[row + 1])
+        hits = {"key": piece["key"].take(row), "seed": seeds, "place": at - offsets[row]}
+        yield pa.record_batch(hits).filter(at + min_match <= offsets[row + 1])
 
 
 def _tile_pairs(tokens: pa.Array, shared: pa.Array, min_match: int) -> pa.Array:

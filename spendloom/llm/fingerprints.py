@@ -54,13 +54,13 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def signature_hex(signature: Column | str) -> Column:
     """A signature as text, eight hexadecimal digits to a sample."""
-    digits = F.transform(signature, lambda sample: F.right(F.lpad(F.hex(sample), 16, "0"), F.lit(8)))
+    digits = F.transform(signature, lambda n: F.right(F.lpad(F.hex(n), 16, "0"), F.lit(8)))
     return F.lower(F.array_join(digits, ""))
 
 
 def _weighted_terms(texts: DataFrame, identity: Sequence[str]) -> DataFrame:
     """A row per text and distinct word, counted inside the text's own row and not by a shuffle."""
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    hashes = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), lambda w: F.xxhash64(w))
     terms = F.col("terms")
     cuts = F.filter(
         F.sequence(F.lit(0), F.size(terms)),
@@ -69,7 +69,7 @@ def _weighted_terms(texts: DataFrame, identity: Sequence[str]) -> DataFrame:
     # A text without words has no cuts, and gets one row with a null term of weight 1.
     weight = F.coalesce(F.col("cut") - F.get("cuts", F.col("run") - 1), F.lit(1))
     return (
-        texts.select(*identity, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("terms"))
+        texts.select(*identity, F.sort_array(hashes).alias("terms"))
         .withColumn("cuts", cuts)
         .select("*", F.posexplode_outer("cuts").alias("run", "cut"))
         .where(~F.col("run").eqNullSafe(0))

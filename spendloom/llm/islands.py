@@ -123,11 +123,17 @@ def _sieve(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for piece in pieces(batches, _PIECE_BYTES):
         values, offsets = rule.sets(piece["text"])
         sizes = np.diff(offsets)
-        passes = (np.asarray(piece["n_shared"].fill_null(0)) >= rule.shared_runs(sizes)) & (sizes > 0)
+        n_shared = np.asarray(piece["n_shared"].fill_null(0))
+        passes = (n_shared >= rule.shared_runs(sizes)) & (sizes > 0)
         values, offsets = take_rows(values, offsets, np.flatnonzero(passes))
-        shingles = binary_array(values, 8 * offsets).take(pa.array(passes.cumsum() - 1, mask=~passes))
+        own_or_null = pa.array(passes.cumsum() - 1, mask=~passes)
         yield pa.record_batch(
-            {"key": piece["key"], "doc_id": piece["doc_id"], "n_shingles": sizes, "shingles": shingles}
+            {
+                "key": piece["key"],
+                "doc_id": piece["doc_id"],
+                "n_shingles": sizes,
+                "shingles": binary_array(values, 8 * offsets).take(own_or_null),
+            }
         )
 
 

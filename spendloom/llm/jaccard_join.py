@@ -7,7 +7,7 @@ and inside the task after that, and the last ones are compared exactly.
 """
 
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,8 @@ def drop_near_duplicates(
         .where("NOT stays OR count > 1")
     )
     rows = attach(keyed_rows(documents), verdicts, ["key"], weight="count")
-    repeated = rows.where("stays").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    one_of_equals = F.min_by("row", F.to_json("row")).alias("row")
+    repeated = rows.where("stays").groupBy("key").agg(one_of_equals)
     return rows.where("stays IS NULL").select("row.*").union(repeated.select("row.*"))
 
 
@@ -95,7 +96,11 @@ def _group(documents: DataFrame, rule: LinkRule, capacity: int, core_radius: flo
     nodes = settle(
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.first("shingles").alias("shingles"), F.count("*").alias("n_rows"), F.min(place).alias("first"))
+        .agg(
+            F.first("shingles").alias("shingles"),
+            F.count("*").alias("n_rows"),
+            F.min(place).alias("first"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = nodes.join(find_islands(nodes, rule), "node").withColumn("resident", F.lit(True))
@@ -113,7 +118,9 @@ def _group(documents: DataFrame, rule: LinkRule, capacity: int, core_radius: flo
     return attach(sets.drop("shingles"), found, ["digest"])
 
 
-def _join_regions(members: DataFrame, rule: LinkRule, capacity: int, core_radius: float) -> DataFrame:
+def _join_regions(
+    members: DataFrame, rule: LinkRule, capacity: int, core_radius: float
+) -> DataFrame:
     """``node, root, n_links``: stars that connect what is linked, and partial counts of links."""
     ready, found = [], []
     while True:
@@ -122,11 +129,11 @@ def _join_regions(members: DataFrame, rule: LinkRule, capacity: int, core_radius
             ready.append(members.withColumn("side", F.col("node")))
             break
         members = attach(members, large, ["region"])
-        ready.append(members.where("n_blocks IS NULL").select(*_MEMBER, F.col("node").alias("side")))
+        ready.append(members.where("n_blocks IS NULL").selectExpr(*_MEMBER, "node AS side"))
 
         placed = _place(members.where("n_blocks > 1"), rule)
-        dense = placed.where("NOT divides").withColumn("core", F.col("distance") < core_radius - 1e-9)
-        tiles, core_links = _tile(dense, capacity)
+        core = F.col("distance") < core_radius - pivots.ROUNDING
+        tiles, core_links = _tile(placed.where("NOT divides").withColumn("core", core), capacity)
         ready.append(tiles)
         found.append(core_links)
         members = (
@@ -153,17 +160,18 @@ def _n_blocks(capacity: float, among: Column | None = None) -> Column:
 def _place(members: DataFrame, rule: LinkRule) -> DataFrame:
     """Find the cells of large regions block by block, and whether that ``divides`` the region."""
     draw = F.xxhash64("region", "node")
-    candidates = top_k(members, ["region"], [draw], pivots.N_PIVOTS, "rank").select(
-        *_MEMBER, F.lit(True).alias("candidate"), F.expr("explode(sequence(0, n_blocks - 1)) AS block")
+    candidates = top_k(members, ["region"], [draw], pivots.N_PIVOTS, "rank").selectExpr(
+        *_MEMBER, "true AS candidate", "explode(sequence(0, n_blocks - 1)) AS block"
     )
-    blocks = candidates.union(members.select(*_MEMBER, F.lit(False), F.pmod(draw, F.col("n_blocks"))))
+    dealt = members.select(*_MEMBER, F.lit(False), F.pmod(draw, F.col("n_blocks")))
+    blocks = candidates.union(dealt)
     placed = settle(
         blocks.groupBy("region", "block").applyInArrow(
             lambda block: pivots.place_in_cells(rule, block), _PLACED
         )
     )
-    size = F.sum("at_home")
-    divides = (F.max("held") <= pivots.LARGEST_CELL * size) & (F.sum("held") <= pivots.MOST_COPIES * size)
+    largest, copies = F.max("held") / F.sum("at_home"), F.sum("held") / F.sum("at_home")
+    divides = (largest <= pivots.LARGEST_CELL) & (copies <= pivots.MOST_COPIES)
     outcomes = (
         placed.select("region", "home", F.explode("cells").alias("cell"))
         .groupBy("region", "cell")
@@ -193,7 +201,7 @@ def _tile(dense: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
     tiles = (
         dense.withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, n_outer + IF(core, 0, n_core) - 1))"))
-        .withColumn("region", F.expr("xxhash64(region, least(block, other), greatest(block, other))"))
+        .withColumn("region", F.xxhash64("region", F.sort_array(F.array("block", "other"))))
         .select(*_MEMBER, F.expr("IF(block = other, node, block)").alias("side"))
     )
     return tiles, dense.where(core).select("node", "root", n_links)

@@ -143,6 +143,7 @@ def _thresholds(sizes: DataFrame, searches: DataFrame) -> DataFrame:
     rows = sizes.where("size > 0").select("source_key", "size", "draw")
     searches = searches.select("source_key", "budget", "wanted", F.lit(0).alias("parent"))
     in_order = Window.partitionBy("source_key", "budget").orderBy("bucket")
+    words_before = F.sum("words").over(in_order) - F.col("words")
     found = []
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         rows = rows.withColumn("bucket", F.shiftright("draw", shift))
@@ -152,7 +153,7 @@ def _thresholds(sizes: DataFrame, searches: DataFrame) -> DataFrame:
         boundaries = materialize(
             histogram.withColumn("parent", F.shiftright("bucket", _BUCKET_BITS))
             .join(searches, ["source_key", "parent"])
-            .withColumn("wanted", F.col("wanted") - (F.sum("words").over(in_order) - F.col("words")))
+            .withColumn("wanted", F.col("wanted") - words_before)
             .where("wanted >= 0 AND wanted < words")
         )
         # A bucket with a single draw is taken if that comes nearer to the target.
@@ -164,5 +165,6 @@ def _thresholds(sizes: DataFrame, searches: DataFrame) -> DataFrame:
             break
         searches = crowded.select("source_key", "budget", "wanted", F.col("bucket").alias("parent"))
         buckets = crowded.select("source_key", "bucket", F.lit(True).alias("open")).distinct()
-        rows = materialize(attach(rows, buckets, ["source_key", "bucket"]).where("open").drop("open"))
+        at_boundary = attach(rows, buckets, ["source_key", "bucket"]).where("open")
+        rows = materialize(at_boundary.drop("open"))
     return reduce(DataFrame.union, found)

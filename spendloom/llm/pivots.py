@@ -22,8 +22,10 @@ LARGEST_CELL, MOST_COPIES = 0.9, 2
 # Cell 0 has no pivot. It takes the sets that are further than this from all pivots.
 _FAR = 0.5
 
+# Allowance for the rounding of distances, always on the side of comparing more.
+ROUNDING = 1e-9
+
 _LEAF_MEMBERS = 16
-_ROUNDING = 1e-9
 _MATRIX_CELLS = 4_000_000
 
 
@@ -109,8 +111,8 @@ def _leaves(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Split a region for as long as that pays, into pairs of residents and members."""
     if len(members) > _LEAF_MEMBERS:
-        n_candidates = min(N_PIVOTS, len(members) // 4)
-        candidates = np.random.default_rng(len(members)).choice(members, n_candidates, replace=False)
+        shuffled = np.random.default_rng(len(members)).permutation(members)
+        candidates = shuffled[: min(N_PIVOTS, len(members) // 4)]
         home, windows = _cells(sets.distances(members, _spread(sets, candidates, rule)), rule)
         shares = windows.mean(axis=0)
         if shares.max() <= LARGEST_CELL and shares.sum() <= MOST_COPIES:
@@ -137,6 +139,6 @@ def _cells(distances: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, np.ndarra
     pivot, so a cell's window reaches two radii beyond its boundary.
     """
     distances = np.column_stack([np.full(len(distances), _FAR), distances])
-    play = np.where(np.arange(distances.shape[1]) > 0, rule.radius + _ROUNDING, 0)
+    play = np.where(np.arange(distances.shape[1]) > 0, rule.radius + ROUNDING, 0)
     windows = distances - play <= (distances + play).min(axis=1, keepdims=True)
     return distances.argmin(axis=1), windows

@@ -1,9 +1,9 @@
 """A support vector machine on the gap-weighted subsequence kernel of words (Lodhi et al., 2002).
 
 A word, with a mark at each end, is described by its subsequences of ``ORDER`` characters. Each
-counts less by the factor ``DECAY`` for every character that it skips, up to ``MAX_GAPS`` of them, so
-a word with inserted or dropped characters stays close to the original. The kernel is the cosine of
-two such descriptions.
+counts less by the factor ``DECAY`` for every character that it skips, up to ``MAX_GAPS`` of them,
+so a word with inserted or dropped characters stays close to the original. The kernel is the cosine
+of two such descriptions.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ ORDER, MAX_GAPS, DECAY = 3, 3, 0.7
 
 # Subsequences are numbered by a hash of this many bits, with one odd multiplier per character.
 _HASH_BITS = 20
-_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _BLOCK_WORDS = 1024
 
 
@@ -96,7 +96,7 @@ def _descriptions(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
 
         for first in range(0, len(rows), _BLOCK_WORDS):
             block = letters[first : first + _BLOCK_WORDS]
-            hashes = sum((block * factor).take(at, axis=1) for factor, at in zip(_MULTIPLIERS, picks))
+            hashes = sum((block * odd).take(at, axis=1) for odd, at in zip(_MULTIPLIERS, picks))
             packed = np.sort(hashes >> spare_bits << spare_bits | gaps, axis=1)
             features = packed >> spare_bits
             new = np.ones(features.shape, bool)

@@ -113,7 +113,8 @@ def merge_runs(
                 if rival is None:
                     losers[node] = record
                     break
-                mine, theirs = tails[record][known - lcps[record] :], tails[rival][known - lcps[rival] :]
+                mine = tails[record][known - lcps[record] :]
+                theirs = tails[rival][known - lcps[rival] :]
                 same = 0
                 if mine[:1] == theirs[:1]:
                     n = min(len(mine), len(theirs))

@@ -9,7 +9,7 @@ Neighbouring windows mostly share an anchor, which makes one record stand for al
 - ``suffix``: those from the anchor on, and ``before``: those before it, backwards;
 - ``slot``: a hash of the key. A bucket is a range of slots.
 
-A record with an empty suffix only carries word that its bytes are already known to repeat.
+A record with an empty suffix is only a notice that its bytes are already known to repeat.
 """
 
 from collections.abc import Iterable, Iterator
@@ -142,7 +142,7 @@ class Sample:
             data, offsets = joined_bytes(piece["text"])
             shift = np.asarray(piece["start"]) - offsets[:-1]
             for block in self._places(data, offsets):
-                listed = np.searchsorted(slots, block[-1], "right") > np.searchsorted(slots, block[-1])
+                listed = slots.searchsorted(block[-1], "right") > slots.searchsorted(block[-1])
                 row, start, anchor, end, slot = (column[listed == inside] for column in block)
                 if len(row):
                     yield pa.record_batch(
@@ -164,7 +164,7 @@ class Sample:
         return suffix_runs.write_runs(records.take(order), buckets[order])
 
     def _without_twins(self, records: pa.RecordBatch, bucket_slots: int) -> pa.RecordBatch:
-        """Word of the spans of equal records, then one of each, sorted by bucket and suffix.
+        """Notices for the records that have equals, then one of each, sorted by bucket and suffix.
 
         However many copies a text has, each block thus sends its suffixes only once.
         """
@@ -179,7 +179,8 @@ class Sample:
         spread = mix((np.asarray(known["mark"]) + np.asarray(known["start"])).view(np.uint64))
         nothing = pa.repeat(b"", len(known))
         columns = [*known.columns, self._slots(spread), nothing, nothing]
-        return pa.concat_batches([pa.record_batch(columns, records.schema), records.filter(~follows)])
+        notices = pa.record_batch(columns, records.schema)
+        return pa.concat_batches([notices, records.filter(~follows)])
 
     def _match_windows(self, records: pa.RecordBatch, lcps: np.ndarray) -> pa.RecordBatch:
         """The spans of the repeated windows of records in suffix order, given their LCP array.
@@ -199,8 +200,8 @@ class Sample:
             repeated = np.concatenate([order[pairs], order[pairs + 1]])
             least[repeated[least[repeated] < 0]] = most[repeated] = lead
         anchors = np.asarray(records["start"]) + byte_lengths(records["before"])
-        columns = [records["id"], records["mark"], anchors - most, anchors - least + self.min_length]
-        return pa.record_batch(columns, SPAN).filter(most >= 0)
+        start, end = anchors - most, anchors - least + self.min_length
+        return pa.record_batch([records["id"], records["mark"], start, end], SPAN).filter(most >= 0)
 
 
 def _join_spans(spans: pa.RecordBatch) -> pa.RecordBatch:

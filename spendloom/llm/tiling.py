@@ -48,7 +48,7 @@ def greedy_tiles(item: Sequence[int], document: Sequence[int | None], min_match:
         while matches:
             shortness, i, d = heapq.heappop(matches)
             length = -shortness
-            free = [None not in pair for pair in zip(left.free[i : i + length], right.free[d : d + length])]
+            free = [None not in (left.free[i + n], right.free[d + n]) for n in range(length)]
             if all(free):
                 tiles.append(Tile(i, d, length))
                 left.free[i : i + length] = right.free[d : d + length] = [None] * length

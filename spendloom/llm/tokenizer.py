@@ -33,7 +33,8 @@ class Vocabulary:
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a ``.tiktoken`` file; by default ``DEFAULT_RANKS`` in the folder TOKENIZER_DIR."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
-            return cls({base64.b64decode(text): int(rank) for text, rank in map(bytes.split, lines)})
+            entries = map(bytes.split, lines)
+            return cls({base64.b64decode(text): int(rank) for text, rank in entries})
 
     @property
     def end_of_text(self) -> int:

@@ -80,7 +80,8 @@ def train_toxicity(
 def fit_sentences(sentences: DataFrame, max_sentences: int, n_landmarks: int) -> KernelSvm:
     """Fit the machine to a bounded sample of sentences, given as ``words, toxic``."""
     sample = _sample(sentences.distinct(), "words", max_sentences).toArrow()
-    return _fit_bags(sample["words"].combine_chunks(), np.asarray(sample["toxic"], bool), n_landmarks)
+    words, toxic = sample["words"].combine_chunks(), np.asarray(sample["toxic"], bool)
+    return _fit_bags(words, toxic, n_landmarks)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -92,7 +93,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return _with_margins(texts, model.machine).select("doc_id", _score(model))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, that score under the threshold."""
     scored = _with_margins(keyed_texts(documents), model.machine)
     return without(documents, scored.where(_score(model) >= threshold).select("key").distinct())
@@ -120,7 +123,8 @@ def _fit_bags(sentences: pa.Array, toxic: np.ndarray, n_landmarks: int) -> Kerne
     sentence = np.asarray(pc.list_parent_indices(sentences))
     in_toxic = toxic[sentence]
     suspects, sentence = words[in_toxic], sentence[in_toxic]
-    n_toxic, n_clean = (np.bincount(w, minlength=len(vocabulary)) for w in (suspects, words[~in_toxic]))
+    n_toxic = np.bincount(suspects, minlength=len(vocabulary))
+    n_clean = np.bincount(words[~in_toxic], minlength=len(vocabulary))
 
     clean = np.flatnonzero(n_clean)
     negatives = np.random.default_rng(0).permutation(clean)[:_NEW_NEGATIVES]
@@ -178,8 +182,8 @@ def _summarise_margins(
             worst = np.sort(np.append(margins[first:last], [_CLEAN_MARGIN] * 2))[::-1]
             count = max(2, int(WITNESS_SHARE * (last - first)))
             summaries[row] = worst[0], worst[1], worst[:count].sum() / count
-        cuts = _N_SUMMARIES * np.arange(len(piece) + 1)
-        yield piece.drop_columns("text").append_column("margins", list_array(summaries.ravel(), cuts))
+        listed = list_array(summaries.ravel(), _N_SUMMARIES * np.arange(len(piece) + 1))
+        yield piece.drop_columns("text").append_column("margins", listed)
 
 
 def _score(model: ToxicityModel) -> Column:

@@ -23,7 +23,10 @@ def prose(n_words, seed):
 
 def corpus(spark, rows, partitions=3):
     """Documents from texts, or from ``(doc_id, text[, source])``, with clashing extra columns."""
-    full = [(n, row, "web") if not isinstance(row, tuple) else (*row, "web")[:3] for n, row in enumerate(rows)]
+    full = [
+        (n, row, "web") if not isinstance(row, tuple) else (*row, "web")[:3]
+        for n, row in enumerate(rows)
+    ]
     table = spark.createDataFrame(full, "doc_id long, text string, source string")
     return with_clashes(table.coalesce(partitions))
 

@@ -67,7 +67,9 @@ def test_items_with_common_wording_lose_no_pair(spark, as_on_a_cluster):
     for n, text in enumerate(texts):
         shares = [sum(tile[2] for tile in plain_tiles(item, text, 3)) / len(item) for item in items]
         count = sum(share >= 0.7 for share in shares)
-        expected.append((n, count, *((shares.index(max(shares)), max(shares)) if count else (None, 0.0))))
+        expected.append(
+            (n, count, *((shares.index(max(shares)), max(shares)) if count else (None, 0.0)))
+        )
     table = benchmark(spark, enumerate(map(" ".join, items)))
     found = find_contamination(corpus(spark, list(map(" ".join, texts))), table, 3, 0.7)
     assert_same_rows(rows_of(found, "doc_id", "n_items", "item_id", "coverage"), expected)
@@ -84,7 +86,9 @@ def test_odd_documents_and_items(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(find_contamination(corpus(spark, []), benchmark(spark, [(1, prose(9, 1))]))) == []
+    assert rows_of(
+        find_contamination(corpus(spark, []), benchmark(spark, [(1, prose(9, 1))]))
+    ) == []
     found = find_contamination(corpus(spark, [prose(9, 1)]), benchmark(spark, []))
     assert rows_of(found) == [(0, False, 0, None, 0.0, [])]
 
@@ -96,5 +100,9 @@ def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, sample_d
     items = list(map(plain, stored_rows(sample_dir, "benchmark")))
     texts = {row["doc_id"]: plain(row) for row in stored_rows(sample_dir, "documents")}
     quoting = {n for n, text in texts.items() if any(item in text for item in items)}
-    flagged = {row.doc_id for row in queries.benchmark_leaks(spark, sample_dir).collect() if row.contaminated}
+    flagged = {
+        row.doc_id
+        for row in queries.benchmark_leaks(spark, sample_dir).collect()
+        if row.contaminated
+    }
     assert quoting and quoting <= flagged and len(flagged) <= 1.2 * len(quoting)

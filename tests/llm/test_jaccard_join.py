@@ -82,7 +82,9 @@ def test_cells_within_a_task_lose_no_link(width, percent):
     region = {"node": numbers, "side": numbers, "shingles": binary_array(values, 8 * offsets)}
     region |= {"n_rows": [1] * len(texts), "resident": [True] * len(texts)}
     found = [tuple(row.values()) for row in pivots.join_region(rule, pa.table(region)).to_pylist()]
-    assert found == [(n, root, links) for n, _, root, links in all_pairs(texts, width, percent) if links]
+    assert found == [
+        (n, root, links) for n, _, root, links in all_pairs(texts, width, percent) if links
+    ]
 
 
 def test_all_blocks_of_a_region_choose_the_same_cells():
@@ -96,7 +98,9 @@ def test_all_blocks_of_a_region_choose_the_same_cells():
         block["candidate"] = [place < 20 for place in range(len(nodes))]
         return pivots.place_in_cells(rule, pa.table(block)).to_pylist()
 
-    assert placed(range(200)) == [row for n in range(0, 200, 10) for row in placed(range(n, n + 10))]
+    assert placed(range(200)) == [
+        row for n in range(0, 200, 10) for row in placed(range(n, n + 10))
+    ]
 
 
 def test_regions_too_large_for_a_task_give_the_same_links(spark):
@@ -107,7 +111,11 @@ def test_regions_too_large_for_a_task_give_the_same_links(spark):
 
 def test_odd_rows_and_the_exact_threshold(spark, as_on_a_cluster):
     words = prose(14, "edge").split()
-    edge = [(20, " ".join(words)), (21, "\n".join(words[:12]).replace("a", "A")), (22, " ".join(words[3:]))]
+    edge = [
+        (20, " ".join(words)),
+        (21, "\n".join(words[:12]).replace("a", "A")),
+        (22, " ".join(words[3:])),
+    ]
     rows = odd_rows() + edge + [(23, prose(40, "nameless")), (24, " ONE ")]
     expected = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 0, 3, 0), (None, 0, None, 0), (8, 1, 8, 0)]
     expected += [(4, 1, 4, 1), (24, 1, 4, 1), (None, 36, 23, 1), (23, 36, 23, 1)]
@@ -121,7 +129,9 @@ def test_one_row_of_each_group_stays(spark):
     documents = corpus(spark, odd_rows() + copies + [(2, ""), (23, prose(40, "nameless"))])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert [n for n, in rows_of(kept, "doc_id")] == [-7, 1, 2, 2, 3, 4, 5, 6, 6, 8, 23, 100, 2**62, None]
+    assert [n for n, in rows_of(kept, "doc_id")] == [
+        -7, 1, 2, 2, 3, 4, 5, 6, 6, 8, 23, 100, 2**62, None
+    ]
 
 
 def test_a_chain_over_many_tasks_becomes_one_component(spark):

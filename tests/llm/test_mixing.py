@@ -35,7 +35,9 @@ def test_what_a_small_source_cannot_take_is_shared_again(spark, as_on_a_cluster)
     documents = corpus(spark, [(n, "word", name) for n, name in enumerate(names)])
     plan = plan_mix(documents, weights(spark, tiny=5, small=2, large=2, hot=1)).collect()
     targets, taken = targets_and_taken(plan)
-    assert targets == pytest.approx({"tiny": 3e3, "small": 3e4, "large": 134e3 / 3, "hot": 67e3 / 3})
+    assert targets == pytest.approx(
+        {"tiny": 3e3, "small": 3e4, "large": 134e3 / 3, "hot": 67e3 / 3}
+    )
     assert taken == {"tiny": 3_000, "small": 30_000, "large": 44_667, "hot": 22_333}
     assert {row.copies for row in plan if row.source == "large"} == {1, 2}
 

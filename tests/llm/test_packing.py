@@ -33,7 +33,8 @@ def unpack(sequences, vocabulary, length):
         assert (bounds[0], bounds[-1]) == (0, row["n_tokens"])
         assert (ids[n, bounds[-1] :] == vocabulary.end_of_text).all()
         assert not positions[n, bounds[-1] :].any()
-        for doc_id, offset, (a, b) in zip(row["doc_ids"], row["doc_offsets"], pairwise(bounds), strict=True):
+        listed = zip(row["doc_ids"], row["doc_offsets"], pairwise(bounds), strict=True)
+        for doc_id, offset, (a, b) in listed:
             assert np.array_equal(positions[n, a:b], np.arange(b - a))
             segments.append((doc_id, offset, tuple(ids[n, a:b].tolist())))
     return segments
@@ -43,7 +44,9 @@ def plain_segments(rows, vocabulary, length):
     encode = vocabulary.encoding().encode_ordinary
     end = vocabulary.end_of_text
     documents = [(doc_id, (*encode(text or ""), end)) for doc_id, text, *_ in rows]
-    return [(i, at, ids[at : at + length]) for i, ids in documents for at in range(0, len(ids), length)]
+    return [
+        (i, at, ids[at : at + length]) for i, ids in documents for at in range(0, len(ids), length)
+    ]
 
 
 def test_each_segment_goes_to_the_fullest_sequence_with_room():
@@ -60,7 +63,9 @@ def test_each_segment_goes_to_the_fullest_sequence_with_room():
 
 def test_encoding_word_by_word_changes_no_id(vocabulary):
     rng = random.Random(6)
-    parts = [" ", "  ", "\n", "\t", "'s", "'", "word", "é", "12", "!", "\u00a0", "\u3000", "\x85", "😀"]
+    parts = [
+        " ", "  ", "\n", "\t", "'s", "'", "word", "é", "12", "!", "\u00a0", "\u3000", "\x85", "😀"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
     ids, offsets = ColumnEncoder(vocabulary)(pa.array(texts))
     encode, end = vocabulary.encoding().encode_ordinary, vocabulary.end_of_text

@@ -40,7 +40,9 @@ def test_an_automaton_accepts_exactly_what_its_patterns_match():
     whole, starts = compile_patterns(patterns), compile_patterns(patterns, find_starts=True)
     for text in map("".join, itertools.product("abc", repeat=5)):
         accepted = whole.accepts[whole.states(text.encode())].tolist()
-        assert accepted == [[bool(re.fullmatch(p, text[: n + 1])) for p in patterns] for n in range(5)]
+        assert accepted == [
+            [bool(re.fullmatch(p, text[: n + 1])) for p in patterns] for n in range(5)
+        ]
         begun = starts.accepts[starts.states(text.encode()[::-1])][::-1].tolist()
         assert begun == [[bool(re.match(p, text[n:])) for p in patterns] for n in range(5)]
 
@@ -66,7 +68,8 @@ def test_random_texts_match_plain_regular_expressions(spark):
     texts.append("token=secret = madeupmadeupmadeup")
     found = spans_by_id(scan_secrets(corpus(spark, texts), BASE_RULES))
     assert found == {n: plain_spans(text) for n, text in enumerate(texts)}
-    assert found[600] == [] and {s[0] for spans in found.values() for s in spans} == {"assign", "access", "hex"}
+    assert found[600] == []
+    assert {s[0] for spans in found.values() for s in spans} == {"assign", "access", "hex"}
 
 
 def test_known_token_shapes_are_found_too(spark):

@@ -32,7 +32,9 @@ def plain_repeats(texts, length):
 
 
 def assert_exact(result, rows, length):
-    found = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result.collect()]
+    found = [
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result.collect()
+    ]
     expected = plain_repeats([row[1] for row in rows], length)
     assert Counter(found) == Counter((row[0], *rest) for row, rest in zip(rows, expected))
 
@@ -40,8 +42,12 @@ def assert_exact(result, rows, length):
 def test_merged_front_coded_runs_are_sorted_with_true_lcps():
     rng = random.Random(1)
     for n_runs in [1, 2, 3, 5, 8, 13] * 10:
-        records = [(n, bytes(rng.choices(b"\0\0\0a\xff", k=rng.randint(0, 20)))) for n in range(n_runs)]
-        records += [(rng.randrange(n_runs), rng.choice(records)[1][: rng.randint(0, 20)]) for _ in range(40)]
+        records = [
+            (n, bytes(rng.choices(b"\0\0\0a\xff", k=rng.randint(0, 20)))) for n in range(n_runs)
+        ]
+        records += [
+            (rng.randrange(n_runs), rng.choice(records)[1][: rng.randint(0, 20)]) for _ in range(40)
+        ]
         buckets, suffixes = zip(*sorted(records))
         runs = suffix_runs.write_runs(pa.record_batch({"suffix": suffixes}), np.array(buckets))
         coded, offsets = suffix_runs.read_runs(runs["run"])
@@ -58,7 +64,9 @@ def test_any_key_length_finds_every_repeat(length, key_length):
     rng = random.Random(length)
     texts = ["".join(rng.choices("ab", k=size)) for size in (0, 15, 24, 300, 70_000)] + ["abc" * 50]
     numbers = range(len(texts))
-    batch = pa.record_batch({"id": numbers, "mark": numbers, "start": [0] * len(texts), "text": texts})
+    batch = pa.record_batch(
+        {"id": numbers, "mark": numbers, "start": [0] * len(texts), "text": texts}
+    )
     sample = Sample(length, key_length, n_slots=1)
     runs = sample.sort_texts([batch[:4], batch[4:]], np.zeros(0, int), 1)
     covered = [bytearray(len(text)) for text in texts]
@@ -89,7 +97,9 @@ def test_crowded_keys_and_several_exchanges_change_nothing(spark):
     def noise():
         return "".join(rng.choices("ab", k=rng.randint(0, 40)))
 
-    rows = list(enumerate([noise() + footer + noise() for _ in range(300)] + [prose(30, "hot")] * 150))
+    rows = list(
+        enumerate([noise() + footer + noise() for _ in range(300)] + [prose(30, "hot")] * 150)
+    )
     assert_exact(remove_repeats(corpus(spark, rows), 48, bucket_records=200, fan_out=3), rows, 48)
 
 

@@ -56,7 +56,9 @@ def test_the_kernel_counts_gapped_subsequences():
     assert kernel_matrix(pa.array(words), pa.array(words)) == pytest.approx(expected, abs=1e-5)
     coefficients = np.linspace(-1, 2, len(words))
     machine = KernelSvm.of_landmarks(pa.array(words), coefficients, 0.5)
-    assert machine.margins(pa.array(words)) == pytest.approx(expected @ coefficients + 0.5, abs=1e-5)
+    assert machine.margins(pa.array(words)) == pytest.approx(
+        expected @ coefficients + 0.5, abs=1e-5
+    )
 
 
 def test_words_are_read_through_their_disguises():
@@ -91,7 +93,9 @@ def test_odd_rows_are_scored_and_stay(spark, model):
 
 def test_nothing_is_toxic_without_labels(spark):
     documents = corpus(spark, ["dimwit", None])
-    (_, first), (_, second) = rows_of(score_toxicity(documents, train_toxicity(documents, labels(spark, []))))
+    (_, first), (_, second) = rows_of(
+        score_toxicity(documents, train_toxicity(documents, labels(spark, [])))
+    )
     assert first == second < 0.1
 
 

@@ -54,7 +54,9 @@ def test_colliding_prefixes_are_told_apart_by_whole_digests(spark, as_on_a_clust
 
 def test_odd_pages_and_rules(spark):
     long_url = "http://" + "a." * 20_000 + "test/" + "b" * 100_000
-    rows = [(1, "http://ok.net"), (1, "http://ok.net"), (None, None), (2, long_url), (1, "a://TEST")]
+    rows = [
+        (1, "http://ok.net"), (1, "http://ok.net"), (None, None), (2, long_url), (1, "a://TEST")
+    ]
     rules = [("Test", None, "block"), ("test", "", "allow"), (None, "", "block"), ("net", "", None)]
     table = pages(spark, rows)
     kept = allowed_pages(table, rule_table(spark, rules * 2))
