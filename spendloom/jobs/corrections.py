@@ -23,7 +23,8 @@ class CorrectedLedger:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = BatchTable(spark, join_path(output, "ledger"), _STORED, bucket="transaction_id")
+        path = join_path(output, "ledger")
+        self.table = BatchTable(spark, path, _STORED, bucket="transaction_id")
 
     def store(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, each transaction once, as batch 0."""

@@ -42,7 +42,8 @@ def analyse_csv(source: str | Uploads, plans: DataFrame, output: str) -> None:
         records = check_fields(read_records(plans.sparkSession, source))
 
     place = ["account_id", "position"]
-    with cached(records.select(*place, *STATEMENT.names, "status", "reason", "line_text")) as checked:
+    records = records.select(*place, *STATEMENT.names, "status", "reason", "line_text")
+    with cached(records) as checked:
         tables = {
             "ledger": to_ledger(good_lines(checked), transaction_id="position"),
             "quarantine": bad_lines(checked).select(*place, "reason", "line_text"),
@@ -63,12 +64,13 @@ def monthly_overview(spark: SparkSession, output: str) -> DataFrame:
 
     # A flagged transaction is listed once, however many equal records it has.
     same = [*ACCOUNT, "transaction_id", "txn_date", "category", "amount"]
-    flagged = written("ledger").join(written("anomalies", "flagged_transactions"), same, "left_semi")
+    flags, days = (written("anomalies", name) for name in ("flagged_transactions", "flagged_days"))
+    flagged = written("ledger").join(flags, same, "left_semi")
     line = written("dashboard", "budget").where("is_all").select(*ACCOUNT, "plan_total")
     return (
         written("report", "trend")
         .join(line, [*ACCOUNT])
         .join(per_month(flagged, "flagged_txns"), [*ACCOUNT_MONTH], "left")
-        .join(per_month(written("anomalies", "flagged_days"), "flagged_days"), [*ACCOUNT_MONTH], "left")
+        .join(per_month(days, "flagged_days"), [*ACCOUNT_MONTH], "left")
         .fillna(0, ["flagged_txns", "flagged_days"])
     )

@@ -23,6 +23,7 @@ from spendloom.sources.storage import join_path
 from spendloom.sources.tables import to_ledger
 
 _ALERT = ("account_id", "kind", "alert_date", "category", "transaction_id")
+_AMOUNTS = ("amount_before", "amount_after")
 _STORED = """
     account_id bigint, kind string, alert_date date, category string, transaction_id bigint,
     amount_before decimal(28,2), amount_after decimal(28,2)
@@ -33,7 +34,7 @@ def current_alerts(ledger: DataFrame) -> DataFrame:
     """The overspent category-months, unusual transactions and unusual days, with their amounts."""
     overspent = budgets.budget_status(ledger).where("alert")
     kinds = {
-        "budget": overspent.selectExpr(*ACCOUNT, "month_start AS txn_date", "category", "spent AS amount"),
+        "budget": overspent.withColumnsRenamed({"month_start": "txn_date", "spent": "amount"}),
         "transaction": anomalies.transaction_anomalies(ledger),
         "day": anomalies.daily_scores(ledger).where("flagged"),
     }
@@ -51,8 +52,10 @@ class RevisedAlerts:
     def __init__(self, spark: SparkSession, output: str):
         self.corrected = CorrectedLedger(spark, output)
         columns = StructType([LEDGER[name] for name in TRANSACTION])
-        self.by_account = BatchTable(spark, join_path(output, "by_account"), columns, bucket="account_id")
-        self.alerts = BatchTable(spark, join_path(output, "alerts"), _STORED, bucket="account_id")
+        self.by_account, self.alerts = (
+            BatchTable(spark, join_path(output, name), schema, bucket="account_id")
+            for name, schema in (("by_account", columns), ("alerts", _STORED))
+        )
 
     def store(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, each transaction once, and its alerts, as batch 0."""
@@ -60,8 +63,9 @@ class RevisedAlerts:
             return
         self.corrected.store(ledger)
         self.by_account.append(0, self.corrected.read())
-        amounts = dict.fromkeys(["amount_before", "amount_after"], F.col("amount"))
-        self.alerts.append(0, current_alerts(to_ledger(self.by_account.read())).withColumns(amounts))
+        amounts = dict.fromkeys(_AMOUNTS, F.col("amount"))
+        alerts = current_alerts(to_ledger(self.by_account.read()))
+        self.alerts.append(0, alerts.withColumns(amounts))
 
     def merge(self, batch_id: int, corrections: DataFrame) -> None:
         """Apply a batch, numbered from 1, and revise the alerts of the accounts that it changes."""
@@ -82,11 +86,13 @@ class RevisedAlerts:
 
         ledger = materialize(self.by_account.read_matching(changed, ACCOUNT, before=batch_id + 1))
         stored = self.alerts.read_matching(changed, ACCOUNT, before=batch_id)
+        current = current_alerts(to_ledger(ledger)).withColumnRenamed("amount", "amount_after")
         revised = (
             stored.where("amount_before IS NOT NULL")
-            .unionByName(current_alerts(to_ledger(ledger)), allowMissingColumns=True)
+            .drop("amount_after")
+            .unionByName(current, allowMissingColumns=True)
             .groupBy(*_ALERT)
-            .agg(F.max("amount_before").alias("amount_before"), F.max("amount").alias("amount_after"))
+            .agg(*(F.max(name).alias(name) for name in _AMOUNTS))
         )
         self.alerts.upsert(batch_id, revised, ACCOUNT, cleared=changed)
 
@@ -97,4 +103,4 @@ class RevisedAlerts:
             .when(F.isnull("amount_after"), "withdrawn")
             .otherwise("kept")
         )
-        return self.alerts.read().select(*_ALERT, status.alias("status"), "amount_before", "amount_after")
+        return self.alerts.read().select(*_ALERT, status.alias("status"), *_AMOUNTS)

@@ -44,8 +44,8 @@ class UploadedLedgers:
         unseen = materialize(files.join(known, "file_id", "left_anti").distinct())
         self.uploads.append(batch_id, unseen)
 
-        current = current_files(known.unionByName(unseen.select(known.columns)))
-        winners = materialize(current.join(unseen, "file_id", "left_semi").select(*ACCOUNT, "file_id"))
+        current = current_files(known.union(unseen.select(known.columns))).drop("replaced_files")
+        winners = materialize(current.join(unseen, "file_id", "left_semi"))
         owned = attach(lines, winners, ["file_id"]).where(F.isnotnull("account_id"))
         rows = good_lines(check_lines(owned)).unionByName(winners, allowMissingColumns=True)
         self.ledgers.upsert(batch_id, rows, ACCOUNT, cleared=winners)

@@ -40,7 +40,7 @@ def cap_overrun_probability(
     horizon: int = FORECAST_MONTHS,
     level: float = BAND_LEVEL,
 ) -> DataFrame:
-    """Per account and step: the total forecast, its own ``scenarios``, and the chance of an overrun.
+    """Per account and step: the total forecast, its own ``scenarios``, and the overrun's chance.
 
     ``lo`` and ``hi`` enclose the middle ``level`` of all outcomes. The probability adds half an
     outcome on either side of the cap, so that it never claims certainty.
@@ -49,7 +49,8 @@ def cap_overrun_probability(
     borrowed = F.lit(_error_quantiles(months))
 
     def weighted(errors: Column, scale: Column, weight: int) -> Column:
-        return F.transform(errors, lambda e: F.struct((e * scale).alias("error"), F.lit(weight).alias("weight")))
+        counting = F.lit(weight).alias("weight")
+        return F.transform(errors, lambda error: F.struct((error * scale).alias("error"), counting))
 
     draws = F.concat(
         weighted(F.col("errors"), F.lit(1.0), BORROWED_ERRORS // BORROWED_MONTHS),
@@ -73,7 +74,7 @@ def cap_overrun_probability(
 
 
 def _own_errors(series: DataFrame, horizon: int) -> DataFrame:
-    """Per account and step: ``point``, ``errors``, the ``recent`` median and the usual ``scale``."""
+    """Per account and step: ``point``, ``errors``, the ``recent`` median and the ``scale``."""
     n_months, past = F.size("months"), F.col("past")
     error = F.when(F.col("method") == FLAT, F.col("paid") - F.get("spent", past - 1)).otherwise(
         F.get("residuals", past - 1) * _widening(n_months, F.col("step"))
@@ -81,8 +82,9 @@ def _own_errors(series: DataFrame, horizon: int) -> DataFrame:
     return (
         project(fit_series(series), horizon)
         .select("*", F.posexplode("spent").alias("past", "paid"))
+        .withColumn("error", error)
         .groupBy(*_MONTH, "past", (past >= n_months - RECENT_MONTHS).alias("is_recent"))
-        .agg(*(repeatable_sum(name).alias(name) for name in ("point", "paid")), repeatable_sum(error).alias("error"))
+        .agg(*(repeatable_sum(name).alias(name) for name in ("point", "paid", "error")))
         .groupBy(*_MONTH)
         .agg(
             F.max("point").alias("point"),

@@ -81,9 +81,10 @@ def _own_seasons(series: DataFrame) -> DataFrame:
     changes between years, so growth is not mistaken for a season.
     """
     spent, time = F.col("spent").cast("double"), F.year("month") * 12 + F.month("month")
+    each_month = F.inline(F.arrays_zip("months", "spent")).alias("month", "spent")
     cells = (
         series.where(F.col("method") == HOLT)
-        .select(*ACCOUNT_CATEGORY, "scale", F.inline(F.arrays_zip("months", "spent")).alias("month", "spent"))
+        .select(*ACCOUNT_CATEGORY, "scale", each_month)
         .groupBy(*ACCOUNT_CATEGORY, "scale", F.month("month").alias("month_no"))
         .agg(
             F.count("*").alias("years"),
@@ -140,11 +141,12 @@ def _blend(series: DataFrame, own: DataFrame) -> DataFrame:
         return or_zero(F.try_element_at("shared", month_no)) * F.col("scale")
 
     departure = F.col("departure")
+    observed = _over_year(F.avg(F.col("years") * departure**2))
     departures = (
         attach(own, shared, ["category"], weight="peers")
         .withColumn("departure", F.col("own") - prior(F.col("month_no")))
         .withColumn("departure", departure - _over_year(F.avg(departure)))
-        .withColumn("trust", _trust(F.col("noise"), _over_year(F.avg(F.col("years") * departure**2))))
+        .withColumn("trust", _trust(F.col("noise"), observed))
         .groupBy(*ACCOUNT_CATEGORY)
         .agg(
             _by_month(F.col("trust") * departure).alias("departures"),

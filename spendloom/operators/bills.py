@@ -57,10 +57,10 @@ def recurring_bills(
             total(F.when(is_last, amount).otherwise(-amount)).alias("price_change"),
         )
     )
-    latest = rows.groupBy(*ACCOUNT).agg(F.max("txn_date").alias("latest"), F.count("*").alias("rows"))
+    latest = rows.groupBy(*ACCOUNT).agg(F.max("txn_date").alias("latest"), F.count("*").alias("n"))
     return (
-        attach(rhythms.join(prices, _BILL), latest, ACCOUNT, weight="rows")
+        attach(rhythms.join(prices, _BILL), latest, ACCOUNT, weight="n")
         .withColumn("next_due", F.add_months("last_date", 1))
         .withColumn("is_active", F.datediff("latest", "last_date") <= max_gap_days)
-        .drop("latest", "rows")
+        .drop("latest", "n")
     )

@@ -127,7 +127,8 @@ def with_plan_total(summary: DataFrame, plans: DataFrame) -> DataFrame:
     A plan without an ``account_id`` holds for every account.
     """
     if "account_id" not in plans.columns:
-        return summary.withColumn("plan_total", plans.agg(or_zero(total("monthly_budget"))).scalar())
+        whole_plan = plans.agg(or_zero(total("monthly_budget")))
+        return summary.withColumn("plan_total", whole_plan.scalar())
     totals = plans.groupBy("account_id").agg(total("monthly_budget").alias("plan_total"))
     planned = summary.join(totals, "account_id", "left")
     return planned.withColumn("plan_total", or_zero("plan_total"))

@@ -105,7 +105,9 @@ def month_category_series(source: DataFrame, fixed: Sequence[str] = FIXED_COSTS)
     )
 
 
-def fit_series(series: DataFrame, with_trend: bool = True, grid_steps: int = GRID_STEPS) -> DataFrame:
+def fit_series(
+    series: DataFrame, with_trend: bool = True, grid_steps: int = GRID_STEPS
+) -> DataFrame:
     """Add each series' fitted model and its ``residuals``; all null for a flat series.
 
     The first month's error says more about the fitted start than about forecasting, so the
@@ -159,7 +161,9 @@ def holt_fit(series: DataFrame, grid_steps: int = GRID_STEPS) -> DataFrame:
     )
 
 
-def ses_forecast(series: DataFrame, horizon: int = FORECAST_MONTHS, grid_steps: int = GRID_STEPS) -> DataFrame:
+def ses_forecast(
+    series: DataFrame, horizon: int = FORECAST_MONTHS, grid_steps: int = GRID_STEPS
+) -> DataFrame:
     """Simple exponential smoothing: the cautious alternative that extends no trend."""
     steps = project(fit_series(_modelled(series), with_trend=False, grid_steps=grid_steps), horizon)
     return steps.select(*_STEP, "alpha", "level0", "sse", "point")

@@ -81,7 +81,7 @@ def summarise(source: DataFrame, *keys: str) -> DataFrame:
 def summaries_together(
     source: DataFrame, grains: Mapping[str, Sequence[str]], columns: Sequence[str]
 ) -> Iterator[dict[str, DataFrame]]:
-    """For one block, a cached summary with these columns at each named grain, from a single scan."""
+    """For one block, a cached summary with these columns at each named grain, from one scan."""
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
     grouped = as_summary(source).groupingSets([list(grain) for grain in grains.values()], *keys)
 

@@ -22,9 +22,12 @@ def find_heavy_keys(
     lets the condition reach a Parquet scan. Callers choose a plan by it, never a result.
     """
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    terms = [digest, *(f"`{name}`" for name, kind in rows.dtypes if name in keys and kind == "bigint")]
+    terms = [digest, *(f"`{key}`" for key in keys if (key, "bigint") in rows.dtypes)]
     parts = [F.expr(term).alias(f"part_{number}") for number, term in enumerate(terms)]
-    sizes = rows.select(*parts, F.col(weight).alias("count")) if weight else rows.groupBy(parts).count()
+    if weight:
+        sizes = rows.select(*parts, F.col(weight).alias("count"))
+    else:
+        sizes = rows.groupBy(parts).count()
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
     heavy = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
     return F.expr(" AND ".join(map(_is_one_of, terms, zip(*heavy)))) if heavy else None

@@ -95,7 +95,8 @@ class BatchTable:
         if cleared is None:
             cleared = rows = materialize(rows) if folders else rows
         rewritten = {part: folders[part] for part in self._touched(cleared, folders)}
-        others = self._scan(rewritten).join(cleared.select(*keys).distinct(), list(keys), "left_anti")
+        leaving = cleared.select(*keys).distinct()
+        others = self._scan(rewritten).join(leaving, list(keys), "left_anti")
         self._commit(batch_id, rows, others, rewritten)
 
     def _marker(self, before: int | None = None) -> dict:
@@ -119,7 +120,8 @@ class BatchTable:
         if self._bucket:
             key = F.col(self._bucket).cast(self.schema[self._bucket].dataType)
             parts.append(F.pmod(F.xxhash64(key), F.lit(self._marker()["buckets"])))
-        return F.coalesce(F.nullif(F.concat_ws("_", *parts), F.lit("")), F.lit("none")).alias("part")
+        name = F.concat_ws("_", *parts)
+        return F.when(name == "", "none").otherwise(name).alias("part")
 
     def _touched(self, rows: DataFrame, folders: Folders) -> dict[str, str]:
         """Those of the partitions that rows fall in, with an SQL test for their times there."""
@@ -149,7 +151,8 @@ class BatchTable:
         written = rows.to(self.schema).unionByName(kept).select("*", self._part())
         order = ["part", *filter(None, [self._bucket, self._month])]
         clustered = written.hint("rebalance", "part").sortWithinPartitions(order)
-        clustered.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder, partitionBy="part")
+        writer = clustered.write.partitionBy("part").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(folder)
 
         folders = {
             part: staying

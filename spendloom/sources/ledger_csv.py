@@ -74,7 +74,8 @@ def read_records(spark: SparkSession, path: str, account_id: int = 0) -> DataFra
     fields = F.struct(*(F.col(old).alias(new) for old, new in zip(HEADER, STATEMENT.names)))
     return (
         rows.withColumn("line_text", F.coalesce("unparsed", F.to_csv(F.struct(*names), DIALECT)))
-        .withColumns({"account_id": account.try_cast("bigint"), "position": position.try_cast("bigint")})
+        .withColumn("account_id", account.try_cast("bigint"))
+        .withColumn("position", position.try_cast("bigint"))
         .select("account_id", "position", F.when(whole, fields).alias("fields"), "line_text")
     )
 

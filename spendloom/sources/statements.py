@@ -70,6 +70,8 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every bad line with its reason and its owner, who can then repair it."""
-    bad = materialize(bad_lines(check_lines(lines)).select("file_id", "line_no", "reason", "line_text"))
-    owned = attach(bad, files.select("file_id", "account_id", "file_name"), ["file_id"])
+    bad = bad_lines(check_lines(lines)).select("file_id", "line_no", "reason", "line_text")
+    owned = attach(
+        materialize(bad), files.select("file_id", "account_id", "file_name"), ["file_id"]
+    )
     return owned.select("file_id", "line_no", "account_id", "file_name", "reason", "line_text")

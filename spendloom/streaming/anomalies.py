@@ -120,7 +120,9 @@ class DailyAnomalies(LedgerStream):
         super().__init__(spark, output)
         self.threshold, self.wait_days, self.fixed = threshold, wait_days, fixed
         day = "account_id bigint, txn_date date, amount decimal(28,2)"
-        self.recent = self.table("recent", f"{day}, closed boolean, clock date", bucket="account_id")
+        self.recent = self.table(
+            "recent", f"{day}, closed boolean, clock date", bucket="account_id"
+        )
         self.alerts = self.table("alerts", f"{day}, roll_mean double, z double", month="txn_date")
         self.too_late = self.table("too_late", f"{day}, {ARRIVAL}", month="txn_date")
 

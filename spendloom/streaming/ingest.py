@@ -63,11 +63,15 @@ class StatementLoad(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         place = StructType([STATEMENT_LINES["file_id"], STATEMENT_LINES["line_no"]])
-        self.transactions = self.table("transactions", StructType([*place, *STATEMENT]), bucket="file_id")
+        self.transactions = self.table(
+            "transactions", StructType([*place, *STATEMENT]), bucket="file_id"
+        )
         refused = _extend(place, "reason string, line_text string")
         self.quarantine = self.table("quarantine", refused, bucket="file_id")
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.status = self.table("status", f"file_id bigint, {counts}, spent decimal(28,2)", bucket="file_id")
+        self.status = self.table(
+            "status", f"file_id bigint, {counts}, spent decimal(28,2)", bucket="file_id"
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return statements.check_lines(arrivals)

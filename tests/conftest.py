@@ -11,6 +11,9 @@ from spendloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_data_folder
 
+# The tables are so small that the optimising compiler would cost more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            # The tables are so small that the optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.session.timeZone": "Pacific/Auckland",

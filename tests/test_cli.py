@@ -21,7 +21,9 @@ def test_a_personal_csv_file_gets_its_reports_and_dashboard(spark, tmp_path):
 
 
 def test_a_published_export_can_be_analysed_against_a_given_plan(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path / "in", spend_ledger=monthly([7]) + monthly([9], account=2))
+    data_dir = write_data_folder(
+        tmp_path / "in", spend_ledger=monthly([7]) + monthly([9], account=2)
+    )
     main(["publish", "--data", data_dir, "--output", str(tmp_path)])
     plan = tmp_path / "plan.csv"
     plan.write_text("account_id,category,monthly_budget\n1,Food,50\n1,Unused,25")

@@ -4,7 +4,16 @@ from datetime import date
 
 from pytest import approx
 
-from spendloom.operators import anomalies, bills, budgets, measures, population, quality, reports, trends
+from spendloom.operators import (
+    anomalies,
+    bills,
+    budgets,
+    measures,
+    population,
+    quality,
+    reports,
+    trends,
+)
 from spendloom.queries.anomalies import pooled_daily_scores
 from spendloom.sources.tables import uniform_budget_plans
 from tests.support import frame, money, month, monthly, only_row, rows_of, txn, write_data_folder
@@ -27,7 +36,9 @@ def test_any_white_space_makes_only_a_variant(spark):
     variants = ["café  Nord", "Café Nord\t", "Café Nord\n", "Café　Nord", " Café Nord"]
     names = ["Café Nord"] * 2 + variants + ["Cafe Nord", "CaféNord"]
     found = quality.spelling_variants(frame(spark, [txn("2025-01-01", 1, vendor=n) for n in names]))
-    assert rows_of(found, "spelling", "usual_spelling") == [(v, "Café Nord") for v in sorted(variants)]
+    assert rows_of(found, "spelling", "usual_spelling") == [
+        (v, "Café Nord") for v in sorted(variants)
+    ]
 
 
 def test_review_lines_are_aligned_and_keep_the_whole_category(spark):
@@ -36,7 +47,9 @@ def test_review_lines_are_aligned_and_keep_the_whole_category(spark):
         txn("2025-01-03", 1234, vendor="A vendor with\na very long name"),
         txn("2025-01-04", 123456789, "A category of unusual length", vendor=None),
     ]
-    lines = anomalies.review_lines(frame(spark, rows).selectExpr("*", "12.4D AS cat_mean", "3D AS z"))
+    lines = anomalies.review_lines(
+        frame(spark, rows).selectExpr("*", "12.4D AS cat_mean", "3D AS z")
+    )
     assert [line for (line,) in rows_of(lines, "line")] == [
         "2025-01-02 | Course Materials     | Shop                   |      $95.50, usually     $12",
         "2025-01-03 | Food                 | A vendor with a very l |   $1,234.00, usually     $12",
@@ -51,7 +64,9 @@ def test_a_suggested_budget_covers_four_months_in_five(spark):
 
 
 def test_the_latest_budget_is_the_last_one_stated(spark):
-    rows = [txn("2025-02-01", 1, budget=70), txn("2025-01-01", 1), txn("2025-03-01", 1, budget=None)]
+    rows = [
+        txn("2025-02-01", 1, budget=70), txn("2025-01-01", 1), txn("2025-03-01", 1, budget=None)
+    ]
     assert rows_of(budgets.latest_budgets(frame(spark, rows))) == [(1, "Food", 70)]
 
 
@@ -59,12 +74,16 @@ def test_a_month_by_category_as_columns_and_as_shares(spark):
     ledger = frame(spark, monthly([30, 8]) + monthly([60], "Rent") + monthly([10], "Gifts"))
     matrix = reports.month_category_matrix(ledger, {"rent": "Rent"})
     assert rows_of(matrix) == [(1, month(0), 60, 40), (1, month(1), 0, 8)]
-    shares = rows_of(measures.category_share(ledger, ["month_start"]), "month_start", "category", "share")
+    shares = rows_of(
+        measures.category_share(ledger, ["month_start"]), "month_start", "category", "share"
+    )
     assert [share for *_, share in shares] == approx([0.3, 0.1, 0.6, 1])
 
 
 def test_the_cube_adds_up_spend_but_not_budgets_across_methods(spark):
-    rows = [txn("2025-01-01", 10), txn("2025-01-02", 20, method=None), txn("2025-01-03", 60, account=2)]
+    rows = [
+        txn("2025-01-01", 10), txn("2025-01-02", 20, method=None), txn("2025-01-03", 60, account=2)
+    ]
     cube = population.measure_cube(frame(spark, rows)).where("NOT by_month AND NOT by_category")
     assert rows_of(cube, "by_method", "payment_method", "spent", "active_accounts", "budget") == [
         (False, None, 90, 2, 200),
@@ -87,8 +106,12 @@ def test_a_breach_stands_after_a_refund(spark):
 
 
 def test_an_empty_or_a_modest_month_ends_a_streak(spark):
-    found = budgets.overspend_streaks(frame(spark, monthly([120, 130, None, 150, 110, 111, 112, 113])))
-    assert rows_of(found, "first_month", "months", "overspend") == [(month(0), 2, 50), (month(5), 3, 36)]
+    found = budgets.overspend_streaks(
+        frame(spark, monthly([120, 130, None, 150, 110, 111, 112, 113]))
+    )
+    assert rows_of(found, "first_month", "months", "overspend") == [
+        (month(0), 2, 50), (month(5), 3, 36)
+    ]
 
 
 def test_the_backtest_predicts_from_earlier_months_only(spark):

@@ -1,6 +1,5 @@
 """The category forecasts against a plain, one-series-at-a-time computation."""
 
-import math
 from collections import defaultdict
 from decimal import Decimal
 
@@ -217,7 +216,9 @@ def test_the_pooled_forecast_has_the_best_weights_in_hundredths(spark):
     rows = monthly([value - 4 for value in values]) + monthly([4] * len(values), account=2)
     found = forecast.pooled_forecast(frame(spark, rows + monthly([70] * len(values), "Rent")))
     rent, food, both = found.where("step = 2").orderBy("method").collect()
-    best = min((best_run(values, a / 100, b / 100) for a in range(101) for b in range(a + 1)), key=squared)
+    best = min(
+        (best_run(values, a / 100, b / 100) for a in range(101) for b in range(a + 1)), key=squared
+    )
     assert squared(best_run(values, food.alpha, food.beta)) == approx(squared(best))
     assert (rent.point, food.point) == approx((70, best[1] + 2 * best[2]))
     assert both[-3:] == approx([70 + figure for figure in food[-3:]])

@@ -133,13 +133,17 @@ def test_a_refresh_resumes_where_it_stopped(spark, awkward_dir, tmp_path, monkey
 def test_no_stage_passes_as_finished_unless_all_are(spark, tmp_path, stopped, status):
     for stage in refresh.STAGES:
         (tmp_path / stage).mkdir()
-        (tmp_path / stage / "_status").write_text(status if stage == stopped else "finished for input 1")
+        (tmp_path / stage / "_status").write_text(
+            status if stage == stopped else "finished for input 1"
+        )
     with pytest.raises(RuntimeError, match="not complete"):
         refresh.control_totals(spark, str(tmp_path))
 
 
 def three_analyses(ledger, output):
-    plan = ledger.sparkSession.createDataFrame([("Food", 80)], "category string, monthly_budget int")
+    plan = ledger.sparkSession.createDataFrame(
+        [("Food", 80)], "category string, monthly_budget int"
+    )
     analytics.analyse_ledger(ledger, plan, output, ["report", "forecast", "dashboard"])
 
 
@@ -217,7 +221,7 @@ def test_an_edit_revises_the_alerts_of_rows_that_it_never_touched(spark, tmp_pat
     moved = {**huge, "account_id": 3, "change_id": 1, "changed_at": datetime(2025, 2, 1)}
     batch = frame(spark, [{**moved, "is_delete": False}], schemas.CORRECTIONS)
     after_a_crash(alerts.alerts, alerts.merge, 1, batch)
-    assert rows_of(alerts.read(), "account_id", "kind", "status", "amount_before", "amount_after") == [
+    assert rows_of(alerts.read().drop("alert_date", "category", "transaction_id")) == [
         (1, "budget", "withdrawn", 1080, None),
         (1, "transaction", "raised", None, 60),
         (1, "transaction", "withdrawn", 900, None),

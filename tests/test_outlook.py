@@ -52,7 +52,9 @@ def test_an_account_with_empty_months_borrows_the_season_that_it_lacks(spark):
     # From February to December two years on, and never a January.
     away = [100 + SEASON[n % 12] if n % 12 and n // 12 != 1 else None for n in range(36)]
     found = seasonal_forecast(series_of(spark, rows + monthly(away))).where("account_id = 1")
-    assert [row.point for row in found.orderBy("step").collect()] == approx([180, 100, 70], rel=0.05)
+    assert [row.point for row in found.orderBy("step").collect()] == approx(
+        [180, 100, 70], rel=0.05
+    )
 
 
 def test_a_trend_is_not_taken_for_a_season(spark):
@@ -103,13 +105,18 @@ def test_the_season_helps_ordinary_accounts_over_a_held_out_year(spark, sample_d
     history = to_ledger(spark.read.parquet(f"{sample_dir}/ledger_history.parquet"))
     largest = history.groupBy("account_id").count().orderBy(F.desc("count")).first().account_id
     history = history.where(F.col("account_id") != largest)
-    actuals = {tuple(row[:3]): float(row.spent) for row in total_spending(history, CATEGORY_MONTH).collect()}
+    actuals = {
+        tuple(row[:3]): float(row.spent)
+        for row in total_spending(history, CATEGORY_MONTH).collect()
+    }
     errors = {seasonal_forecast: 0, category_forecast: 0}
     for cut in ("2024-12-01", "2025-03-01", "2025-06-01", "2025-09-01"):
         series = category_series(history.where(F.col("txn_date") < cut)).where(TWO_YEARS)
         for model in errors:
             points = rows_of(model(series), *CATEGORY_MONTH, "point")
-            errors[model] += fmean(abs(point - actuals.get(tuple(key), 0)) for *key, point in points)
+            errors[model] += fmean(
+                abs(point - actuals.get(tuple(key), 0)) for *key, point in points
+            )
     assert errors[seasonal_forecast] < errors[category_forecast]
 
 
