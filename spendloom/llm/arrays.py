@@ -46,11 +46,14 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 def pieces(
     batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a column passes ``limit`` bytes by less than one value."""
+    """Cut batches evenly, so that a column passes ``limit`` bytes by less than one value."""
     for batch in batches:
-        starts = offsets_of(byte_lengths(batch[column]))[:-1]
-        for first, last in pairwise(run_offsets(starts // limit).tolist()):
+        offsets = offsets_of(byte_lengths(batch[column]))
+        even = 1 + offsets[-1] // (1 + offsets[-1] // limit)
+        for first, last in pairwise(run_offsets(offsets[:-1] // even).tolist()):
             yield batch.slice(first, last - first)
+        # Workers live on from task to task, and would otherwise keep their peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array, end: bytes = b"") -> tuple[bytes, np.ndarray]:

@@ -19,7 +19,10 @@ KEY_TYPE = "struct<id: long, mark: long>"
 # A word is whatever lies between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,14 +74,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows``, and have Spark free the shuffles behind them at once.
+    """Compute one step in small Arrow batches, checkpoint it, and have Spark free its shuffles.
 
-    An operator then needs the disk of its largest step, not that of all its steps together.
+    An operator then needs the disk of its largest step, not that of all its steps together. The
+    session's own settings are back in place when this returns.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
-        return materialize(rows.select("*"))  # A DataFrame takes the setting when it is made.
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
+        return materialize(rows.select("*"))  # A DataFrame takes the settings when it is made.
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)

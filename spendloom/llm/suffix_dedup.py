@@ -19,17 +19,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendloom.llm.arrays import byte_lengths, pieces
 from spendloom.llm.corpus import keyed_texts, settle, shuffle_partitions, total_bytes
 from spendloom.llm.suffix_sample import SPAN, Sample
 from spendloom.plans.lookup import attach
 
 _SPANS = "id long, mark long, start long, end long"
+_KEPT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _RUNS = "bucket long, run binary"
 _SLOTS_PER_BUCKET = 16
+_PIECE_BYTES = 1 << 20
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = 200, bucket_records: int = 80_000, fan_out: int = 1024
+    documents: DataFrame, min_length: int = 200, bucket_records: int = 60_000, fan_out: int = 1024
 ) -> DataFrame:
     """Each row's ``doc_id, n_bytes``, its ``removed`` spans, and the UTF-8 bytes that are ``kept``.
 
@@ -50,13 +53,8 @@ def remove_repeats(
         if pending is None:
             break
 
-    cut = F.arrow_udf(_cut, "binary")
-    return (
-        attach(texts, _maximal_spans(reduce(DataFrame.union, found)), ["key"])
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .withColumn("n_bytes", F.length("text").cast("long"))
-        .select("doc_id", "n_bytes", "removed", cut("text", "removed").alias("kept"))
-    )
+    marked = attach(texts, _maximal_spans(reduce(DataFrame.union, found)), ["key"])
+    return marked.withColumn("removed", F.coalesce("removed", F.array())).mapInArrow(_cut, _KEPT)
 
 
 def _search(
@@ -95,7 +93,7 @@ def _crowded_slots(texts: DataFrame, sample: Sample, limit: int) -> np.ndarray:
         .agg(F.sum("n_records").alias("n_records"))
         .where(F.col("n_records") > limit)
     )
-    return np.sort(crowded.toArrow()["slot"])
+    return np.sort(settle(crowded).toArrow()["slot"])
 
 
 def _exchange(texts: DataFrame, sample: Sample, crowded: Broadcast, fan_out: int) -> DataFrame:
@@ -126,10 +124,19 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def keep(text: bytes, spans: list[dict]) -> bytes:
         starts = [0, *(span["end"] for span in spans)]
         ends = [*(span["start"] for span in spans), len(text)]
         return b"".join(text[start:end] for start, end in zip(starts, ends))
 
-    return pa.array(map(keep, (text.as_py() for text in texts), removed.to_pylist()), pa.binary())
+    for piece in pieces(batches, _PIECE_BYTES):
+        kept = map(keep, piece["text"].to_pylist(), piece["removed"].to_pylist())
+        yield pa.record_batch(
+            {
+                "doc_id": piece["doc_id"],
+                "n_bytes": byte_lengths(piece["text"]),
+                "removed": piece["removed"],
+                "kept": pa.array(kept, pa.binary()),
+            }
+        )

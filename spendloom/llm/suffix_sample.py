@@ -34,8 +34,8 @@ SPAN = ("id", "mark", "start", "end")
 
 # Anchors are chosen among 2**16 places at a time, by 16 bits of hash above 16 bits of place.
 _PLACES = 1 << 16
-_BLOCK_RECORDS = 80_000
-_PIECE_BYTES = 6 << 20
+_BLOCK_RECORDS = 60_000
+_PIECE_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
