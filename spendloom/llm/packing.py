@@ -60,7 +60,7 @@ def pack_documents(
     if not 0 < sequence_length <= 2**16:
         raise ValueError("sequence_length must be between 1 and 65536")
     place = F.monotonically_increasing_id().alias("place")
-    texts = documents.select(document_id(), document_text(), place)
+    texts = documents.select(document_id(), F.make_valid_utf8(document_text()).alias("text"), place)
     n_shards = 1 + total_bytes(texts, per_row=_SEGMENT_OVERHEAD) // shard_bytes
     blank = np.full(sequence_length, vocabulary.end_of_text, vocabulary.dtype)
 

@@ -3,13 +3,14 @@
 import base64
 import os
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from spendloom.llm.arrays import binary_array, joined_bytes, offsets_of, take_rows
+from spendloom.llm.arrays import binary_array, joined_bytes, offsets_of, run_offsets, take_rows
 
 # How the byte-level vocabularies cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,7 +21,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _BEGINS_A_WORD = np.array([b > 32 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
 # Longer stretches without a word break overflow the stack of the tokenizer's pattern matcher.
-_LONGEST_WORD = 100_000
+_LONGEST_CALL = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,21 +58,21 @@ class ColumnEncoder:
     """Tokenizes many texts at once, merging the bytes of each distinct word only once.
 
     ``SPLIT_PATTERN`` always cuts before the space that precedes a word, so cutting there first
-    changes no id. Only a stretch of over 100,000 characters without such a place is cut
+    changes no id. Only a stretch of over 90,000 characters without such a place is cut
     elsewhere, which loses nothing either.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encode = vocabulary.encoding().encode_ordinary
+        self._encode = partial(vocabulary.encoding().encode_to_numpy, disallowed_special=())
+        self._token_bytes = np.zeros(vocabulary.end_of_text, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
         self._dtype, self._end_of_text = vocabulary.dtype, vocabulary.end_of_text
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end-of-text id, and their offsets."""
         data, offsets = joined_bytes(texts)
-        values = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(values[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces[_BEGINS_A_WORD[values[spaces + 1]]]] = True
+        is_cut = _word_starts(data)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
@@ -82,19 +83,24 @@ class ColumnEncoder:
         return ended, id_offsets + np.arange(len(id_offsets))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words in a row, since the tokenizer parts most of them again by itself."""
         data, offsets = joined_bytes(words)
-        lengths = []
-
-        def encoded():
-            for start, end in pairwise(offsets.tolist()):
-                word = data[start:end].decode(errors="replace")
-                ids = self._encode(word) if len(word) <= _LONGEST_WORD else self._encode_long(word)
-                lengths.append(len(ids))
-                yield ids
-
-        ids = np.fromiter(chain.from_iterable(encoded()), self._dtype)
-        return ids, offsets_of(np.array(lengths, np.int64))
-
-    def _encode_long(self, word: str) -> list[int]:
-        parts = (word[at : at + _LONGEST_WORD] for at in range(0, len(word), _LONGEST_WORD))
-        return list(chain.from_iterable(map(self._encode, parts)))
+        calls = ~_word_starts(data)[offsets]
+        calls[run_offsets(offsets[:-1] // (_LONGEST_CALL // 10))] = True
+        stretches = (data[start:end].decode() for start, end in pairwise(offsets[calls].tolist()))
+        encoded = [
+            self._encode(text[at : at + _LONGEST_CALL])
+            for text in stretches
+            for at in range(0, len(text), _LONGEST_CALL)
+        ]
+        ids = np.concatenate([np.zeros(0, np.uint32), *encoded]).astype(self._dtype)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+
+def _word_starts(data: bytes) -> np.ndarray:
+    """For every place and the end, whether a space stands there before a word."""
+    values = np.frombuffer(data + b"  ", np.uint8)
+    starts = values[:-1] == ord(" ")
+    spaces = np.flatnonzero(starts)
+    starts[spaces] = _BEGINS_A_WORD[values[spaces + 1]]
+    return starts
