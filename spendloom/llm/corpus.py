@@ -57,6 +57,15 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sort each partition, for a step whose output depends on which rows share a batch.
+
+    Rows come out of a shuffle in any order. Without this, a task that is repeated after its
+    executor was lost could disagree with the part of its old output that has been read already.
+    """
+    return texts.sortWithinPartitions(*texts.drop("text").columns, "text")
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose key is not among the distinct keys of ``rejected``."""
     marks = rejected.select("key", F.lit(True).alias("rejected"))

@@ -22,7 +22,7 @@ from spendloom.llm.arrays import (
     take_rows,
 )
 from spendloom.llm.components import connected_components
-from spendloom.llm.corpus import KEY_TYPE, settle, total_bytes
+from spendloom.llm.corpus import KEY_TYPE, in_fixed_order, settle, total_bytes
 from spendloom.llm.hashing import mix
 from spendloom.llm.shingles import LinkRule, stored_sets
 from spendloom.plans.lookup import attach
@@ -41,7 +41,7 @@ def shingle_sets(texts: DataFrame, rule: LinkRule) -> DataFrame:
     # Rows with one id pool their counts, which can only let more of them through.
     texts = texts.withColumn("owner", F.coalesce("doc_id", F.lit(0)))
     shared = settle(
-        texts.select("owner", "text")
+        in_fixed_order(texts.select("owner", "text"))
         .mapInArrow(partial(_deal_runs, rule, n_buckets), "bucket long, runs binary, owners binary")
         .groupBy("bucket")
         .applyInArrow(_owners_of_shared_runs, "owner long")

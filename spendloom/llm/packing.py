@@ -59,9 +59,9 @@ def pack_documents(
     """
     if not 0 < sequence_length <= 2**16:
         raise ValueError("sequence_length must be between 1 and 65536")
-    place = F.monotonically_increasing_id().alias("place")
-    texts = documents.select(document_id(), F.make_valid_utf8(document_text()).alias("text"), place)
+    texts = documents.select(document_id(), F.make_valid_utf8(document_text()).alias("text"))
     n_shards = 1 + total_bytes(texts, per_row=_SEGMENT_OVERHEAD) // shard_bytes
+    texts = in_fixed_order(texts).withColumn("place", F.monotonically_increasing_id())
     blank = np.full(sequence_length, vocabulary.end_of_text, vocabulary.dtype)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +151,7 @@ def _segments(
         offset = ranges(0, counts) * sequence_length
         cuts = np.append(offsets[row] + offset, len(ids))
 
+        # Only rows that share their id need a salt, which keeps them from filling one shard.
         doc_ids = np.asarray(piece["doc_id"].fill_null(-(2**63)))
         _, same_id, n_rows = np.unique(doc_ids, return_inverse=True, return_counts=True)
         salt = np.where(n_rows[same_id] > 1, np.asarray(piece["place"]), 0)

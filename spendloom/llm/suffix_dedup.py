@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import byte_lengths, pieces
-from spendloom.llm.corpus import keyed_texts, settle, shuffle_partitions, total_bytes
+from spendloom.llm.corpus import (
+    in_fixed_order,
+    keyed_texts,
+    settle,
+    shuffle_partitions,
+    total_bytes,
+)
 from spendloom.llm.suffix_sample import SPAN, Sample
 from spendloom.plans.lookup import attach
 
@@ -70,6 +76,7 @@ def _search(
 
     crowded = _crowded_slots(texts, sample, bucket_records // 2)
     shared = texts.sparkSession.sparkContext.broadcast(crowded)
+    texts = in_fixed_order(texts)
     runs = _exchange(texts, sample, shared, fan_out)
     spans = settle(runs.groupBy("bucket").applyInArrow(lambda runs: sample.repeats(runs), _SPANS))
     if not len(crowded):
@@ -103,7 +110,7 @@ def _exchange(texts: DataFrame, sample: Sample, crowded: Broadcast, fan_out: int
         widths.insert(0, widths[0] * fan_out)
     runs = texts.mapInArrow(lambda rows: sample.sort_texts(rows, crowded.value, widths[0]), _RUNS)
     for width in widths[1:]:
-        arrived = runs.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        arrived = runs.hint("rebalance", "bucket").sortWithinPartitions("bucket", "run")
         runs = arrived.mapInArrow(lambda rows, width=width: sample.sort_again(rows, width), _RUNS)
     return runs
 
