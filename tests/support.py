@@ -81,8 +81,9 @@ def usable(rows):
 def run_sql(sql, data_dir):
     """Column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.register(name, pq.read_table(Path(data_dir) / f"{name}.parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
