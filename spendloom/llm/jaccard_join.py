@@ -37,6 +37,7 @@ def jaccard_groups(
     shingle_words: int = 5,
     similarity: float = 0.8,
     region_shingles: int = REGION_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each row's ``doc_id, n_shingles, component_id`` and ``n_links``, the rows it links with.
 
@@ -46,15 +47,19 @@ def jaccard_groups(
     but a text without words links with nothing. ``component_id`` is the smallest id reachable by
     links, and null only if all those ids are. ``region_shingles`` is the most that one task
     compares at a time, and does not change the result.
+
+    Without ``count_links`` there is no ``n_links``. Near copies then need only meet through a
+    pivot, whereas counting may take comparisons in proportion to the square of their number.
     """
     rule = _link_rule(shingle_words, similarity)
-    rows = _group(documents, rule, region_shingles, core_radius=rule.radius / 2)
-    return rows.select(
+    rows = _group(documents, rule, region_shingles, count_links)
+    groups = rows.select(
         "doc_id",
         "n_shingles",
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -69,9 +74,8 @@ def drop_near_duplicates(
     Texts without words all stay.
     """
     rule = _link_rule(shingle_words, similarity)
-    # Links need not be counted here, so it is enough for sets to meet through a pivot.
     verdicts = (
-        _group(documents, rule, region_shingles, core_radius=rule.radius)
+        _group(documents, rule, region_shingles, count_links=False)
         .where("first IS NOT NULL")
         .groupBy("key", (F.col("key") == F.col("first.key")).alias("stays"))
         .count()
@@ -89,8 +93,10 @@ def _link_rule(shingle_words: int, similarity: float) -> LinkRule:
     return LinkRule(shingle_words, Fraction(similarity).limit_denominator(10**6))
 
 
-def _group(documents: DataFrame, rule: LinkRule, capacity: int, core_radius: float) -> DataFrame:
+def _group(documents: DataFrame, rule: LinkRule, capacity: int, count_links: bool) -> DataFrame:
     """The rows of ``shingle_sets``; those that may link get their component's ``first`` row."""
+    # Sets within half a radius of a pivot all link; those within a whole one are all connected.
+    core_radius = rule.radius / 2 if count_links else rule.radius
     sets = shingle_sets(keyed_texts(documents), rule)
     place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
     nodes = settle(

@@ -24,7 +24,7 @@ from spendloom.llm.arrays import (
     ranges,
     run_offsets,
 )
-from spendloom.llm.corpus import document_id, document_text, total_bytes
+from spendloom.llm.corpus import document_id, document_text, in_fixed_order, total_bytes
 from spendloom.llm.tokenizer import ColumnEncoder, Vocabulary
 
 POSITION_DTYPE = np.dtype("<u2")

@@ -1,15 +1,11 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
-from pathlib import Path
 
-import duckdb
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from spendloom.llm.corpus import TABLES
 from spendloom.queries import equivalent_sql
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 # Names that the operators use inside, or for their results.
 CLASHING = "key row size draw count digest spans score copies shard host rule verdict id".split()
@@ -56,11 +52,7 @@ def odd_rows():
 
 
 def assert_matches_its_sql(spark, query, data_dir):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.register(name, pq.read_table(Path(data_dir) / f"{name}.parquet"))
-        statement = connection.sql(equivalent_sql(query))
-        columns, expected = statement.columns, statement.fetchall()
+    columns, expected = run_sql(equivalent_sql(query), data_dir)
     result = query(spark, data_dir)
     assert expected and result.columns == columns
     assert_same_rows(rows_of(result), expected)

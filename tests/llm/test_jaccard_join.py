@@ -103,10 +103,11 @@ def test_all_blocks_of_a_region_choose_the_same_cells():
     ]
 
 
-def test_regions_too_large_for_a_task_give_the_same_links(spark):
+@pytest.mark.parametrize("counted", [True, False])
+def test_regions_too_large_for_a_task_give_the_same_links(spark, counted):
     texts = families(1)
-    groups = jaccard_groups(corpus(spark, texts), 3, 0.9, region_shingles=36_000)
-    assert rows_of(groups) == all_pairs(texts, 3, 90)
+    groups = jaccard_groups(corpus(spark, texts), 3, 0.9, 36_000, count_links=counted)
+    assert rows_of(groups) == [row[: 3 + counted] for row in all_pairs(texts, 3, 90)]
 
 
 def test_odd_rows_and_the_exact_threshold(spark, as_on_a_cluster):
