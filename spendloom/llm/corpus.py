@@ -19,10 +19,8 @@ KEY_TYPE = "struct<id: long, mark: long>"
 # A word is whatever lies between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,18 +80,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MiB at a time, unless the session has chosen a size of its own.
+
+    Spark's default is 64 MiB, of which each task holds several copies outside the heap. The
+    setting stays, since results are computed later; it changes none of them.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute one step in small Arrow batches, checkpoint it, and have Spark free its shuffles.
+    """Checkpoint ``rows``, and have Spark free the shuffles behind them at once.
 
-    An operator then needs the disk of its largest step, not that of all its steps together. The
-    session's own settings are back in place when this returns.
+    An operator then needs the disk of its largest step, not that of all its steps together.
     """
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        for name, value in _STEP_SETTINGS.items():
-            settings.set(name, value)
-        return materialize(rows.select("*"))  # A DataFrame takes the settings when it is made.
+        return materialize(rows.select("*"))  # A DataFrame takes the setting when it is made.
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        settings.set(_RELEASE_SHUFFLES, before)

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import list_array, offsets_of, pieces, ranges
-from spendloom.llm.corpus import KEY_TYPE, document_text, keyed_texts, settle, without
+from spendloom.llm.corpus import (
+    KEY_TYPE,
+    document_text,
+    keyed_texts,
+    prefer_small_batches,
+    settle,
+    without,
+)
 from spendloom.llm.hashing import plain_words, rolling_hashes
 from spendloom.llm.tiling import Tile, greedy_tiles
 from spendloom.plans.lookup import attach
@@ -78,6 +85,7 @@ def _covered_items(
     """``key, item, item_id, coverage, tiles`` of the pairs that reach the threshold."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a tile needs a word, and min_coverage must lie in (0, 1]")
+    prefer_small_batches(documents.sparkSession)
     items = settle(
         benchmark.groupBy(document_text())
         .agg(F.min("item_id").cast("long").alias("item_id"))

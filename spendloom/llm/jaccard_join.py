@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm import pivots
 from spendloom.llm.components import connected_components
-from spendloom.llm.corpus import keyed_rows, keyed_texts, settle
+from spendloom.llm.corpus import keyed_rows, keyed_texts, prefer_small_batches, settle
 from spendloom.llm.islands import find_islands, shingle_sets
 from spendloom.llm.shingles import LinkRule
 from spendloom.plans.groups import top_k
@@ -95,6 +95,7 @@ def _link_rule(shingle_words: int, similarity: float) -> LinkRule:
 
 def _group(documents: DataFrame, rule: LinkRule, capacity: int, count_links: bool) -> DataFrame:
     """The rows of ``shingle_sets``; those that may link get their component's ``first`` row."""
+    prefer_small_batches(documents.sparkSession)
     # Sets within half a radius of a pivot all link; those within a whole one are all connected.
     core_radius = rule.radius / 2 if count_links else rule.radius
     sets = shingle_sets(keyed_texts(documents), rule)

@@ -24,7 +24,13 @@ from spendloom.llm.arrays import (
     ranges,
     run_offsets,
 )
-from spendloom.llm.corpus import document_id, document_text, in_fixed_order, total_bytes
+from spendloom.llm.corpus import (
+    document_id,
+    document_text,
+    in_fixed_order,
+    prefer_small_batches,
+    total_bytes,
+)
 from spendloom.llm.tokenizer import ColumnEncoder, Vocabulary
 
 POSITION_DTYPE = np.dtype("<u2")
@@ -34,7 +40,7 @@ _SEQUENCES = (
     "shard long, row long, n_tokens int, input_ids binary, position_ids binary,"
     " cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
-_PIECE_BYTES = 6 << 20
+_PIECE_BYTES = 5 << 20
 _SEGMENT_OVERHEAD = 32
 
 
@@ -59,6 +65,7 @@ def pack_documents(
     """
     if not 0 < sequence_length <= 2**16:
         raise ValueError("sequence_length must be between 1 and 65536")
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(document_id(), F.make_valid_utf8(document_text()).alias("text"))
     n_shards = 1 + total_bytes(texts, per_row=_SEGMENT_OVERHEAD) // shard_bytes
     texts = in_fixed_order(texts).withColumn("place", F.monotonically_increasing_id())
@@ -193,7 +200,8 @@ def _pack(segments: pa.RecordBatch, blank: np.ndarray, first_row: int) -> pa.Rec
     input_ids = np.tile(blank, (len(n_tokens), 1))
     input_ids[filled] = np.frombuffer(joined_bytes(segments["ids"])[0], blank.dtype)
     position_ids = np.zeros(filled.shape, POSITION_DTYPE)
-    position_ids[filled] = ranges(0, lengths)
+    counting = np.arange(len(blank), dtype=POSITION_DTYPE)
+    position_ids[filled] = np.concatenate([counting[:length] for length in lengths.tolist()])
     cumulative = np.insert(bounds[1:] - bounds[per_row[rows]], per_row[:-1], 0).astype(np.int32)
 
     numbers = np.arange(len(per_row))

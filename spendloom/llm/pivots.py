@@ -25,8 +25,8 @@ _FAR = 0.5
 # Allowance for the rounding of distances, always on the side of comparing more.
 ROUNDING = 1e-9
 
-_LEAF_MEMBERS = 16
-_MATRIX_CELLS = 4_000_000
+_LEAF_MEMBERS, _LEAF_RESIDENTS = 16, 256
+_MATRIX_CELLS = 2_000_000
 
 
 class _Sets:
@@ -120,7 +120,9 @@ def _leaves(
                 inside = windows[:, cell]
                 yield from _leaves(sets, members[inside], (resident & (home == cell))[inside], rule)
             return
-    yield members[resident], members
+    residents = members[resident]
+    for first in range(0, len(residents), _LEAF_RESIDENTS):
+        yield residents[first : first + _LEAF_RESIDENTS], members
 
 
 def _spread(sets: _Sets, candidates: np.ndarray, rule: LinkRule) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.llm.arrays import TEXT_END, joined_bytes, list_array, pieces
 from spendloom.llm.automaton import compile_patterns
-from spendloom.llm.corpus import document_id, document_text
+from spendloom.llm.corpus import document_id, document_text, prefer_small_batches
 
 
 class Rule(NamedTuple):
@@ -64,6 +64,7 @@ def scan_secrets(
     with the end excluded, and sorted by start and then in the order of the rules. A null or empty
     text has none.
     """
+    prefer_small_batches(documents.sparkSession)
     scanner = _Scanner(rules)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from spendloom.llm.arrays import byte_lengths, pieces
 from spendloom.llm.corpus import (
     in_fixed_order,
     keyed_texts,
+    prefer_small_batches,
     settle,
     shuffle_partitions,
     total_bytes,
@@ -50,6 +51,7 @@ def remove_repeats(
     """
     if not 1 <= min_length <= 10_000 or fan_out < 2:
         raise ValueError("min_length must lie between 1 and 10,000, and fan_out be at least 2")
+    prefer_small_batches(documents.sparkSession)
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
     pending = texts.select("key.*", F.lit(0).cast("long").alias("start"), "text")
     found = []

@@ -18,13 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import list_array, list_values, pieces, run_offsets
-from spendloom.llm.corpus import document_id, document_text, keyed_texts, settle, without
+from spendloom.llm.corpus import (
+    document_id,
+    document_text,
+    keyed_texts,
+    prefer_small_batches,
+    settle,
+    without,
+)
 from spendloom.llm.sentences import WITNESS_SHARE, label_sentences, read_words
 from spendloom.llm.string_kernel import KernelSvm, fit_svm
 
 THRESHOLD = 0.7
 
-_PIECE_BYTES = 12 << 20
+_PIECE_BYTES = 5 << 20
 _PASSES, _NEW_NEGATIVES, _COST = 4, 1000, 3.0
 _DISGUISE_WEIGHT = 0.3
 _CLEAN_MARGIN = -1.0
@@ -165,6 +172,7 @@ def _largest(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 
 def _with_margins(texts: DataFrame, machine: KernelSvm) -> DataFrame:
     """Replace ``text`` by ``margins``: of the worst word, the next, and the worst hundredth."""
+    prefer_small_batches(texts.sparkSession)
     schema = texts.drop("text").withColumn("margins", F.lit(None).cast("array<double>")).schema
     return texts.mapInArrow(partial(_summarise_margins, machine), schema)
 
