@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import floor_at, repeatable_sum, safe_divide
+from spendloom.functions.money import floor_at, or_zero, repeatable_sum, safe_divide
 from spendloom.operators.budgets import with_monthly_cap
-from spendloom.operators.forecast import FLAT, fit_series, project
+from spendloom.operators.forecast import FLAT, fit_series, project, total_forecast
 from spendloom.operators.summaries import ACCOUNT
 from spendloom.plans.lineage import materialize
 from spendloom.policy import BAND_LEVEL, FORECAST_MONTHS
@@ -56,17 +56,18 @@ def cap_overrun_probability(
         weighted(F.col("errors"), F.lit(1.0), BORROWED_ERRORS // BORROWED_MONTHS),
         weighted(borrowed, F.col("scale"), 1),
     )
+    band = F.percentile("outcome", [(1 - level) / 2, (1 + level) / 2], F.col("weight"))
     over = F.when(F.col("outcome") > F.col("monthly_cap"), F.col("weight")).otherwise(0)
     return (
         with_monthly_cap(months, accounts)
         .withColumn("scenarios", F.size("errors"))
-        .select("*", F.inline(draws))
+        .select(*_MONTH, "monthly_cap", "point", "recent", "scenarios", F.inline(draws))
         .withColumn("centre", F.explode(F.array("point", "recent")))
         .withColumn("outcome", floor_at(F.col("centre") + F.col("error")))
         .groupBy(*_MONTH, "monthly_cap", "point")
         .agg(
-            F.percentile("outcome", (1 - level) / 2, F.col("weight")).alias("lo"),
-            F.percentile("outcome", (1 + level) / 2, F.col("weight")).alias("hi"),
+            band[0].alias("lo"),
+            band[1].alias("hi"),
             F.max("scenarios").alias("scenarios"),
             ((F.sum(over) + 0.5) / (F.sum("weight") + 1)).alias("overrun_probability"),
         )
@@ -75,24 +76,31 @@ def cap_overrun_probability(
 
 def _own_errors(series: DataFrame, horizon: int) -> DataFrame:
     """Per account and step: ``point``, ``errors``, the ``recent`` median and the ``scale``."""
-    n_months, past = F.size("months"), F.col("past")
-    error = F.when(F.col("method") == FLAT, F.col("paid") - F.get("spent", past - 1)).otherwise(
-        F.get("residuals", past - 1) * _widening(n_months, F.col("step"))
-    )
-    return (
-        project(fit_series(series), horizon)
-        .select("*", F.posexplode("spent").alias("past", "paid"))
-        .withColumn("error", error)
-        .groupBy(*_MONTH, "past", (past >= n_months - RECENT_MONTHS).alias("is_recent"))
-        .agg(*(repeatable_sum(name).alias(name) for name in ("point", "paid", "error")))
-        .groupBy(*_MONTH)
+    fits = materialize(fit_series(series))
+    past = F.col("past")
+    flat_error = F.when(F.col("method") == FLAT, F.col("paid") - F.get("spent", past - 1))
+    histories = (
+        fits.select("*", F.posexplode("spent").alias("past", "paid"))
+        .groupBy(*ACCOUNT, "past", (past >= F.size("months") - RECENT_MONTHS).alias("is_recent"))
+        .agg(
+            F.sum("paid").alias("paid"),
+            or_zero(F.sum(flat_error)).cast("double").alias("flat"),
+            or_zero(repeatable_sum(F.get("residuals", past - 1))).alias("fitted"),
+        )
+        .groupBy(*ACCOUNT)
         .agg(
-            F.max("point").alias("point"),
-            F.collect_list("error").alias("errors"),
+            F.collect_list(F.when(past > 0, F.struct("flat", "fitted"))).alias("errors"),
             F.median(F.when(F.col("is_recent"), F.col("paid"))).alias("recent"),
-            (repeatable_sum(F.abs("paid")) / F.count("*")).alias("scale"),
+            F.avg(F.abs("paid")).cast("double").alias("scale"),
         )
     )
+    errors = F.transform("errors", lambda error: error["flat"] + error["fitted"] * F.col("wider"))
+    return (
+        total_forecast(project(fits, horizon))
+        .join(histories, [*ACCOUNT])
+        .withColumn("wider", _widening(F.size("errors") + 1, F.col("step")))
+        .select(*_MONTH, "point", errors.alias("errors"), "recent", "scale")
+    )
 
 
 def _error_quantiles(months: DataFrame) -> list[float]:
