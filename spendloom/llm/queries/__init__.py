@@ -49,10 +49,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds at least half of a benchmark item, and where."""
+    """Whether each document holds at least half of a benchmark item, and in how many tiles."""
     documents = read_corpus_table(spark, data_dir, "documents")
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return decontamination.find_contamination(documents, benchmark)
+    found = decontamination.find_contamination(documents, benchmark)
+    return found.withColumn("n_tiles", F.size("tiles")).drop("tiles")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
