@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
         stars = settle(groups.applyInArrow(_stars, "node long, root long"))
         if n_links < links_per_task:
             return stars
-        roots = stars.groupBy("node").agg(F.min("root").alias("next"), F.max("root").alias("last"))
+        lowest, highest = F.min("root").alias("next"), F.max("root").alias("last")
+        roots = settle(stars.groupBy("node").agg(lowest, highest))
         # Every root is also listed as a node, so this join loses nothing.
         hooked = stars.join(roots.withColumnRenamed("node", "root"), "root")
         if roots.where("next < last").isEmpty() and hooked.where("next < root").isEmpty():

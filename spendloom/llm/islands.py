@@ -62,7 +62,8 @@ def find_islands(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     runs = nodes.select("node", "shingles").mapInArrow(
         partial(_all_runs, rule), "node long, sure int, run long"
     )
-    shared = (
+    # Spark splits a skewed join only if it shuffles both sides for it, hence the checkpoint.
+    shared = settle(
         runs.groupBy("run")
         .agg(F.count("*").alias("holders"), F.min("node").alias("root"))
         .where("holders > 1")

@@ -114,14 +114,15 @@ def _group(documents: DataFrame, rule: LinkRule, capacity: int, count_links: boo
     links = settle(_join_regions(settle(members.select(*_MEMBER)), rule, capacity, core_radius))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = (
-        nodes.join(counts, "node", "left")
+    nodes = settle(
+        nodes.drop("shingles")
+        .join(counts, "node", "left")
         .join(connected_components(links), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1)
     )
     firsts = nodes.groupBy("root").agg(F.min("first").alias("first"))
-    found = nodes.drop("first").join(firsts, "root").select("digest", "first", "n_links")
+    found = attach(nodes.drop("first"), firsts, ["root"]).select("digest", "first", "n_links")
     return attach(sets.drop("shingles"), found, ["digest"])
 
 
