@@ -166,3 +166,16 @@ def test_few_distinct_profiles_each_get_a_segment(spark, kinds):
     sizes = Counter(row.segment for row in found)
     assert sorted(sizes.values()) == [1] * (kinds - 1) + [199]
     assert all(row.distance == approx(0, abs=1e-9) for row in found)
+
+
+def test_a_profile_does_not_grow_with_the_spellings_of_other_accounts(spark):
+    rows = [
+        txn("2025-01-01", amount, category, account=account)
+        for account in range(200)
+        for category, amount in (("Food", 30), (f"Hobby {account}", 10))
+    ]
+    profiles = spending_profiles(frame(spark, rows))
+    assert {tuple(p.share for p in row.profile) for row in profiles.collect()} == {(0.75, 0.25)}
+    # All agree on Food. The mean has 0.25 / 200 of each hobby, and an account 0.25 of one.
+    distances = [row.distance for row in account_segments(profiles, k=1).collect()]
+    assert distances == approx([0.25 * math.sqrt(199 / 200)] * 200)
