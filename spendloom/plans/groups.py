@@ -42,14 +42,20 @@ def along_axis(
     ``axis`` becomes the sorted array of the labels that occur anywhere in the group, and
     ``cell_value`` looks up the row's ``values`` at any of them. Labels must not be null.
     """
-    entries = F.collect_list(F.struct(axis, F.struct(*values)))
+    # Each cell also counts towards one extra row per group, which collects the labels. They are
+    # then copied once for every row of the result, and not once for every cell.
+    extra = F.col("_extra")
+    finer = (F.when(~extra, F.col(name)).alias(name) for name in row if name not in by)
+    labels = F.sort_array(F.collect_set(F.when(extra, F.col(axis))))
+    entries = F.collect_list(F.when(~extra, F.struct(axis, F.struct(*values))))
     return (
-        cells.withColumn("_labels", F.collect_set(axis).over(Window.partitionBy(*by)))
-        .groupBy(*row)
-        .agg(
-            F.sort_array(F.first("_labels")).alias(axis),
-            F.map_from_entries(entries).alias("_cells"),
-        )
+        gather(cells, by)
+        .withColumn("_extra", F.explode(F.lit([True, False])))
+        .groupBy(*by, extra, *finer)
+        .agg(labels.alias(axis), F.map_from_entries(entries).alias("_cells"))
+        .withColumn(axis, F.max(axis).over(Window.partitionBy(*by)))
+        .where(~extra)
+        .select(*row, axis, "_cells")
     )
 
 

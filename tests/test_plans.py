@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spendloom.operators import anomalies
 from spendloom.operators.ledger import number_transactions
 from spendloom.plans import skew
+from spendloom.plans.groups import along_axis, cell_value
 from spendloom.plans.lookup import BROADCAST_BYTES, attach
 from spendloom.plans.running import number_rows, running_totals
 from spendloom.queries import dashboard, measures, reports
@@ -128,3 +129,19 @@ def test_a_selection_reaches_the_scan(spark, sample_dir, capsys):
     plan = capsys.readouterr().out
     assert "EqualTo(payment_method,Bank Card)" in plan
     assert "LessThanOrEqual(txn_date,2025-06-30)" in plan
+
+
+def test_rows_share_the_axis_of_their_group_after_one_shuffle(spark):
+    cells = spark.createDataFrame(
+        [(1, "cash", "b", 5), (1, None, "a", 7), (1, None, "c", 1), (2, "cash", "d", 9)],
+        "account long, method string, label string, spent long",
+    )
+    rows = along_axis(cells, ["account"], ["account", "method"], "label", ["spent"])
+    filled = rows.withColumn("spent", F.transform("label", lambda at: cell_value(at, "spent")))
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(row.account, row.method): (row.label, row.spent) for row in filled.collect()} == {
+        (1, "cash"): (["a", "b", "c"], [0, 5, 0]),
+        (1, None): (["a", "b", "c"], [7, 0, 1]),
+        (2, "cash"): (["d"], [9]),
+    }
+    assert filled.count() == 3
