@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from spendloom.plans.groups import top_k
+from spendloom.plans.lineage import materialize
+from spendloom.plans.skew import find_heavy_keys
 from spendloom.sources.batches import BatchTable
 from spendloom.sources.schemas import CORRECTIONS, PURCHASE_COLUMNS
 from spendloom.sources.storage import join_path
@@ -15,33 +17,47 @@ _KEY = ["transaction_id"]
 _STORED = StructType([*CORRECTIONS, StructField("in_ledger", BooleanType())])
 
 
+def owners(changes: DataFrame) -> DataFrame:
+    """Each of the ``winning_changes`` by id and account; one that moves it has both accounts."""
+    was_stored = F.col("in_ledger") | F.isnotnull("stored_version")
+    former = F.when(was_stored, F.col("former_account")).otherwise(F.col("account_id"))
+    accounts = F.explode(F.array_distinct(F.array("account_id", former)))
+    return changes.select("transaction_id", accounts.alias("account_id"))
+
+
 class CorrectedLedger:
-    """Each transaction with the change that last set it, in hash buckets of its id.
+    """Each transaction with the change that last set it, in hash buckets of its id or account.
 
     A deletion is stored like any other change, so an older edit that arrives later cannot revive
     the transaction. That makes the result independent of how changes are ordered and batched.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, bucket: str = "transaction_id"):
         path = join_path(output, "ledger")
-        self.table = BatchTable(spark, path, _STORED, bucket="transaction_id")
+        self.table = BatchTable(spark, path, _STORED, bucket=bucket)
 
     def store(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, each transaction once, as batch 0."""
+        if self.table.is_done(0):
+            return
         unchanged = {
             "change_id": F.lit(None),
             "changed_at": F.lit(None),
             "is_delete": F.lit(False),
             "in_ledger": F.lit(True),
         }
-        self.table.append(0, ledger.select(*TRANSACTION).distinct().withColumns(unchanged))
+        rows = ledger.select(*TRANSACTION)
+        # Only a heavy account can hold more copies of one row than a task should be handed.
+        if (is_heavy := find_heavy_keys(rows, ["account_id"])) is not None:
+            rows = rows.where(~is_heavy).union(rows.where(is_heavy).distinct())
+        self.table.append_distinct(0, rows.withColumns(unchanged), "transaction_id")
 
     def merge(self, batch_id: int, corrections: DataFrame) -> None:
         """Apply a batch, numbered from 1. Only the buckets that it changes are written."""
         if batch_id < 1:
             raise ValueError("batch 0 is the uncorrected ledger")
         if not self.table.is_done(batch_id):
-            self.apply(batch_id, self.winning_changes(batch_id, corrections))
+            self.apply(batch_id, materialize(self.winning_changes(batch_id, corrections)))
 
     def winning_changes(self, batch_id: int, corrections: DataFrame) -> DataFrame:
         """The batch's changes that are newer than what is stored, with the ``former_account``."""
@@ -62,7 +78,12 @@ class CorrectedLedger:
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's ``winning_changes``."""
-        self.table.upsert(batch_id, changes, _KEY)
+        self.table.upsert(batch_id, changes, _KEY, cleared=owners(changes))
+
+    def read_accounts(self, accounts: DataFrame, after: int) -> DataFrame:
+        """The transactions that some accounts have after a batch, which must be the latest."""
+        stored = self.table.read_matching(accounts, ["account_id"], before=after + 1)
+        return stored.where(~F.col("is_delete")).select(*TRANSACTION)
 
     def read(self) -> DataFrame:
         """The surviving transactions, with their ``origin`` and the change that set them."""

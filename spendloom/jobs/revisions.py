@@ -1,24 +1,24 @@
 """Stored budget and anomaly alerts that follow later corrections of the ledger.
 
 One edit shifts a category's mean or a day's baseline, and so can raise or withdraw alerts on rows
-that nobody touched. All alerts of an edited account are therefore worked out again, from a copy of
-the ledger that is bucketed by account. Other accounts are left alone.
+that nobody touched. All alerts of an edited account are therefore worked out again, from a ledger
+that is bucketed by account. Other accounts are left alone.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendloom.functions.money import as_total
-from spendloom.jobs.corrections import TRANSACTION, CorrectedLedger
+from spendloom.jobs.corrections import CorrectedLedger, owners
 from spendloom.operators import anomalies, budgets
 from spendloom.operators.summaries import ACCOUNT
-from spendloom.plans.lineage import materialize
+from spendloom.plans.lineage import all_cached, materialize
+from spendloom.plans.parts import combine, split_by_weight
 from spendloom.sources.batches import BatchTable
-from spendloom.sources.outputs import run_together
-from spendloom.sources.schemas import LEDGER
 from spendloom.sources.storage import join_path
 from spendloom.sources.tables import to_ledger
 
@@ -46,26 +46,29 @@ def current_alerts(ledger: DataFrame) -> DataFrame:
     return dated.select(*_ALERT, as_total("amount").alias("amount"))
 
 
+@contextmanager
+def _alerts_of(transactions: DataFrame) -> Iterator[DataFrame]:
+    """For one block, the ``current_alerts`` from a single shuffle of the columns that they need."""
+    ledger = to_ledger(transactions.drop("vendor", "payment_method"))
+    with all_cached(split_by_weight(ledger, "account_id")) as parts:
+        yield combine(map(current_alerts, parts), "account_id")
+
+
 class RevisedAlerts:
     """Each alert with its amount in the uncorrected ledger and in the corrected one."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.corrected = CorrectedLedger(spark, output)
-        columns = StructType([LEDGER[name] for name in TRANSACTION])
-        self.by_account, self.alerts = (
-            BatchTable(spark, join_path(output, name), schema, bucket="account_id")
-            for name, schema in (("by_account", columns), ("alerts", _STORED))
-        )
+        self.corrected = CorrectedLedger(spark, output, bucket="account_id")
+        self.alerts = BatchTable(spark, join_path(output, "alerts"), _STORED, bucket="account_id")
 
     def store(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, each transaction once, and its alerts, as batch 0."""
         if self.alerts.is_done(0):
             return
         self.corrected.store(ledger)
-        self.by_account.append(0, self.corrected.read())
         amounts = dict.fromkeys(_AMOUNTS, F.col("amount"))
-        alerts = current_alerts(to_ledger(self.by_account.read()))
-        self.alerts.append(0, alerts.withColumns(amounts))
+        with _alerts_of(self.corrected.read()) as alerts:
+            self.alerts.append(0, alerts.withColumns(amounts))
 
     def merge(self, batch_id: int, corrections: DataFrame) -> None:
         """Apply a batch, numbered from 1, and revise the alerts of the accounts that it changes."""
@@ -74,27 +77,20 @@ class RevisedAlerts:
         if self.alerts.is_done(batch_id):
             return
         changes = materialize(self.corrected.winning_changes(batch_id, corrections))
-        # An edit may move a transaction to another account, and then changes both.
-        owners = F.explode(F.array_compact(F.array("account_id", "former_account")))
-        changed = changes.select("transaction_id", owners.alias("account_id"))
-        surviving = changes.where("NOT is_delete")
-        run_together(
-            changes.sparkSession,
-            partial(self.corrected.apply, batch_id, changes),
-            partial(self.by_account.upsert, batch_id, surviving, changed.columns, cleared=changed),
-        )
+        self.corrected.apply(batch_id, changes)
 
-        ledger = materialize(self.by_account.read_matching(changed, ACCOUNT, before=batch_id + 1))
+        changed = owners(changes)
         stored = self.alerts.read_matching(changed, ACCOUNT, before=batch_id)
-        current = current_alerts(to_ledger(ledger)).withColumnRenamed("amount", "amount_after")
-        revised = (
-            stored.where("amount_before IS NOT NULL")
-            .drop("amount_after")
-            .unionByName(current, allowMissingColumns=True)
-            .groupBy(*_ALERT)
-            .agg(*(F.max(name).alias(name) for name in _AMOUNTS))
-        )
-        self.alerts.upsert(batch_id, revised, ACCOUNT, cleared=changed)
+        with _alerts_of(self.corrected.read_accounts(changed, after=batch_id)) as alerts:
+            current = alerts.withColumnRenamed("amount", "amount_after")
+            revised = (
+                stored.where("amount_before IS NOT NULL")
+                .drop("amount_after")
+                .unionByName(current, allowMissingColumns=True)
+                .groupBy(*_ALERT)
+                .agg(*(F.max(name).alias(name) for name in _AMOUNTS))
+            )
+            self.alerts.upsert(batch_id, revised, ACCOUNT, cleared=changed)
 
     def read(self) -> DataFrame:
         """Every alert of either ledger, as ``raised``, ``withdrawn`` or ``kept`` by the edits."""

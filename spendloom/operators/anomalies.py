@@ -5,7 +5,7 @@ it only if that is strictly more than a threshold, and leave out the fixed costs
 baseline gives no score. Copies of a transaction weigh on the baseline but are listed once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY, summarise
 from spendloom.plans.groups import rank_within, top_k
 from spendloom.plans.lookup import attach
+from spendloom.plans.parts import is_gathered
 from spendloom.plans.running import number_rows
 from spendloom.policy import (
     BASELINE_DAYS,
@@ -38,15 +39,20 @@ def amount_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Equal amounts are recognised exactly, so rounding noise cannot pass for a tiny deviation.
     """
-    txns, spent = F.count("*"), total("amount")
-    constant = (F.min("amount") == F.max("amount")) & (txns > 1)
-    return rows.groupBy(*by).agg(
+    return rows.groupBy(*by).agg(*_statistics())
+
+
+def _statistics(over: Callable[[Column], Column] = lambda aggregate: aggregate) -> list[Column]:
+    txns, spent = over(F.count("*")), as_total(over(F.sum("amount")))
+    largest = over(F.max("amount"))
+    constant = (over(F.min("amount")) == largest) & (txns > 1)
+    return [
         txns.alias("txns"),
         spent.alias("spent"),
-        F.max("amount").alias("largest"),
+        largest.alias("largest"),
         safe_divide(spent, txns).alias("mean"),
-        F.when(constant, 0.0).otherwise(F.stddev_samp("amount")).alias("deviation"),
-    )
+        F.when(constant, 0.0).otherwise(over(F.stddev_samp("amount"))).alias("deviation"),
+    ]
 
 
 def score_transactions(
@@ -60,11 +66,15 @@ def score_transactions(
     A row is part of its own baseline, so a group needs nine rows before any can reach 2.5.
     """
     rows = exclude_fixed_costs(usable_rows(ledger), fixed).dropna(subset=list(by))
-    groups = amount_statistics(rows, by)
-    if above is not None:
-        # A group whose largest amount stays under the threshold need not be looked up at all.
-        groups = groups.where(z_score("largest", "mean", "deviation") > above)
-    scored = attach(rows, groups.drop("spent", "largest"), by, weight="txns")
+    if is_gathered(rows, by):
+        statistics = _statistics(lambda aggregate: aggregate.over(Window.partitionBy(*by)))
+        scored = rows.select("*", *statistics).drop("spent", "largest")
+    else:
+        groups = amount_statistics(rows, by)
+        if above is not None:
+            # A group whose largest amount stays under the threshold need not be looked up at all.
+            groups = groups.where(z_score("largest", "mean", "deviation") > above)
+        scored = attach(rows, groups.drop("spent", "largest"), by, weight="txns")
     scored = scored.withColumn("z", z_score("amount", "mean", "deviation"))
     return scored if above is None else scored.where(F.isnotnull("txns") & (F.col("z") > above))
 

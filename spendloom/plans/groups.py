@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import ColumnLike
 from spendloom.functions.money import or_zero
+from spendloom.plans.parts import is_gathered
 
 
 def gather(summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring each group's summary rows together once, for all the steps that follow."""
-    return summary.repartition(*by)
+    return summary if is_gathered(summary, by) else summary.repartition(*by)
 
 
 def rank_within(by: Sequence[str], *order: ColumnLike) -> Column:
