@@ -5,6 +5,7 @@ returns the written tables by name.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,16 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import WEEKDAYS, month_key
 from spendloom.operators import anomalies, dashboard, forecast, measures, periods, reports, trends
-from spendloom.operators.summaries import ACCOUNT, CATEGORY_MONTH, summaries_together
+from spendloom.operators.ledger import usable_rows
+from spendloom.operators.summaries import (
+    ACCOUNT,
+    CATEGORY_MONTH,
+    Summaries,
+    summaries_of_parts,
+    summaries_together,
+)
+from spendloom.plans.lineage import all_cached, cached
+from spendloom.plans.parts import combine, split_by_weight
 from spendloom.policy import GRID_STEPS
 from spendloom.sources.outputs import run_together, write_table, write_tables
 from spendloom.sources.storage import join_path
@@ -43,13 +53,18 @@ def analyse_ledger(
 ) -> None:
     """Write each analysis to a folder of its name, and call ``finished`` after its last table.
 
-    The report, the forecast and the dashboard share the summaries of one scan.
+    The ledger is read once and gathered by account once. The report, the forecast and the
+    dashboard also share their summaries.
     """
-    with summaries_together(ledger, _REPORT_GRAINS | _DASHBOARD_GRAINS, _REPORT_COLUMNS) as shared:
+    with ExitStack() as stack:
+        with cached(usable_rows(ledger)) as rows:
+            parts = stack.enter_context(all_cached(split_by_weight(rows, "account_id")))
+        grains = _REPORT_GRAINS | _DASHBOARD_GRAINS
+        shared = stack.enter_context(summaries_of_parts(parts, grains, _REPORT_COLUMNS))
         builds = {
             "report": partial(_write_report, shared),
-            "anomalies": partial(anomaly_report, ledger),
-            "forecast": partial(spending_forecast, shared["cells"]),
+            "anomalies": partial(_write_anomalies, parts),
+            "forecast": partial(_write_forecast, shared["cells"]),
             "dashboard": partial(_write_dashboard, shared, plans),
         }
 
@@ -60,21 +75,26 @@ def analyse_ledger(
         run_together(ledger.sparkSession, *(partial(run, analysis) for analysis in analyses))
 
 
+def _each(operator: Callable[[DataFrame], DataFrame], parts: Sequence[DataFrame]) -> DataFrame:
+    """An operator's table for all accounts, from parts that share none."""
+    return combine(map(operator, parts), "account_id")
+
+
 def spending_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the seven report tables, from one scan of the ledger."""
     with summaries_together(ledger, _REPORT_GRAINS, _REPORT_COLUMNS) as summaries:
         return _write_report(summaries, output)
 
 
-def _write_report(summaries: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
+def _write_report(summaries: Summaries, output: str) -> dict[str, DataFrame]:
     tables = {
-        "trend": reports.monthly_trend(summaries["cells"]),
-        "category": reports.category_totals(summaries["cells"]),
-        "budget": reports.category_budget_vs_actual(summaries["cells"]),
-        "burn": trends.linear_trend_forecast(summaries["cells"]),
-        "heatmap": reports.weekday_heatmap_mean(summaries["weekdays"]),
-        "payment": reports.payment_method_summary(summaries["methods"]),
-        "vendor": reports.top_vendors(summaries["vendors"]),
+        "trend": _each(reports.monthly_trend, summaries["cells"]),
+        "category": _each(reports.category_totals, summaries["cells"]),
+        "budget": _each(reports.category_budget_vs_actual, summaries["cells"]),
+        "burn": _each(trends.linear_trend_forecast, summaries["cells"]),
+        "heatmap": _each(reports.weekday_heatmap_mean, summaries["weekdays"]),
+        "payment": _each(reports.payment_method_summary, summaries["methods"]),
+        "vendor": _each(reports.top_vendors, summaries["vendors"]),
     }
     return write_tables(tables, output)
 
@@ -102,9 +122,13 @@ def chart_points(report: dict[str, DataFrame]) -> DataFrame:
 
 def anomaly_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     """Run both detectors and write the flagged transactions, all daily scores and flagged days."""
+    return _write_anomalies([ledger], output)
+
+
+def _write_anomalies(parts: Sequence[DataFrame], output: str) -> dict[str, DataFrame]:
     detected = {
-        "flagged_transactions": anomalies.transaction_anomalies(ledger),
-        "daily_scores": anomalies.daily_scores(ledger),
+        "flagged_transactions": _each(anomalies.transaction_anomalies, parts),
+        "daily_scores": _each(anomalies.daily_scores, parts),
     }
     tables = write_tables(detected, output)
     days = anomalies.flagged_days(tables["daily_scores"])
@@ -115,7 +139,14 @@ def spending_forecast(
     source: DataFrame, output: str, grid_steps: int = GRID_STEPS
 ) -> dict[str, DataFrame]:
     """Write the forecasts per category, and their totals per account."""
-    forecasts = forecast.category_forecast(forecast.category_series(source), grid_steps=grid_steps)
+    return _write_forecast([source], output, grid_steps)
+
+
+def _write_forecast(
+    parts: Sequence[DataFrame], output: str, grid_steps: int = GRID_STEPS
+) -> dict[str, DataFrame]:
+    series = _each(forecast.category_series, parts)
+    forecasts = forecast.category_forecast(series, grid_steps=grid_steps)
     categories = write_table(forecasts, output, "category_forecasts")
     totals = write_table(forecast.total_forecast(categories), output, "total_forecasts")
     return {"category_forecasts": categories, "total_forecasts": totals}
@@ -127,15 +158,13 @@ def dashboard_data(ledger: DataFrame, plans: DataFrame, output: str) -> dict[str
         return _write_dashboard(summaries, plans, output)
 
 
-def _write_dashboard(
-    summaries: dict[str, DataFrame], plans: DataFrame, output: str
-) -> dict[str, DataFrame]:
+def _write_dashboard(summaries: Summaries, plans: DataFrame, output: str) -> dict[str, DataFrame]:
     tables = {
-        "month": dashboard.monthly_by_payment(summaries["methods"]),
-        "category": dashboard.category_by_payment(summaries["weekdays"]),
-        "heatmap": dashboard.heatmap_by_payment(summaries["weekdays"]),
-        "vendor": dashboard.top_vendors_by_payment(summaries["vendors"]),
-        "budget": dashboard.budget_line(summaries["methods"], plans),
+        "month": _each(dashboard.monthly_by_payment, summaries["methods"]),
+        "category": _each(dashboard.category_by_payment, summaries["weekdays"]),
+        "heatmap": _each(dashboard.heatmap_by_payment, summaries["weekdays"]),
+        "vendor": _each(dashboard.top_vendors_by_payment, summaries["vendors"]),
+        "budget": _each(partial(dashboard.budget_line, plans=plans), summaries["methods"]),
     }
     return write_tables(tables, output)
 

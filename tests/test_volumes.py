@@ -88,3 +88,10 @@ def test_revising_one_account_shuffles_no_other_accounts_rows(spark, ledger, tmp
     assert moved.rows < ROWS / 10
     overspent = alerts.read().where("kind = 'budget'")
     assert rows_of(overspent, "account_id", "status") == [(7, "raised")]
+
+
+def test_all_analyses_of_a_csv_ledger_share_one_shuffle(ledger, tmp_path, shuffles):
+    export = write_export(number_transactions(ledger), str(tmp_path / "in"))
+    with shuffles() as moved:
+        analyse_csv(export, uniform_budget_plans(ledger, {"C0": 80}), str(tmp_path / "out"))
+    assert moved.rows < 1.5 * ROWS
