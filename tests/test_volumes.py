@@ -95,3 +95,9 @@ def test_all_analyses_of_a_csv_ledger_share_one_shuffle(ledger, tmp_path, shuffl
     with shuffles() as moved:
         analyse_csv(export, uniform_budget_plans(ledger, {"C0": 80}), str(tmp_path / "out"))
     assert moved.rows < 1.5 * ROWS
+
+
+def test_a_refresh_shuffles_once_to_publish_and_once_more(spark, ledger_dir, tmp_path, shuffles):
+    with shuffles() as moved:
+        refresh.full_refresh(spark, ledger_dir, str(tmp_path))
+    assert moved.rows < 2.5 * ROWS
