@@ -101,3 +101,24 @@ def test_a_refresh_shuffles_once_to_publish_and_once_more(spark, ledger_dir, tmp
     with shuffles() as moved:
         refresh.full_refresh(spark, ledger_dir, str(tmp_path))
     assert moved.rows < 2.5 * ROWS
+
+
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_a_stored_row_is_shuffled_once(spark, ledger, tmp_path, shuffles, settings, broadcast):
+    settings({BROADCAST_BYTES: str(broadcast), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    corrected = CorrectedLedger(spark, str(tmp_path))
+    with shuffles() as moved:
+        corrected.store(ledger)
+        corrected.merge(1, edits_of(ledger.where("account_id = 7")))
+    assert moved.rows < 1.5 * ROWS
+    origins = corrected.read().groupBy("origin").count()
+    assert rows_of(origins) == [("ledger", ROWS - 60), ("updated", 60)]
+
+
+def test_rows_are_copied_in_small_splits_and_the_session_stays(spark, ledger_dir, monkeypatch):
+    monkeypatch.setitem(batches._COPY_SPLITS, "spark.sql.files.maxPartitionBytes", "1k")
+    before, path = spark.conf.getAll, table_path(ledger_dir, "spend_ledger")
+    plain = spark.read.parquet(path)
+    copied = batches.BatchTable(spark, path, plain.schema)._copy_session.read.parquet(path)
+    assert plain.union(copied).rdd.getNumPartitions() > 5 * plain.rdd.getNumPartitions()
+    assert spark.conf.getAll == before
