@@ -34,6 +34,7 @@ from spendloom.operators.summaries import (
     summarise,
 )
 from spendloom.plans.groups import gather, top_k
+from spendloom.plans.parts import per_key
 
 
 def _budget_cells(source: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -235,6 +236,10 @@ def sliced_measures(ledger: DataFrame, selection: Selection) -> DataFrame:
 
 def measure_table(source: DataFrame) -> DataFrame:
     """All eleven measures per account and category, by month and by year."""
+    return per_key(source, "account_id", _measure_table)
+
+
+def _measure_table(source: DataFrame) -> DataFrame:
     change = relative_change("spent", previous_month_spend(ACCOUNT_CATEGORY))
     months = _budget_cells(source, ACCOUNT).withColumn("mom_change", change)
     in_periods = months.withColumn("grain", F.explode(F.lit(["month", "year"]))).withColumns(

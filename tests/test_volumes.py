@@ -122,3 +122,20 @@ def test_rows_are_copied_in_small_splits_and_the_session_stays(spark, ledger_dir
     copied = batches.BatchTable(spark, path, plain.schema)._copy_session.read.parquet(path)
     assert plain.union(copied).rdd.getNumPartitions() > 5 * plain.rdd.getNumPartitions()
     assert spark.conf.getAll == before
+
+
+@pytest.fixture
+def largest_task(ledger, shuffles, settings):
+    """The most rows that one task of an operator gets, if it should get a twentieth of them."""
+    settings({"spark.spendloom.taskRows": str(ROWS // 20), "spark.sql.shuffle.partitions": "2"})
+
+    def run(operator):
+        with shuffles() as moved:
+            operator(ledger).write.format("noop").mode("overwrite").save()
+        return moved.largest_task
+
+    return run
+
+
+def test_the_measure_table_takes_more_tasks_for_more_rows(largest_task):
+    assert largest_task(measures.measure_table) < ROWS / 6
