@@ -139,3 +139,10 @@ def largest_task(ledger, shuffles, settings):
 
 def test_the_measure_table_takes_more_tasks_for_more_rows(largest_task):
     assert largest_task(measures.measure_table) < ROWS / 6
+
+
+def test_the_report_takes_one_shuffle_into_small_tasks(ledger, tmp_path, shuffles, settings):
+    settings({"spark.spendloom.taskRows": str(ROWS // 12)})
+    with shuffles() as moved:
+        analytics.spending_report(ledger, str(tmp_path))
+    assert moved.rows < 1.5 * ROWS and moved.largest_task < ROWS / 4
