@@ -146,3 +146,18 @@ def test_the_report_takes_one_shuffle_into_small_tasks(ledger, tmp_path, shuffle
     with shuffles() as moved:
         analytics.spending_report(ledger, str(tmp_path))
     assert moved.rows < 1.5 * ROWS and moved.largest_task < ROWS / 4
+
+
+def noise():
+    """Made-up text that hardly compresses, so that it outweighs the rest of a row."""
+    seeds = (F.concat_ws("-", "transaction_id", F.lit(n)) for n in range(NOISE_BYTES // 128))
+    return F.concat(*(F.sha2(seed, 512) for seed in seeds))
+
+
+def test_an_ingested_row_is_shuffled_once(spark, ledger, tmp_path, shuffles):
+    job, rows = LedgerIngest(spark, str(tmp_path)), ledger.withColumn("vendor", noise())
+    job.process(rows.where("account_id = 7"), 0)
+    with shuffles() as moved:
+        job.process(rows.union(rows.where("account_id = 8")), 1)
+    assert moved.bytes < 1.6 * ROWS * NOISE_BYTES
+    assert job.result().count() == ROWS
