@@ -161,3 +161,10 @@ def test_an_ingested_row_is_shuffled_once(spark, ledger, tmp_path, shuffles):
         job.process(rows.union(rows.where("account_id = 8")), 1)
     assert moved.bytes < 1.6 * ROWS * NOISE_BYTES
     assert job.result().count() == ROWS
+
+
+def test_the_dashboard_takes_one_shuffle_into_small_tasks(ledger, tmp_path, shuffles, settings):
+    settings({"spark.spendloom.taskRows": str(ROWS // 12)})
+    with shuffles() as moved:
+        analytics.dashboard_data(ledger, uniform_budget_plans(ledger, {"C0": 80}), str(tmp_path))
+    assert moved.rows < 1.5 * ROWS and moved.largest_task < ROWS / 4
