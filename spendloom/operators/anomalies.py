@@ -19,7 +19,7 @@ from spendloom.operators.ledger import exclude_fixed_costs, usable_rows
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_CATEGORY, summarise
 from spendloom.plans.groups import rank_within, top_k
 from spendloom.plans.lookup import attach
-from spendloom.plans.parts import is_gathered
+from spendloom.plans.parts import is_gathered, per_key
 from spendloom.plans.running import number_rows
 from spendloom.policy import (
     BASELINE_DAYS,
@@ -208,18 +208,21 @@ def cluster_days(
     fixed: Sequence[str] = FIXED_COSTS,
 ) -> DataFrame:
     """Flagged days; ``is_cluster`` marks those on which no single transaction is unusual."""
-    days = (
-        score_transactions(ledger, fixed=fixed)
-        .groupBy(*ACCOUNT, "txn_date")
-        .agg(
-            total("amount").alias("amount"),
-            F.count("*").alias("txns"),
-            F.max("amount").alias("largest_amount"),
-            F.count_if(F.col("z") > threshold).alias("flagged_txns"),
+
+    def scored_days(part: DataFrame) -> DataFrame:
+        return score_days(
+            score_transactions(part, fixed=fixed)
+            .groupBy(*ACCOUNT, "txn_date")
+            .agg(
+                total("amount").alias("amount"),
+                F.count("*").alias("txns"),
+                F.max("amount").alias("largest_amount"),
+                F.count_if(F.col("z") > threshold).alias("flagged_txns"),
+            )
         )
-    )
+
     return (
-        score_days(days)
+        per_key(ledger, "account_id", scored_days)
         .where(F.col("z") > day_threshold)
         .withColumnRenamed("amount", "spent")
         .select(*ACCOUNT, "txn_date", "spent", "z", "txns", "largest_amount", "flagged_txns")
@@ -232,16 +235,20 @@ def overspend_from_anomalies(
 ) -> DataFrame:
     """Over-budget category-months; ``explained`` if they fit without their unusual transactions."""
     unusual = F.col("z") > threshold
-    months = (
-        score_transactions(ledger, fixed=fixed)
-        .groupBy(*ACCOUNT_CATEGORY, month_start("txn_date").alias("month_start"))
-        .agg(
-            total("amount").alias("spent"),
-            F.max("budget_allocated").alias("budget"),
-            F.count_if(unusual).alias("flagged_txns"),
-            total_where(unusual, "amount").alias("flagged_spent"),
+
+    def scored_months(part: DataFrame) -> DataFrame:
+        return (
+            score_transactions(part, fixed=fixed)
+            .groupBy(*ACCOUNT_CATEGORY, month_start("txn_date").alias("month_start"))
+            .agg(
+                total("amount").alias("spent"),
+                F.max("budget_allocated").alias("budget"),
+                F.count_if(unusual).alias("flagged_txns"),
+                total_where(unusual, "amount").alias("flagged_spent"),
+            )
         )
-    )
+
+    months = per_key(ledger, "account_id", scored_months)
     explained = F.col("spent") - F.col("flagged_spent") <= F.col("budget")
     return months.where(F.col("spent") > F.col("budget")).withColumn("explained", explained)
 

@@ -168,3 +168,8 @@ def test_the_dashboard_takes_one_shuffle_into_small_tasks(ledger, tmp_path, shuf
     with shuffles() as moved:
         analytics.dashboard_data(ledger, uniform_budget_plans(ledger, {"C0": 80}), str(tmp_path))
     assert moved.rows < 1.5 * ROWS and moved.largest_task < ROWS / 4
+
+
+@pytest.mark.parametrize("operator", [anomalies.cluster_days, anomalies.overspend_from_anomalies])
+def test_scoring_every_transaction_takes_more_tasks_for_more_rows(largest_task, operator):
+    assert largest_task(operator) < ROWS / 6
