@@ -173,3 +173,13 @@ def test_the_dashboard_takes_one_shuffle_into_small_tasks(ledger, tmp_path, shuf
 @pytest.mark.parametrize("operator", [anomalies.cluster_days, anomalies.overspend_from_anomalies])
 def test_scoring_every_transaction_takes_more_tasks_for_more_rows(largest_task, operator):
     assert largest_task(operator) < ROWS / 6
+
+
+def test_only_rows_that_may_be_copies_are_shuffled_to_find_out(spark, ledger, tmp_path, shuffles):
+    job = MonthlyBudget(spark, str(tmp_path))
+    rows = job.prepare(ledger.withColumn("category", noise()))
+    job.process(rows.where("account_id = 7"), 0)
+    with shuffles() as moved:
+        new = job.first_deliveries(rows.union(rows.where("account_id = 8")), 1, job._seen)
+        assert rows_of(new, *rows.columns) == rows_of(rows.where("account_id <> 7"))
+    assert moved.bytes < ROWS * NOISE_BYTES / 4
