@@ -170,6 +170,10 @@ def days_until_budget_exceeded(source: DataFrame) -> DataFrame:
     A category's budget counts from the day on which it is first stated, so that later days never
     change an earlier row. The month's budget is the running sum of those daily additions.
     """
+    return per_key(source, "account_id", _days_until_budget_exceeded)
+
+
+def _days_until_budget_exceeded(source: DataFrame) -> DataFrame:
     cells = gather(summarise(source, *CATEGORY_MONTH, "txn_date"), ACCOUNT_MONTH)
     through_today = to_date_window(CATEGORY_MONTH, "txn_date")
     before_today = through_today.rowsBetween(Window.unboundedPreceding, -1)

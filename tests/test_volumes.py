@@ -183,3 +183,7 @@ def test_only_rows_that_may_be_copies_are_shuffled_to_find_out(spark, ledger, tm
         new = job.first_deliveries(rows.union(rows.where("account_id = 8")), 1, job._seen)
         assert rows_of(new, *rows.columns) == rows_of(rows.where("account_id <> 7"))
     assert moved.bytes < ROWS * NOISE_BYTES / 4
+
+
+def test_the_days_left_take_more_tasks_for_more_rows(largest_task):
+    assert largest_task(measures.days_until_budget_exceeded) < ROWS / 6
