@@ -22,7 +22,7 @@ from spendloom.operators.summaries import (
     summaries_together,
 )
 from spendloom.plans.lineage import all_cached, cached
-from spendloom.plans.parts import combine, split_by_weight
+from spendloom.plans.parts import combine, small_tasks, split_by_weight
 from spendloom.policy import GRID_STEPS
 from spendloom.sources.outputs import run_together, write_table, write_tables
 from spendloom.sources.storage import join_path
@@ -56,7 +56,7 @@ def analyse_ledger(
     The ledger is read once and gathered by account once. The report, the forecast and the
     dashboard also share their summaries.
     """
-    with ExitStack() as stack:
+    with small_tasks(ledger.sparkSession), ExitStack() as stack:
         with cached(usable_rows(ledger)) as rows:
             parts = stack.enter_context(all_cached(split_by_weight(rows, "account_id")))
         grains = _REPORT_GRAINS | _DASHBOARD_GRAINS

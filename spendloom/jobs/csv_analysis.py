@@ -11,6 +11,7 @@ from spendloom.jobs.uploads import current_files
 from spendloom.operators.summaries import ACCOUNT, ACCOUNT_MONTH
 from spendloom.plans.lineage import cached
 from spendloom.plans.lookup import attach
+from spendloom.plans.parts import small_tasks
 from spendloom.sources.ledger_csv import read_records
 from spendloom.sources.outputs import write_tables
 from spendloom.sources.schemas import STATEMENT
@@ -43,7 +44,7 @@ def analyse_csv(source: str | Uploads, plans: DataFrame, output: str) -> None:
 
     place = ["account_id", "position"]
     records = records.select(*place, *STATEMENT.names, "status", "reason", "line_text")
-    with cached(records) as checked:
+    with small_tasks(records.sparkSession), cached(records) as checked:
         tables = {
             "ledger": to_ledger(good_lines(checked), transaction_id="position"),
             "quarantine": bad_lines(checked).select(*place, "reason", "line_text"),

@@ -13,6 +13,7 @@ from spendloom.operators.ledger import (
 )
 from spendloom.plans.lineage import cached
 from spendloom.plans.lookup import attach
+from spendloom.plans.parts import small_tasks
 from spendloom.sources.ledger_csv import read_export, write_export
 from spendloom.sources.outputs import run_together, write_table, write_tables
 from spendloom.sources.schemas import STATEMENT
@@ -50,7 +51,13 @@ def load_statements(lines: DataFrame, files: DataFrame, output: str) -> dict[str
         return write_tables({"transactions": transactions, "quarantine": quarantine}, output)
 
 
-def publish_ledger(ledger: DataFrame, output: str) -> DataFrame:
+def export_ledger(ledger: DataFrame, output: str, compression: str = "none") -> str:
+    """Number the transactions, write them as CSV to ``ledger_csv``, and return its path."""
+    with small_tasks(ledger.sparkSession, ledger.count()):
+        return write_export(number_transactions(ledger), output, compression)
+
+
+def publish_ledger(ledger: DataFrame, output: str, compression: str = "none") -> DataFrame:
     """Number the transactions, write them as CSV to ``ledger_csv``, and read that back."""
-    write_export(number_transactions(ledger), output)
+    export_ledger(ledger, output, compression)
     return read_export(ledger.sparkSession, output)

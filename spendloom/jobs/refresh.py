@@ -15,6 +15,7 @@ from spendloom.functions.money import as_total, or_zero, total
 from spendloom.jobs import analytics
 from spendloom.jobs.ledger import publish_ledger
 from spendloom.operators.ledger import from_numbered
+from spendloom.plans.parts import small_tasks
 from spendloom.sources.outputs import write_table
 from spendloom.sources.schemas import LEDGER
 from spendloom.sources.storage import join_path, read_marker, write_marker
@@ -26,8 +27,13 @@ _TEXT_COLUMNS = ("category", "vendor", "payment_method")
 _RUNNING, _FINISHED = "running", "finished for input "
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output: str) -> list[str]:
-    """Bring every stage's folder in ``output`` up to date. Returns the stages that had to run."""
+def full_refresh(
+    spark: SparkSession, data_dir: str, output: str, compression: str = "gzip"
+) -> list[str]:
+    """Bring every stage's folder in ``output`` up to date. Returns the stages that had to run.
+
+    ``compression`` is that of the CSV files, which as plain text outweigh all the other outputs.
+    """
     finished = _FINISHED + _input_version(spark, data_dir)
 
     def record(stage: str, status: str = finished) -> None:
@@ -40,9 +46,11 @@ def full_refresh(spark: SparkSession, data_dir: str, output: str) -> list[str]:
     if "publish" in due:
         # CSV cannot tell empty text from null, so they are made alike before rows are counted.
         blanks = {name: F.nullif(F.col(name), F.lit("")) for name in _TEXT_COLUMNS}
-        export = publish_ledger(read_ledger(spark, data_dir).withColumns(blanks), published)
+        source = read_ledger(spark, data_dir).withColumns(blanks)
+        export = publish_ledger(source, published, compression)
         # The text is parsed once; all that follows scans only the columns it needs.
-        write_table(from_numbered(export), published, "ledger")
+        with small_tasks(spark):
+            write_table(from_numbered(export), published, "ledger")
         record("publish")
 
     if later := [stage for stage in due if stage != "publish"]:

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from spendloom.jobs import refresh
 from spendloom.jobs.corrections import CorrectedLedger
 from spendloom.jobs.csv_analysis import Uploads, analyse_csv, monthly_overview
-from spendloom.jobs.ledger import clean_ledger, load_statements, publish_ledger
+from spendloom.jobs.ledger import clean_ledger, export_ledger, load_statements, publish_ledger
 from spendloom.jobs.monthly_summary import MonthlySummary
 from spendloom.jobs.uploads import UploadedLedgers
 from spendloom.operators import quality
-from spendloom.operators.ledger import number_transactions
-from spendloom.sources.ledger_csv import write_export
 from spendloom.sources.statements import rejected_lines
 from spendloom.sources.storage import new_work_folder
 from spendloom.sources.tables import read_ledger, read_table
@@ -118,6 +116,6 @@ def csv_ledger_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         analyse_csv(source, plans, output)
         return monthly_overview(spark, output).select(F.lit(name).alias("source"), "*")
 
-    numbered = number_transactions(read_ledger(spark, data_dir))
-    published = analysed("published", write_export(numbered, new_work_folder(spark, "publish")))
+    export = export_ledger(read_ledger(spark, data_dir), new_work_folder(spark, "publish"), "gzip")
+    published = analysed("published", export)
     return published.union(analysed("uploaded", Uploads(*_uploads(spark, data_dir))))

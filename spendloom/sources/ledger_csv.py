@@ -39,12 +39,12 @@ _FILE_SCHEMA = StructType(
 _EXPORT_SCHEMA = StructType([*_FILE_SCHEMA, StructField("account_id", LongType())])
 
 
-def write_export(numbered: DataFrame, output: str) -> str:
+def write_export(numbered: DataFrame, output: str, compression: str = "none") -> str:
     """Replace the export in ``output/ledger_csv`` by numbered transactions, and return its path."""
     rows = numbered.select(*STATEMENT.names, "account_id").toDF(*_EXPORT_SCHEMA.names)
     options = {**DIALECT, "header": True, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
     path = claim_folder(numbered.sparkSession, output, _EXPORT)
-    rows.write.mode("overwrite").options(**options).csv(path)
+    rows.write.mode("overwrite").options(**options).csv(path, compression=compression)
     return path
 
 

@@ -1,5 +1,7 @@
 """How much the jobs shuffle, and how much of it one task gets, by Spark's event log."""
 
+import csv
+import gzip
 import json
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from spendloom.jobs import analytics, refresh
 from spendloom.jobs.corrections import CorrectedLedger
 from spendloom.jobs.csv_analysis import analyse_csv
+from spendloom.jobs.ledger import publish_ledger
 from spendloom.jobs.revisions import RevisedAlerts
 from spendloom.operators import anomalies, measures
 from spendloom.operators.ledger import number_transactions
 from spendloom.plans.lookup import BROADCAST_BYTES
 from spendloom.sources import batches
-from spendloom.sources.ledger_csv import write_export
+from spendloom.sources.ledger_csv import HEADER, write_export
 from spendloom.sources.tables import read_ledger, table_path, uniform_budget_plans
 from spendloom.streaming.budgets import MonthlyBudget
 from spendloom.streaming.ingest import LedgerIngest
@@ -42,7 +45,10 @@ def ledger(spark, ledger_dir):
 
 @pytest.fixture
 def shuffles(spark, tmp_path_factory):
-    """After its block: the ``rows`` and ``bytes`` shuffled, and the ``largest_task``'s rows."""
+    """After its block: the ``rows`` and ``bytes`` shuffled, and the ``largest_task``'s rows.
+
+    ``most_sent`` is the most rows that one task had to buffer for a shuffle.
+    """
 
     @contextmanager
     def watch():
@@ -70,6 +76,7 @@ def shuffles(spark, tmp_path_factory):
         found.rows = sum(task["Shuffle Records Written"] for task in written)
         found.bytes = sum(task["Shuffle Bytes Written"] for task in written)
         found.largest_task = max(t["Shuffle Read Metrics"]["Total Records Read"] for t in tasks)
+        found.most_sent = max(task["Shuffle Records Written"] for task in written)
 
     return watch
 
@@ -187,3 +194,37 @@ def test_only_rows_that_may_be_copies_are_shuffled_to_find_out(spark, ledger, tm
 
 def test_the_days_left_take_more_tasks_for_more_rows(largest_task):
     assert largest_task(measures.days_until_budget_exceeded) < ROWS / 6
+
+
+@pytest.fixture
+def many_files(spark, ledger, tmp_path_factory, settings):
+    """The ledger in 24 files, which the session would read, and shuffle, in a single task."""
+    rows = ledger.toArrow().to_pylist()
+    folder = write_data_folder(tmp_path_factory.mktemp("files"), files=24, spend_ledger=rows)
+    settings(
+        {
+            "spark.spendloom.taskRows": str(ROWS // 12),
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.shuffle.partitions": "1",
+        }
+    )
+    return read_ledger(spark, folder)
+
+
+def test_publishing_takes_small_tasks_and_the_session_stays(spark, many_files, tmp_path, shuffles):
+    before = spark.conf.getAll
+    with shuffles() as moved:
+        published = publish_ledger(many_files, str(tmp_path))
+    assert moved.most_sent < ROWS / 4 and moved.largest_task < ROWS / 4
+    assert published.count() == ROWS and spark.conf.getAll == before
+
+
+def test_a_refresh_publishes_every_row_as_compressed_csv(spark, ledger_dir, tmp_path):
+    refresh.full_refresh(spark, ledger_dir, str(tmp_path))
+    records = []
+    for path in tmp_path.glob("publish/ledger_csv/part-*"):
+        with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
+            header, *rest = csv.reader(file)
+        assert header == [*HEADER, "account_id"]
+        records += rest
+    assert len(records) == ROWS
