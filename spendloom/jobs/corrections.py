@@ -6,6 +6,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from spendloom.plans.groups import top_k
 from spendloom.plans.lineage import materialize
+from spendloom.plans.parts import small_tasks
+from spendloom.plans.sieve import without_copies
 from spendloom.plans.skew import find_heavy_keys
 from spendloom.sources.batches import BatchTable
 from spendloom.sources.schemas import CORRECTIONS, PURCHASE_COLUMNS
@@ -35,9 +37,13 @@ class CorrectedLedger:
     def __init__(self, spark: SparkSession, output: str, bucket: str = "transaction_id"):
         path = join_path(output, "ledger")
         self.table = BatchTable(spark, path, _STORED, bucket=bucket)
+        self._by_id = [bucket] == _KEY
 
     def store(self, ledger: DataFrame) -> None:
-        """Store the uncorrected ledger, each transaction once, as batch 0."""
+        """Store the uncorrected ledger, each transaction once, as batch 0.
+
+        A ledger in buckets of accounts is shuffled, so that each account's rows lie together.
+        """
         if self.table.is_done(0):
             return
         unchanged = {
@@ -47,10 +53,15 @@ class CorrectedLedger:
             "in_ledger": F.lit(True),
         }
         rows = ledger.select(*TRANSACTION)
-        # Only a heavy account can hold more copies of one row than a task should be handed.
-        if (is_heavy := find_heavy_keys(rows, ["account_id"])) is not None:
-            rows = rows.where(~is_heavy).union(rows.where(is_heavy).distinct())
-        self.table.append_distinct(0, rows.withColumns(unchanged), "transaction_id")
+        with small_tasks(rows.sparkSession, rows.count()):
+            if self._by_id and self.table.fills_files(rows):
+                once = without_copies(rows, _KEY)
+                self.table.append(0, once.withColumns(unchanged), in_place=True)
+                return
+            # Only a heavy account can hold more copies of one row than a task should be handed.
+            if (is_heavy := find_heavy_keys(rows, ["account_id"])) is not None:
+                rows = rows.where(~is_heavy).union(rows.where(is_heavy).distinct())
+            self.table.append_distinct(0, rows.withColumns(unchanged), "transaction_id")
 
     def merge(self, batch_id: int, corrections: DataFrame) -> None:
         """Apply a batch, numbered from 1. Only the buckets that it changes are written."""

@@ -228,3 +228,14 @@ def test_a_refresh_publishes_every_row_as_compressed_csv(spark, ledger_dir, tmp_
         assert header == [*HEADER, "account_id"]
         records += rest
     assert len(records) == ROWS
+
+
+def test_a_large_ledger_is_stored_without_shuffling_it(spark, ledger, tmp_path, shuffles, settings):
+    settings({"spark.spendloom.taskRows": str(ROWS // 3)})
+    corrected, rows = CorrectedLedger(spark, str(tmp_path)), ledger.withColumn("vendor", noise())
+    same_ids = rows.where("account_id = 9").withColumn("category", F.lit(None).cast("string"))
+    with shuffles() as moved:
+        corrected.store(rows.union(rows.where("account_id = 8")).union(same_ids))
+    assert moved.bytes < ROWS * NOISE_BYTES / 4
+    columns = rows.drop("posted_at").columns
+    assert rows_of(corrected.read(), *columns) == rows_of(rows.union(same_ids), *columns)
