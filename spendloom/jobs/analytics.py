@@ -82,7 +82,10 @@ def _each(operator: Callable[[DataFrame], DataFrame], parts: Sequence[DataFrame]
 
 def spending_report(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the seven report tables, from one scan of the ledger."""
-    with summaries_together(ledger, _REPORT_GRAINS, _REPORT_COLUMNS) as summaries:
+    with (
+        small_tasks(ledger.sparkSession),
+        summaries_together(ledger, _REPORT_GRAINS, _REPORT_COLUMNS) as summaries,
+    ):
         return _write_report(summaries, output)
 
 
@@ -194,4 +197,5 @@ def tile_points(tiles: dict[str, DataFrame]) -> DataFrame:
 def measure_model(ledger: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the table of all measures, and the date table that a report links it to."""
     tables = {"measures": measures.measure_table(ledger), "dates": periods.calendar_table(ledger)}
-    return write_tables(tables, output)
+    with small_tasks(ledger.sparkSession):
+        return write_tables(tables, output)

@@ -239,3 +239,10 @@ def test_a_large_ledger_is_stored_without_shuffling_it(spark, ledger, tmp_path,
     assert moved.bytes < ROWS * NOISE_BYTES / 4
     columns = rows.drop("posted_at").columns
     assert rows_of(corrected.read(), *columns) == rows_of(rows.union(same_ids), *columns)
+
+
+@pytest.mark.parametrize("job", [analytics.spending_report, analytics.measure_model])
+def test_a_report_task_buffers_few_rows_whatever_the_splits(many_files, tmp_path, shuffles, job):
+    with shuffles() as moved:
+        job(many_files, str(tmp_path))
+    assert moved.most_sent < ROWS / 4
