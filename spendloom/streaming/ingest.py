@@ -30,13 +30,14 @@ class LedgerIngest(LedgerStream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Between them the two tables hold every id, so no list of ids is kept besides.
-        self.absorb(self.first_deliveries(batch, batch_id, self.ledger, self.quarantine), batch_id)
+        new = self.first_deliveries(batch, batch_id, self.ledger, self.quarantine)
+        self.absorb(new, batch_id, in_place=self.ledger.fills_files(batch))
 
-    def absorb(self, new: DataFrame, batch_id: int) -> None:
+    def absorb(self, new: DataFrame, batch_id: int, in_place: bool = False) -> None:
         usable = usable_rows(new).withColumn("days_late", days_late())
         run_together(
             self.spark,
-            partial(self.ledger.append, batch_id, usable),
+            partial(self.ledger.append, batch_id, usable, in_place),
             partial(self.quarantine.append, batch_id, unusable_rows(new)),
         )
 

@@ -22,6 +22,7 @@ from spendloom.sources.ledger_csv import HEADER, write_export
 from spendloom.sources.tables import read_ledger, table_path, uniform_budget_plans
 from spendloom.streaming.budgets import MonthlyBudget
 from spendloom.streaming.ingest import LedgerIngest
+from spendloom.streaming.replay import replay
 from tests.support import month, rows_of, txn, write_data_folder
 
 ROWS, ACCOUNTS, NOISE_BYTES = 6000, 100, 512
@@ -246,3 +247,13 @@ def test_a_report_task_buffers_few_rows_whatever_the_splits(many_files, tmp_path
     with shuffles() as moved:
         job(many_files, str(tmp_path))
     assert moved.most_sent < ROWS / 4
+
+
+def test_a_large_delivery_is_ingested_where_it_lies(spark, ledger, tmp_path, shuffles, settings):
+    settings({"spark.spendloom.taskRows": str(ROWS // 2), "spark.sql.files.minPartitionNum": "1"})
+    job, rows = LedgerIngest(spark, str(tmp_path)), ledger.withColumn("vendor", noise())
+    feed = rows.union(rows.where("account_id = 8")).repartitionByRange(6, "posted_at").checkpoint()
+    with shuffles() as moved:
+        replay(job, [rows.where("account_id = 7"), feed])
+    assert moved.bytes < ROWS * NOISE_BYTES / 4 and moved.most_sent < ROWS / 2
+    assert rows_of(job.result(), *rows.columns) == rows_of(rows)
