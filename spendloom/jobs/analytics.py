@@ -157,7 +157,10 @@ def _write_forecast(
 
 def dashboard_data(ledger: DataFrame, plans: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the four tiles and the budget line: all that any account's dashboard ever shows."""
-    with summaries_together(ledger, _DASHBOARD_GRAINS, ["spent"]) as summaries:
+    with (
+        small_tasks(ledger.sparkSession),
+        summaries_together(ledger, _DASHBOARD_GRAINS, ["spent"]) as summaries,
+    ):
         return _write_dashboard(summaries, plans, output)
 
 

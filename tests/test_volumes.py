@@ -257,3 +257,10 @@ def test_a_large_delivery_is_ingested_where_it_lies(spark, ledger, tmp_path, shu
         replay(job, [rows.where("account_id = 7"), feed])
     assert moved.bytes < ROWS * NOISE_BYTES / 4 and moved.most_sent < ROWS / 2
     assert rows_of(job.result(), *rows.columns) == rows_of(rows)
+
+
+def test_a_dashboard_task_buffers_few_rows_whatever_the_splits(many_files, tmp_path, shuffles):
+    plans = uniform_budget_plans(many_files, {"C0": 80})
+    with shuffles() as moved:
+        analytics.dashboard_data(many_files, plans, str(tmp_path))
+    assert moved.most_sent < ROWS / 4
