@@ -264,3 +264,16 @@ def test_a_dashboard_task_buffers_few_rows_whatever_the_splits(many_files, tmp_p
     with shuffles() as moved:
         analytics.dashboard_data(many_files, plans, str(tmp_path))
     assert moved.most_sent < ROWS / 4
+
+
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_months_are_updated_in_one_shuffle(spark, ledger, tmp_path, shuffles, settings, broadcast):
+    settings({BROADCAST_BYTES: str(broadcast), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = MonthlyBudget(spark, str(tmp_path))
+    rows, is_late = job.prepare(ledger), F.expr("category = 'C0' AND account_id > 0")
+    job.absorb(rows.where(~is_late), 0)
+    with shuffles() as moved:
+        job.absorb(rows.where(is_late), 1)
+    assert moved.rows < 1.9 * ROWS
+    expected = rows.groupBy("account_id", "month_start").agg(F.count("*"), F.sum("spent"))
+    assert rows_of(job.result(), "account_id", "month_start", "txns", "spent") == rows_of(expected)
